@@ -1,0 +1,8 @@
+"""What the jobs look at unless they are told otherwise."""
+
+FUND = "ALLBND"
+NAME_FRAGMENT = "valdorra"
+OLD_DATE = "2025-09-01"
+NEW_DATE = "2025-10-01"
+PULL_DATE = "2025-10-06"
+LOAD_BOUNDARIES = ("2025-08-01", "2025-09-01")

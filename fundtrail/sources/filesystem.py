@@ -1,0 +1,48 @@
+"""The few folder operations that the DataFrame API lacks, on any file system Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether a file or folder is there."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Name the entries of a folder, which need not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return [status.getPath().getName() for status in system.listStatus(location)]
+
+
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small new file, failing rather than replacing one that is there."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """Read a small file written by `create_file`."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """Spell a path so that it means the same from any working directory."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
