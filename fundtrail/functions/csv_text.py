@@ -1,14 +1,14 @@
 """Splitting CSV text that sits in a column.
 
 Spark's CSV source cannot skip a preamble or give each file its own column order, and `from_csv` hides
-surplus fields. These patterns are all possessive, so their cost is linear in the text.
+surplus fields. These patterns never backtrack, so their cost is linear in the text.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_PLAIN_TEXT = r"[^,\r\n]*+"
+_QUOTED_TEXT = r'(?>[^"]*)(?:""[^"]*)*+'
+_PLAIN_TEXT = r"(?>[^,\r\n]*)"
 _CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")){_PLAIN_TEXT}'
 # A quote that never closes swallows the rest of the file, so only the last record can hold one.
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+{_PLAIN_TEXT}'

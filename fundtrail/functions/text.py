@@ -37,7 +37,9 @@ def words(text: Column | str) -> Column:
 
 def fold_ascii(text: Column) -> Column:
     """Lower the case of A to Z and of no other letter."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # For plain ASCII, which most names are, `lower` gives the same and is several times faster.
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def contains_fragment(folded_text: Column, fragment: Column) -> Column:

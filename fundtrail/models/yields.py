@@ -41,11 +41,12 @@ def impute_missing_yields(holdings: DataFrame) -> Evaluated:
             F.xxhash64(F.coalesce("name", "ticker", "location"), "matures").alias("issue"),
             F.xxhash64(normalized_location()).alias("country"),
             F.xxhash64(normalized_location(), "sector").alias("peers"),
-        )
+        ),
+        bulk=True,
     )
     is_target = F.col("held_out") | ytm.isNull()
     training = rows.where(~is_target)
-    estimates = materialize(_estimate(rows.where(is_target), training))
+    estimates = materialize(_estimate(rows.where(is_target), training), bulk=True)
     return Evaluated(
         estimates.select("id", *SNAPSHOT, "held_out", "estimated_ytm"),
         _evaluate(estimates.where("held_out"), training),

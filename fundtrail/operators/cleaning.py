@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundtrail.functions.barrier import computed_once
 from fundtrail.functions.dates import as_date
 from fundtrail.functions.numbers import null_if_missing, parse_number
 from fundtrail.scaling.ordering import first_rows
@@ -63,9 +64,13 @@ def stamp_snapshot(rows: DataFrame, etf_code: str, date_of_pull: date | str | No
 
 
 def coerce_numerics(records: DataFrame, thousands: bool = False) -> DataFrame:
-    """Parse the six numeric columns under their stored names; text that is no number becomes null."""
-    numbers = {column: parse_number(F.col(raw(column)), thousands) for column in NUMBER_HEADERS}
-    return records.withColumns(numbers).drop(*map(raw, NUMBER_HEADERS))
+    """Add the six numeric columns under their stored names; text that is no number becomes null."""
+    texts = F.array(*map(raw, NUMBER_HEADERS))
+    return (
+        records.withColumn("numbers", computed_once(F.transform(texts, lambda t: parse_number(t, thousands))))
+        .withColumns({column: F.get("numbers", index) for index, column in enumerate(NUMBER_HEADERS)})
+        .drop("numbers")
+    )
 
 
 def rename_columns(records: DataFrame) -> DataFrame:

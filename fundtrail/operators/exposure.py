@@ -79,16 +79,13 @@ def country_exposure_shift(holdings: DataFrame, old_date: date | str, new_date:
 
 def exposure_rollup(holdings: DataFrame) -> DataFrame:
     """Give all funds' market value per date by country and sector, by each alone, and in total."""
-    by_fund = holdings.groupBy(*SNAPSHOT, "location", "sector").agg(
-        _num_holdings(), F.sum("market_value").alias("market_value")
-    )
     day, cell = "date_of_pull", ["date_of_pull", "country", "sector"]
     return (
-        by_fund.withColumn("country", normalized_location())
+        holdings.withColumn("country", normalized_location())
         .groupingSets([cell, [day, "country"], [day, "sector"], [day]], *cell)
         .agg(
             F.get(F.lit(_ROLLUP_LEVELS), F.grouping_id().cast("int")).alias("level"),
-            F.sum("num_holdings").alias("num_holdings"),
+            _num_holdings(),
             F.count_distinct("etf_code").alias("num_funds"),
             F.round(F.sum("market_value"), 2).alias("total_market_value"),
         )

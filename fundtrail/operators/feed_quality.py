@@ -23,13 +23,15 @@ _COMPARED = [*POSITION, "weight_pct", "ytm_pct", "price"]
 def with_drop_reason(raw_records: DataFrame, rules: CleaningRules = STANDARD) -> DataFrame:
     """Add to each archived row the `reason` for which cleaning drops it, or null if it is kept."""
     texts = {column: null_if_missing(F.col(raw(column))) for column in TEXT_HEADERS}
-    numbers = {column: parse_number(F.col(raw(column)), rules.thousands) for column in NUMBER_HEADERS}
-    rows = raw_records.withColumns(texts | numbers | {"columns_present": cleaning.archived_columns()})
+    rows = cleaning.coerce_numerics(raw_records, rules.thousands).withColumns(
+        texts | {"columns_present": cleaning.archived_columns()}
+    )
 
     over_cap = F.lit(False)
     if rules.max_rows is not None:
         # Only each long file's last admitted row is looked for, so the wide rows are never sorted.
-        counted = cleaning.drop_zero_weight(rows.where(cleaning.has_weight_column()))
+        weighed = raw_records.where(cleaning.has_weight_column()).withColumn("weight_pct", _weight(rules))
+        counted = cleaning.drop_zero_weight(weighed)
         last_admitted = first_rows(counted.select(*SNAPSHOT, "source_row"), SNAPSHOT, ["source_row"], rules.max_rows)
         cuts = last_admitted.where(F.col("place") == rules.max_rows).withColumnRenamed("source_row", "cut")
         rows = rows.join(materialize(cuts), SNAPSHOT, "left")
@@ -43,12 +45,11 @@ def with_drop_reason(raw_records: DataFrame, rules: CleaningRules = STANDARD) ->
 def cleaning_audit(judged: DataFrame, rules: CleaningRules = STANDARD) -> DataFrame:
     """Count each snapshot's rows from `with_drop_reason` by their fate, and sum the weight lost to the cap."""
     reason = F.col("reason")
-    weight = parse_number(F.col(raw("weight_pct")), rules.thousands)
     return judged.groupBy(*SNAPSHOT).agg(
         F.count("*").alias("num_records"),
         *(F.count_if(reason == name).alias(name) for name in DROP_REASONS),
         F.count_if(reason.isNull()).alias("kept"),
-        or_zero(F.sum(F.when(reason == "over_cap", weight))).alias("weight_over_cap"),
+        or_zero(F.sum(F.when(reason == "over_cap", _weight(rules)))).alias("weight_over_cap"),
     )
 
 
@@ -151,3 +152,7 @@ def reconcile_files(
         (F.col("file_rows") - F.col("matching_rows")).alias("only_in_file"),
         (F.col("store_rows") - F.col("matching_rows")).alias("only_in_store"),
     )
+
+
+def _weight(rules: CleaningRules) -> Column:
+    return parse_number(F.col(raw("weight_pct")), rules.thousands)

@@ -9,16 +9,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtrail.functions.dates import as_date, utc_date
 from fundtrail.operators.cleaning import STANDARD, CleaningRules, clean_files_with_faults
-from fundtrail.operators.loading import check_unique_key, mark_stored
+from fundtrail.operators.loading import collides, mark_stored
 from fundtrail.operators.snapshots import on_dates, pull_dates
-from fundtrail.scaling.lineage import materialize
+from fundtrail.scaling.lineage import materialize, working_tables
 from fundtrail.scaling.ordering import last_value_before, materialize_for_ordering
-from fundtrail.schema import SNAPSHOT
+from fundtrail.schema import POSITION, SNAPSHOT
 from fundtrail.sources.provider_files import FILE, MISSING_FILE, distinct_files
 from fundtrail.sources.store import HoldingsStore
 
@@ -66,28 +66,30 @@ class Ingest:
         day = as_date(date_of_pull or date.today())
         codes = self.funds.select("etf_code")
         if etf_codes is not None:
-            listed = F.lit(sorted({code for code in etf_codes if code is not None})).cast("array<string>")
-            codes = self.store.spark.range(1).select(F.explode(listed).alias("etf_code"))
-        landed = files.where(F.col("date_of_pull") == day)
+            listed = F.array_distinct(F.array_compact(F.lit(list(etf_codes)).cast("array<string>")))
+            codes = self.store.spark.tvf.explode(listed).toDF("etf_code")
+        landed = on_dates(files, [day])
         last_files = landed.groupBy("etf_code").agg(F.max(_landing_order())["file_id"].alias("file_id"))
         attempts = codes.join(last_files, "etf_code", "left").withColumns(
-            {"date_of_pull": F.lit(day), "run_id": F.lit(None).cast("long"), "turn": F.lit(0)}
+            {"date_of_pull": F.lit(day), "turn": F.lit(0)}
         )
-        return self._run(attempts, landed, [day]).select(*SNAPSHOT, *_OUTCOME)
+        with working_tables(self.store.spark):
+            return self._run(attempts, landed, [day]).select(*SNAPSHOT, *_OUTCOME)
 
     def backfill(self, files: DataFrame) -> DataFrame:
         """Try every file of every fund and date in the order of landing; one outcome per file."""
-        attempts = files.select(*FILE, "landed_at").distinct().withColumns(
-            {"run_id": F.lit(None).cast("long"), "turn": _landing_order()}
-        )
-        return self._run(attempts, files, pull_dates(files)).select(*FILE, *_OUTCOME)
+        attempts = files.select(*FILE, _landing_order().alias("turn")).distinct()
+        with working_tables(self.store.spark):
+            return self._run(attempts, files, pull_dates(files)).select(*FILE, *_OUTCOME)
 
     def requested(self, runs: DataFrame, files: DataFrame) -> DataFrame:
         """Carry out daily runs in the order they started, each seeing the files landed by then."""
-        attempts = _with_last_file(select_funds(runs, self.funds), files)
-        attempts = attempts.withColumn("turn", F.struct("started_at", "run_id"))
         dates = pull_dates(runs.select(utc_date("started_at").alias("date_of_pull")))
-        return self._run(attempts, on_dates(files, dates), dates).select("run_id", *SNAPSHOT, *_OUTCOME)
+        landed = on_dates(files, dates)
+        with working_tables(self.store.spark):
+            attempts = _with_last_file(select_funds(runs, self.funds), landed)
+            in_turn = attempts.withColumn("turn", F.struct("started_at", "run_id"))
+            return self._run(in_turn, landed, dates).select("run_id", *SNAPSHOT, *_OUTCOME)
 
     def _run(self, attempts: DataFrame, files: DataFrame, dates: Sequence[date]) -> DataFrame:
         number = self.store.loads.next_number()
@@ -97,15 +99,14 @@ class Ingest:
         # Only files that can still be stored are parsed, and each once, however many attempts name it.
         pending = attempts.where(F.col("header_row").isNotNull() & ~F.col("stored"))
         needed = distinct_files(files.join(pending.select("file_id", "header_row").distinct(), "file_id"))
-        rows = materialize(clean_files_with_faults(needed, self.rules))
+        rows = materialize(_with_verdict(clean_files_with_faults(needed, self.rules)), bulk=True)
+        verdicts = rows.where("speaks_for_file").select("file_id", "fault", "num_rows", "has_duplicates")
 
-        succeeded = F.col("status") == SUCCESS
-        tally = Observation()
-        judged = _judge(attempts, check_unique_key(rows, ["file_id", "fault"]))
-        entry = self.store.log.stage(judged.observe(tally, F.count_if(succeeded).alias("new")), "delta")
+        entry = self.store.log.stage(_judge(attempts.join(verdicts, "file_id", "left")), "delta")
         outcomes = self.store.log.read_commit(entry)
-        if tally.get["new"]:
-            self._append(rows.join(outcomes.where(succeeded), "file_id", "left_semi"), number)
+        successes = outcomes.where(F.col("status") == SUCCESS)
+        if not successes.isEmpty():
+            self._append(rows.join(successes, "file_id", "left_semi"), number)
         self.store.log.publish(entry)
         return outcomes
 
@@ -141,7 +142,7 @@ def select_funds(runs: DataFrame, funds: DataFrame) -> DataFrame:
 
 def summarize(outcomes: DataFrame) -> DataFrame:
     """Give the number and the sorted codes of funds for each of the three statuses, even an empty one."""
-    statuses = outcomes.sparkSession.range(1).select(F.explode(F.lit(list(STATUSES))).alias("status"))
+    statuses = outcomes.sparkSession.tvf.explode(F.lit(list(STATUSES))).toDF("status")
     return (
         outcomes.select("status", "etf_code")
         .unionByName(statuses, allowMissingColumns=True)
@@ -169,8 +170,20 @@ def _with_last_file(requests: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _judge(attempts: DataFrame, checked_files: DataFrame) -> DataFrame:
-    """Add each attempt's status, reason and number of appended rows."""
+def _with_verdict(rows: DataFrame) -> DataFrame:
+    """Add what decides a file's fate to each of its rows, which still lie together, so without a shuffle."""
+    file, position = Window.partitionBy("file_id"), Window.partitionBy("file_id", *POSITION)
+    return rows.withColumn("collides", collides(F.count("*").over(position))).withColumns(
+        {
+            "num_rows": F.count("*").over(file),
+            "has_duplicates": F.max("collides").over(file),
+            "speaks_for_file": F.col("source_row").eqNullSafe(F.min("source_row").over(file)),
+        }
+    )
+
+
+def _judge(attempts: DataFrame) -> DataFrame:
+    """Turn attempts that carry their file's verdict into rows of the log."""
     own_reason = (
         F.when(F.col("header_row").isNull(), UNKNOWN_FUND)
         .when(F.col("stored"), ALREADY_LOADED)
@@ -178,17 +191,22 @@ def _judge(attempts: DataFrame, checked_files: DataFrame) -> DataFrame:
         .when(F.col("fault").isNotNull(), F.col("fault"))
         .when(F.col("num_rows").isNull(), NO_ROWS)
         .when(F.col("date_of_pull").isNull(), NULL_KEY)
-        .when(F.col("duplicate_keys") > 0, DUPLICATE_KEY)
+        .when(F.col("has_duplicates"), DUPLICATE_KEY)
     )
-    alone = materialize(attempts.join(checked_files, "file_id", "left").withColumn("reason", own_reason))
-    winners = alone.where(F.col("reason").isNull()).groupBy(*SNAPSHOT).agg(F.min("turn").alias("won_at"))
-
     reason = F.col("reason")
+    alone = attempts.withColumn("reason", own_reason)
+    winners = alone.where(reason.isNull()).groupBy(*SNAPSHOT).agg(F.min("turn").alias("won_at"))
+    too_late = F.col("turn") > F.col("won_at")
     status = F.when(reason.isNull(), SUCCESS).when(reason.isin(*_SKIP_REASONS), SKIPPED).otherwise(FAILED)
     return (
         alone.join(winners, SNAPSHOT, "left")
-        .withColumn("reason", F.when(F.col("turn") > F.col("won_at"), ALREADY_LOADED).otherwise(reason))
-        .withColumn("status", status)
-        .withColumn("num_rows", F.when(reason.isNull(), F.col("num_rows")).otherwise(0))
-        .withColumn("logged_at", F.current_timestamp())
+        .withColumn("reason", F.when(too_late, ALREADY_LOADED).otherwise(reason))
+        .select(
+            "run_id" if "run_id" in attempts.columns else F.lit(None).alias("run_id"),
+            *FILE,
+            status.alias("status"),
+            reason,
+            F.when(reason.isNull(), F.col("num_rows")).otherwise(0).alias("num_rows"),
+            F.current_timestamp().alias("logged_at"),
+        )
     )

@@ -4,12 +4,10 @@ A snapshot needs a fund and a date, is stored at most once, and may not hold the
 name twice. One that breaks a rule is refused whole; it is never thinned to make it fit.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtrail.scaling.joins import join_null_safe
+from fundtrail.operators.snapshots import on_dates
 from fundtrail.scaling.lineage import materialize_and_measure
 from fundtrail.scaling.ordering import number_rows
 from fundtrail.schema import POSITION, SNAPSHOT
@@ -17,17 +15,23 @@ from fundtrail.session import max_group_rows
 from fundtrail.sources.store import HoldingsStore
 
 
-def check_unique_key(rows: DataFrame, per: Sequence[str], place: str = "source_row") -> DataFrame:
-    """Count each group's `num_rows` and `duplicate_keys`, and find the `first_bad_row` by column `place`.
+def collides(copies: Column) -> Column:
+    """Test a position of which a snapshot has so many rows. A null ticker or name never collides."""
+    return (copies > 1) & F.col("ticker").isNotNull() & F.col("name").isNotNull()
 
-    Rows with a null ticker or name never collide, even if they are identical.
-    """
-    positions = rows.groupBy(*per, *POSITION).agg(F.count("*").alias("copies"), F.min(place).alias("first"))
-    collides = (F.col("copies") > 1) & F.col("ticker").isNotNull() & F.col("name").isNotNull()
-    return positions.groupBy(*per).agg(
-        F.sum("copies").alias("num_rows"),
-        F.count_if(collides).alias("duplicate_keys"),
-        F.min(F.when(collides, F.col("first"))).alias("first_bad_row"),
+
+def check_unique_key(rows: DataFrame, place: str = "source_row") -> DataFrame:
+    """Count each snapshot's `num_rows` and `duplicate_keys`, and find the `first_bad_row` by `place`."""
+    copies = F.col("copies")
+    return (
+        rows.groupBy(*SNAPSHOT, *POSITION)
+        .agg(F.count("*").alias("copies"), F.min(place).alias("first"))
+        .groupBy(*SNAPSHOT)
+        .agg(
+            F.sum(copies).alias("num_rows"),
+            F.count_if(collides(copies)).alias("duplicate_keys"),
+            F.min(F.when(collides(copies), F.col("first"))).alias("first_bad_row"),
+        )
     )
 
 
@@ -52,24 +56,23 @@ def waiting_snapshots(files: DataFrame, holdings: DataFrame, funds: DataFrame) -
 
 
 def append_snapshots(store: HoldingsStore, rows: DataFrame) -> DataFrame:
-    """Append the snapshots in `rows` that are new and valid, and report each with its `stored_rows`.
+    """Append the valid snapshots that the store lacks, and report on each one it lacked, with `stored_rows`.
 
     Rows bring a `source_row`, or an `id` by which they are numbered. They are read twice, once for their
     keys only, so materialize them first if they are costly to compute.
     """
     number = store.loads.next_number()
     place = "source_row" if "source_row" in rows.columns else "id"
-    has_key = F.col("etf_code").isNotNull() & F.col("date_of_pull").isNotNull()
-    acceptable = has_key & ~F.col("stored") & (F.col("duplicate_keys") == 0)
+    new_rows = rows.join(store.read().select(*SNAPSHOT).distinct(), SNAPSHOT, "left_anti")
+    valid = F.col("etf_code").isNotNull() & F.col("date_of_pull").isNotNull() & (F.col("duplicate_keys") == 0)
+    stored_rows = F.when(valid, F.col("num_rows")).otherwise(0)
     report, measured = materialize_and_measure(
-        mark_stored(check_unique_key(rows, SNAPSHOT, place), store.read())
-        .withColumn("stored_rows", F.when(acceptable, F.col("num_rows")).otherwise(0))
-        .drop("stored"),
+        check_unique_key(new_rows, place).withColumn("stored_rows", stored_rows),
         largest=F.max("stored_rows"),
+        dates=F.collect_set("date_of_pull"),
     )
     if measured["largest"]:
-        refused = report.where(F.col("stored_rows") == 0).select(*SNAPSHOT)
-        accepted = join_null_safe(rows, refused, SNAPSHOT, "left_anti")
+        accepted = on_dates(rows, measured["dates"]).join(report.where(valid), SNAPSHOT, "left_semi")
         if place == "id":
             fits = measured["largest"] <= max_group_rows(store.spark)
             accepted = number_rows(accepted, SNAPSHOT, ["id"], "source_row", fits)

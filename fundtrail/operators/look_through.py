@@ -31,8 +31,8 @@ def look_through_exposure(holdings: DataFrame, squaring_allowance: int = _SQUARI
     direct, links = shares.where(F.col("held_fund").isNull()), shares.where(F.col("held_fund").isNotNull())
 
     # Most funds hold no other fund. They are substituted once and take no part in the iteration.
-    holders = links.select(F.col("etf_code").alias("held_fund"))
-    one_level_down = _product(links, direct).unionByName(links.join(holders, "held_fund", "left_semi"))
+    holders = links.select(F.col("etf_code").alias("held_fund")).distinct()
+    one_level_down = _product(links, direct).unionByName(links.join(holders, "held_fund"))
     indirect = _sum_series(one_level_down, squaring_allowance)
 
     return (

@@ -1,39 +1,35 @@
 """How positions come and go from each pull of a fund to the next, however far apart the pulls are.
 
-Rows are first reduced to one per snapshot and position, with null equal to null. A window over one fund's
-position therefore holds at most one row a day, however often a name repeats.
+A position's rows in one snapshot count as one, with null equal to null and unknown weights as zero. A window
+over one fund's position therefore holds one row a day, however large the fund or often a name repeats.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundtrail.functions.dates import month_of
 from fundtrail.functions.numbers import denoise, or_zero
 from fundtrail.operators.snapshots import DEFAULT_TOP_N, snapshot_calendar
-from fundtrail.scaling.ordering import groups_fit, number_rows
+from fundtrail.scaling.lineage import materialize, materialize_and_measure
+from fundtrail.scaling.ordering import number_rows
 from fundtrail.schema import POSITION, SNAPSHOT
+from fundtrail.session import max_group_rows
 
 
-def position_timeline() -> Window:
+def position_timeline() -> WindowSpec:
     """The window over one fund's position by date. Use it on one row per snapshot and position."""
     return Window.partitionBy("etf_code", *POSITION).orderBy("date_of_pull")
 
 
-def position_weights(holdings: DataFrame) -> DataFrame:
-    """Sum each position's `weight` in each snapshot, unknown weights as zero."""
-    return holdings.groupBy(*SNAPSHOT, *POSITION).agg(F.sum(or_zero("weight_pct")).alias("weight"))
-
-
 def position_change_feed(holdings: DataFrame) -> DataFrame:
     """List the positions added, removed or reweighted at each pull.
 
     Applied in date order to a fund's first snapshot, the feed rebuilds the weights of every later one.
     """
-    weights = position_weights(holdings).withColumn("weight", denoise("weight"))
     old, new = F.col("weight_old"), F.col("weight_new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("reweighted")
     return (
-        _steps(weights, snapshot_calendar(holdings), "weight")
+        _steps(_weight_series(holdings).withColumn("weight", denoise("weight")), "weight")
         .where(~old.eqNullSafe(new))
         .select(*SNAPSHOT, *POSITION, "previous_date", change.alias("change"), old, new)
     )
@@ -45,7 +41,7 @@ def step_turnover(holdings: DataFrame) -> DataFrame:
     # Tested for equality first, as an infinite weight that stays would otherwise move by NaN.
     moved = F.when(old == new, 0.0).otherwise(F.abs(new - old))
     return (
-        _steps(position_weights(holdings), snapshot_calendar(holdings), "weight")
+        _steps(_weight_series(holdings), "weight")
         .groupBy(*SNAPSHOT)
         .agg(
             (F.sum(moved) / 2).alias("turnover_pct"),
@@ -70,11 +66,11 @@ def fund_turnover(holdings: DataFrame) -> DataFrame:
 
 
 def holding_spells(holdings: DataFrame) -> DataFrame:
-    """Give each longest run of a fund's snapshots that hold a position; `exit_date` is null while it lasts."""
-    held = holdings.select(*SNAPSHOT, *POSITION).distinct().join(snapshot_calendar(holdings), SNAPSHOT)
+    """Give each unbroken run of a fund's snapshots with a position; `exit_date` is null while it lasts."""
     after_gap = F.lag("date_of_pull").over(position_timeline()) != F.col("previous_date")
     return (
-        held.withColumn("after_gap", after_gap)
+        _weight_series(holdings)
+        .withColumn("after_gap", after_gap)
         .withColumn("spell", F.count_if("after_gap").over(position_timeline()))
         .groupBy("etf_code", *POSITION, "spell")
         .agg(
@@ -89,17 +85,45 @@ def holding_spells(holdings: DataFrame) -> DataFrame:
 
 def top_position_changes(holdings: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """List the positions that enter or leave a fund's first `top_n`, with their places before and after."""
-    order = [denoise("weight").desc(), F.asc_nulls_last("name"), F.asc_nulls_last("ticker")]
-    places = number_rows(position_weights(holdings), SNAPSHOT, order, "place", groups_fit(holdings, SNAPSHOT))
-    was_top, is_top = (F.coalesce(F.col(side) <= top_n, F.lit(False)) for side in ("place_old", "place_new"))
+    calendar, measured = materialize_and_measure(
+        snapshot_calendar(holdings), largest=or_zero(F.max("num_holdings"))
+    )
+    fits = measured["largest"] <= max_group_rows(holdings.sparkSession)
+    weights = _summed_weights(holdings).withColumn("weight", denoise("weight"))
+    order = [F.desc("weight"), F.asc_nulls_last("name"), F.asc_nulls_last("ticker")]
+    places = number_rows(weights, SNAPSHOT, order, "place", fits).join(calendar, SNAPSHOT)
+    was_top, is_top = ((F.col(side) <= top_n).eqNullSafe(True) for side in ("place_old", "place_new"))
+    changes = _steps(places, "place").where(was_top != is_top)
+    return changes.select(*SNAPSHOT, *POSITION, "place_old", "place_new")
+
+
+def _summed_weights(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*SNAPSHOT, *POSITION).agg(F.sum(or_zero("weight_pct")).alias("weight"))
+
+
+def _weight_series(holdings: DataFrame) -> DataFrame:
+    """Give each position's `weight` per snapshot, with the fund's calendar, shuffling most rows only once.
+
+    The store lets only rows without a ticker or name repeat, so only those are summed before the shuffle.
+    Any other repeats, in a history from elsewhere, are summed in the window.
+    """
+    may_repeat = F.col("ticker").isNull() | F.col("name").isNull()
+    single = holdings.where(~may_repeat).select(*SNAPSHOT, *POSITION, or_zero("weight_pct").alias("weight"))
+    timeline = position_timeline()
     return (
-        _steps(places, snapshot_calendar(holdings), "place")
-        .where(was_top != is_top)
-        .select(*SNAPSHOT, *POSITION, "place_old", "place_new")
+        single.union(_summed_weights(holdings.where(may_repeat)))
+        .join(materialize(snapshot_calendar(holdings).drop("num_holdings")), SNAPSHOT)
+        .withColumns(
+            {
+                "weight": F.sum("weight").over(timeline.rangeBetween(Window.currentRow, Window.currentRow)),
+                "repeats": F.lag("date_of_pull").over(timeline).eqNullSafe(F.col("date_of_pull")),
+            }
+        )
+        .where(~F.col("repeats"))
     )
 
 
-def _steps(positions: DataFrame, calendar: DataFrame, value: str) -> DataFrame:
+def _steps(series: DataFrame, value: str) -> DataFrame:
     """Give a position's `<value>_old` and `<value>_new` for each two consecutive snapshots that hold it.
 
     The side that lacks the position is null. One sort does the work of a full outer self-join: each row
@@ -108,14 +132,14 @@ def _steps(positions: DataFrame, calendar: DataFrame, value: str) -> DataFrame:
     timeline = position_timeline()
     day, own = F.col("date_of_pull"), F.col(value)
     previous_date, next_date = F.col("previous_date"), F.col("next_date")
-    neighbours = positions.join(calendar, SNAPSHOT).withColumns(
+    neighbours = series.withColumns(
         {
             "before": F.when(F.lag(day).over(timeline) == previous_date, F.lag(own).over(timeline)),
             "leaves": ~F.lead(day).over(timeline).eqNullSafe(next_date),
         }
     )
 
-    def step(old_date, new_date, old, new):
+    def step(old_date: Column, new_date: Column, old: Column, new: Column) -> Column:
         return F.struct(
             new_date.alias("date_of_pull"),
             old_date.alias("previous_date"),

@@ -53,7 +53,7 @@ def daily_yield_changes(holdings: DataFrame) -> DataFrame:
 
 def rolling_yield_volatility(holdings: DataFrame, days: int = 30) -> DataFrame:
     """Give the mean and sample standard deviation of each held bond's yield over trailing calendar days."""
-    trailing = position_timeline().rangeBetween(1 - days, Window.currentRow)
+    trailing = position_timeline().orderBy(F.unix_date("date_of_pull")).rangeBetween(1 - days, 0)
     return (
         bond_series(holdings)
         .where(is_finite("ytm_pct"))

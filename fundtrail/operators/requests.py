@@ -42,7 +42,7 @@ def answer_top_holdings(holdings: DataFrame, requests: DataFrame) -> DataFrame:
         largest=or_zero(F.max("num_holdings")),
     )
 
-    asked = on_dates(holdings, measured["dates"]).join(resolved, SNAPSHOT, "left_semi")
+    asked = on_dates(holdings, measured["dates"]).join(resolved.select(*SNAPSHOT).distinct(), SNAPSHOT)
     fits = measured["largest"] <= max_group_rows(holdings.sparkSession)
     ranked = number_rows(asked, SNAPSHOT, [*heaviest_first(), "id"], "place", fits)
 

@@ -5,7 +5,11 @@ exactly. The name must contain a fragment, ignoring the case of ASCII letters on
 any run of characters and `_` for one.
 """
 
+import operator
+import re
+import string
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,6 +22,8 @@ _HISTORY_COLUMNS = [
     "date_of_pull", "etf_code", "name", "ticker", "location", "weight_pct", "ytm_pct", "price", "market_value"
 ]
 _FILTERS = ["ticker", "name", "etf_code"]
+_WILDCARD = "[%_]"
+_LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _MAX_INLINE_LOOKUPS = 128
 _GRAM = 3
 
@@ -42,14 +48,14 @@ def answer_lookups(holdings: DataFrame, lookups: DataFrame, max_inline: int = _M
 
 
 def _passes(ticker: str | None, name: str | None, etf_code: str | None, folded_name: Column) -> Column:
-    passes = F.lit(True)
-    if ticker:
-        passes &= F.col("ticker") == ticker
-    if etf_code:
-        passes &= F.col("etf_code") == etf_code
+    tests = [F.col(column) == value for column, value in (("ticker", ticker), ("etf_code", etf_code)) if value]
     if name:
-        passes &= contains_fragment(folded_name, F.lit(name))
-    return passes
+        # Finding the literal parts is cheap, and spares most names the pattern match.
+        literal_runs = re.split(_WILDCARD, name.translate(_LOWER_ASCII))
+        tests += [folded_name.contains(run) for run in literal_runs if run]
+        if len(literal_runs) > 1:
+            tests.append(contains_fragment(folded_name, F.lit(name)))
+    return reduce(operator.and_, tests) if tests else F.lit(True)
 
 
 def _scan_for(holdings: DataFrame, lookups: Sequence[Row]) -> DataFrame:
@@ -69,7 +75,7 @@ def _join_with(holdings: DataFrame, lookups: DataFrame) -> DataFrame:
     only find candidates; the whole fragment is then tested against the whole name.
     """
     wanted = {column: F.col(f"wanted_{column}") for column in _FILTERS}
-    literal_runs = F.split(fold_ascii(F.coalesce(wanted["name"], F.lit(""))), "[%_]")
+    literal_runs = F.split(fold_ascii(F.coalesce(wanted["name"], F.lit(""))), _WILDCARD)
     longest_run = F.array_max(F.transform(literal_runs, lambda run: F.struct(F.length(run), run.alias("run"))))
     anchor = F.coalesce(
         _tagged("ticker", wanted["ticker"]),
@@ -93,7 +99,7 @@ def _join_with(holdings: DataFrame, lookups: DataFrame) -> DataFrame:
         materialize(holdings.select(*_FILTERS).distinct())
         .withColumns({"folded_name": fold_ascii(F.col("name")), "label": F.xxhash64(*_FILTERS)})
         .withColumn("anchor", F.explode(anchors))
-        .join(searches, "anchor", "left_semi")
+        .join(searches.select("anchor").distinct(), "anchor")
     )
     passes = (
         (wanted["ticker"].isNull() | (wanted["ticker"] == F.col("ticker")))

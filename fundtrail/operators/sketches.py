@@ -62,7 +62,8 @@ def frequent_names(holdings: DataFrame, min_share: float = 0.001) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("name"), counters).alias("summary"),
         )
     )
-    merged = partial.agg(
+    # Grouped by a constant, so that no rows give no summary; Spark cannot evaluate an empty one.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("rows"),
         F.call_function("approx_top_k_combine", F.col("summary"), counters).alias("summary"),
     )

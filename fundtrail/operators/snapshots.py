@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundtrail.functions.dates import as_date
@@ -35,15 +35,15 @@ def snapshot_sizes(holdings: DataFrame) -> DataFrame:
     return holdings.groupBy(*SNAPSHOT).agg(F.count("*").alias("num_holdings"))
 
 
-def fund_timeline() -> Window:
+def fund_timeline() -> WindowSpec:
     """The window over a fund's snapshots. Use it on one row per snapshot, which the calendar bounds."""
     return Window.partitionBy("etf_code").orderBy("date_of_pull")
 
 
 def snapshot_calendar(holdings: DataFrame) -> DataFrame:
-    """Give each snapshot the `previous_date` and `next_date` on which its fund was pulled."""
-    return holdings.select(*SNAPSHOT).distinct().select(
-        *SNAPSHOT,
+    """Give each snapshot's size, and the `previous_date` and `next_date` on which its fund was pulled."""
+    return snapshot_sizes(holdings).select(
+        "*",
         F.lag("date_of_pull").over(fund_timeline()).alias("previous_date"),
         F.lead("date_of_pull").over(fund_timeline()).alias("next_date"),
     )

@@ -141,7 +141,7 @@ def reject_duplicate_keys(spark: SparkSession, data_dir: str, *, output: str | N
     """Load the cleaned archive into an empty store, and show which snapshots are refused for a repeated bond."""
     cleaned = cleaning.clean_records(cleaning.archive_records(read_table(spark, data_dir, "raw_records")))
     store = HoldingsStore.create(spark, output_folder(spark, output, "store"))
-    return loading.append_snapshots(store, materialize(cleaned))
+    return loading.append_snapshots(store, materialize(cleaned, bulk=True))
 
 
 def upsert_fund_registry(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

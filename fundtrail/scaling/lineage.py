@@ -1,33 +1,58 @@
 """Working tables: results that are used more than once, or that must stay as first computed.
 
-They are written as Parquet to the shared folder, so they outlive any executor, and Spark sees their true
-size: it broadcasts one only if it is below `spark.sql.autoBroadcastJoinThreshold`, and shuffles otherwise.
+They are written as Parquet to the shared folder, so they outlive any executor. Spark then also knows their
+true size, and broadcasts one only if that is below `spark.sql.autoBroadcastJoinThreshold`. This is the only
+way in which the library asks for a broadcast; it gives no such hints.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.session import new_work_folder
+from fundtrail.sources import filesystem
 
+# Sorted keys compress a hundredfold, which would let a table far too large for a broadcast pass the check.
+_TRUE_TO_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame now and return it as read from a working table."""
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("working_tables", default=None)
+
+
+def materialize(frame: DataFrame, bulk: bool = False) -> DataFrame:
+    """Compute a frame now and return it as read from a working table; `bulk` rows are stored compressed."""
     spark = frame.sparkSession
     folder = new_work_folder(spark, "work")
-    frame.write.parquet(folder)
+    frame.write.options(**({} if bulk else _TRUE_TO_SIZE)).parquet(folder)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
 def materialize_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize a frame and evaluate aggregates over all its rows in the same pass."""
-    observation = Observation()
-    saved = materialize(frame.observe(observation, *(c.alias(name) for name, c in aggregates.items())))
-    return saved, observation.get
+    """Materialize a frame and evaluate aggregates, each of bounded size, over the saved rows."""
+    saved = materialize(frame)
+    (measured,) = saved.agg(*(column.alias(name) for name, column in aggregates.items())).collect()
+    return saved, measured.asDict()
 
 
 def materialize_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize a frame and count its rows in the same pass."""
+    """Materialize a frame and count its rows."""
     saved, measured = materialize_and_measure(frame, rows=F.count("*"))
     return saved, measured["rows"]
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables made inside this block at its end. Save or collect results before then."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            filesystem.remove_folder(spark, folder)

@@ -128,7 +128,8 @@ def _fold_earlier_rows(
                 "_through": fold(value).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)),
                 "_step": F.row_number().over(in_slice),
             }
-        )
+        ),
+        bulk=True,
     )
     carried = (
         sliced.groupBy(*one_slice)

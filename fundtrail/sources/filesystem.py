@@ -46,3 +46,9 @@ def absolute(spark: SparkSession, path: str) -> str:
     """Spell a path so that it means the same from any working directory."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toString()
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with its content. Only for folders that this run named and made itself."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.functions import csv_text
+from fundtrail.functions.barrier import computed_once
 from fundtrail.functions.numbers import null_if_missing
 from fundtrail.schema import HEADERS, SNAPSHOT, raw
 
@@ -56,7 +57,7 @@ def open_files(files: DataFrame) -> DataFrame:
         files.withColumn("records", csv_text.split_records(F.coalesce("body", F.lit(""))))
         .withColumn("header", header_names(F.get(records, header_row)))
         .withColumn("data", F.slice(records, after_header, F.size(records)))
-        .withColumn("fault", fault)
+        .withColumn("fault", computed_once(fault))
         .drop("body", "header_row", "records")
     )
 
@@ -68,26 +69,22 @@ def data_records(opened: DataFrame, readable: Column) -> DataFrame:
     counts the known headers in the file. A file that is not `readable`, or has no data, keeps a single row
     with a null `source_row`, so that its `fault` is not lost.
     """
-    places = F.array(*(F.array_position("header", name).cast("int") for name in HEADERS.values()))
-    records = opened.withColumn("places", places).select(
-        *FILE,
-        "fault",
-        "places",
-        F.posexplode_outer(F.when(readable, F.col("data"))).alias("index", "record"),
-    )
-    fields = records.withColumn("fields", csv_text.split_fields(F.col("record")))
-    written = fields.withColumns(
-        {raw(column): F.get("fields", F.col("places")[i] - 1) for i, column in enumerate(HEADERS)}
-    )
-    texts = written.withColumns({raw(column): csv_text.unquote(F.col(raw(column))) for column in HEADERS})
-    values = F.struct(*(null_if_missing(F.col(raw(column))).alias(raw(column)) for column in HEADERS))
-    return texts.select(
-        *FILE,
-        "fault",
-        (F.col("index") + 1).alias("source_row"),
-        F.size(F.array_remove("places", 0)).alias("columns_present"),
-        # A filter cannot be pushed through a generator, where it would split each record over and over.
-        F.inline(F.array(values)),
+    known_headers = F.lit(list(HEADERS.values()))
+    places = F.transform(known_headers, lambda name: F.array_position("header", name).cast("int") - 1)
+    written = F.transform("places", lambda place: F.get("fields", place))
+    texts = F.transform(F.transform(written, csv_text.unquote), null_if_missing)
+    return (
+        opened.withColumn("places", places)
+        .select(*FILE, "fault", "places", F.posexplode_outer(F.when(readable, F.col("data"))))
+        .withColumn("fields", computed_once(csv_text.split_fields(F.col("col"))))
+        .withColumn("texts", computed_once(texts))
+        .select(
+            *FILE,
+            "fault",
+            (F.col("pos") + 1).alias("source_row"),
+            F.size(F.array_remove("places", -1)).alias("columns_present"),
+            *(F.get("texts", index).alias(raw(column)) for index, column in enumerate(HEADERS)),
+        )
     )
 
 

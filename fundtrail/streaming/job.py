@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fundtrail.scaling.lineage import working_tables
 from fundtrail.sources import filesystem
 from fundtrail.sources.committed import CommittedTable
 
@@ -25,7 +26,7 @@ class StreamJob(ABC):
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.progress)
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_and_tidy)
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
@@ -46,6 +47,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """Read the job's table as of the last finished batch."""
 
+    def _process_and_tidy(self, batch: DataFrame, number: int) -> None:
+        with working_tables(self.spark):
+            self.process(batch, number)
+
 
 class TableStreamJob(StreamJob):
     """A job whose tables take one commit per batch, under the batch's number.
