@@ -80,4 +80,5 @@ def _with_distance(mixes: DataFrame, assigned: DataFrame) -> DataFrame:
     )
     elsewhere = F.when(F.count("*") < F.max("mean_countries"), F.max("mean_squared") - F.sum(mean * mean))
     squared = F.sum((F.col("share") - mean) ** 2) + F.greatest(elsewhere, F.lit(0.0))
-    return members.join(means, ["cluster", "country"]).groupBy("etf_code", "cluster").agg(F.sqrt(squared).alias("distance"))
+    compared = members.join(means, ["cluster", "country"])
+    return compared.groupBy("etf_code", "cluster").agg(F.sqrt(squared).alias("distance"))

@@ -143,7 +143,8 @@ def clean_files_with_faults(files: DataFrame, rules: CleaningRules = STANDARD) -
     """
     usable = F.col("fault").isNull()
     rows = _typed_and_capped(data_records(open_files(files), usable), rules, FILE)
-    return conform_schema(rows.where(~usable | ~is_sparse()), [*FILE, "fault"])
+    is_kept = F.col("source_row").isNotNull() & ~is_sparse()
+    return conform_schema(rows.where(is_kept | ~usable), [*FILE, "fault"])
 
 
 def clean_files(files: DataFrame, funds: DataFrame, rules: CleaningRules = STANDARD) -> DataFrame:

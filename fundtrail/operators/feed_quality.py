@@ -1,6 +1,6 @@
 """Checks on what providers send, for the changes and losses that loading passes over in silence."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.functions import csv_text
@@ -11,8 +11,9 @@ from fundtrail.operators.snapshots import rows_of_snapshots
 from fundtrail.scaling.joins import join_null_safe
 from fundtrail.scaling.lineage import materialize
 from fundtrail.scaling.ordering import first_rows, last_value_before, materialize_for_ordering
-from fundtrail.schema import HEADERS, NUMBER_HEADERS, POSITION, SNAPSHOT, TEXT_HEADERS, raw
+from fundtrail.schema import HEADERS, NUMBER_HEADERS, POSITION, RAW_RECORDS, SNAPSHOT, TEXT_HEADERS, raw
 from fundtrail.sources import provider_files
+from fundtrail.sources.committed import CommittedTable
 from fundtrail.sources.provider_files import FILE, MALFORMED_FILE
 
 DROP_REASONS = ("no_weight_column", "zero_weight", "over_cap", "sparse")
@@ -42,6 +43,11 @@ def with_drop_reason(raw_records: DataFrame, rules: CleaningRules = STANDARD) ->
     return rows.select(*raw_records.columns, reason.alias("reason"))
 
 
+def quarantine_table(spark: SparkSession, path: str) -> CommittedTable:
+    """Open the table that keeps dropped records, unchanged and with their `reason`."""
+    return CommittedTable(spark, path, f"{RAW_RECORDS.toDDL()}, reason string")
+
+
 def cleaning_audit(judged: DataFrame, rules: CleaningRules = STANDARD) -> DataFrame:
     """Count each snapshot's rows from `with_drop_reason` by their fate, and sum the weight lost to the cap."""
     reason = F.col("reason")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundtrail.functions.dates import maturity_date
 from fundtrail.functions.text import is_stated, words
-from fundtrail.scaling.components import least_connected
+from fundtrail.scaling.components import least_connected, with_root
 from fundtrail.scaling.joins import tiled_join, with_suffix
 from fundtrail.scaling.lineage import materialize
 from fundtrail.schema import POSITION
@@ -26,8 +26,7 @@ def bond_identity_groups(holdings: DataFrame) -> DataFrame:
     )
     # The tickers of one name are linked through the least of them, not each to each.
     links = labels.join(labels.groupBy("name").agg(F.min("ticker").alias("least_ticker")), "name")
-    roots = least_connected(links, "ticker", "least_ticker").withColumnRenamed("node", "ticker")
-    grouped = labels.join(roots, "ticker", "left").withColumn("group_ticker", F.coalesce("root", "ticker"))
+    grouped = with_root(labels, least_connected(links, "ticker", "least_ticker"), "ticker", "group_ticker")
     groups = grouped.groupBy("group_ticker").agg(
         F.count("*").alias("group_size"),
         F.min("first_seen").alias("first_date"),

@@ -56,6 +56,12 @@ class Ingest:
     parts: int = 1
     before_commit: Callable[[int], None] | None = None
 
+    def funds_due(self, date_of_pull: date | str, etf_codes: Sequence[str] | None = None) -> DataFrame:
+        """Give the registry entries, of all funds or of some, whose snapshot of a date is not stored yet."""
+        asked = self.funds if etf_codes is None else self.funds.where(F.col("etf_code").isin(list(etf_codes)))
+        stored = on_dates(self.store.read(), [date_of_pull]).select("etf_code").distinct()
+        return asked.join(stored, "etf_code", "left_anti")
+
     def daily(
         self, files: DataFrame, date_of_pull: date | str | None = None, etf_codes: Sequence[str] | None = None
     ) -> DataFrame:

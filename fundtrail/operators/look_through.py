@@ -1,7 +1,8 @@
 """Country exposure seen through funds that hold other funds, to any depth and around cycles.
 
 With D the shares that funds hold directly in each location and P their shares in each other, the exposure
-is X = D + PD + PPD + ... Both are sparse tables, and a product is a join and a sum.
+is D + PD + PPD + ... Both are sparse and sit in one table of *cells*; a product is a join and a sum. A cell
+is a *link* if it has a `held_fund`, and otherwise stands for its `location`, which may itself be null.
 """
 
 from pyspark.sql import DataFrame
@@ -11,97 +12,112 @@ from fundtrail.functions.numbers import is_finite_positive
 from fundtrail.operators.snapshots import latest_rows
 from fundtrail.scaling.lineage import materialize, materialize_and_measure
 
+_CELL = ["etf_code", "held_fund", "location"]
 _TOLERANCE = 1e-12
 _MAX_PASSES = 500
 # Squaring P may form this many products, or this many per link if that is more.
 _SQUARING_ALLOWANCE = 5_000_000
 _PRODUCTS_PER_LINK = 16
 
-# A row stands for `held_fund` if that is set, and otherwise for `location`, which may itself be null.
-_CELL = ["etf_code", "held_fund", "location"]
-
 
-def look_through_exposure(holdings: DataFrame, squaring_allowance: int = _SQUARING_ALLOWANCE) -> DataFrame:
+def look_through_exposure(holdings: DataFrame) -> DataFrame:
     """Give each fund's `exposure_pct` per location, and the `direct_pct` that comes from its own rows.
 
     A fund is its latest rows of finite, positive weight, scaled to 100. A row whose ticker is a fund's code
     stands for that fund. Weight that only ever circles among funds is exposed to nothing.
     """
-    shares = _shares(holdings)
-    direct, links = shares.where(F.col("held_fund").isNull()), shares.where(F.col("held_fund").isNotNull())
+    cells = _own_cells(holdings)
+    direct = _locations(cells)
 
     # Most funds hold no other fund. They are substituted once and take no part in the iteration.
-    holders = links.select(F.col("etf_code").alias("held_fund")).distinct()
-    one_level_down = _product(links, direct).unionByName(links.join(holders, "held_fund"))
-    indirect = _sum_series(one_level_down, squaring_allowance)
-
+    holders = _links(cells).select("etf_code").distinct()
+    of_plain_funds = direct.join(holders, "etf_code", "left_anti")
+    of_holders = _follow_links(
+        direct.join(holders, "etf_code")
+        .unionByName(_product(_links(cells), of_plain_funds))
+        .unionByName(_links(cells).join(holders.toDF("held_fund"), "held_fund"))
+    )
     return (
-        direct.withColumn("own", F.col("share"))
-        .unionByName(indirect.withColumn("own", F.lit(0.0)))
+        of_holders.unionByName(of_plain_funds)
+        .unionByName(direct.withColumnRenamed("share", "own_share"), allowMissingColumns=True)
         .groupBy("etf_code", "location")
-        .agg((100 * F.sum("share")).alias("exposure_pct"), (100 * F.sum("own")).alias("direct_pct"))
+        .agg((100 * F.sum("share")).alias("exposure_pct"), (100 * F.sum("own_share")).alias("direct_pct"))
+        .fillna({"direct_pct": 0.0})
         .where(F.col("exposure_pct") > 0)
     )
 
 
-def _shares(holdings: DataFrame) -> DataFrame:
-    latest = materialize(latest_rows(holdings).select("etf_code", "ticker", "location", "weight_pct"))
-    funds = latest.select(F.col("etf_code").alias("held_fund")).distinct()
-    weighted = latest.where(is_finite_positive("weight_pct"))
-    totals = weighted.groupBy("etf_code").agg(F.sum("weight_pct").alias("total"))
-    return materialize(
-        weighted.join(funds, F.col("ticker") == F.col("held_fund"), "left")
+def _own_cells(holdings: DataFrame) -> DataFrame:
+    """Give each fund's own shares. One with no usable weight holds just itself, and so leads nowhere."""
+    usable = is_finite_positive("share")
+    rows = materialize(
+        latest_rows(holdings).select("etf_code", "ticker", "location", F.col("weight_pct").alias("share"))
+    )
+    funds = rows.groupBy(F.col("etf_code").alias("held_fund")).agg(F.count_if(usable).alias("usable_rows"))
+    dead_ends = funds.where(F.col("usable_rows") == 0).select("held_fund", "held_fund", F.lit(None), F.lit(1.0))
+    weights = (
+        rows.where(usable)
+        .join(funds, F.col("ticker") == F.col("held_fund"), "left")
         .withColumn("location", F.when(F.col("held_fund").isNull(), F.col("location")))
-        .groupBy(*_CELL)
-        .agg(F.sum("weight_pct").alias("weight"))
-        .join(totals, "etf_code")
-        .select(*_CELL, (F.col("weight") / F.col("total")).alias("share"))
     )
+    return materialize(_scaled_to_one(_summed(weights)).union(dead_ends))
 
 
-def _product(links: DataFrame, cells: DataFrame) -> DataFrame:
-    """Replace each held fund by its own cells, scaled by the share held."""
-    holding = links.select("etf_code", F.col("held_fund").alias("via"), F.col("share").alias("scale"))
-    held = cells.select(F.col("etf_code").alias("via"), "held_fund", "location", "share")
-    return holding.join(held, "via").select(*_CELL, (F.col("scale") * F.col("share")).alias("share"))
-
-
-def _sum_series(system: DataFrame, squaring_allowance: int) -> DataFrame:
-    """Sum B + QB + QQB + ..., where `system` holds B as its location rows and Q as its fund rows.
+def _follow_links(cells: DataFrame) -> DataFrame:
+    """Sum D + PD + PPD + ... until no location's share grows noticeably and no new one appears.
 
-    A pass normally replaces B by B + QB and Q by QQ, which doubles the depth covered. Where QQ would be far
-    denser than Q, as around a fund that holds and is held by very many, Q stays and terms are added one by one.
+    A pass normally replaces D by D + PD and P by PP, which doubles the depth covered. Where PP would be far
+    denser than P, as around a fund that holds and is held by very many, P stays and terms are added singly.
     """
-    is_link = F.col("held_fund").isNotNull()
-    system, links, settled = _accumulate(system.limit(0), system)
-    budget = squaring_allowance and max(squaring_allowance, _PRODUCTS_PER_LINK * links)
+    cells, links, settled = _accumulate(cells.limit(0), cells)
+    budget = max(_SQUARING_ALLOWANCE, _PRODUCTS_PER_LINK * links)
     term = None
     for _ in range(_MAX_PASSES):
-        reached, onward = system.where(~is_link), system.where(is_link)
         if settled or not links:
-            return reached
-        if term is None and (links**2 <= budget or _two_step_paths(onward) <= budget):
-            system, links, settled = _accumulate(reached, _product(onward, system))
+            return _locations(cells)
+        if term is None and (links**2 <= budget or _two_step_paths(_links(cells)) <= budget):
+            # Squaring also doubles rounding errors, which would add up in a cycle that leaks very little.
+            cells = _scaled_to_one(cells)
+            cells, links, settled = _accumulate(_locations(cells), _product(_links(cells), cells))
         else:
-            term = materialize(_summed(_product(onward, reached if term is None else term)))
-            system, links, settled = _accumulate(system, term)
+            term = materialize(_summed(_product(_links(cells), _locations(cells) if term is None else term)))
+            cells, links, settled = _accumulate(cells, term)
     raise RuntimeError(f"exposures still move after {_MAX_PASSES} passes through holdings of funds")
 
 
+def _links(cells: DataFrame) -> DataFrame:
+    return cells.where(F.col("held_fund").isNotNull())
+
+
+def _locations(cells: DataFrame) -> DataFrame:
+    return cells.where(F.col("held_fund").isNull())
+
+
 def _summed(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*_CELL).agg(F.sum("share").alias("share"))
 
 
+def _scaled_to_one(cells: DataFrame) -> DataFrame:
+    totals = cells.groupBy("etf_code").agg(F.sum("share").alias("total"))
+    return cells.join(totals, "etf_code").select(*_CELL, (F.col("share") / F.col("total")).alias("share"))
+
+
+def _product(links: DataFrame, cells: DataFrame) -> DataFrame:
+    """Replace each held fund by its own cells, scaled by the share held."""
+    holding = links.select("etf_code", F.col("held_fund").alias("via"), F.col("share").alias("scale"))
+    held = cells.select(F.col("etf_code").alias("via"), "held_fund", "location", "share")
+    return holding.join(held, "via").select(*_CELL, (F.col("scale") * F.col("share")).alias("share"))
+
+
 def _accumulate(kept: DataFrame, added: DataFrame) -> tuple[DataFrame, int, bool]:
     """Add up two tables. Also count the links, and tell whether no location's share grew noticeably."""
-    is_link = F.col("held_fund").isNotNull()
     total, measured = materialize_and_measure(
         kept.withColumn("gain", F.lit(0.0))
         .unionByName(added.withColumn("gain", F.col("share")))
         .groupBy(*_CELL)
         .agg(F.sum("share").alias("share"), F.sum("gain").alias("gain")),
-        links=F.count_if(is_link),
-        growing=F.count_if(~is_link & (F.col("gain") > _TOLERANCE * F.col("share"))),
+        links=F.count("held_fund"),
+        growing=F.count_if(F.col("held_fund").isNull() & (F.col("gain") > _TOLERANCE * F.col("share"))),
     )
     return total.drop("gain"), measured["links"], not measured["growing"]
 

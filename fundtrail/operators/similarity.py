@@ -1,208 +1,65 @@
-"""Funds that hold the same bonds.
+"""Look-alike funds, by the Jaccard similarity of all the bonds they ever held."""
 
-Some bonds are in a large share of all funds, so pairing every bond's holders would be quadratic. Each
-operator first narrows the pairs down to candidates, and then measures those exactly.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.functions.hashing import fingerprint
-from fundtrail.functions.numbers import denoise, or_zero
 from fundtrail.functions.text import is_bond
-from fundtrail.operators.ownership import bond_rows
-from fundtrail.operators.snapshots import latest_rows
-from fundtrail.scaling.components import least_connected
-from fundtrail.scaling.joins import pair_members, tiled_join, with_suffix
-from fundtrail.scaling.lineage import materialize, materialize_and_measure
-from fundtrail.scaling.ordering import running_sum
+from fundtrail.scaling.joins import pair_members, shared_items, with_suffix
+from fundtrail.scaling.lineage import materialize
 from fundtrail.schema import POSITION
-from fundtrail.session import max_tile_side
 
 _PAIR = ["etf_code_a", "etf_code_b"]
-# Bounds are loosened by this much, so that rounding cannot prune a pair that lies on the threshold.
-_SLACK = 1e-6
 
 # A pair of similarity s shares a band with probability 1 - (1 - s^4)^128: 99.97% at 0.5, and 1.3% at 0.1.
 _BANDS = 128
 _HASHES_PER_BAND = 4
-_BANDS_PER_ROW = 8
-
-
-def fund_overlap(holdings: DataFrame, min_overlap_pct: float = 25.0) -> DataFrame:
-    """Find all pairs of funds whose latest snapshots overlap by at least `min_overlap_pct`.
-
-    The overlap sums the smaller of the two weights over the bonds of positive weight that both hold.
-    """
-    portfolios, crowded = _portfolios(holdings, min_overlap_pct)
-    heads = portfolios.where("in_head").select("etf_code", *POSITION, "weight_pct", "tail_weight")
-    return _overlapping(pair_members(heads, POSITION, "etf_code"), portfolios, crowded, min_overlap_pct)
-
-
-def fund_families(holdings: DataFrame, min_overlap_pct: float = 50.0) -> DataFrame:
-    """Group funds that are connected by chains of overlaps; a `family` is named by its least code."""
-    roots = least_connected(_spanning_links(holdings, min_overlap_pct), *_PAIR)
-    members = _with_family(holdings.select("etf_code").distinct(), roots)
-    sizes = roots.groupBy(F.col("root").alias("family")).agg(F.count("*").alias("others"))
-    return members.join(sizes, "family", "left").select(
-        "etf_code", "family", (or_zero("others") + 1).alias("family_size")
-    )
+_BANDS_PER_BLOCK = 8
 
 
 def similar_funds(holdings: DataFrame, min_similarity: float = 0.5) -> DataFrame:
-    """Find pairs of funds by the Jaccard similarity of all bonds they ever held.
+    """Find the pairs of funds that reach `min_similarity`, with their exact similarity.
 
     Candidates come from MinHash bands tuned for thresholds of 0.5 and above, so a pair is missed very rarely,
-    and never if the sets are equal. Reported similarities are exact. Funds with equal sets are compared once.
+    and never if its sets are equal. Of funds with equal sets only one, the original, is searched for.
     """
     held = materialize(holdings.where(is_bond()).select("etf_code", *POSITION).distinct())
-    contents = held.groupBy("etf_code").agg(fingerprint(POSITION).alias("content"), F.count("*").alias("size"))
+    contents = held.groupBy("etf_code").agg(fingerprint(POSITION).alias("content"))
     originals = contents.groupBy("content").agg(F.min("etf_code").alias("original"))
     funds = materialize(contents.join(originals, "content").drop("content"))
 
-    is_copy = F.col("etf_code") != F.col("original")
-    buckets = materialize(_minhash_buckets(held.join(funds.where(is_copy), "etf_code", "left_anti")))
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    candidates = (
-        pair_members(buckets, ["bucket"], "etf_code")
-        .where(F.least(size_a, size_b) >= min_similarity * F.greatest(size_a, size_b) - _SLACK)
-        .select(*_PAIR, size_a, size_b)
-        .distinct()
-    )
-    similar = (
-        _shared_bonds(candidates, held)
-        .groupBy(*candidates.columns)
-        .agg((F.count("*") / (size_a + size_b - F.count("*"))).alias("similarity"))
+    copies = funds.where(F.col("etf_code") != F.col("original"))
+    buckets = materialize(_minhash_buckets(held.join(copies, "etf_code", "left_anti")))
+    candidates = pair_members(buckets, ["bucket"], "etf_code").select(*_PAIR).distinct()
+    small, large, shared = F.col("size_small"), F.col("size_large"), F.count("*")
+    similar_originals = (
+        shared_items(candidates, held, "etf_code", POSITION)
+        .where(small / large >= min_similarity)
+        .groupBy(F.col("etf_code_a").alias("original_a"), F.col("etf_code_b").alias("original_b"), small, large)
+        .agg((shared / (small + large - shared)).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
-        .select(F.col("etf_code_a").alias("original_a"), F.col("etf_code_b").alias("original_b"), "similarity")
     )
 
-    members = funds.select("etf_code", "original")
-    between = similar.join(with_suffix(members, "a"), "original_a").join(with_suffix(members, "b"), "original_b")
-    within = pair_members(members, ["original"], "etf_code").select(*_PAIR, F.lit(1.0).alias("similarity"))
-    return within.union(between.select(F.least(*_PAIR), F.greatest(*_PAIR), "similarity"))
-
-
-def _portfolios(holdings: DataFrame, threshold: float) -> tuple[DataFrame, bool]:
-    """Give the latest positions in bonds that several funds hold, and tell whether any bond is crowded.
-
-    A fund's *tail* is its most widely held crowded bonds, as many as together weigh less than the threshold;
-    the rest is its *head*. All funds rank bonds alike, so two that reach the threshold must share a bond
-    that is in both heads, and tails need never be paired.
-    """
-    if threshold <= 0:
-        raise ValueError("the least overlap must be positive")
-    limit = max_tile_side(holdings.sparkSession)
-    positions = bond_rows(latest_rows(holdings), "weight_pct").where(F.col("weight_pct") > 0).drop("date_of_pull")
-    holders = positions.groupBy(*POSITION).agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    shared, measured = materialize_and_measure(positions.join(holders, POSITION), most=or_zero(F.max("holders")))
-    if measured["most"] <= limit:
-        return shared.withColumns({"in_head": F.lit(True), "tail_weight": F.lit(0.0)}), False
-
-    commonest_first = [F.desc("holders"), *POSITION]
-    summed = running_sum(shared, ["etf_code"], commonest_first, F.col("weight_pct"), "weight_so_far")
-    in_head = (F.col("holders") <= limit) | (F.col("weight_so_far") >= threshold - _SLACK)
-    split = materialize(summed.withColumn("in_head", in_head).drop("weight_so_far"))
-    tails = split.groupBy("etf_code").agg(
-        F.sum(F.when(F.col("in_head"), 0.0).otherwise(F.col("weight_pct"))).alias("tail_weight")
+    equal = pair_members(funds, ["original"], "etf_code").select(*_PAIR, F.lit(1.0).alias("similarity"))
+    return equal.union(
+        similar_originals.join(with_suffix(funds, "a"), "original_a")
+        .join(with_suffix(funds, "b"), "original_b")
+        .select(F.least(*_PAIR), F.greatest(*_PAIR), "similarity")
     )
-    return materialize(split.join(tails, "etf_code")), True
-
-
-def _overlapping(head_pairs: DataFrame, portfolios: DataFrame, crowded: bool, threshold: float) -> DataFrame:
-    """Sum the matches between heads. If there are tails, measure the pairs that those could lift far enough."""
-    in_heads = head_pairs.groupBy(F.least(*_PAIR).alias(_PAIR[0]), F.greatest(*_PAIR).alias(_PAIR[1])).agg(
-        F.count("*").alias("shared_bonds"),
-        F.sum(F.least("weight_pct_a", "weight_pct_b")).alias("overlap_pct"),
-        F.max(F.greatest("tail_weight_a", "tail_weight_b")).alias("most_in_tails"),
-    )
-    hopeful = in_heads.where(F.col("overlap_pct") + F.col("most_in_tails") >= threshold - _SLACK)
-    return _reaching(_measure_overlap(hopeful.select(*_PAIR), portfolios) if crowded else hopeful, threshold)
-
-
-def _reaching(overlaps: DataFrame, threshold: float) -> DataFrame:
-    rounded = overlaps.select(*_PAIR, "shared_bonds", denoise("overlap_pct").alias("overlap_pct"))
-    return rounded.where(F.col("overlap_pct") >= threshold)
-
-
-def _measure_overlap(pairs: DataFrame, portfolios: DataFrame) -> DataFrame:
-    sizes = portfolios.groupBy("etf_code").agg(F.count("*").alias("size"))
-    sized = pairs.join(with_suffix(sizes, "a"), _PAIR[0]).join(with_suffix(sizes, "b"), _PAIR[1])
-    return (
-        _shared_bonds(sized, portfolios.select("etf_code", *POSITION, "weight_pct"))
-        .groupBy(*_PAIR)
-        .agg(
-            F.count("*").alias("shared_bonds"),
-            F.sum(F.least("weight_pct_small", "weight_pct_large")).alias("overlap_pct"),
-        )
-    )
-
-
-def _shared_bonds(pairs: DataFrame, positions: DataFrame) -> DataFrame:
-    """Give a row per pair and common bond, by looking up the smaller fund's bonds in the larger fund."""
-    a, b = map(F.col, _PAIR)
-    a_is_smaller = F.col("size_a") <= F.col("size_b")
-    oriented = pairs.withColumns(
-        {
-            "etf_code_small": F.when(a_is_smaller, a).otherwise(b),
-            "etf_code_large": F.when(a_is_smaller, b).otherwise(a),
-        }
-    )
-    probes = oriented.join(with_suffix(positions, "small", POSITION), "etf_code_small")
-    return probes.join(with_suffix(positions, "large", POSITION), ["etf_code_large", *POSITION])
-
-
-def _spanning_links(holdings: DataFrame, threshold: float) -> DataFrame:
-    """Give overlapping pairs that connect the same funds as all such pairs would.
-
-    Thousands of near copies of one portfolio overlap pairwise, yet a star connects them. So each crowded
-    bond's holders are first tried against its largest holder only, and those who end up in that holder's
-    family are not paired with each other on that bond.
-    """
-    portfolios, crowded = _portfolios(holdings, threshold)
-    heads = portfolios.where("in_head")
-    if not crowded:
-        return _overlapping(pair_members(heads, POSITION, "etf_code"), portfolios, crowded, threshold)
-
-    hubs = materialize(
-        heads.where(F.col("holders") > max_tile_side(holdings.sparkSession))
-        .groupBy(*POSITION)
-        .agg(F.max(F.struct("weight_pct", "etf_code"))["etf_code"].alias("hub"))
-    )
-    spokes = heads.join(hubs, POSITION).where(F.col("etf_code") != F.col("hub")).select("etf_code", "hub")
-    stars = _reaching(_measure_overlap(spokes.distinct().toDF(*_PAIR), portfolios), threshold)
-    roots = least_connected(stars, *_PAIR)
-
-    hub_families = _with_family(hubs.withColumnRenamed("hub", "etf_code"), roots)
-    placed = materialize(
-        _with_family(heads, roots)
-        .join(hub_families.select(*POSITION, F.col("family").alias("hub_family")), POSITION, "left")
-        .withColumn("with_hub", F.col("family").eqNullSafe(F.col("hub_family")))
-    )
-    outsiders = with_suffix(placed.where(~F.col("with_hub")), "a", POSITION)
-    open_pairs = tiled_join(outsiders, with_suffix(placed, "b", POSITION), POSITION, *_PAIR).where(
-        (F.col("family_a") != F.col("family_b")) & (F.col("with_hub_b") | (F.col(_PAIR[0]) < F.col(_PAIR[1])))
-    )
-    return _overlapping(open_pairs, portfolios, crowded, threshold).select(*_PAIR).union(roots)
-
-
-def _with_family(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    families = roots.select(F.col("node").alias("etf_code"), F.col("root").alias("family"))
-    return rows.join(families, "etf_code", "left").withColumn("family", F.coalesce("family", "etf_code"))
 
 
 def _minhash_buckets(held: DataFrame) -> DataFrame:
-    """Give each fund's `size` and one `bucket` per band. Bands go in blocks, to keep the aggregate narrow."""
-    blocks = F.explode(F.sequence(F.lit(1), F.lit(_BANDS // _BANDS_PER_ROW))).alias("block")
-    seeded = held.select("etf_code", F.xxhash64(*POSITION).alias("bond")).select("*", blocks)
+    """Give each fund one `bucket` per band. Bands are made in blocks, to keep the aggregate narrow."""
 
-    def bucket(band: int):
+    def bucket(band: int) -> Column:
         seeds = range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND)
         return F.xxhash64(*(F.min(F.xxhash64("bond", F.lit(seed))) for seed in seeds))
 
     return (
-        seeded.withColumn("bond", F.xxhash64("bond", "block"))
+        held.withColumn("bond", F.xxhash64(*POSITION))
+        .withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(_BANDS // _BANDS_PER_BLOCK))))
+        .withColumn("bond", F.xxhash64("bond", "block"))
         .groupBy("etf_code", "block")
-        .agg(F.count("*").alias("size"), F.array(*map(bucket, range(_BANDS_PER_ROW))).alias("buckets"))
-        .select("etf_code", "size", F.explode("buckets").alias("bucket"))
+        .agg(F.array(*map(bucket, range(_BANDS_PER_BLOCK))).alias("buckets"))
+        .select("etf_code", F.explode("buckets").alias("bucket"))
     )

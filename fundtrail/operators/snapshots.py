@@ -97,14 +97,12 @@ def top_holdings(
     """
     rows = of_fund(holdings, etf_code)
     rows = latest_rows(rows) if date_of_pull is None else on_dates(rows, [date_of_pull])
-    if top_n >= 0:
-        return first_rows(rows, ["etf_code"], heaviest_first(), top_n).select(*TOP_COLUMNS)
-    return (
-        number_rows(rows, ["etf_code"], [*heaviest_first(), "id"], "place")
-        .join(snapshot_sizes(rows), SNAPSHOT)
-        .where(F.col("place") <= F.col("num_holdings") + top_n)
-        .select(*TOP_COLUMNS)
-    )
+    if top_n < 0:
+        numbered = number_rows(rows, ["etf_code"], [*heaviest_first(), "id"], "place")
+        top = numbered.join(snapshot_sizes(rows), SNAPSHOT).where(F.col("place") <= F.col("num_holdings") + top_n)
+        return top.select(*TOP_COLUMNS).orderBy("etf_code", "place")
+    top = first_rows(rows, ["etf_code"], heaviest_first(), top_n).select(*TOP_COLUMNS)
+    return top.orderBy("place") if etf_code else top
 
 
 def _by_fund_and_weight(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtrail.operators import exposure, identity, look_through, ownership, positions, prices, similarity, sketches
+from fundtrail.operators import (
+    exposure,
+    identity,
+    look_through,
+    overlap,
+    ownership,
+    positions,
+    prices,
+    similarity,
+    sketches,
+)
 from fundtrail.plans import defaults
 from fundtrail.session import output_folder
 from fundtrail.sources.committed import CommittedTable
@@ -90,12 +100,12 @@ def cross_fund_price_outliers(spark: SparkSession, data_dir: str, *, tolerance:
 
 def fund_overlap(spark: SparkSession, data_dir: str, *, min_overlap_pct: float = 25.0) -> DataFrame:
     """Find the pairs of funds whose current portfolios share much of their weight."""
-    return similarity.fund_overlap(read_holdings(spark, data_dir), min_overlap_pct)
+    return overlap.fund_overlap(read_holdings(spark, data_dir), min_overlap_pct)
 
 
 def fund_families(spark: SparkSession, data_dir: str, *, min_overlap_pct: float = 50.0) -> DataFrame:
     """Group funds that are connected by largely shared portfolios."""
-    return similarity.fund_families(read_holdings(spark, data_dir), min_overlap_pct)
+    return overlap.fund_families(read_holdings(spark, data_dir), min_overlap_pct)
 
 
 def approx_similar_funds(spark: SparkSession, data_dir: str, *, min_similarity: float = 0.5) -> DataFrame:

@@ -7,7 +7,6 @@ from fundtrail.operators import cleaning, feed_quality
 from fundtrail.operators.cleaning import DEFAULT_ROW_CAP, CleaningRules
 from fundtrail.session import output_folder
 from fundtrail.sources import provider_files
-from fundtrail.sources.committed import CommittedTable
 from fundtrail.sources.landing import read_landing
 from fundtrail.sources.tables import read_table
 
@@ -49,7 +48,7 @@ def clean_raw_records_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Account for every archived record that cleaning drops, and save those with their reason."""
     judged = feed_quality.with_drop_reason(read_table(spark, data_dir, "raw_records"))
-    quarantine = CommittedTable(spark, output_folder(spark, output, "quarantine"), judged.schema)
+    quarantine = feed_quality.quarantine_table(spark, output_folder(spark, output, "quarantine"))
     quarantine.replace(judged.where(F.col("reason").isNotNull()))
     return feed_quality.cleaning_audit(judged)
 

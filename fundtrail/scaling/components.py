@@ -8,20 +8,26 @@ aggregated, so a hub or a giant component needs no large task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtrail.scaling.lineage import materialize, materialize_and_measure
+from fundtrail.scaling.lineage import materialize_and_count, materialize_and_measure
 
 
 def least_connected(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Give each `node` the least node of its component as `root`. Roots themselves are left out."""
-    links = materialize(
+    links, unsettled = materialize_and_count(
         edges.select(F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root"))
         .where(F.col("node") != F.col("root"))
         .distinct()
     )
-    while True:
+    while unsettled:
         links, measured = materialize_and_measure(_small_star(_large_star(links)), moved=F.count_if("moved"))
-        if not measured["moved"]:
-            return links.select("node", "root")
+        unsettled = measured["moved"]
+    return links.select("node", "root")
+
+
+def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
+    """Add as `name` the root that `least_connected` found for column `node`; any other is its own root."""
+    found = roots.select(F.col("node").alias(node), F.col("root").alias(name))
+    return rows.join(found, node, "left").withColumn(name, F.coalesce(name, node))
 
 
 def _least_neighbour(links: DataFrame, named: str) -> DataFrame:

@@ -72,3 +72,22 @@ def pair_members(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame
     first, second = f"{member}_a", f"{member}_b"
     pairs = tiled_join(with_suffix(rows, "a", keys), with_suffix(rows, "b", keys), keys, first, second)
     return pairs.where(F.col(first) < F.col(second))
+
+
+def shared_items(pairs: DataFrame, items: DataFrame, member: str, item: Sequence[str]) -> DataFrame:
+    """Give a row for each pair of `<member>_a` and `<member>_b` and each item that both have.
+
+    The smaller member's items are looked up among the larger's, so a huge member adds nothing to the cost of
+    its pairs. Their number of items, `size`, and the items' other columns end in `_small` and `_large`.
+    """
+    sizes = items.groupBy(member).agg(F.struct(F.count("*").alias("size"), member).alias("sized"))
+    small, large = F.least("sized_a", "sized_b"), F.greatest("sized_a", "sized_b")
+    return (
+        pairs.join(with_suffix(sizes, "a"), f"{member}_a")
+        .join(with_suffix(sizes, "b"), f"{member}_b")
+        .withColumns({f"{column}_small": small[column] for column in ("size", member)})
+        .withColumns({f"{column}_large": large[column] for column in ("size", member)})
+        .drop("sized_a", "sized_b")
+        .join(with_suffix(items, "small", item), f"{member}_small")
+        .join(with_suffix(items, "large", item), [f"{member}_large", *item])
+    )
