@@ -20,7 +20,8 @@ from fundtrail.models.evaluation import Evaluated, is_held_out
 from fundtrail.scaling.lineage import materialize
 from fundtrail.schema import SNAPSHOT
 
-_MEDIAN_ACCURACY = 200
+_GRID = 1 / 128
+_LARGEST_YIELD = 500.0
 
 
 def impute_missing_yields(holdings: DataFrame) -> Evaluated:
@@ -54,7 +55,9 @@ def impute_missing_yields(holdings: DataFrame) -> Evaluated:
 
 
 def _median(value: Column | str) -> Column:
-    return F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY)
+    """The median on a fixed grid. Its state is bounded, and unlike a sketch it is the same in every run."""
+    clamped = F.greatest(F.least(value, F.lit(_LARGEST_YIELD)), F.lit(-_LARGEST_YIELD))
+    return F.median(F.rint(clamped / _GRID) * _GRID)
 
 
 def _estimate(targets: DataFrame, training: DataFrame) -> DataFrame:

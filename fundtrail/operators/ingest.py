@@ -108,7 +108,7 @@ class Ingest:
         rows = materialize(_with_verdict(clean_files_with_faults(needed, self.rules)), bulk=True)
         verdicts = rows.where("speaks_for_file").select("file_id", "fault", "num_rows", "has_duplicates")
 
-        entry = self.store.log.stage(_judge(attempts.join(verdicts, "file_id", "left")), "delta")
+        entry = self.store.log.stage(_judge(attempts.join(verdicts, "file_id", "left")))
         outcomes = self.store.log.read_commit(entry)
         successes = outcomes.where(F.col("status") == SUCCESS)
         if not successes.isEmpty():
@@ -208,7 +208,7 @@ def _judge(attempts: DataFrame) -> DataFrame:
         alone.join(winners, SNAPSHOT, "left")
         .withColumn("reason", F.when(too_late, ALREADY_LOADED).otherwise(reason))
         .select(
-            "run_id" if "run_id" in attempts.columns else F.lit(None).alias("run_id"),
+            "run_id" if "run_id" in attempts.columns else F.lit(None).cast("long").alias("run_id"),
             *FILE,
             status.alias("status"),
             reason,

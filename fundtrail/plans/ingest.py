@@ -14,7 +14,7 @@ from fundtrail.operators.position_master import PositionMaster
 from fundtrail.plans import defaults
 from fundtrail.scaling.lineage import materialize
 from fundtrail.schema import SNAPSHOT
-from fundtrail.session import output_folder
+from fundtrail.session import new_work_folder, output_folder
 from fundtrail.sources.registry import FundRegistry
 from fundtrail.sources.store import HoldingsStore
 from fundtrail.sources.tables import read_table, table_path
@@ -58,8 +58,7 @@ def ingest_incremental(
     spark: SparkSession, data_dir: str, *, deliveries: int = 3, output: str | None = None
 ) -> DataFrame:
     """Load files as a stream that is restarted between deliveries, and give the rows it added to the store."""
-    loader = _ingest(spark, data_dir, output)
-    job = IngestStream(loader, f"{loader.store.path}/stream")
+    job = IngestStream(_ingest(spark, data_dir, output), new_work_folder(spark, "ingest-stream"))
     replay(job, Feed("files", read_table(spark, data_dir, "holdings_files"), "landed_at"), deliveries=deliveries)
     return job.result().drop("created_at")
 

@@ -1,24 +1,26 @@
-"""Tables whose writes appear whole or not at all, on plain files.
+"""Tables whose writes appear whole or not at all, on plain Parquet files.
 
 Every write goes to a new folder, and an empty marker file is created once Spark has finished it::
 
     <path>/data/commit=3/write=<id>/part-*.parquet
-    <path>/commits/3.<id>.delta
+    <path>/_commits/3.<id>.delta
 
 Readers list the markers, so a write that was cut off is never seen, and a DataFrame keeps showing the table
-as it was when it was read. Nothing is renamed, overwritten or deleted, which also suits object stores.
+as it was when it was read. Nothing is overwritten or deleted, and no atomic rename of folders is needed.
 """
 
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fundtrail.sources import filesystem
 
+DELTA, FULL = "delta", "full"
+
 _MAX_DELTAS = 16
 
 
@@ -27,27 +29,23 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Commit(NamedTuple):
-    """One write. A `full` one supersedes all before it, a `delta` adds to them."""
+    """One write. A `FULL` one supersedes all before it, a `DELTA` adds to them."""
 
     number: int
     write_id: str
     kind: str
 
 
-class CommittedTable:
-    """A table with a fixed schema that one writer at a time appends to or replaces."""
+class CommitLog:
+    """The markers of the finished writes below a path, for one writer at a time."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition_by = list(partition_by)
 
     def commits(self) -> list[Commit]:
         """List the finished writes, oldest first."""
-        markers = (name.split(".") for name in filesystem.list_names(self.spark, f"{self.path}/commits"))
+        markers = (name.split(".") for name in filesystem.list_names(self.spark, f"{self.path}/_commits"))
         return sorted(Commit(int(number), write_id, kind) for number, write_id, kind in markers)
 
     def next_number(self) -> int:
@@ -58,9 +56,28 @@ class CommittedTable:
         """Tell whether a commit of this number is still to be made."""
         return number >= self.next_number()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Read the table as it is, or as it was before a commit. An empty one has the full schema."""
-        return self._load(self._live_commits(before)).drop("commit")
+    def begin(self, kind: str = DELTA, number: int | None = None) -> Commit:
+        """Name a write that is about to start."""
+        return Commit(self.next_number() if number is None else number, uuid.uuid4().hex, kind)
+
+    def publish(self, commit: Commit) -> None:
+        """Make a finished write visible, unless the log has moved on since its number was taken."""
+        if not self.lacks(commit.number):
+            raise ConcurrentWriteError(f"{self.path} already has commit {commit.number}; run again")
+        filesystem.create_file(self.spark, f"{self.path}/_commits/{'.'.join(map(str, commit))}")
+
+
+class CommittedTable(CommitLog):
+    """A table with a fixed schema that is appended to or replaced."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
+        super().__init__(spark, path)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.partition_by = list(partition_by)
+
+    def read(self) -> DataFrame:
+        """Read the table as it is now. One that was never written has no rows and the full schema."""
+        return self._load(self._live_commits()).drop("commit")
 
     def read_commit(self, commit: Commit) -> DataFrame:
         """Read the rows of one write, published or only staged."""
@@ -68,50 +85,35 @@ class CommittedTable:
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows."""
-        self.publish(self.stage(rows, "delta", number))
+        self.publish(self.stage(rows, DELTA, number))
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make these rows the whole table. They may be computed from the table itself."""
-        self.publish(self.stage(rows, "full", number))
+        self.publish(self.stage(rows, FULL, number))
 
-    def stage(self, rows: DataFrame, kind: str, number: int | None = None) -> Commit:
+    def stage(self, rows: DataFrame, kind: str = DELTA, number: int | None = None) -> Commit:
         """Write rows where no reader looks until the returned commit is published."""
-        commit = Commit(self.next_number() if number is None else number, uuid.uuid4().hex, kind)
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        self._writer(typed).partitionBy(*self.partition_by).save(self.folder(commit))
+        commit = self.begin(kind, number)
+        rows.select(*self.schema.names).to(self.schema.toNullable()).write.parquet(
+            self._folder(commit), partitionBy=self.partition_by
+        )
         return commit
 
-    def publish(self, commit: Commit) -> None:
-        """Make a staged write visible, unless the table has moved on since its number was taken."""
-        if not self.lacks(commit.number):
-            raise ConcurrentWriteError(f"{self.path} already has commit {commit.number}; run again")
-        filesystem.create_file(self.spark, f"{self.path}/commits/{'.'.join(map(str, commit))}")
-
-    def folder(self, commit: Commit) -> str:
-        """Where the files of a write lie."""
+    def _folder(self, commit: Commit) -> str:
         return f"{self.path}/data/commit={commit.number}/write={commit.write_id}"
 
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """Read some writes, or partitions of them, with each row's `commit` number."""
-        schema = StructType([*self.schema, StructField("commit", LongType())])
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self._reader().schema(schema).option("basePath", f"{self.path}/data")
-        return reader.load(list(folders)).select(*schema.names)
-
-    def _live_commits(self, before: int | None = None) -> list[Commit]:
-        commits = [commit for commit in self.commits() if before is None or commit.number < before]
-        return commits[max((i for i, commit in enumerate(commits) if commit.kind == "full"), default=0) :]
+    def _live_commits(self) -> list[Commit]:
+        commits = self.commits()
+        return commits[max((i for i, commit in enumerate(commits) if commit.kind == FULL), default=0) :]
 
     def _load(self, commits: Sequence[Commit]) -> DataFrame:
-        return self.read_folders([self.folder(commit) for commit in commits])
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("parquet")
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet")
+        """Read some writes, with each row's `commit` number."""
+        schema = StructType([*self.schema, StructField("commit", LongType())])
+        if not commits:
+            # The limit tells the optimizer that there are no rows, so joins with them fall away.
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*map(self._folder, commits)).select(*schema.names)
 
 
 class KeyedTable(CommittedTable):
@@ -121,13 +123,13 @@ class KeyedTable(CommittedTable):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """Read each key's newest rows."""
-        return self._newest(self._load(self._live_commits(before)))
+        return self._newest(self._load(self._live_commits()))
 
-    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
         """Read the newest rows of the keys that match `wanted`, whose columns are some of the keys."""
-        return self._newest(self._load(self._live_commits(before)).join(wanted, wanted.columns, "left_semi"))
+        return self._newest(self._load(self._live_commits()).join(wanted, wanted.columns, "left_semi"))
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Write only the given keys; now and then fold all deltas together, so that reads stay cheap."""

@@ -1,43 +1,47 @@
-"""The published monthly fund report."""
+"""The published monthly fund report: `<path>/month=<first day>/edition=<number>-<id>/*.csv`."""
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundtrail.schema import MONTHLY_REPORT
 from fundtrail.sources import filesystem
-from fundtrail.sources.committed import CommittedTable
+from fundtrail.sources.committed import Commit, CommitLog
 from fundtrail.sources.csv_export import csv_reader, csv_writer
 
 
-class _CsvTable(CommittedTable):
-    def _reader(self) -> DataFrameReader:
-        return csv_reader(self.spark)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return csv_writer(rows)
-
-
 class MonthlyReports:
-    """CSV files in a folder per month. Publishing a month again supersedes that month and no other.
+    """CSV files in a folder per month. Publishing a month again replaces that month and no other.
 
-    The edition that was superseded stays on disk, as a record of what had been sent out.
+    The new edition takes over only once it is complete, and the old one stays as a record of what was sent.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._editions = _CsvTable(spark, path, MONTHLY_REPORT, ["month"])
+        self.spark = spark
+        self.path = path
+        self._editions = CommitLog(spark, path)
 
     def publish(self, report: DataFrame) -> None:
         """Publish all months in `report` at once."""
-        self._editions.append(report.hint("rebalance", "month").sortWithinPartitions("month", "etf_code"))
+        commit = self._editions.begin()
+        rows = report.hint("rebalance", "month").withColumn("edition", F.lit(_edition(commit)))
+        in_order = rows.sortWithinPartitions("month", "edition", "etf_code")
+        csv_writer(in_order).mode("append").partitionBy("month", "edition").save(self.path)
+        self._editions.publish(commit)
 
     def folders(self) -> dict[str, str]:
         """Map the first day of each month, as `YYYY-MM-DD`, to the folder of its current edition."""
+        published = {f"edition={_edition(commit)}": commit.number for commit in self._editions.commits()}
         current = {}
-        for edition in map(self._editions.folder, self._editions.commits()):
-            for name in filesystem.list_names(self._editions.spark, edition):
-                if name.startswith("month="):
-                    current[name.removeprefix("month=")] = f"{edition}/{name}"
+        for month in filesystem.list_names(self.spark, self.path):
+            if editions := published.keys() & filesystem.list_names(self.spark, f"{self.path}/{month}"):
+                current[month.removeprefix("month=")] = f"{self.path}/{month}/{max(editions, key=published.get)}"
         return current
 
     def read(self) -> DataFrame:
         """Read the current edition of every month."""
-        return self._editions.read_folders(list(self.folders().values())).drop("commit")
+        reader = csv_reader(self.spark).schema(MONTHLY_REPORT).option("basePath", self.path)
+        return reader.load(list(self.folders().values())).select(*MONTHLY_REPORT.names)
+
+
+def _edition(commit: Commit) -> str:
+    return f"{commit.number}-{commit.write_id}"

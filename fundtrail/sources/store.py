@@ -74,7 +74,7 @@ class HoldingsStore:
         arranged = rows.hint("rebalance", "date_of_pull").sortWithinPartitions(
             "date_of_pull", "etf_code", "ticker"
         )
-        return self.loads.stage(arranged, "delta", number)
+        return self.loads.stage(arranged, number=number)
 
 
 def _marker(path: str) -> str:

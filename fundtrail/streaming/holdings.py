@@ -65,19 +65,20 @@ class YieldAlertStream(TableStreamJob):
         if not self.baselines.lacks(number):
             return
         alerts = F.abs("ytm_change") >= self.threshold
-        accepted = materialize(self._accepted(batch, number).where(alerts | F.col("is_last")))
+        accepted = materialize(self._accepted(batch).where(alerts | F.col("is_last")))
+        # Baselines go last, so that a replay of this batch still finds those it started from.
         if self.table.lacks(number):
             self.table.append(accepted.where(alerts), number)
         self.baselines.upsert(accepted.where("is_last"), number)
 
-    def _accepted(self, batch: DataFrame, number: int) -> DataFrame:
+    def _accepted(self, batch: DataFrame) -> DataFrame:
         # Only the first row of a date can be accepted, which leaves each window at most one row a day.
         arrivals = (
             batch.groupBy(*_HELD_BOND, "date_of_pull")
             .agg(F.min(F.struct("created_at", "id", "ytm_pct")).alias("first"))
             .select(*_HELD_BOND, "date_of_pull", "first.*")
         )
-        baselines = self.baselines.read_matching(batch.select("etf_code").distinct(), before=number)
+        baselines = self.baselines.read_matching(batch.select("etf_code").distinct())
         in_arrival = Window.partitionBy(*_HELD_BOND).orderBy(F.asc_nulls_first("created_at"), "id")
         reached = F.max("date_of_pull").over(in_arrival.rowsBetween(Window.unboundedPreceding, -1))
         return (

@@ -55,8 +55,7 @@ class StreamJob(ABC):
 class TableStreamJob(StreamJob):
     """A job whose tables take one commit per batch, under the batch's number.
 
-    A batch reads the tables as they were before it and writes only those that lack its commit. So it can be
-    cut off between any two writes and replayed.
+    A batch writes only the tables that lack its commit, so it can be cut off between any two and replayed.
     """
 
     table: CommittedTable

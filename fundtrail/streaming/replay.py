@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundtrail.sources import filesystem
 from fundtrail.streaming.job import StreamJob
 
 
@@ -31,6 +32,8 @@ def replay(job: StreamJob, *feeds: Feed, deliveries: int = 3) -> None:
 
     The job stops after every delivery and resumes from its saved progress, as it would under a scheduler.
     """
+    if any(filesystem.exists(job.spark, inbox(job, feed)) for feed in feeds):
+        raise FileExistsError(f"{job.folder} was fed before, and would count the same rows again")
     for parts in zip(*(_split(feed, deliveries) for feed in feeds)):
         for feed, part in zip(feeds, parts):
             part.write.mode("append").parquet(inbox(job, feed))

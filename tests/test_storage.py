@@ -32,12 +32,11 @@ def test_readers_see_only_published_writes_as_of_when_they_read(spark, tmp_path)
     table = CommittedTable(spark, str(tmp_path), "id bigint")
     table.append(spark.range(1))
     earlier = table.read()
-    table.stage(spark.range(90, 99), "delta")
+    table.stage(spark.range(90, 99))
     table.append(spark.range(1, 2))
     assert_rows(table.read(), [(0,), (1,)])
     table.replace(table.read().where("id = 1"))
     assert_rows(table.read(), [(1,)])
-    assert_rows(table.read(before=2), [(0,), (1,)])
     assert_rows(earlier, [(0,)])
 
 
