@@ -5,12 +5,15 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundtrail.functions.barrier import computed_once
 from fundtrail.functions.dates import maturity_date
 from fundtrail.functions.numbers import denoise, is_finite, is_finite_positive
-from fundtrail.functions.text import country, is_bond
-from fundtrail.schema import POSITION
+from fundtrail.functions.text import country, is_bond, is_stated
+from fundtrail.scaling.lineage import materialize
+from fundtrail.schema import POSITION, SNAPSHOT
 
 _DAYS_PER_YEAR = 365.25
+_GOVERNMENT = "Sovereign"
 
 
 def price_yield_sensitivity(holdings: DataFrame, min_points: int = 10) -> DataFrame:
@@ -30,18 +33,11 @@ def price_yield_sensitivity(holdings: DataFrame, min_points: int = 10) -> DataFr
     )
 
 
-def country_yield_curves(holdings: DataFrame, sector: str = "Sovereign", min_maturities: int = 3) -> DataFrame:
-    """Fit yield to ln(1 + years to maturity) for each country and date, and read off the ten-year yield."""
-    points = holdings.where((F.col("sector") == sector) & is_finite("ytm_pct")).select(
-        country().alias("country"),
-        "date_of_pull",
-        "ytm_pct",
-        F.datediff(maturity_date(), "date_of_pull").alias("days_left"),
-    )
-    tenor = F.log1p(F.col("days_left") / _DAYS_PER_YEAR)
-    intercept, slope = F.regr_intercept("ytm_pct", tenor), F.regr_slope("ytm_pct", tenor)
+def country_yield_curves(holdings: DataFrame, min_maturities: int = 3) -> DataFrame:
+    """Fit government yields to ln(1 + years to maturity) per country and date, and read off the ten-year yield."""
+    intercept, slope = F.regr_intercept("ytm_pct", "tenor"), F.regr_slope("ytm_pct", "tenor")
     return (
-        points.where(F.col("country").isNotNull() & (F.col("days_left") > 0))
+        _curve_points(holdings.where(F.col("sector") == _GOVERNMENT))
         .groupBy("country", "date_of_pull")
         .agg(
             F.count("*").alias("num_points"),
@@ -53,3 +49,35 @@ def country_yield_curves(holdings: DataFrame, sector: str = "Sovereign", min_mat
         .where(F.col("maturities") >= min_maturities)
         .drop("maturities")
     )
+
+
+def fund_credit_spread(holdings: DataFrame) -> DataFrame:
+    """Give each snapshot's weighted mean yield above government bonds of the same country and maturity.
+
+    It covers the long rows of any other stated sector whose country has a curve that day; `spread_bp` is in
+    hundredths of a percentage point.
+    """
+    weight = F.col("weight_pct")
+    credit = holdings.where(is_stated("sector") & (F.col("sector") != _GOVERNMENT) & is_finite_positive("weight_pct"))
+    spread = F.col("ytm_pct") - F.col("intercept") - F.col("slope") * F.col("tenor")
+    return (
+        _curve_points(credit)
+        .join(materialize(country_yield_curves(holdings)), ["country", "date_of_pull"])
+        .groupBy(*SNAPSHOT)
+        .agg(
+            F.count("*").alias("num_holdings"),
+            F.sum(weight).alias("covered_weight"),
+            (100 * F.sum(weight * spread) / F.sum(weight)).alias("spread_bp"),
+        )
+    )
+
+
+def _curve_points(rows: DataFrame) -> DataFrame:
+    """Keep rows with a finite yield, a `country` and `days_left` to maturity, and add their `tenor`."""
+    return (
+        rows.where(is_finite("ytm_pct"))
+        .withColumn("country", computed_once(country()))
+        .withColumn("days_left", computed_once(F.datediff(maturity_date(), "date_of_pull")))
+        .where(F.col("country").isNotNull() & (F.col("days_left") > 0))
+        .withColumn("tenor", F.log1p(F.col("days_left") / _DAYS_PER_YEAR))
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.functions import csv_text
+from fundtrail.functions.barrier import computed_once
 from fundtrail.functions.numbers import MISSING_TOKENS, is_number, null_if_missing, or_zero, parse_number
 from fundtrail.operators import cleaning
 from fundtrail.operators.cleaning import STANDARD, CleaningRules
@@ -88,25 +89,28 @@ def numeric_loss_report(raw_records: DataFrame) -> DataFrame:
 
 def locate_header_rows(files: DataFrame, funds: DataFrame) -> DataFrame:
     """Find each file's first record with a weight header, and tell whether the registry `agrees`."""
-    weight_header = HEADERS["weight_pct"]
+    agrees = (F.col("found_row") == F.col("header_row")).eqNullSafe(True)
+    located = _with_found_row(files).join(funds, "etf_code", "left")
+    return located.select("file_id", "etf_code", "found_row", "header_row", agrees.alias("agrees"))
 
-    def is_header(record: Column) -> Column:
-        might_be = F.replace(record, F.lit('"')).contains(weight_header)
-        return might_be & F.array_contains(provider_files.header_names(record), weight_header)
 
-    place = F.array_position(F.transform("records", is_header), True)
-    located = (
-        provider_files.distinct_files(files.where(F.col("body").isNotNull()))
-        .withColumn("records", csv_text.split_records("body"))
-        .select("file_id", "etf_code", F.when(~csv_text.has_unclosed_quote("records"), place).alias("place"))
+def propose_header_fixes(files: DataFrame, funds: DataFrame, evidence: int = 2) -> DataFrame:
+    """Give corrected registry entries for funds whose last `evidence` files with a header agree on a new place.
+
+    The `old_header_row` comes along. One odd file proposes nothing, and neither do files that disagree.
+    """
+    located = _with_found_row(files).where(F.col("found_row").isNotNull())
+    found = (
+        first_rows(located, ["etf_code"], [F.desc("landed_at"), F.desc("file_id")], evidence)
+        .groupBy("etf_code", "found_row")
+        .count()
+        .where(F.col("count") == evidence)
     )
-    found_row = F.when(F.col("place") > 0, F.col("place") - 1).cast("int")
-    return located.join(funds, "etf_code", "left").select(
-        "file_id",
-        "etf_code",
-        found_row.alias("found_row"),
-        "header_row",
-        F.coalesce(found_row == F.col("header_row"), F.lit(False)).alias("agrees"),
+    return (
+        funds.withColumnRenamed("header_row", "old_header_row")
+        .join(found, "etf_code")
+        .where(F.col("found_row") != F.col("old_header_row"))
+        .select("etf_code", "name", "url", F.col("found_row").alias("header_row"), "old_header_row")
     )
 
 
@@ -162,3 +166,20 @@ def reconcile_files(
 
 def _weight(rules: CleaningRules) -> Column:
     return parse_number(F.col(raw("weight_pct")), rules.thousands)
+
+
+def _with_found_row(files: DataFrame) -> DataFrame:
+    """Replace each distinct file's body by the number of its header record, null if there is none to trust."""
+    weight_header = HEADERS["weight_pct"]
+
+    def is_header(record: Column) -> Column:
+        might_be = F.replace(record, F.lit('"')).contains(weight_header)
+        return might_be & F.array_contains(provider_files.header_names(record), weight_header)
+
+    place = F.when(~csv_text.has_unclosed_quote("records"), F.array_position(F.transform("records", is_header), True))
+    return (
+        provider_files.distinct_files(files.where(F.col("body").isNotNull()))
+        .withColumn("records", csv_text.split_records("body"))
+        .withColumn("place", computed_once(place))
+        .select(*FILE, "landed_at", (F.nullif("place", F.lit(0)) - 1).cast("int").alias("found_row"))
+    )

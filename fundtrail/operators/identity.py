@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtrail.functions.dates import maturity_date
+from fundtrail.functions.numbers import is_finite, is_finite_positive
 from fundtrail.functions.text import is_stated, words
 from fundtrail.scaling.components import least_connected, with_root
 from fundtrail.scaling.joins import tiled_join, with_suffix
@@ -35,6 +36,26 @@ def bond_identity_groups(holdings: DataFrame) -> DataFrame:
     return grouped.join(groups, "group_ticker").select(*POSITION, *groups.columns)
 
 
+def linked_bond_history(holdings: DataFrame, ticker: str | None = None) -> DataFrame:
+    """Give one daily series per identity group over all funds, or only that of the group with this ticker.
+
+    Unlike a search by ticker or name, a series carries on when a provider changes either.
+    """
+    groups = bond_identity_groups(holdings).select(*POSITION, "group_ticker")
+    if ticker:
+        groups = groups.join(groups.where(F.col("ticker") == ticker).select("group_ticker").distinct(), "group_ticker")
+    return (
+        holdings.join(materialize(groups), POSITION)
+        .groupBy("group_ticker", "date_of_pull")
+        .agg(
+            F.count("*").alias("num_holdings"),
+            F.sum("market_value").alias("total_market_value"),
+            F.avg(F.when(is_finite_positive("price"), F.col("price"))).alias("avg_price"),
+            F.avg(F.when(is_finite("ytm_pct"), F.col("ytm_pct"))).alias("avg_ytm"),
+        )
+    )
+
+
 def match_unidentified_bonds(holdings: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     """Propose a ticker for each name and maturity that appears without one.
 

@@ -158,6 +158,21 @@ def summarize(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def failing_feeds(outcomes: DataFrame) -> DataFrame:
+    """Find the funds none of whose files could be stored since their `last_good_date`, null if they have none.
+
+    Takes the outcomes of any runs, such as a store's whole log, and counts the `failed_dates` with their `reasons`.
+    """
+    day, is_stored = F.col("date_of_pull"), (F.col("status") == SUCCESS) | (F.col("reason") == ALREADY_LOADED)
+    good = outcomes.where(is_stored).groupBy("etf_code").agg(F.max(day).alias("last_good_date"))
+    return (
+        outcomes.join(good, "etf_code", "left")
+        .where(F.coalesce(day > F.col("last_good_date"), day.isNotNull()))
+        .groupBy("etf_code", "last_good_date")
+        .agg(F.size(F.collect_set(day)).alias("failed_dates"), F.sort_array(F.collect_set("reason")).alias("reasons"))
+    )
+
+
 def _landing_order() -> Column:
     return F.struct("landed_at", "file_id")
 

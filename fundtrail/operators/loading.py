@@ -41,6 +41,14 @@ def mark_stored(rows: DataFrame, holdings: DataFrame) -> DataFrame:
     return rows.join(stored, SNAPSHOT, "left").withColumn("stored", F.col("stored").isNotNull())
 
 
+def funds_with_deliveries(funds: DataFrame, files: DataFrame) -> DataFrame:
+    """List the registry with each fund's number of landed files and the time of the last. No body is read."""
+    deliveries = files.groupBy("etf_code").agg(
+        F.count_distinct("file_id").alias("num_files"), F.max("landed_at").alias("last_landed_at")
+    )
+    return funds.join(deliveries, "etf_code", "left").fillna({"num_files": 0})
+
+
 def waiting_snapshots(files: DataFrame, holdings: DataFrame, funds: DataFrame) -> DataFrame:
     """List the snapshots that have landed but are not stored. No file body is read."""
     landed = (

@@ -118,6 +118,11 @@ def bond_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.bond_identity_groups(read_holdings(spark, data_dir))
 
 
+def linked_bond_history(spark: SparkSession, data_dir: str, *, ticker: str | None = None) -> DataFrame:
+    """Track each bond's value, price and yield day by day across all funds, through its renamings."""
+    return identity.linked_bond_history(read_holdings(spark, data_dir), ticker)
+
+
 def match_unidentified_bonds(spark: SparkSession, data_dir: str, *, min_similarity: float = 0.5) -> DataFrame:
     """Propose a ticker for positions that lack one, from similarly named bonds of the same maturity."""
     return identity.match_unidentified_bonds(read_holdings(spark, data_dir), min_similarity)

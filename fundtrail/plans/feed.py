@@ -63,6 +63,13 @@ def locate_header_rows(spark: SparkSession, data_dir: str, *, landing: str | Non
     return feed_quality.locate_header_rows(*_files_and_funds(spark, data_dir, landing))
 
 
+def propose_header_fixes(
+    spark: SparkSession, data_dir: str, *, evidence: int = 2, landing: str | None = None
+) -> DataFrame:
+    """Propose corrected registry entries for funds whose latest files have their header somewhere else."""
+    return feed_quality.propose_header_fixes(*_files_and_funds(spark, data_dir, landing), evidence)
+
+
 def header_drift(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
     """Detect when a provider adds, drops, renames or reorders columns."""
     return feed_quality.header_drift(*_files_and_funds(spark, data_dir, landing))

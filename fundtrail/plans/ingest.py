@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.functions.dates import as_date, utc_date
-from fundtrail.operators import cleaning, ingest, loading, snapshots
+from fundtrail.operators import cleaning, coverage, ingest, loading, snapshots
 from fundtrail.operators.ingest import Ingest
 from fundtrail.operators.position_master import PositionMaster
 from fundtrail.plans import defaults
@@ -110,6 +110,17 @@ def ingest_then_top_holdings(
     return snapshots.top_holdings(loader.store.read(), top_n)
 
 
+def failing_feeds(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Load every landed file, and list the funds whose latest pull dates all failed, with the reasons."""
+    return ingest.failing_feeds(ingest_backfill(spark, data_dir, output=output))
+
+
+def fund_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the registered funds with their header positions, and how many files have landed for each."""
+    files = read_table(spark, data_dir, "holdings_files")
+    return loading.funds_with_deliveries(read_table(spark, data_dir, "funds"), files)
+
+
 def select_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each requested run to its funds without loading anything, and mark the unregistered codes."""
     funds = read_table(spark, data_dir, "funds")
@@ -138,9 +149,15 @@ def load_holdings_store(
 
 def reject_duplicate_keys(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load the cleaned archive into an empty store, and show which snapshots are refused for a repeated bond."""
-    cleaned = cleaning.clean_records(cleaning.archive_records(read_table(spark, data_dir, "raw_records")))
     store = HoldingsStore.create(spark, output_folder(spark, output, "store"))
-    return loading.append_snapshots(store, materialize(cleaned, bulk=True))
+    return loading.append_snapshots(store, _cleaned_archive(spark, data_dir))
+
+
+def append_snapshots(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Extend the history with the cleaned archive's new, valid snapshots, and give each fund's coverage after."""
+    store = _store(spark, data_dir, output)
+    loading.append_snapshots(store, _cleaned_archive(spark, data_dir))
+    return coverage.fund_stats(store.read())
 
 
 def upsert_fund_registry(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -168,6 +185,14 @@ def merge_position_master(
     return master.read()
 
 
+def _store(spark: SparkSession, data_dir: str, output: str | None) -> HoldingsStore:
+    return HoldingsStore.create(spark, output_folder(spark, output, "store"), table_path(data_dir, "holdings"))
+
+
 def _ingest(spark: SparkSession, data_dir: str, output: str | None) -> Ingest:
-    store = HoldingsStore.create(spark, output_folder(spark, output, "store"), table_path(data_dir, "holdings"))
-    return Ingest(store, read_table(spark, data_dir, "funds"))
+    return Ingest(_store(spark, data_dir, output), read_table(spark, data_dir, "funds"))
+
+
+def _cleaned_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = cleaning.archive_records(read_table(spark, data_dir, "raw_records"))
+    return materialize(cleaning.clean_records(records), bulk=True)

@@ -24,6 +24,11 @@ def country_yield_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return regressions.country_yield_curves(read_holdings(spark, data_dir))
 
 
+def fund_credit_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track how much more each fund's other bonds yield than the government curves of their countries."""
+    return regressions.fund_credit_spread(read_holdings(spark, data_dir))
+
+
 def country_yield_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how closely the yields of each two countries move together from day to day."""
     return comovement.country_yield_correlation(read_holdings(spark, data_dir))

@@ -5,29 +5,39 @@ A plain window sorts a whole group in one task. Here group sizes are checked fir
 slice is carried to those after it. The result is the same either way.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundtrail.functions.numbers import or_zero
 from fundtrail.scaling.joins import join_null_safe
 from fundtrail.scaling.lineage import materialize, materialize_and_count
-from fundtrail.session import max_group_rows
+from fundtrail.session import max_group_rows, shuffle_partitions
 
 Order = Sequence[Column | str]
 
 _SLICES_PER_PARTITION = 4
 
 
-def first_rows(rows: DataFrame, group: Sequence[str], order: Order, n: int, name: str = "place") -> DataFrame:
-    """Keep the first `n` rows of each group, numbered from 1 in column `name`."""
-    if n <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        # Up to this limit Spark cuts each group to `n` rows in every task before it shuffles.
-        numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    else:
-        numbered = number_rows(rows, group, order, name)
-    return numbered.where(F.col(name) <= n)
+def first_rows(rows: DataFrame, group: Sequence[str], order: Order, n: int) -> DataFrame:
+    """Keep the first `n` rows of each group, with their `place` from 1."""
+    spark, wanted = rows.sparkSession, F.col("place") <= n
+    if n > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return number_rows(rows, group, order, "place").where(wanted)
+
+    def cut(frame: DataFrame, *partition: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
+        return frame.withColumn("place", place).where(wanted)
+
+    # Up to that threshold Spark cuts each group to `n` rows in every task before it shuffles. On a job so
+    # wide that even those would swamp the task of a hot group, they are merged in two steps.
+    tasks = shuffle_partitions(spark)
+    if n * tasks > max_group_rows(spark):
+        in_lanes = rows.withColumn("_lane", F.spark_partition_id() % math.isqrt(tasks))
+        rows = cut(in_lanes, *group, "_lane").drop("_lane")
+    return cut(rows, *group)
 
 
 def groups_fit(rows: DataFrame, group: Sequence[str]) -> bool:
@@ -105,7 +115,7 @@ def _fold_earlier_rows(
 ) -> DataFrame:
     """Apply the aggregate `fold` to the rows before each row; `merge` joins the folds of adjacent runs."""
 
-    def earlier(partition: Sequence[str], by: Order):
+    def earlier(partition: Sequence[str], by: Order) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
 
     if known_to_fit or groups_fit(rows, group):
@@ -116,7 +126,7 @@ def _fold_earlier_rows(
     large = join_null_safe(rows, oversized, group, "left_semi")
 
     # The cut points come from a sample, so the slices are saved to make both readers see the same ones.
-    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     one_slice = [*group, "_slice"]
     in_slice = Window.partitionBy(*one_slice).orderBy(*order)
     sliced = materialize(

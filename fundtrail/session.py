@@ -50,6 +50,11 @@ def max_tile_side(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_TILE_SIDE, "256"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session shuffles, which is the measure of how wide its jobs are."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh folder that every executor can reach, below the cluster's `spark.checkpoint.dir`."""
     return f"{_shared_folder(spark).rstrip('/')}/fundtrail/{purpose}-{uuid.uuid4().hex}"

@@ -5,7 +5,6 @@ from datetime import date
 from random import Random
 
 import numpy as np
-import pytest
 
 from fundtrail.operators import identity, look_through, overlap, similarity
 from fundtrail.operators.look_through import look_through_exposure
