@@ -2,7 +2,7 @@
 
 Old and new rows pair up on ticker and name, with null equal to null. Rows without a ticker may repeat a
 name, and m old and n new rows of one position make m x n pairs; a row without a partner pairs with nulls.
-Only `snapshot_diff`, whose result they are, makes all those pairs. Counts and top changes do without.
+Counts never make those pairs, and top changes first cut a much-repeated position down to its extremes.
 """
 
 from collections.abc import Sequence

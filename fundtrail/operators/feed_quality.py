@@ -145,7 +145,7 @@ def reconcile_files(
         .groupBy(*SNAPSHOT, *_COMPARED)
         .agg(F.count("*").alias("in_store"))
     )
-    stored_sizes = stored.groupBy(*SNAPSHOT).agg(F.sum("in_store").alias("store_rows"))
+    stored_sizes = materialize(stored.groupBy(*SNAPSHOT).agg(F.sum("in_store").alias("store_rows")))
     restated = cleaning.clean_files(files.join(stored_sizes, SNAPSHOT, "left_semi"), funds, rules)
     offered = restated.groupBy(*FILE, *_COMPARED).agg(F.count("*").alias("in_file"))
     per_file = (

@@ -103,8 +103,7 @@ class Ingest:
         attempts = materialize(mark_stored(attempts, on_dates(self.store.read(), dates)))
 
         # Only files that can still be stored are parsed, and each once, however many attempts name it.
-        pending = attempts.where(F.col("header_row").isNotNull() & ~F.col("stored"))
-        needed = distinct_files(files.join(pending.select("file_id", "header_row").distinct(), "file_id"))
+        needed = _named_files(files, attempts.where(F.col("header_row").isNotNull() & ~F.col("stored")))
         rows = materialize(_with_verdict(clean_files_with_faults(needed, self.rules)), bulk=True)
         verdicts = rows.where("speaks_for_file").select("file_id", "fault", "num_rows", "has_duplicates")
 
@@ -164,12 +163,14 @@ def failing_feeds(outcomes: DataFrame) -> DataFrame:
     Takes the outcomes of any runs, such as a store's whole log, and counts the `failed_dates` with their `reasons`.
     """
     day, is_stored = F.col("date_of_pull"), (F.col("status") == SUCCESS) | (F.col("reason") == ALREADY_LOADED)
-    good = outcomes.where(is_stored).groupBy("etf_code").agg(F.max(day).alias("last_good_date"))
+    reasons = F.sort_array(F.array_distinct(F.flatten(F.collect_set("reasons"))))
     return (
-        outcomes.join(good, "etf_code", "left")
+        outcomes.groupBy(*SNAPSHOT)
+        .agg(F.max(is_stored).alias("good"), F.collect_set("reason").alias("reasons"))
+        .withColumn("last_good_date", F.max(F.when(F.col("good"), day)).over(Window.partitionBy("etf_code")))
         .where(F.coalesce(day > F.col("last_good_date"), day.isNotNull()))
         .groupBy("etf_code", "last_good_date")
-        .agg(F.size(F.collect_set(day)).alias("failed_dates"), F.sort_array(F.collect_set("reason")).alias("reasons"))
+        .agg(F.count("*").alias("failed_dates"), reasons.alias("reasons"))
     )
 
 
@@ -191,6 +192,13 @@ def _with_last_file(requests: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def _named_files(files: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Give one copy of each file that some attempt names, with its `header_row`."""
+    named = attempts.select("file_id", "header_row").distinct()
+    # If the names can be broadcast, Spark moves the semi join ahead of the shuffle and spares it other bodies.
+    return distinct_files(files).join(named, "file_id", "left_semi").join(named, "file_id")
+
+
 def _with_verdict(rows: DataFrame) -> DataFrame:
     """Add what decides a file's fate to each of its rows, which still lie together, so without a shuffle."""
     file, position = Window.partitionBy("file_id"), Window.partitionBy("file_id", *POSITION)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.operators.snapshots import on_dates
-from fundtrail.scaling.lineage import materialize_and_measure
+from fundtrail.scaling.lineage import materialize, materialize_and_measure
 from fundtrail.scaling.ordering import number_rows
 from fundtrail.schema import POSITION, SNAPSHOT
 from fundtrail.session import max_group_rows
@@ -71,11 +71,11 @@ def append_snapshots(store: HoldingsStore, rows: DataFrame) -> DataFrame:
     """
     number = store.loads.next_number()
     place = "source_row" if "source_row" in rows.columns else "id"
-    new_rows = rows.join(store.read().select(*SNAPSHOT).distinct(), SNAPSHOT, "left_anti")
+    stored = materialize(store.read().select(*SNAPSHOT).distinct())
+    checked = check_unique_key(rows, place).join(stored, SNAPSHOT, "left_anti")
     valid = F.col("etf_code").isNotNull() & F.col("date_of_pull").isNotNull() & (F.col("duplicate_keys") == 0)
-    stored_rows = F.when(valid, F.col("num_rows")).otherwise(0)
     report, measured = materialize_and_measure(
-        check_unique_key(new_rows, place).withColumn("stored_rows", stored_rows),
+        checked.withColumn("stored_rows", F.when(valid, F.col("num_rows")).otherwise(0)),
         largest=F.max("stored_rows"),
         dates=F.collect_set("date_of_pull"),
     )

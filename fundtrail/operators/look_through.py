@@ -15,6 +15,7 @@ from fundtrail.scaling.lineage import materialize, materialize_and_measure
 _CELL = ["etf_code", "held_fund", "location"]
 _TOLERANCE = 1e-12
 _MAX_PASSES = 500
+_PASSES_PER_RESCALING = 8
 # Squaring P may form this many products, or this many per link if that is more.
 _SQUARING_ALLOWANCE = 5_000_000
 _PRODUCTS_PER_LINK = 16
@@ -72,12 +73,13 @@ def _follow_links(cells: DataFrame) -> DataFrame:
     cells, links, settled = _accumulate(cells.limit(0), cells)
     budget = max(_SQUARING_ALLOWANCE, _PRODUCTS_PER_LINK * links)
     term = None
-    for _ in range(_MAX_PASSES):
+    for number in range(1, _MAX_PASSES + 1):
         if settled or not links:
             return _locations(cells)
         if term is None and (links**2 <= budget or _two_step_paths(_links(cells)) <= budget):
             # Squaring also doubles rounding errors, which would add up in a cycle that leaks very little.
-            cells = _scaled_to_one(cells)
+            if number % _PASSES_PER_RESCALING == 0:
+                cells = materialize(_scaled_to_one(cells))
             cells, links, settled = _accumulate(_locations(cells), _product(_links(cells), cells))
         else:
             term = materialize(_summed(_product(_links(cells), _locations(cells) if term is None else term)))

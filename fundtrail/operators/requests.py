@@ -10,7 +10,7 @@ from fundtrail.operators.snapshots import (
     TOP_COLUMNS,
     fund_timeline,
     heaviest_first,
-    on_dates,
+    rows_of_snapshots,
     snapshot_sizes,
 )
 from fundtrail.scaling.joins import join_null_safe
@@ -38,11 +38,10 @@ def answer_top_holdings(holdings: DataFrame, requests: DataFrame) -> DataFrame:
         join_null_safe(requests, snapshots, _QUESTION)
         .select("request_id", *SNAPSHOT, "num_holdings", last_place.alias("last_place"))
         .where(F.col("last_place") > 0),
-        dates=F.collect_set("date_of_pull"),
         largest=or_zero(F.max("num_holdings")),
     )
 
-    asked = on_dates(holdings, measured["dates"]).join(resolved.select(*SNAPSHOT).distinct(), SNAPSHOT)
+    asked = rows_of_snapshots(holdings, resolved.select(*SNAPSHOT).distinct())
     fits = measured["largest"] <= max_group_rows(holdings.sparkSession)
     ranked = number_rows(asked, SNAPSHOT, [*heaviest_first(), "id"], "place", fits)
 

@@ -28,8 +28,8 @@ def similar_funds(holdings: DataFrame, min_similarity: float = 0.5) -> DataFrame
     originals = contents.groupBy("content").agg(F.min("etf_code").alias("original"))
     funds = materialize(contents.join(originals, "content").drop("content"))
 
-    copies = funds.where(F.col("etf_code") != F.col("original"))
-    buckets = materialize(_minhash_buckets(held.join(copies, "etf_code", "left_anti")))
+    searched = _minhash_buckets(held).join(funds.where(F.col("etf_code") == F.col("original")), "etf_code")
+    buckets = materialize(searched.select("etf_code", F.explode("buckets").alias("bucket")))
     candidates = pair_members(buckets, ["bucket"], "etf_code").select(*_PAIR).distinct()
     small, large, shared = F.col("size_small"), F.col("size_large"), F.count("*")
     similar_originals = (
@@ -49,7 +49,7 @@ def similar_funds(holdings: DataFrame, min_similarity: float = 0.5) -> DataFrame
 
 
 def _minhash_buckets(held: DataFrame) -> DataFrame:
-    """Give each fund one `bucket` per band. Bands are made in blocks, to keep the aggregate narrow."""
+    """Give each fund's `buckets`, one per band, in a row per block of bands to keep the aggregate narrow."""
 
     def bucket(band: int) -> Column:
         seeds = range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND)
@@ -61,5 +61,4 @@ def _minhash_buckets(held: DataFrame) -> DataFrame:
         .withColumn("bond", F.xxhash64("bond", "block"))
         .groupBy("etf_code", "block")
         .agg(F.array(*map(bucket, range(_BANDS_PER_BLOCK))).alias("buckets"))
-        .select("etf_code", F.explode("buckets").alias("bucket"))
     )

@@ -3,6 +3,6 @@ WITH outcomes AS (
                   AS last_good_date
     FROM ${ingest_backfill}
 )
-SELECT etf_code, last_good_date, count(DISTINCT date_of_pull)::INT AS failed_dates,
+SELECT etf_code, last_good_date, count(DISTINCT date_of_pull) AS failed_dates,
        list_sort(list(DISTINCT reason)) AS reasons
 FROM outcomes WHERE date_of_pull > coalesce(last_good_date, DATE '-infinity') GROUP BY ALL

@@ -78,7 +78,7 @@ class YieldAlertStream(TableStreamJob):
             .agg(F.min(F.struct("created_at", "id", "ytm_pct")).alias("first"))
             .select(*_HELD_BOND, "date_of_pull", "first.*")
         )
-        baselines = self.baselines.read_matching(batch.select("etf_code").distinct())
+        baselines = self.baselines.read_matching(batch.select(*_HELD_BOND).distinct())
         in_arrival = Window.partitionBy(*_HELD_BOND).orderBy(F.asc_nulls_first("created_at"), "id")
         reached = F.max("date_of_pull").over(in_arrival.rowsBetween(Window.unboundedPreceding, -1))
         return (

@@ -37,7 +37,8 @@ def test_a_snapshot_without_a_position_breaks_its_spell_and_a_day_without_a_pull
 
 
 def test_top_changes_give_places_beyond_the_top(spark):
-    rows = [(day(n), name, float(-place)) for n, order in enumerate(["ABCD", "DBC"]) for place, name in enumerate(order)]
+    pulls = {day(0): "ABCD", day(1): "DBC"}
+    rows = [(pulled, name, 9.0 - place) for pulled, names in pulls.items() for place, name in enumerate(names)]
     changes = positions.top_position_changes(holdings(spark, "date_of_pull name weight_pct", rows), top_n=2)
     assert_rows(changes.select("name", "place_old", "place_new"), [("A", 1, None), ("D", 4, 1)])
 
@@ -50,13 +51,14 @@ def test_a_snapshot_is_stale_only_with_the_same_rows_as_often(spark):
 
 def test_a_bond_that_changes_country_is_neither_bought_nor_sold(spark):
     rows = [(SEP_1, "MOVED", None, 3.0), (OCT_1, "MOVED", "North", 3.0), (OCT_1, "NEW", "North", 1.0)]
-    shift = exposure.country_exposure_shift(holdings(spark, "date_of_pull name location weight_pct", rows), SEP_1, OCT_1)
-    assert_rows(shift, [("AAA", "North", 0.0, 4.0, 4.0, 1.0, 0.0)])
+    history = holdings(spark, "date_of_pull name location weight_pct", rows)
+    assert_rows(exposure.country_exposure_shift(history, SEP_1, OCT_1), [("AAA", "North", 0.0, 4.0, 4.0, 1.0, 0.0)])
 
 
 def test_the_profile_weighs_long_rows_only(spark):
     rows = [*[(2.0, 4.0)] * 15, *[(2.0, None)] * 5, (-9.0, 99.0), (None, 99.0)]
-    assert_rows(exposure.fund_daily_profile(holdings(spark, "weight_pct ytm_pct", rows)), [("AAA", SEP_1, 40, 4, 0.5, 20)])
+    profile = exposure.fund_daily_profile(holdings(spark, "weight_pct ytm_pct", rows))
+    assert_rows(profile, [("AAA", SEP_1, 40, 4, 0.5, 20)])
 
 
 def test_value_and_index_follow_only_bonds_held_on_consecutive_pulls(spark):
