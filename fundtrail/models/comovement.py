@@ -1,19 +1,22 @@
 """How countries' yields move together from day to day."""
 
+from datetime import date
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundtrail.functions.barrier import computed_once
 from fundtrail.functions.numbers import denoise, or_zero
 from fundtrail.functions.text import country
 from fundtrail.operators.prices import daily_yield_changes
-from fundtrail.scaling.joins import pair_members, tiled_join, with_suffix
-from fundtrail.scaling.lineage import materialize, materialize_and_count, materialize_and_measure
+from fundtrail.scaling.joins import pair_members, with_suffix
+from fundtrail.scaling.lineage import materialize, materialize_and_measure
 from fundtrail.scaling.ordering import exact_median
 
 _MIN_DATES = 20
 _MAX_MATRIX_COUNTRIES = 500
-_FACTOR_SCHEMA = "factor int, country string, loading double, explained_share double"
 
 
 def country_moves(holdings: DataFrame, min_dates: int = _MIN_DATES) -> DataFrame:
@@ -21,9 +24,9 @@ def country_moves(holdings: DataFrame, min_dates: int = _MIN_DATES) -> DataFrame
 
     Countries with moves on fewer than `min_dates` dates are left out.
     """
-    changes = daily_yield_changes(holdings).withColumn("country", country()).where(F.col("country").isNotNull())
+    changes = daily_yield_changes(holdings).withColumn("country", computed_once(country()))
     return (
-        exact_median(changes, ["country", "date_of_pull"], "ytm_change")
+        exact_median(changes.where(F.col("country").isNotNull()), ["country", "date_of_pull"], "ytm_change")
         .withColumn("dates", F.count("*").over(Window.partitionBy("country")))
         .where(F.col("dates") >= min_dates)
         .select("country", "date_of_pull", denoise("median").alias("move"))
@@ -48,37 +51,28 @@ def country_yield_factors(holdings: DataFrame, factors: int = 3, min_dates: int
 
     Each factor is signed so that its largest loading is positive. Spark reduces the moves to a small square
     matrix, and only that is decomposed locally: countries by countries up to a fixed size, and beyond it
-    dates by dates, which has the same eigenvalues and is bounded by the calendar.
+    dates by dates, which has the same non-zero eigenvalues and is bounded by the calendar.
     """
-    spark = holdings.sparkSession
     moves, measured = materialize_and_measure(
-        country_moves(holdings, min_dates), dates=F.collect_set("date_of_pull")
+        country_moves(holdings, min_dates), dates=F.collect_set("date_of_pull"), countries=F.count_distinct("country")
     )
-    dates = sorted(measured["dates"])
-    scores, cells = materialize_and_count(_unit_series(moves, dates)) if dates else (None, 0)
-    if not cells:
-        return spark.createDataFrame([], _FACTOR_SCHEMA)
-
-    countries = cells // len(dates)
-    if countries <= _MAX_MATRIX_COUNTRIES:
+    scores = _unit_series(moves, measured["dates"])
+    if measured["countries"] <= _MAX_MATRIX_COUNTRIES:
         loadings = _leading_vectors(scores, "country", "date_of_pull", factors)
     else:
         loadings = (
             scores.join(_leading_vectors(scores, "date_of_pull", "country", factors), "date_of_pull")
             .where(denoise("eigenvalue") > 0)
-            .groupBy("factor", "country", "eigenvalue")
+            .groupBy("factor", "country", "eigenvalue", "explained_share")
             .agg((F.sum(F.col("score") * F.col("loading")) / F.sqrt("eigenvalue")).alias("loading"))
         )
-    leading = F.min_by(F.signum("loading"), F.struct(-denoise(F.abs("loading")), "country"))
-    return loadings.join(loadings.groupBy("factor").agg(leading.alias("sign")), "factor").select(
-        "factor",
-        "country",
-        (F.col("sign") * F.col("loading")).alias("loading"),
-        (F.col("eigenvalue") / countries).alias("explained_share"),
+    sign = F.min_by(F.signum("loading"), F.struct(-denoise(F.abs("loading")), "country"))
+    return loadings.join(loadings.groupBy("factor").agg(sign.alias("sign")), "factor").select(
+        "factor", "country", (F.col("sign") * F.col("loading")).alias("loading"), "explained_share"
     )
 
 
-def _unit_series(moves: DataFrame, dates: list) -> DataFrame:
+def _unit_series(moves: DataFrame, dates: list[date]) -> DataFrame:
     """Give each varying country a `score` on every date, centred and of unit length."""
     series = moves.groupBy("country").agg(
         F.map_from_entries(F.collect_list(F.struct("date_of_pull", "move"))).alias("moves")
@@ -86,7 +80,7 @@ def _unit_series(moves: DataFrame, dates: list) -> DataFrame:
     move, own = F.col("move"), Window.partitionBy("country")
     length = F.stddev_pop(move).over(own) * len(dates) ** 0.5
     return (
-        series.withColumn("date_of_pull", F.explode(F.lit(dates)))
+        series.withColumn("date_of_pull", F.explode(F.lit(dates).cast("array<date>")))
         .withColumn("move", or_zero(F.try_element_at("moves", "date_of_pull")))
         .select("country", "date_of_pull", F.try_divide(move - F.avg(move).over(own), length).alias("score"))
         .where(F.col("score").isNotNull())
@@ -94,23 +88,28 @@ def _unit_series(moves: DataFrame, dates: list) -> DataFrame:
 
 
 def _leading_vectors(scores: DataFrame, axis: str, summed_over: str, count: int) -> DataFrame:
-    """Give the `eigenvalue` and, per value of `axis`, the `loading` of the scores' leading eigenvectors."""
+    """Decompose the scores' inner products along `axis`, which the caller knows to have few values."""
     one, other = f"{axis}_a", f"{axis}_b"
-    sides = [with_suffix(scores, suffix, [summed_over]) for suffix in "ab"]
-    products = (
-        tiled_join(*sides, [summed_over], one, other)
+    matrix_rows = sorted(
+        with_suffix(scores, "a", [summed_over])
+        .join(with_suffix(scores, "b", [summed_over]), summed_over)
         .groupBy(one, other)
         .agg(F.sum(F.col("score_a") * F.col("score_b")).alias("product"))
+        .groupBy(one)
+        .agg(F.sort_array(F.collect_list(F.struct(other, "product")))["product"])
+        .collect()
+    )
+    size = len(matrix_rows)
+    values, vectors = np.linalg.eigh(np.array([products for _, products in matrix_rows]).reshape(size, size))
+    leading = np.arange(size)[::-1][:count]
+    eigenvalues = np.repeat(values[leading].clip(min=0), size)
+    table = pa.table(
+        {
+            "factor": np.repeat(size - leading, size).astype("int32"),
+            axis: [label for label, _ in matrix_rows] * len(leading),
+            "loading": vectors[:, leading].T.ravel(),
+            "eigenvalue": eigenvalues,
+            "explained_share": eigenvalues / values.sum(),
+        }
     )
-    matrix_rows = products.groupBy(one).agg(F.sort_array(F.collect_list(F.struct(other, "product")))["product"])
-    labels, matrix = zip(*sorted(matrix_rows.collect()))
-
-    values, vectors = np.linalg.eigh(np.array(matrix))
-    leading = [
-        (factor, label, float(loading), max(float(values[-factor]), 0.0))
-        for factor in range(1, min(count, len(labels)) + 1)
-        for label, loading in zip(labels, vectors[:, -factor])
-    ]
-    axis_type = scores.schema[axis].dataType.simpleString()
-    schema = f"factor int, {axis} {axis_type}, loading double, eigenvalue double"
-    return scores.sparkSession.createDataFrame(leading, schema)
+    return scores.sparkSession.createDataFrame(table).withColumn(axis, F.col(axis).cast(scores.schema[axis].dataType))

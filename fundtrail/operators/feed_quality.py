@@ -49,14 +49,21 @@ def quarantine_table(spark: SparkSession, path: str) -> CommittedTable:
     return CommittedTable(spark, path, f"{RAW_RECORDS.toDDL()}, reason string")
 
 
-def cleaning_audit(judged: DataFrame, rules: CleaningRules = STANDARD) -> DataFrame:
-    """Count each snapshot's rows from `with_drop_reason` by their fate, and sum the weight lost to the cap."""
+def cleaning_audit(raw_records: DataFrame, dropped: DataFrame, rules: CleaningRules = STANDARD) -> DataFrame:
+    """Count each snapshot's records by their fate, and sum the weight lost to the cap.
+
+    `dropped` holds those that have a `reason`, as in the quarantine. The others are counted without parsing.
+    """
     reason = F.col("reason")
-    return judged.groupBy(*SNAPSHOT).agg(
-        F.count("*").alias("num_records"),
-        *(F.count_if(reason == name).alias(name) for name in DROP_REASONS),
-        F.count_if(reason.isNull()).alias("kept"),
-        or_zero(F.sum(F.when(reason == "over_cap", _weight(rules)))).alias("weight_over_cap"),
+    return (
+        dropped.unionByName(raw_records.select(*SNAPSHOT), allowMissingColumns=True)
+        .groupBy(*SNAPSHOT)
+        .agg(
+            F.count_if(reason.isNull()).alias("num_records"),
+            *(F.count_if(reason == name).alias(name) for name in DROP_REASONS),
+            (F.count_if(reason.isNull()) - F.count(reason)).alias("kept"),
+            or_zero(F.sum(F.when(reason == "over_cap", _weight(rules)))).alias("weight_over_cap"),
+        )
     )
 
 

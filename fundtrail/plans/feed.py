@@ -47,10 +47,10 @@ def clean_raw_records_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Account for every archived record that cleaning drops, and save those with their reason."""
-    judged = feed_quality.with_drop_reason(read_table(spark, data_dir, "raw_records"))
+    archive = read_table(spark, data_dir, "raw_records")
     quarantine = feed_quality.quarantine_table(spark, output_folder(spark, output, "quarantine"))
-    quarantine.replace(judged.where(F.col("reason").isNotNull()))
-    return feed_quality.cleaning_audit(judged)
+    quarantine.replace(feed_quality.with_drop_reason(archive).where(F.col("reason").isNotNull()))
+    return feed_quality.cleaning_audit(archive, quarantine.read())
 
 
 def numeric_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
