@@ -5,17 +5,22 @@ import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from types import NoneType
+from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.functions.dates import as_date
 from fundtrail.operators.cleaning import DEFAULT_ROW_CAP, CleaningRules
 from fundtrail.operators.ingest import Ingest, summarize
+from fundtrail.plans import defaults
 from fundtrail.plans.catalog import all_jobs
 from fundtrail.scaling.lineage import working_tables
 from fundtrail.schema import FUND_EDITS
 from fundtrail.session import get_session
+from fundtrail.sources.committed import ConcurrentWriteError
 from fundtrail.sources.csv_export import export_csv
 from fundtrail.sources.download import download_files
 from fundtrail.sources.landing import read_landing, stream_landing
@@ -31,14 +36,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("fundtrail").setLevel(logging.INFO)
     spark = get_session()
-    with working_tables(spark):
-        result = options.run(spark, options)
-        if options.csv:
-            export_csv(result, options.csv)
-        elif options.parquet:
-            result.write.parquet(options.parquet)
-        else:
-            result.show(options.rows, truncate=False)
+    try:
+        with working_tables(spark):
+            _deliver(options.run(spark, options), options)
+    except (AnalysisException, ConcurrentWriteError, FileExistsError, FileNotFoundError, ValueError) as problem:
+        raise SystemExit(f"fundtrail: {problem}") from problem
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.csv:
+        export_csv(result, options.csv)
+    elif options.parquet:
+        result.write.parquet(options.parquet)
+    else:
+        result.show(options.rows, truncate=False)
 
 
 def _register(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -54,7 +65,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.landing:
         files = read_landing(spark, options.landing)
     elif options.date:
-        raise SystemExit("providers only offer today's file, so --date needs --landing")
+        raise ValueError("providers only offer today's file, so --date needs --landing")
     else:
         files = download_files(loader.funds_due(day, options.funds), day)
     outcomes = loader.daily(files, day, options.funds)
@@ -135,7 +146,7 @@ def _job_runner(job: Callable) -> Callable[[SparkSession, Namespace], DataFrame]
 
 
 def _add_job_options(command: ArgumentParser, job: Callable) -> None:
-    """Offer each keyword argument of a job as an option."""
+    """Offer each keyword argument of a job as an option. Example funds and dates are not assumed here."""
     readers = {
         int: {"type": int},
         int | None: {"type": _int_or_none},
@@ -146,8 +157,14 @@ def _add_job_options(command: ArgumentParser, job: Callable) -> None:
     }
     command.add_argument("data_dir", help="a data folder; a store will do for jobs that read only the history")
     for keyword in _keywords(job):
-        flag, reader = f"--{keyword.name.replace('_', '-')}", readers.get(keyword.annotation, {})
-        command.add_argument(flag, default=keyword.default, help=f"(default: {keyword.default})", **reader)
+        default = None if keyword.default in defaults.EXAMPLES else keyword.default
+        command.add_argument(
+            f"--{keyword.name.replace('_', '-')}",
+            default=default,
+            required=default is None and NoneType not in get_args(keyword.annotation),
+            help=None if default is None else f"(default: {default})",
+            **readers.get(keyword.annotation, {}),
+        )
 
 
 def _int_or_none(text: str) -> int | None:

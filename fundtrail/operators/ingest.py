@@ -154,6 +154,7 @@ def summarize(outcomes: DataFrame) -> DataFrame:
         .groupBy("status")
         .agg(F.count("etf_code").alias("num_funds"), F.sort_array(F.collect_list("etf_code")).alias("codes"))
         .withColumn("codes", F.when(F.col("num_funds") > 0, F.array_join("codes", ", ")).otherwise("None"))
+        .orderBy(F.array_position(F.lit(list(STATUSES)), F.col("status")))
     )
 
 

@@ -1,4 +1,4 @@
-"""What the jobs look at unless they are told otherwise."""
+"""The example fund, search and dates that a job looks at when it is called with a data folder alone."""
 
 FUND = "ALLBND"
 NAME_FRAGMENT = "valdorra"
@@ -6,3 +6,5 @@ OLD_DATE = "2025-09-01"
 NEW_DATE = "2025-10-01"
 PULL_DATE = "2025-10-06"
 LOAD_BOUNDARIES = ("2025-08-01", "2025-09-01")
+
+EXAMPLES = (FUND, NAME_FRAGMENT, OLD_DATE, NEW_DATE, PULL_DATE, LOAD_BOUNDARIES)

@@ -1,5 +1,6 @@
 """Fetching every registered fund's current file, from the executors."""
 
+import logging
 from datetime import date, datetime, timezone
 from http.client import HTTPException
 from urllib.request import urlopen
@@ -17,8 +18,8 @@ def download_files(
 ) -> DataFrame:
     """Fetch each fund's `url` and return the files in the shape of `schema.LANDED_FILES`.
 
-    A download that fails gives a null body and affects no other fund. `connections` bounds how many run at
-    once, to spare the providers. The result is saved, since fetching again could give different files.
+    A download that fails is logged by its executor and gives a null body. `connections` bounds how many run
+    at once, to spare the providers. The result is saved, since fetching again could give different files.
     """
 
     @F.pandas_udf("binary")
@@ -27,7 +28,8 @@ def download_files(
             try:
                 with urlopen(url, timeout=timeout_seconds) as response:
                     return response.read()
-            except (OSError, ValueError, HTTPException):
+            except (OSError, ValueError, HTTPException) as problem:
+                logging.getLogger(__name__).warning("could not download %s: %s", url, problem)
                 return None
 
         return urls.map(body)

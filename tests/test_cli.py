@@ -35,6 +35,15 @@ def test_a_store_is_set_up_loaded_and_queried(run, tmp_path):
     dates = [(row["date_of_pull"], row["num_holdings"]) for row in run("fund_dates", store, "--etf-code", "AAA")]
     assert dates == [(str(date.today()), "2"), (str(day(0)), "1")]
     assert [row["name"] for row in run("top_holdings", store, "--top-n", 1)] == ["Bond T1"]
+    assert len(run("bond_history", store, "--ticker", "T1")) == 2
+
+
+def test_mistakes_end_with_a_message(run, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="no holdings store"):
+        run("ingest", tmp_path)
+    with pytest.raises(SystemExit):
+        run("snapshot_diff", tmp_path)
+    assert "required: --old-date, --new-date" in capsys.readouterr().err
 
 
 def test_the_help_lists_the_jobs(capsys):
