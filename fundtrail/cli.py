@@ -1,4 +1,4 @@
-"""The command line: keep a store (`register`, `ingest`, `backfill`, `follow`), or run any job by name."""
+"""The command line: keep a store (`register`, `import`, `ingest`, `backfill`, `follow`), or run any job by name."""
 
 import inspect
 import logging
@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 from fundtrail.functions.dates import as_date
 from fundtrail.operators.cleaning import DEFAULT_ROW_CAP, CleaningRules
 from fundtrail.operators.ingest import Ingest, summarize
+from fundtrail.operators.loading import append_snapshots
 from fundtrail.plans import defaults
 from fundtrail.plans.catalog import all_jobs
 from fundtrail.scaling.lineage import working_tables
-from fundtrail.schema import FUND_EDITS
+from fundtrail.schema import FUND_EDITS, HOLDINGS
 from fundtrail.session import get_session
 from fundtrail.sources.committed import ConcurrentWriteError
 from fundtrail.sources.csv_export import export_csv
 from fundtrail.sources.download import download_files
 from fundtrail.sources.landing import read_landing, stream_landing
+from fundtrail.sources.sqlite import read_sqlite_holdings
 from fundtrail.sources.store import HoldingsStore
 from fundtrail.streaming.ingest import IngestStream
 
@@ -59,6 +61,15 @@ def _register(spark: SparkSession, options: Namespace) -> DataFrame:
     return entries.where(F.col("etf_code") == options.etf_code)
 
 
+def _import(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy an existing history, from Parquet or a SQLite file, into a store that is created if need be."""
+    if options.sqlite:
+        history = read_sqlite_holdings(spark, options.history)
+    else:
+        history = spark.read.schema(HOLDINGS).parquet(options.history)
+    return append_snapshots(HoldingsStore.create(spark, options.store), history)
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load one date for the registered funds, from a landing folder or else by downloading today's files."""
     loader, day = _loader(spark, options), options.date or date.today()
@@ -115,6 +126,11 @@ def _parser() -> ArgumentParser:
         register.add_argument(name)
     register.add_argument("--header-row", type=int, default=_USUAL_HEADER_ROW, help="from 0; blank lines aside")
 
+    import_history = command("import", _import, _import.__doc__)
+    import_history.add_argument("store")
+    import_history.add_argument("history")
+    import_history.add_argument("--sqlite", action="store_true", help="the history is a SQLite file")
+
     ingest = loading_command("ingest", _ingest)
     ingest.add_argument("--landing", metavar="FOLDER")
     ingest.add_argument("--date", type=as_date, help="YYYY-MM-DD (default: today)")

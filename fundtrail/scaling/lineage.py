@@ -13,8 +13,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundtrail import filesystem
 from fundtrail.session import new_work_folder
-from fundtrail.sources import filesystem
 
 # Sorted keys compress a hundredfold, which would let a table far too large for a broadcast pass the check.
 _TRUE_TO_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}

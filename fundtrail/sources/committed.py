@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fundtrail.sources import filesystem
+from fundtrail import filesystem
 
 DELTA, FULL = "delta", "full"
 

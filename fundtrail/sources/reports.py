@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundtrail import filesystem
 from fundtrail.schema import MONTHLY_REPORT
-from fundtrail.sources import filesystem
 from fundtrail.sources.committed import Commit, CommitLog
 from fundtrail.sources.csv_export import csv_reader, csv_writer
 

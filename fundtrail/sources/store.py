@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundtrail import filesystem
 from fundtrail.functions.dates import as_date
 from fundtrail.schema import HOLDINGS, INGEST_LOG, STORED_HOLDINGS
-from fundtrail.sources import filesystem
 from fundtrail.sources.committed import Commit, CommittedTable
 from fundtrail.sources.registry import FundRegistry
 

@@ -5,8 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fundtrail import filesystem
 from fundtrail.scaling.lineage import working_tables
-from fundtrail.sources import filesystem
 from fundtrail.sources.committed import CommittedTable
 
 

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtrail.sources import filesystem
+from fundtrail import filesystem
 from fundtrail.streaming.job import StreamJob
 
 

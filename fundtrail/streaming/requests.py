@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundtrail.functions.dates import utc_date
 from fundtrail.operators.ingest import listed_funds
+from fundtrail.operators.snapshots import on_dates, pull_dates
 from fundtrail.schema import SNAPSHOT
 from fundtrail.sources.committed import CommittedTable
 from fundtrail.streaming.job import TableStreamJob
@@ -62,15 +63,17 @@ class UnservedRequestStream(TableStreamJob):
         return self.unmatched.read().where(~F.col("overdue")).select(*_REQUEST)
 
     def _without_file(self, requests: DataFrame) -> DataFrame:
-        landings = self.landings.read()
-        nearest = landings.groupBy(*SNAPSHOT).agg(
-            F.max("last_early").alias("last_early"), F.min("first_due").alias("first_due")
+        dated = requests.withColumn("date_of_pull", utc_date("started_at"))
+        nearest = (
+            on_dates(self.landings.read(), pull_dates(dated))
+            .groupBy(*SNAPSHOT)
+            .agg(F.max("last_early").alias("last_early"), F.min("first_due").alias("first_due"))
         )
         served = (F.col("last_early") >= _from_start(-_EARLIEST)) | (F.col("first_due") <= _from_start(_LATEST))
-        overdue = landings.select(F.max("seen")).scalar() > _from_start(_LATEST + self.allowed_delay)
+        clock = self.landings.read_commit(self.landings.commits()[-1]).select(F.max("seen")).scalar()
+        overdue = clock > _from_start(_LATEST + self.allowed_delay)
         return (
-            requests.withColumn("date_of_pull", utc_date("started_at"))
-            .join(nearest, SNAPSHOT, "left")
+            dated.join(nearest, SNAPSHOT, "left")
             .where(~served.eqNullSafe(True))
             .select(*_REQUEST, overdue.eqNullSafe(True).alias("overdue"))
         )

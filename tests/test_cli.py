@@ -1,12 +1,17 @@
 """The command line, from an empty folder to an exported answer."""
 
 import csv
+import sqlite3
+from contextlib import closing
 from datetime import date
 
 import pytest
 
 from fundtrail import cli
-from tests.building import day, land, simple_file
+from fundtrail.schema import HOLDINGS
+from fundtrail.sources.store import HoldingsStore
+from tests.building import day, hour, land, simple_file
+from tests.comparing import assert_rows
 
 
 @pytest.fixture
@@ -38,6 +43,22 @@ def test_a_store_is_set_up_loaded_and_queried(run, tmp_path):
     assert len(run("bond_history", store, "--ticker", "T1")) == 2
 
 
+def test_a_history_kept_in_sqlite_is_imported_once(run, spark, tmp_path):
+    rows = [(7, "007", "2025-09-01", None, "Côte", 1.5), (120_000, "007", "2025-09-01", "T1", None, None)]
+    with closing(sqlite3.connect(tmp_path / "old.db")) as database, database:
+        database.execute(f"CREATE TABLE holdings ({', '.join(HOLDINGS.names)}, PRIMARY KEY (id))")
+        columns = "id, etf_code, date_of_pull, ticker, name, weight_pct, created_at"
+        database.executemany(f"INSERT INTO holdings ({columns}) VALUES (?, ?, ?, ?, ?, ?, '2025-09-01 18:00:00')", rows)
+
+    command = ("import", tmp_path / "store", tmp_path / "old.db", "--sqlite")
+    assert [row["stored_rows"] for row in run(*command)] == ["2"]
+    assert run(*command) == []
+    assert_rows(
+        HoldingsStore(spark, str(tmp_path / "store")).read().select(columns.split(", ")),
+        [(1, "007", day(0), None, "Côte", 1.5, hour(18)), (2, "007", day(0), "T1", None, None, hour(18))],
+    )
+
+
 def test_mistakes_end_with_a_message(run, tmp_path, capsys):
     with pytest.raises(SystemExit, match="no holdings store"):
         run("ingest", tmp_path)
