@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from fundtrail.functions.numbers import is_finite_positive, or_zero
 from fundtrail.functions.text import country
 from fundtrail.operators.snapshots import latest_rows
-from fundtrail.scaling.lineage import materialize, materialize_and_measure
+from fundtrail.scaling.lineage import materialize
 
 # Several times the countries of the world. Should junk locations exceed it, the lightest share the last axis.
 _MAX_AXES = 1024
 _MAX_ITERATIONS = 200
-_MAX_STARTS = 5
+_INIT_STEPS = 5
+# A single start can end in a local optimum that is a third worse than the best.
+_STARTS = 3
 
 
 def cluster_funds_by_country(holdings: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
@@ -55,16 +57,11 @@ def _vectors(mixes: DataFrame, axes: list[str]) -> DataFrame:
 
 
 def _assign(vectors: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Run k-means until no fund moves, starting afresh if a cluster stays empty that could have been used."""
-    for start in range(_MAX_STARTS):
-        kmeans = KMeans(k=clusters, seed=seed + start, initSteps=2 + 2 * start, maxIter=_MAX_ITERATIONS, tol=1e-9)
-        model = kmeans.setPredictionCol("cluster").fit(vectors)
-        assigned, measured = materialize_and_measure(
-            model.transform(vectors).select("etf_code", "cluster"), used=F.size(F.collect_set("cluster"))
-        )
-        if measured["used"] == clusters or measured["used"] == vectors.select("features").distinct().count():
-            break
-    return assigned
+    """Run k-means from several starts, and keep the tightest result of those that use the most clusters."""
+    kmeans = KMeans(k=clusters, predictionCol="cluster", initSteps=_INIT_STEPS, maxIter=_MAX_ITERATIONS)
+    models = [kmeans.setSeed(seed + start).fit(vectors) for start in range(_STARTS)]
+    best = min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))
+    return materialize(best.transform(vectors).select("etf_code", "cluster"))
 
 
 def _with_distance(mixes: DataFrame, assigned: DataFrame) -> DataFrame:

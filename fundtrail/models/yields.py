@@ -13,6 +13,7 @@ Typical values are medians, since feeds hold absurd yields. The model is these t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundtrail.functions.barrier import computed_once
 from fundtrail.functions.dates import maturity_date
 from fundtrail.functions.numbers import is_finite, or_zero
 from fundtrail.functions.text import normalized_location
@@ -31,7 +32,7 @@ def impute_missing_yields(holdings: DataFrame) -> Evaluated:
     """
     ytm = F.col("ytm_pct")
     rows = materialize(
-        holdings.withColumn("matures", maturity_date())
+        holdings.withColumn("matures", computed_once(maturity_date()))
         .where(F.col("matures").isNotNull() & (ytm.isNull() | is_finite(ytm)))
         .select(
             "id",

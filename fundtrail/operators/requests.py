@@ -15,9 +15,8 @@ from fundtrail.operators.snapshots import (
 )
 from fundtrail.scaling.joins import join_null_safe
 from fundtrail.scaling.lineage import materialize_and_measure
-from fundtrail.scaling.ordering import number_rows
+from fundtrail.scaling.ordering import first_rows
 from fundtrail.schema import SNAPSHOT
-from fundtrail.session import max_group_rows
 
 _QUESTION = ["etf_code", "wanted_date"]
 
@@ -28,22 +27,19 @@ def answer_top_holdings(holdings: DataFrame, requests: DataFrame) -> DataFrame:
     A null date means the latest, a null `top_n` ten, and a negative one all but that many.
     """
     is_latest = F.lead("date_of_pull").over(fund_timeline()).isNull()
-    names_of_snapshot = F.when(is_latest, F.array("date_of_pull", F.lit(None))).otherwise(F.array("date_of_pull"))
-    snapshots = snapshot_sizes(holdings).withColumn("names", names_of_snapshot)
-    snapshots = snapshots.withColumn("wanted_date", F.explode("names"))
+    answers_to = F.when(is_latest, F.array("date_of_pull", F.lit(None))).otherwise(F.array("date_of_pull"))
+    snapshots = snapshot_sizes(holdings).withColumn("answers_to", answers_to)
 
     top_n, size = F.coalesce("top_n", F.lit(DEFAULT_TOP_N)), F.col("num_holdings")
     last_place = F.when(top_n < 0, size + top_n).otherwise(F.least(top_n, size))
     resolved, measured = materialize_and_measure(
-        join_null_safe(requests, snapshots, _QUESTION)
-        .select("request_id", *SNAPSHOT, "num_holdings", last_place.alias("last_place"))
+        join_null_safe(requests, snapshots.withColumn("wanted_date", F.explode("answers_to")), _QUESTION)
+        .select("request_id", *SNAPSHOT, last_place.alias("last_place"))
         .where(F.col("last_place") > 0),
-        largest=or_zero(F.max("num_holdings")),
+        deepest=or_zero(F.max("last_place")),
     )
-
     asked = rows_of_snapshots(holdings, resolved.select(*SNAPSHOT).distinct())
-    fits = measured["largest"] <= max_group_rows(holdings.sparkSession)
-    ranked = number_rows(asked, SNAPSHOT, [*heaviest_first(), "id"], "place", fits)
+    ranked = first_rows(asked, SNAPSHOT, [*heaviest_first(), "id"], measured["deepest"])
 
     # Joining on bands of places that widen with depth keeps a short answer from meeting a whole snapshot,
     # and spreads a long one over many tasks.

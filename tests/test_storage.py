@@ -118,7 +118,7 @@ def test_the_position_master_takes_late_and_repeated_loads(spark, tmp_path):
 TRICKY_TEXTS = [None, "", " ", " a ", "NA", "007", "#", '"', '""', "\\", '\\"', ",", "\n", "\r", "a\r\nb", "\0", "债"]
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.none() | st.text(), st.none() | st.floats(allow_nan=False)), max_size=30))
 def test_exported_csv_reads_back_exactly_here_and_elsewhere(spark, tmp_path_factory, drawn):
     rows = [(n, *row) for n, row in enumerate([*drawn, *((text, -math.inf) for text in TRICKY_TEXTS)])]
