@@ -1,7 +1,7 @@
 """Loading landed files into the store, with an outcome for everything that was tried.
 
 Every kind of run comes down to a set of *attempts*: a snapshot, the file to try for it if there is one, and
-a `turn` that orders the attempts on one snapshot. All attempts are judged in one plan, without a loop over
+a `turn` that orders the attempts on one snapshot. All attempts are decided in one plan, without a loop over
 funds, files or runs. The first sound attempt on a snapshot stores it, and later ones find it loaded.
 """
 
@@ -19,6 +19,7 @@ from fundtrail.operators.snapshots import on_dates, pull_dates
 from fundtrail.scaling.lineage import materialize, working_tables
 from fundtrail.scaling.ordering import last_value_before, materialize_for_ordering
 from fundtrail.schema import POSITION, SNAPSHOT
+from fundtrail.session import shuffle_partitions
 from fundtrail.sources.provider_files import FILE, MISSING_FILE, distinct_files
 from fundtrail.sources.store import HoldingsStore
 
@@ -33,7 +34,6 @@ DUPLICATE_KEY = "duplicate_key"
 _SKIP_REASONS = (ALREADY_LOADED, NULL_KEY, DUPLICATE_KEY)
 
 _OUTCOME = ["status", "reason", "num_rows"]
-_REGISTRY_SHARDS = 64
 
 
 @dataclass(frozen=True)
@@ -56,6 +56,10 @@ class Ingest:
     parts: int = 1
     before_commit: Callable[[int], None] | None = None
 
+    def __post_init__(self) -> None:
+        if self.parts < 1:
+            raise ValueError("a run needs at least one part")
+
     def funds_due(self, date_of_pull: date | str, etf_codes: Sequence[str] | None = None) -> DataFrame:
         """Give the registry entries, of all funds or of some, whose snapshot of a date is not stored yet."""
         asked = self.funds if etf_codes is None else self.funds.where(F.col("etf_code").isin(list(etf_codes)))
@@ -104,10 +108,10 @@ class Ingest:
 
         # Only files that can still be stored are parsed, and each once, however many attempts name it.
         needed = _named_files(files, attempts.where(F.col("header_row").isNotNull() & ~F.col("stored")))
-        rows = materialize(_with_verdict(clean_files_with_faults(needed, self.rules)), bulk=True)
-        verdicts = rows.where("speaks_for_file").select("file_id", "fault", "num_rows", "has_duplicates")
+        rows = materialize(_with_file_checks(clean_files_with_faults(needed, self.rules)), bulk=True)
+        checks = rows.where("speaks_for_file").select("file_id", "fault", "num_rows", "has_duplicates")
 
-        entry = self.store.log.stage(_judge(attempts.join(verdicts, "file_id", "left")))
+        entry = self.store.log.stage(_decide(attempts.join(checks, "file_id", "left")))
         outcomes = self.store.log.read_commit(entry)
         successes = outcomes.where(F.col("status") == SUCCESS)
         if not successes.isEmpty():
@@ -137,9 +141,9 @@ def listed_funds(runs: DataFrame) -> DataFrame:
 def select_funds(runs: DataFrame, funds: DataFrame) -> DataFrame:
     """Give the funds that each run asks for: those it lists, known or not, or all if its list is null."""
     # A run for all funds meets the registry shard by shard, so neither side has to fit in one task.
-    shards = F.sequence(F.lit(0), F.lit(_REGISTRY_SHARDS - 1))
-    for_all = runs.where(F.col("etf_codes").isNull()).withColumn("shard", F.explode(shards))
-    registry = funds.select("etf_code", F.pmod(F.hash("etf_code"), F.lit(_REGISTRY_SHARDS)).alias("shard"))
+    shards = F.lit(shuffle_partitions(runs.sparkSession))
+    for_all = runs.where(F.col("etf_codes").isNull()).withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    registry = funds.select("etf_code", F.pmod(F.hash("etf_code"), shards).alias("shard"))
     return listed_funds(runs).union(
         for_all.join(registry, "shard").select("run_id", "started_at", "etf_code", utc_date("started_at"))
     )
@@ -200,7 +204,7 @@ def _named_files(files: DataFrame, attempts: DataFrame) -> DataFrame:
     return distinct_files(files).join(named, "file_id", "left_semi").join(named, "file_id")
 
 
-def _with_verdict(rows: DataFrame) -> DataFrame:
+def _with_file_checks(rows: DataFrame) -> DataFrame:
     """Add what decides a file's fate to each of its rows, which still lie together, so without a shuffle."""
     file, position = Window.partitionBy("file_id"), Window.partitionBy("file_id", *POSITION)
     return rows.withColumn("collides", collides(F.count("*").over(position))).withColumns(
@@ -212,8 +216,8 @@ def _with_verdict(rows: DataFrame) -> DataFrame:
     )
 
 
-def _judge(attempts: DataFrame) -> DataFrame:
-    """Turn attempts that carry their file's verdict into rows of the log."""
+def _decide(attempts: DataFrame) -> DataFrame:
+    """Turn attempts that carry the checks on their file into rows of the log."""
     own_reason = (
         F.when(F.col("header_row").isNull(), UNKNOWN_FUND)
         .when(F.col("stored"), ALREADY_LOADED)

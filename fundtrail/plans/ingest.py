@@ -1,4 +1,7 @@
-"""Jobs that load files and history into a store. Unless one says otherwise, the store starts as `holdings`."""
+"""Jobs that load files and history into a store.
+
+`store` is its folder, a fresh one if not given. Unless a job says otherwise, a new store starts as `holdings`.
+"""
 
 from collections.abc import Sequence
 from contextlib import suppress
@@ -28,43 +31,43 @@ def ingest_daily_run(
     *,
     date_of_pull: str = defaults.PULL_DATE,
     etf_codes: Sequence[str] | None = None,
-    output: str | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """Load one pull date for every registered fund, or for some, and report what happened to each."""
     files = read_table(spark, data_dir, "holdings_files")
-    return _ingest(spark, data_dir, output).daily(files, date_of_pull, etf_codes)
+    return _ingest(spark, data_dir, store).daily(files, date_of_pull, etf_codes)
 
 
 def ingest_summary(
-    spark: SparkSession, data_dir: str, *, date_of_pull: str = defaults.PULL_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, *, date_of_pull: str = defaults.PULL_DATE, store: str | None = None
 ) -> DataFrame:
     """Do the daily run and give the number and codes of funds that succeeded, were skipped or failed."""
-    return ingest.summarize(ingest_daily_run(spark, data_dir, date_of_pull=date_of_pull, output=output))
+    return ingest.summarize(ingest_daily_run(spark, data_dir, date_of_pull=date_of_pull, store=store))
 
 
-def ingest_requested_runs(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def ingest_requested_runs(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Carry out all scheduled and manual runs against one store, with an outcome per run and fund."""
     runs, files = read_table(spark, data_dir, "run_requests"), read_table(spark, data_dir, "holdings_files")
-    return _ingest(spark, data_dir, output).requested(runs, files)
+    return _ingest(spark, data_dir, store).requested(runs, files)
 
 
-def ingest_backfill(spark: SparkSession, data_dir: str, *, parts: int = 1, output: str | None = None) -> DataFrame:
+def ingest_backfill(spark: SparkSession, data_dir: str, *, parts: int = 1, store: str | None = None) -> DataFrame:
     """Load every landed file of every fund and date, with an outcome per file."""
-    backfill = replace(_ingest(spark, data_dir, output), parts=parts)
+    backfill = replace(_ingest(spark, data_dir, store), parts=parts)
     return backfill.backfill(read_table(spark, data_dir, "holdings_files"))
 
 
 def ingest_incremental(
-    spark: SparkSession, data_dir: str, *, deliveries: int = 3, output: str | None = None
+    spark: SparkSession, data_dir: str, *, deliveries: int = 3, store: str | None = None
 ) -> DataFrame:
     """Load files as a stream that is restarted between deliveries, and give the rows it added to the store."""
-    job = IngestStream(_ingest(spark, data_dir, output), new_work_folder(spark, "ingest-stream"))
+    job = IngestStream(_ingest(spark, data_dir, store), new_work_folder(spark, "ingest-stream"))
     replay(job, Feed("files", read_table(spark, data_dir, "holdings_files"), "landed_at"), deliveries=deliveries)
     return job.result().drop("created_at")
 
 
 def ingest_resume_after_stop(
-    spark: SparkSession, data_dir: str, *, parts: int = 2, stop_at_part: int = 1, output: str | None = None
+    spark: SparkSession, data_dir: str, *, parts: int = 2, stop_at_part: int = 1, store: str | None = None
 ) -> DataFrame:
     """Rehearse recovery: cut a backfill off while it writes, run it again, and list the store's snapshots.
 
@@ -75,7 +78,7 @@ def ingest_resume_after_stop(
         if part == stop_at_part:
             raise InterruptedError
 
-    loader, files = _ingest(spark, data_dir, output), read_table(spark, data_dir, "holdings_files")
+    loader, files = _ingest(spark, data_dir, store), read_table(spark, data_dir, "holdings_files")
     with suppress(InterruptedError):
         replace(loader, parts=parts, before_commit=stop).backfill(files)
     loader.backfill(files)
@@ -87,9 +90,9 @@ def ingest_resume_after_stop(
     return marked.select(*stored.columns, (~F.col("stored")).alias("is_new"))
 
 
-def ingest_added_funds(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def ingest_added_funds(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Backfill, apply the registry edits, backfill again, and list what only the second run could load."""
-    loader, files = _ingest(spark, data_dir, output), read_table(spark, data_dir, "holdings_files")
+    loader, files = _ingest(spark, data_dir, store), read_table(spark, data_dir, "holdings_files")
     registry = loader.store.registry.start_with(loader.funds)
     first = Ingest(loader.store, registry.read()).backfill(files)
     registry.apply(read_table(spark, data_dir, "fund_edits"))
@@ -102,17 +105,17 @@ def ingest_added_funds(spark: SparkSession, data_dir: str, *, output: str | None
 
 
 def ingest_then_top_holdings(
-    spark: SparkSession, data_dir: str, *, top_n: int = snapshots.DEFAULT_TOP_N, output: str | None = None
+    spark: SparkSession, data_dir: str, *, top_n: int = snapshots.DEFAULT_TOP_N, store: str | None = None
 ) -> DataFrame:
     """Load every landed file, then read each fund's largest holdings from the same store."""
-    loader = _ingest(spark, data_dir, output)
+    loader = _ingest(spark, data_dir, store)
     loader.backfill(read_table(spark, data_dir, "holdings_files"))
     return snapshots.top_holdings(loader.store.read(), top_n)
 
 
-def failing_feeds(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def failing_feeds(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Load every landed file, and list the funds whose latest pull dates all failed, with the reasons."""
-    return ingest.failing_feeds(ingest_backfill(spark, data_dir, output=output))
+    return ingest.failing_feeds(ingest_backfill(spark, data_dir, store=store))
 
 
 def fund_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,27 +140,27 @@ def skip_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_holdings_store(
-    spark: SparkSession, data_dir: str, *, bulk_before: str = defaults.OLD_DATE, output: str | None = None
+    spark: SparkSession, data_dir: str, *, bulk_before: str = defaults.OLD_DATE, store: str | None = None
 ) -> DataFrame:
     """Move the history into an empty store, first the bulk and then whatever is missing, and read it back."""
-    holdings, path = read_table(spark, data_dir, "holdings"), output_folder(spark, output, "store")
+    holdings, path = read_table(spark, data_dir, "holdings"), output_folder(spark, store, "store")
     bulk = holdings.where(F.col("date_of_pull") < as_date(bulk_before))
     for offer in (bulk, holdings):
         loading.append_snapshots(HoldingsStore.create(spark, path), offer)
     return HoldingsStore(spark, path).loads.read()
 
 
-def reject_duplicate_keys(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def reject_duplicate_keys(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Load the cleaned archive into an empty store, and show which snapshots are refused for a repeated bond."""
-    store = HoldingsStore.create(spark, output_folder(spark, output, "store"))
-    return loading.append_snapshots(store, _cleaned_archive(spark, data_dir))
+    target = HoldingsStore.create(spark, output_folder(spark, store, "store"))
+    return loading.append_snapshots(target, _cleaned_archive(spark, data_dir))
 
 
-def append_snapshots(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def append_snapshots(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Extend the history with the cleaned archive's new, valid snapshots, and give each fund's coverage after."""
-    store = _store(spark, data_dir, output)
-    loading.append_snapshots(store, _cleaned_archive(spark, data_dir))
-    return coverage.fund_stats(store.read())
+    target = _store(spark, data_dir, store)
+    loading.append_snapshots(target, _cleaned_archive(spark, data_dir))
+    return coverage.fund_stats(target.read())
 
 
 def upsert_fund_registry(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -185,12 +188,12 @@ def merge_position_master(
     return master.read()
 
 
-def _store(spark: SparkSession, data_dir: str, output: str | None) -> HoldingsStore:
-    return HoldingsStore.create(spark, output_folder(spark, output, "store"), table_path(data_dir, "holdings"))
+def _store(spark: SparkSession, data_dir: str, store: str | None) -> HoldingsStore:
+    return HoldingsStore.create(spark, output_folder(spark, store, "store"), table_path(data_dir, "holdings"))
 
 
-def _ingest(spark: SparkSession, data_dir: str, output: str | None) -> Ingest:
-    return Ingest(_store(spark, data_dir, output), read_table(spark, data_dir, "funds"))
+def _ingest(spark: SparkSession, data_dir: str, store: str | None) -> Ingest:
+    return Ingest(_store(spark, data_dir, store), read_table(spark, data_dir, "funds"))
 
 
 def _cleaned_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,13 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
     """A reader of what `csv_writer` wrote."""
-    # With the default null marker, the empty string, Spark would also read a quoted "" as null.
-    return spark.read.format("csv").options(
-        **_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST"
+    return (
+        spark.read.format("csv")
+        .options(**_DIALECT, multiLine=True, mode="FAILFAST")
+        # With the default null marker, the empty string, Spark would also read a quoted "" as null.
+        .option("nullValue", uuid.uuid4().hex)
+        # This defaults to the NUL character, which would then vanish from quoted text.
+        .option("charToEscapeQuoteEscaping", '"')
     )
 
 

@@ -1,36 +1,37 @@
 """Provider files in a landing folder: `<landing>/etf_code=<code>/date_of_pull=<YYYY-MM-DD>/<any name>`.
 
-Both readers return the columns of `schema.LANDED_FILES`, so a folder and a table of files are
-interchangeable. Filters on fund and date prune folders. Spark does not see files of zero bytes.
+Both readers return the columns of `schema.LANDED_FILES`, so a folder and a table of files are interchangeable.
+Filters on fund and date prune folders, and a file is opened only if its body is used. Spark does not see files
+of zero bytes or names that start with a dot, so write a file under such a name and rename it when complete.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The date is read as text, so that one misnamed folder gives a null date instead of failing the job.
-_SCHEMA = "value string, etf_code string, date_of_pull string"
+_SCHEMA = "path string, modificationTime timestamp, length long, content binary, etf_code string, date_of_pull string"
 
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     """Read every file that has landed, one row each."""
-    return _as_landed_files(spark.read.schema(_SCHEMA).text(landing, wholetext=True))
+    return _as_landed_files(spark.read.format("binaryFile").schema(_SCHEMA).load(landing))
 
 
 def stream_landing(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Read files as they land. A corrected file needs a new name, as a path is only ever read once."""
-    reader = spark.readStream.schema(_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores files that are dated a week before the newest; copied archives often are.
-    return _as_landed_files(reader.option("maxFileAge", "36500d").text(landing, wholetext=True))
+    return _as_landed_files(reader.option("maxFileAge", "36500d").load(landing))
 
 
-def _as_landed_files(texts: DataFrame) -> DataFrame:
+def _as_landed_files(files: DataFrame) -> DataFrame:
     folder_date = F.col("date_of_pull")
-    return texts.select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id"),
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
         "etf_code",
         F.when(folder_date.rlike(r"\A\d{4}-\d\d-\d\d\z"), folder_date.try_cast("date")).alias("date_of_pull"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("body"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("content").cast("string").alias("body"),
     )

@@ -58,10 +58,12 @@ def simple_file(*tickers: str) -> str:
 
 
 def land(landing: Path, etf_code: str, date_of_pull: date | str, body: str | bytes, name: str = "h.csv") -> None:
-    """Put a file into a landing folder."""
+    """Put a file into a landing folder, where it shows only once it is complete."""
     folder = landing / f"etf_code={etf_code}" / f"date_of_pull={date_of_pull}"
     folder.mkdir(parents=True, exist_ok=True)
-    (folder / name).write_bytes(body.encode() if isinstance(body, str) else body)
+    hidden = folder / f".{name}"
+    hidden.write_bytes(body.encode() if isinstance(body, str) else body)
+    hidden.rename(folder / name)
 
 
 @contextmanager

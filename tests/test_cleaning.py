@@ -59,7 +59,7 @@ def test_sparse_records_use_up_the_cap_and_zero_weights_do_not(spark):
     assert cleaning.clean_files(landed, registry, CleaningRules(max_rows=None)).count() == 1005
 
 
-def test_sparseness_is_judged_by_the_columns_that_the_file_has(spark):
+def test_sparseness_goes_by_the_columns_that_the_file_has(spark):
     header = "Name,Location,Sector,Maturity,Weight (%),YTM (%),Market Value,Notional Value,Shares,Price"
     records = "\nFour,L,S,M\nThree,L,S\n"
     landed = of_one_fund(spark, header + records, header + ",Ticker" + records)
@@ -107,10 +107,10 @@ ARCHIVE = [archived(9, "2.5"), archived(1, None), archived(2, "0"), archived(3,
 )
 def test_the_audit_names_the_rule_that_cleaning_applied(spark, max_rows, last_three):
     archive, rules = frame(spark, RAW_RECORDS, ARCHIVE), CleaningRules(max_rows)
-    judged = feed_quality.with_drop_reason(archive, rules).orderBy("source_row").collect()
-    assert [row.reason for row in judged] == ["no_weight_column", "zero_weight", *last_three]
+    audited = feed_quality.with_drop_reason(archive, rules).orderBy("source_row").collect()
+    assert [row.reason for row in audited] == ["no_weight_column", "zero_weight", *last_three]
     kept = cleaning.clean_records(cleaning.archive_records(archive), rules).select("source_row")
-    assert_rows(kept, [(row.source_row,) for row in judged if row.reason is None])
+    assert_rows(kept, [(row.source_row,) for row in audited if row.reason is None])
 
 
 def test_dropped_records_are_quarantined_unchanged(spark, tmp_path):

@@ -119,3 +119,15 @@ def test_downloads_are_loaded_and_a_failed_one_affects_no_other(spark, store, tm
     reasons = [("UP", None), ("DOWN", "missing_file"), ("TYPO", "missing_file")]
     assert_rows(outcomes.select("etf_code", "reason"), reasons)
     assert_rows(loader.funds_due(SEP_1, ["UP", "DOWN"]).select("etf_code"), [("DOWN",)])
+
+
+def test_a_stream_may_start_before_anything_has_landed(spark, store, tmp_path):
+    landing, job = tmp_path / "landing", IngestStream(Ingest(store, funds(spark, AAA=0)), str(tmp_path / "job"))
+    landing.mkdir()
+    running = job.start(stream_landing(spark, str(landing)), processingTime="100 milliseconds")
+    try:
+        land(landing, "AAA", SEP_1, GOOD)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(snapshot_sizes(store.read()), [("AAA", SEP_1, 2)])

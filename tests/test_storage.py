@@ -115,7 +115,7 @@ def test_the_position_master_takes_late_and_repeated_loads(spark, tmp_path):
 
 
 # Made-up texts that CSV tools are known to mangle.
-TRICKY_TEXTS = [None, "", " ", " a ", "NA", "007", "#", '"', '""', "\\", '\\"', ",", "\n", "\r", "a\r\nb", "\0", "债"]
+TRICKY_TEXTS = [None, "", " ", " a ", "NA", "007", "#", '"', '""', "\\", '\\"', ",", "\n", "\r", "a\r\nb", '"\0', "债"]
 
 
 @settings(max_examples=10, deadline=None, derandomize=True)
