@@ -22,6 +22,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def create_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder unless it is there."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file, failing rather than replacing one that is there."""
     system, location = _locate(spark, path)

@@ -1,5 +1,7 @@
 """Telling a position's sector from the words of its name, with naive Bayes."""
 
+import math
+
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
@@ -9,8 +11,9 @@ from fundtrail.functions.text import is_stated
 from fundtrail.models.evaluation import Evaluated, is_held_out
 from fundtrail.scaling.lineage import materialize_and_measure
 
-# Words are hashed, so the model has the same size however many distinct names there are.
+# Words are hashed into slots, so the model stays this small however many names and sectors there are.
 _WORD_SLOTS = 1 << 16
+_MAX_MODEL_CELLS = 1 << 22
 _SMOOTHING = 0.1
 
 
@@ -20,23 +23,18 @@ def classify_missing_sectors(holdings: DataFrame) -> Evaluated:
     A name's label is its most frequent sector. The evaluation gives the held-out accuracy beside that of
     always guessing the commonest training label. With nothing to learn from, predictions are null.
     """
-    is_target = F.col("held_out") | F.col("sector").isNull()
-    names, measured = materialize_and_measure(_labelled_names(holdings), training=F.count_if(~is_target))
-    predicted, commonest = names.where(is_target).withColumn("predicted_sector", F.lit(None).cast("string")), None
-    if measured["training"]:
-        # Coupons, years and series numbers say nothing about a sector.
-        letters = F.regexp_extract_all(F.upper("name"), F.lit(r"(?<![\p{L}\d])\p{L}++(?!\d)"), 0)
-        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True)
-        examples = hashing.transform(names.withColumn("words", letters))
-        predicted, commonest = _predict(examples.where(~is_target), examples.where(is_target))
-
-    predicted = predicted.select("name", "held_out", "predicted_sector", "sector")
+    sector = F.col("sector")
+    is_target = F.col("held_out") | sector.isNull()
+    names, measured = materialize_and_measure(
+        _labelled_names(holdings), sectors=F.count_distinct(F.when(~is_target, sector))
+    )
+    predicted = _predict(names.where(~is_target), names.where(is_target), measured["sectors"])
     evaluation = predicted.where("held_out").agg(
         F.count("*").alias("held_out_names"),
-        F.avg((F.col("sector") == F.col("predicted_sector")).cast("double")).alias("accuracy"),
-        F.avg((F.col("sector") == F.lit(commonest)).cast("double")).alias("baseline_accuracy"),
+        F.avg((sector == F.col("predicted_sector")).cast("double")).alias("accuracy"),
+        F.avg((sector == F.col("commonest_sector")).cast("double")).alias("baseline_accuracy"),
     )
-    return Evaluated(predicted.drop("sector"), evaluation)
+    return Evaluated(predicted.select("name", "held_out", "predicted_sector"), evaluation)
 
 
 def _labelled_names(holdings: DataFrame) -> DataFrame:
@@ -53,10 +51,18 @@ def _labelled_names(holdings: DataFrame) -> DataFrame:
     )
 
 
-def _predict(training: DataFrame, targets: DataFrame) -> tuple[DataFrame, str]:
-    """Add `predicted_sector` to the targets, and name the commonest training label."""
+def _predict(training: DataFrame, targets: DataFrame, sectors: int) -> DataFrame:
+    """Add the model's `predicted_sector` and the baseline's `commonest_sector` to the targets."""
+    if not sectors:
+        return targets.withColumns(dict.fromkeys(["predicted_sector", "commonest_sector"], F.lit(None).cast("string")))
+
+    # Coupons, years and series numbers say nothing about a sector.
+    words = F.regexp_extract_all(F.upper("name"), F.lit(r"(?<![\p{L}\d])\p{L}++(?!\d)"), 0)
+    slots = min(_WORD_SLOTS, math.ceil(_MAX_MODEL_CELLS / sectors))
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=slots, binary=True)
+    training, targets = (hashing.transform(names.withColumn("words", words)) for names in (training, targets))
+
     indexer = StringIndexer(inputCol="sector", outputCol="label").fit(training)
-    sectors = list(indexer.labels)
     model = NaiveBayes(smoothing=_SMOOTHING).fit(indexer.transform(training))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=sectors)
-    return naming.transform(model.transform(targets)), sectors[0]
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=indexer.labels)
+    return naming.transform(model.transform(targets)).withColumn("commonest_sector", F.lit(indexer.labels[0]))

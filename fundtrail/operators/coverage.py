@@ -1,6 +1,6 @@
 """What the history covers: its size, its dates, its gaps, and how current each fund is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.functions.dates import weekdays_between
@@ -84,5 +84,5 @@ def missing_pull_dates(holdings: DataFrame) -> DataFrame:
     return gaps.where(F.col("missed_weekdays") > 0)
 
 
-def _date_range():
+def _date_range() -> tuple[Column, Column]:
     return F.min("date_of_pull").alias("first_date"), F.max("date_of_pull").alias("last_date")

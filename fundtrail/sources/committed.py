@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fundtrail import filesystem
 
@@ -83,6 +83,15 @@ class CommittedTable(CommitLog):
         """Read the rows of one write, published or only staged."""
         return self._load([commit]).drop("commit")
 
+    def read_stream(self) -> DataFrame:
+        """Stream an append-only table's writes up to now. Restarted on a later call, a job gets the new ones."""
+        filesystem.create_folder(self.spark, f"{self.path}/data")
+        published = ",".join(_subfolder(commit) for commit in self.commits())
+        schema = StructType([*self.schema, StructField("commit", LongType()), StructField("write", StringType())])
+        # A write may be published long after its files were made, so none is ever too old to be read.
+        reader = self.spark.readStream.schema(schema).options(basePath=f"{self.path}/data", maxFileAge="36500d")
+        return reader.parquet(f"{self.path}/data/{{{published or 'none'}}}").select(*self.schema.names)
+
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows."""
         self.publish(self.stage(rows, DELTA, number))
@@ -100,7 +109,7 @@ class CommittedTable(CommitLog):
         return commit
 
     def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/data/commit={commit.number}/write={commit.write_id}"
+        return f"{self.path}/data/{_subfolder(commit)}"
 
     def _live_commits(self) -> list[Commit]:
         commits = self.commits()
@@ -144,3 +153,7 @@ class KeyedTable(CommittedTable):
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).select(*self.schema.names)
+
+
+def _subfolder(commit: Commit) -> str:
+    return f"commit={commit.number}/write={commit.write_id}"

@@ -55,7 +55,15 @@ class HoldingsStore:
         loaded = self.loads.read().withColumn("id", F.col("source_row").cast("long")).select(*HOLDINGS.names)
         if self.history is None:
             return loaded
-        return self.spark.read.schema(HOLDINGS).parquet(self.history).select(*HOLDINGS.names).union(loaded)
+        return loaded.unionByName(self.spark.read.schema(HOLDINGS).parquet(self.history))
+
+    def read_stream(self) -> DataFrame:
+        """Stream the loaded rows, without an adopted history, for a job that catches up after each ingest.
+
+        The rows of a load share one `created_at`, so here the `id` also puts its earlier dates first.
+        """
+        arrival = F.shiftleft(F.unix_date("date_of_pull").cast("long"), 32) + F.col("source_row")
+        return self.loads.read_stream().withColumn("id", arrival).select(*HOLDINGS.names)
 
     def has_snapshot(self, etf_code: str, date_of_pull: date | str) -> bool:
         """Tell whether any row of this fund and date is stored."""

@@ -79,7 +79,7 @@ class YieldAlertStream(TableStreamJob):
             .select(*_HELD_BOND, "date_of_pull", "first.*")
         )
         baselines = self.baselines.read_matching(batch.select(*_HELD_BOND).distinct())
-        in_arrival = Window.partitionBy(*_HELD_BOND).orderBy(F.asc_nulls_first("created_at"), "id")
+        in_arrival = Window.partitionBy(*_HELD_BOND).orderBy(F.asc_nulls_first("created_at"), "id", "date_of_pull")
         reached = F.max("date_of_pull").over(in_arrival.rowsBetween(Window.unboundedPreceding, -1))
         return (
             baselines.unionByName(arrivals, allowMissingColumns=True)

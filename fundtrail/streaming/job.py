@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundtrail import filesystem
 from fundtrail.scaling.lineage import working_tables
-from fundtrail.sources.committed import CommittedTable
+from fundtrail.sources.committed import CommittedTable, KeyedTable
 
 
 class StreamJob(ABC):
@@ -77,6 +77,7 @@ class AggregateStreamJob(TableStreamJob):
     """
 
     output_mode = "update"
+    table: KeyedTable
 
     def process(self, batch: DataFrame, number: int) -> None:
         if self.table.lacks(number):

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fundtrail.operators.loading import append_snapshots
 from fundtrail.schema import LANDED_FILES, RUN_REQUESTS
+from fundtrail.sources.store import HoldingsStore
 from fundtrail.sources.tables import read_table
 from fundtrail.streaming.aggregates import CountryExposureStream, FundStatsStream, LandingActivityStream
 from fundtrail.streaming.holdings import SnapshotChangeStream, TopHoldingsStream, YieldAlertStream
@@ -61,6 +63,21 @@ def test_rows_in_any_order_count_once_though_a_batch_is_replayed(spark, tmp_path
     assert_matches_sql(job.result(), result, data_dir)
 
 
+def test_a_job_follows_a_store_load_by_load_and_never_sees_an_unfinished_one(spark, tmp_path):
+    store, job = HoldingsStore.create(spark, f"{tmp_path}/store"), FundStatsStream(spark, f"{tmp_path}/job")
+
+    def caught_up():
+        job.catch_up(store.read_stream())
+        return job.result().select("records", "dates", "last_date")
+
+    assert_rows(caught_up(), [])
+    append_snapshots(store, holdings(spark, "date_of_pull", [(day(0),), (day(1),), (day(1),)]))
+    assert_rows(caught_up(), [(3, 2, day(1))])
+    store.stage(store.loads.read(), number=1)
+    append_snapshots(store, holdings(spark, "date_of_pull", [(day(2),)]))
+    assert_rows(caught_up(), [(4, 3, day(2))])
+
+
 def test_a_newer_snapshot_replaces_the_top_rows_and_a_late_one_does_not(spark, tmp_path):
     job, columns = TopHoldingsStream(spark, str(tmp_path)), "date_of_pull weight_pct"
     deliver(job, holdings(spark, columns, [(day(1), 5.0), (day(1), 4.0)]))
