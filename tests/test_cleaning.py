@@ -127,6 +127,14 @@ def test_headers_are_located_by_record_and_by_whole_field(spark):
     assert_rows(located.select("file_id", "found_row", "agrees"), expected)
 
 
+def test_a_header_fix_is_proposed_only_when_the_latest_files_agree(spark):
+    usual, shifted = simple_file("T1"), "Notice\n" + simple_file("T1")
+    bodies = {"MOVED": [usual, shifted, "error page", shifted], "ONCE": [usual, usual, shifted]}
+    landed = files(spark, [(code, SEP_1, body) for code, sent in bodies.items() for body in sent])
+    proposed = feed_quality.propose_header_fixes(landed, funds(spark, MOVED=0, ONCE=0))
+    assert_rows(proposed.select("etf_code", "header_row", "old_header_row"), [("MOVED", 1, 0)])
+
+
 def test_drift_skips_malformed_files_and_notices_reordering(spark):
     landed = of_one_fund(spark, "A,B", "A,B\n1,2", "X\n1,2", "B,A", "B,,C")
     expected = [(4, "AAA", 2, [], []), (5, "AAA", 4, ["", "C"], ["A"])]

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from fundtrail.operators.ingest import Ingest, summarize
+from fundtrail.operators.ingest import Ingest, failing_feeds, summarize
 from fundtrail.operators.snapshots import snapshot_sizes
 from fundtrail.schema import FUNDS, RUN_REQUESTS
 from fundtrail.sources.committed import ConcurrentWriteError
@@ -65,6 +65,13 @@ def test_in_a_backfill_the_first_sound_file_wins(spark, store):
     assert_rows(store.read().select("id", "ticker"), [(1, "T1"), (2, "T2")])
 
 
+def test_a_feed_is_failing_only_until_a_later_date_loads(spark, store):
+    bodies = {"BROKEN": [GOOD, None, ""], "MENDED": [None, None, GOOD]}
+    landed = files(spark, [(code, day(n), body) for code, sent in bodies.items() for n, body in enumerate(sent)])
+    Ingest(store, funds(spark, BROKEN=0, MENDED=0)).backfill(landed)
+    assert_rows(failing_feeds(store.log.read()), [("BROKEN", day(0), 2, ["malformed_file", "missing_file"])])
+
+
 def test_each_requested_run_sees_the_last_file_landed_by_its_start(spark, store):
     landed = files(spark, [("AAA", SEP_1, body) for body in (GOOD, None, GOOD, simple_file("T9"))])
     runs = [(1, hour(0), ["AAA"]), (2, hour(2.5), None), (4, hour(3), ["AAA"]), (3, hour(5), None), (5, hour(1), [])]

@@ -1,10 +1,14 @@
 """Streaming jobs under disorder, restarts and batches that are replayed after a failure."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fundtrail.operators.loading import append_snapshots
+from fundtrail.plans import streams
 from fundtrail.schema import LANDED_FILES, RUN_REQUESTS
+from fundtrail.sources import committed
 from fundtrail.sources.store import HoldingsStore
 from fundtrail.sources.tables import read_table
 from fundtrail.streaming.aggregates import CountryExposureStream, FundStatsStream, LandingActivityStream
@@ -63,6 +67,16 @@ def test_rows_in_any_order_count_once_though_a_batch_is_replayed(spark, tmp_path
     assert_matches_sql(job.result(), result, data_dir)
 
 
+@pytest.mark.parametrize("name", ["stream_country_exposure", "stream_yield_alerts"])
+def test_a_replay_is_unchanged_by_folding_deltas_and_cannot_be_fed_twice(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(committed, "_MAX_DELTAS", 2)
+    data_dir = write_tables(tmp_path, {"holdings": awkward_tables(seed=5)["holdings"]})
+    replay = partial(getattr(streams, name), spark, data_dir, deliveries=4, output=f"{tmp_path}/job")
+    assert_matches_sql(replay(), name, data_dir)
+    with pytest.raises(FileExistsError):
+        replay()
+
+
 def test_a_job_follows_a_store_load_by_load_and_never_sees_an_unfinished_one(spark, tmp_path):
     store, job = HoldingsStore.create(spark, f"{tmp_path}/store"), FundStatsStream(spark, f"{tmp_path}/job")
 
