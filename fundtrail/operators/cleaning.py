@@ -1,8 +1,8 @@
 """From provider text to typed holdings rows.
 
-Each step takes *records*: rows with a `source_row`, the eleven `raw_` columns with missing tokens already
-null, and `columns_present`, the number of those columns that the record's file had. The order of the three
-filters matters: zero weights take no place under the row cap, while sparse records do.
+Cleaning starts from *records*: rows with a `source_row`, the eleven `raw_` columns, and `columns_present`, the
+number of those that the record's file had. Missing tokens in the text columns are already null. The order of the
+three filters matters: zero weights take no place under the row cap, while sparse records do.
 """
 
 from collections.abc import Sequence
@@ -41,7 +41,7 @@ def archived_columns() -> Column:
 
 def archive_records(raw_records: DataFrame) -> DataFrame:
     """Make records of archived rows, leaving out those of files without a weight column."""
-    texts = {raw(column): null_if_missing(F.col(raw(column))) for column in VALUE_COLUMNS}
+    texts = {raw(column): null_if_missing(F.col(raw(column))) for column in TEXT_HEADERS}
     return raw_records.where(has_weight_column()).withColumns({"columns_present": archived_columns()} | texts)
 
 
