@@ -28,6 +28,13 @@ def create_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def create_folder_until_exit(spark: SparkSession, folder: str) -> None:
+    """Make a folder that is removed when the application ends. Only for fresh names that this run chose."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file, failing rather than replacing one that is there."""
     system, location = _locate(spark, path)

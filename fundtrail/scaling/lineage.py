@@ -1,11 +1,11 @@
 """Working tables: results that are used more than once, or that must stay as first computed.
 
 They are written as Parquet to the shared folder, so they outlive any executor. Spark then also knows their
-true size, and broadcasts one only if that is below `spark.sql.autoBroadcastJoinThreshold`. This is the only
-way in which the library asks for a broadcast; it gives no such hints.
+true size, and broadcasts one only if that is below `spark.sql.autoBroadcastJoinThreshold`. A table is
+removed at the end of the `working_tables` block that it was made in, or else when the application ends.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -24,12 +24,14 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("working_tables", defa
 
 def materialize(frame: DataFrame, bulk: bool = False) -> DataFrame:
     """Compute a frame now and return it as read from a working table; `bulk` rows are stored compressed."""
-    spark = frame.sparkSession
-    folder = new_work_folder(spark, "work")
-    frame.write.options(**({} if bulk else _TRUE_TO_SIZE)).parquet(folder)
-    if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _save(frame, _claim_folder(frame.sparkSession), bulk)
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame], bulk: bool = False) -> DataFrame:
+    """Materialize what `steps` returns, and remove the working tables that it made on the way."""
+    folder = _claim_folder(spark)
+    with working_tables(spark):
+        return _save(steps(), folder, bulk)
 
 
 def materialize_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -56,3 +58,17 @@ def working_tables(spark: SparkSession) -> Iterator[None]:
         _made_in_scope.reset(token)
         for folder in made:
             filesystem.remove_folder(spark, folder)
+
+
+def _claim_folder(spark: SparkSession) -> str:
+    folder = new_work_folder(spark, "work")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    else:
+        filesystem.create_folder_until_exit(spark, folder)
+    return folder
+
+
+def _save(frame: DataFrame, folder: str, bulk: bool) -> DataFrame:
+    frame.write.mode("append").options(**({} if bulk else _TRUE_TO_SIZE)).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

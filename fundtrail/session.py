@@ -24,17 +24,18 @@ MAX_TILE_SIDE = "spark.fundtrail.maxTileSide"
 def get_session(app_name: str = "fundtrail", settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults wherever the cluster and `settings` are silent."""
     spark = SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate()
-    _set_unless_given(spark, _SESSION_SETTINGS)
+    set_unless_given(spark, _SESSION_SETTINGS)
     return prepare_session(spark)
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Switch on the skew handling that the jobs count on, unless the session already decides it."""
-    _set_unless_given(spark, _JOB_SETTINGS)
+    set_unless_given(spark, _JOB_SETTINGS)
     return spark
 
 
-def _set_unless_given(spark: SparkSession, settings: dict[str, str]) -> None:
+def set_unless_given(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply those of the settings that neither the cluster nor the caller has decided."""
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
