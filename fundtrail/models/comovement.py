@@ -16,7 +16,6 @@ from fundtrail.scaling.lineage import materialize, materialize_and_measure
 from fundtrail.scaling.ordering import exact_median
 
 _MIN_DATES = 20
-_MAX_MATRIX_COUNTRIES = 500
 
 
 def country_moves(holdings: DataFrame, min_dates: int = _MIN_DATES) -> DataFrame:
@@ -50,22 +49,23 @@ def country_yield_factors(holdings: DataFrame, factors: int = 3, min_dates: int
     """Give each country's `loading` on the leading principal components of the moves, a missing move as 0.
 
     Each factor is signed so that its largest loading is positive. Spark reduces the moves to a small square
-    matrix, and only that is decomposed locally: countries by countries up to a fixed size, and beyond it
-    dates by dates, which has the same non-zero eigenvalues and is bounded by the calendar.
+    matrix, and only that is decomposed locally: countries by countries or dates by dates, whichever is smaller.
+    Both have the same non-zero eigenvalues, so the result is the same and the calendar bounds the matrix.
     """
     moves, measured = materialize_and_measure(
         country_moves(holdings, min_dates), dates=F.collect_set("date_of_pull"), countries=F.count_distinct("country")
     )
     scores = _unit_series(moves, measured["dates"])
-    if measured["countries"] <= _MAX_MATRIX_COUNTRIES:
+    if measured["countries"] <= len(measured["dates"]):
         loadings = _leading_vectors(scores, "country", "date_of_pull", factors)
     else:
-        loadings = (
+        explaining = materialize(
             scores.join(_leading_vectors(scores, "date_of_pull", "country", factors), "date_of_pull")
             .where(denoise("eigenvalue") > 0)
             .groupBy("factor", "country", "eigenvalue", "explained_share")
             .agg((F.sum(F.col("score") * F.col("loading")) / F.sqrt("eigenvalue")).alias("loading"))
         )
+        loadings = explaining.drop("eigenvalue").unionByName(_idle_factors(scores, explaining, factors))
     sign = F.min_by(F.signum("loading"), F.struct(-denoise(F.abs("loading")), "country"))
     return loadings.join(loadings.groupBy("factor").agg(sign.alias("sign")), "factor").select(
         "factor", "country", (F.col("sign") * F.col("loading")).alias("loading"), "explained_share"
@@ -87,6 +87,26 @@ def _unit_series(moves: DataFrame, dates: list[date]) -> DataFrame:
     )
 
 
+def _idle_factors(scores: DataFrame, explaining: DataFrame, count: int) -> DataFrame:
+    """Fill up to `count` with factors of eigenvalue zero, for which any unit vectors orthogonal to the rest will do.
+
+    There is always room for them among the first `count` countries, so the others get a loading of zero.
+    """
+    countries = scores.select("country").distinct()
+    first = [row.country for row in countries.orderBy("country").limit(count).collect()]
+    known = explaining.where(F.col("country").isin(first)).orderBy("factor", "country").collect()
+    taken = len({row.factor for row in known})
+    _, _, basis = np.linalg.svd(np.array([row.loading for row in known]).reshape(taken, len(first)))
+    vectors = F.lit(basis[taken:].tolist()).cast("array<array<double>>")
+    place = F.array_position(F.lit(first).cast("array<string>"), F.col("country")).cast("int") - 1
+    return countries.select("country", F.posexplode(vectors)).select(
+        (F.col("pos") + taken + 1).alias("factor"),
+        "country",
+        or_zero(F.get("col", place)).alias("loading"),
+        F.lit(0.0).alias("explained_share"),
+    )
+
+
 def _leading_vectors(scores: DataFrame, axis: str, summed_over: str, count: int) -> DataFrame:
     """Decompose the scores' inner products along `axis`, which the caller knows to have few values."""
     one, other = f"{axis}_a", f"{axis}_b"

@@ -1,8 +1,8 @@
 """Predicting which bonds a fund will have dropped some weeks on.
 
 An *episode* is a fund seen on three dates: `before`, `now` and `after`. Features come from the first two
-and the label from the third. The model learns from recent episodes that had ended by the day of the
-forecast, and scores the episode that starts on that day. Nothing pulled later is read to do so.
+and the label from the third. The model learns from weekly episodes, back to the first pull, that had ended
+by the day of the forecast, and scores the one that starts on that day. Nothing pulled later is read.
 """
 
 from datetime import date, timedelta
@@ -19,11 +19,10 @@ from fundtrail.functions.text import is_bond
 from fundtrail.models.evaluation import Evaluated, area_under_roc
 from fundtrail.operators.snapshots import on_dates, rows_of_snapshots
 from fundtrail.scaling.lineage import materialize, materialize_and_measure
-from fundtrail.schema import POSITION, SNAPSHOT
+from fundtrail.schema import POSITION
 
 _EPISODE = ["etf_code", "start"]
 _HELD_BOND = ["etf_code", *POSITION]
-_TRAINING_WEEKS = 8
 _LOOKBACK_DAYS = 28
 _FEATURES = ["months_left", "relative_weight", "newcomer", "fund_churn"]
 _FEATURE_SLOTS = 1 << 12
@@ -51,19 +50,20 @@ def predict_position_exits(holdings: DataFrame, as_of: date | str, horizon_days:
 
 def _episodes(known: DataFrame, today: date, horizon_days: int) -> DataFrame:
     """Fit each planned `start` to the dates on which each fund was really pulled."""
-    starts = [today] + [today - timedelta(days=horizon_days, weeks=week) for week in range(_TRAINING_WEEKS)]
-    day = F.col("date_of_pull")
+    last_start, first_pull = F.lit(today - timedelta(days=horizon_days)), F.array_min("pulls")
+    weeks = F.sequence(F.lit(0), F.greatest(F.datediff(last_start, first_pull), F.lit(0)), F.lit(7))
+    starts = F.array_append(F.transform(weeks, lambda days: F.date_sub(last_start, days)), today)
 
     def last_pull(days_on: int) -> Column:
-        return F.max(F.when(day <= F.date_add("start", days_on), day))
+        return F.array_max(F.filter("pulls", lambda day: day <= F.date_add("start", days_on)))
 
     episodes = (
-        known.select(*SNAPSHOT)
-        .distinct()
-        .withColumn("start", F.explode(F.lit(starts)))
-        .groupBy(*_EPISODE)
-        .agg(
-            F.coalesce(last_pull(-_LOOKBACK_DAYS), F.min(day)).alias("before"),
+        known.groupBy("etf_code")
+        .agg(F.collect_set("date_of_pull").alias("pulls"))
+        .withColumn("start", F.explode(starts))
+        .select(
+            *_EPISODE,
+            F.coalesce(last_pull(-_LOOKBACK_DAYS), first_pull).alias("before"),
             last_pull(0).alias("now"),
             last_pull(horizon_days).alias("after"),
         )

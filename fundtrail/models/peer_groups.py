@@ -1,17 +1,17 @@
 """Peer groups of funds with a similar mix of countries, by k-means."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fundtrail.functions.numbers import is_finite_positive, or_zero
+from fundtrail.functions.numbers import is_finite_positive
 from fundtrail.functions.text import country
 from fundtrail.operators.snapshots import latest_rows
-from fundtrail.scaling.lineage import materialize
+from fundtrail.scaling.lineage import materialize, materialize_and_count
+from fundtrail.scaling.ordering import number_rows
 
-# Several times the countries of the world. Should junk locations exceed it, the lightest share the last axis.
-_MAX_AXES = 1024
 _MAX_ITERATIONS = 200
 _INIT_STEPS = 5
 # A single start can end in a local optimum that is a third worse than the best.
@@ -24,11 +24,11 @@ def cluster_funds_by_country(holdings: DataFrame, clusters: int = 6, seed: int =
     A mix is the fund's latest finite, positive weight per country, scaled to sum to 1.
     """
     mixes = materialize(_mixes(holdings))
-    by_weight = mixes.groupBy("country").agg(F.sum("share").alias("total")).orderBy(F.desc("total"), "country")
-    axes = [row.country for row in by_weight.limit(_MAX_AXES).collect()]
-    if not axes:
+    countries, count = materialize_and_count(mixes.select("country", F.lit(0).alias("all")).distinct())
+    if not count:
         return mixes.select("etf_code", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
-    return _with_distance(mixes, _assign(materialize(_vectors(mixes, axes)), clusters, seed))
+    axes = number_rows(countries, ["all"], ["country"], "axis")
+    return _with_distance(mixes, _assign(materialize(_vectors(mixes.join(axes, "country"), count)), clusters, seed))
 
 
 def _mixes(holdings: DataFrame) -> DataFrame:
@@ -43,17 +43,17 @@ def _mixes(holdings: DataFrame) -> DataFrame:
     return weights.select("etf_code", "country", share.alias("share"))
 
 
-def _vectors(mixes: DataFrame, axes: list[str]) -> DataFrame:
-    axis = F.pmod(F.array_position(F.lit(axes), F.col("country")) - 1, F.lit(len(axes))).cast("int")
-    every_axis = F.sequence(F.lit(0), F.lit(len(axes) - 1))
-    dense = F.transform(every_axis, lambda i: or_zero(F.try_element_at("shares", i)))
-    return (
-        mixes.groupBy("etf_code", axis.alias("axis"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("etf_code")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
-        .select("etf_code", array_to_vector(dense).alias("features"))
+def _vectors(shares: DataFrame, size: int) -> DataFrame:
+    """Give each fund a sparse vector. Spark has no function that builds one, but reads one from its JSON form."""
+    entries = F.sort_array(F.collect_list(F.struct((F.col("axis") - 1).alias("index"), "share")))
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        entries["index"].alias("indices"),
+        entries["share"].alias("values"),
     )
+    parsed = F.from_json(F.to_json(F.struct(sparse.alias("features"))), StructType().add("features", VectorUDT()))
+    return shares.groupBy("etf_code").agg(parsed["features"].alias("features"))
 
 
 def _assign(vectors: DataFrame, clusters: int, seed: int) -> DataFrame:

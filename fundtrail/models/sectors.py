@@ -1,7 +1,5 @@
 """Telling a position's sector from the words of its name, with naive Bayes."""
 
-import math
-
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
@@ -11,24 +9,23 @@ from fundtrail.functions.text import is_stated
 from fundtrail.models.evaluation import Evaluated, is_held_out
 from fundtrail.scaling.lineage import materialize_and_measure
 
-# Words are hashed into slots, so the model stays this small however many names and sectors there are.
-_WORD_SLOTS = 1 << 16
-_MAX_MODEL_CELLS = 1 << 22
+WORD_SLOTS = 1 << 16
 _SMOOTHING = 0.1
 
 
-def classify_missing_sectors(holdings: DataFrame) -> Evaluated:
+def classify_missing_sectors(holdings: DataFrame, word_slots: int = WORD_SLOTS) -> Evaluated:
     """Predict a sector for each name that never has one, and for the held-out fifth of the other names.
 
     A name's label is its most frequent sector. The evaluation gives the held-out accuracy beside that of
     always guessing the commonest training label. With nothing to learn from, predictions are null.
+    Words are hashed into `word_slots`, so the model has that many weights per sector however many names there are.
     """
     sector = F.col("sector")
     is_target = F.col("held_out") | sector.isNull()
     names, measured = materialize_and_measure(
         _labelled_names(holdings), sectors=F.count_distinct(F.when(~is_target, sector))
     )
-    predicted = _predict(names.where(~is_target), names.where(is_target), measured["sectors"])
+    predicted = _predict(names.where(~is_target), names.where(is_target), measured["sectors"], word_slots)
     evaluation = predicted.where("held_out").agg(
         F.count("*").alias("held_out_names"),
         F.avg((sector == F.col("predicted_sector")).cast("double")).alias("accuracy"),
@@ -51,14 +48,13 @@ def _labelled_names(holdings: DataFrame) -> DataFrame:
     )
 
 
-def _predict(training: DataFrame, targets: DataFrame, sectors: int) -> DataFrame:
+def _predict(training: DataFrame, targets: DataFrame, sectors: int, slots: int) -> DataFrame:
     """Add the model's `predicted_sector` and the baseline's `commonest_sector` to the targets."""
     if not sectors:
         return targets.withColumns(dict.fromkeys(["predicted_sector", "commonest_sector"], F.lit(None).cast("string")))
 
     # Coupons, years and series numbers say nothing about a sector.
     words = F.regexp_extract_all(F.upper("name"), F.lit(r"(?<![\p{L}\d])\p{L}++(?!\d)"), 0)
-    slots = min(_WORD_SLOTS, math.ceil(_MAX_MODEL_CELLS / sectors))
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=slots, binary=True)
     training, targets = (hashing.transform(names.withColumn("words", words)) for names in (training, targets))
 

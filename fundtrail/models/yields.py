@@ -19,11 +19,9 @@ from fundtrail.functions.numbers import is_finite, or_zero
 from fundtrail.functions.text import normalized_location
 from fundtrail.models.evaluation import Evaluated, is_held_out
 from fundtrail.scaling.lineage import materialize
+from fundtrail.scaling.ordering import exact_median
 from fundtrail.schema import SNAPSHOT
 
-_GRID = 1 / 128
-_LARGEST_YIELD = 500.0
-
 
 def impute_missing_yields(holdings: DataFrame) -> Evaluated:
     """Estimate a yield for each dated row that lacks one, and for the held-out fifth of those that have one.
@@ -55,10 +53,8 @@ def impute_missing_yields(holdings: DataFrame) -> Evaluated:
     )
 
 
-def _median(value: Column | str) -> Column:
-    """The median on a fixed grid. Its state is bounded, and unlike a sketch it is the same in every run."""
-    clamped = F.greatest(F.least(value, F.lit(_LARGEST_YIELD)), F.lit(-_LARGEST_YIELD))
-    return F.median(F.rint(clamped / _GRID) * _GRID)
+def _median(rows: DataFrame, group: list[str], value: Column, name: str) -> DataFrame:
+    return exact_median(rows.withColumn("value", value), group, "value").select(*group, F.col("median").alias(name))
 
 
 def _estimate(targets: DataFrame, training: DataFrame) -> DataFrame:
@@ -67,16 +63,17 @@ def _estimate(targets: DataFrame, training: DataFrame) -> DataFrame:
             F.avg("ytm_pct").alias("quote"), *(F.min_by(group, "id").alias(group) for group in ("country", "peers"))
         )
     )
+    # An issue has at most one quote a day, so Spark's own median can hold them.
     levels = materialize(
-        quotes.groupBy("issue").agg(_median("quote").alias("level"), F.max_by("peers", "date_of_pull").alias("peers"))
-    )
-    peer_levels = levels.groupBy("peers").agg(_median("level").alias("peer_level"))
-    shifts = (
-        quotes.join(levels, "issue")
-        .groupBy("country", "date_of_pull")
-        .agg(_median(F.col("quote") - F.col("level")).alias("shift"))
+        quotes.groupBy("issue").agg(F.median("quote").alias("level"), F.max_by("peers", "date_of_pull").alias("peers"))
     )
-    typical = F.coalesce("level", "peer_level", levels.select(_median("level")).scalar())
+    # Every issue also counts under null, which stands for all peer groups together.
+    with_all = levels.withColumn("peers", F.explode(F.array("peers", F.lit(None))))
+    peer_levels = materialize(_median(with_all, ["peers"], F.col("level"), "peer_level"))
+    off_level = F.col("quote") - F.col("level")
+    shifts = _median(quotes.join(levels, "issue"), ["country", "date_of_pull"], off_level, "shift")
+    overall = peer_levels.where(F.col("peers").isNull()).select("peer_level").scalar()
+    typical = F.coalesce("level", "peer_level", overall)
     guesses = (F.col("quote"), typical + or_zero("shift"))
     return (
         targets.join(quotes.select("issue", "date_of_pull", "quote"), ["issue", "date_of_pull"], "left")
