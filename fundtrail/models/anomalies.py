@@ -1,5 +1,7 @@
 """Scoring snapshots that break with their fund's usual behaviour from pull to pull."""
 
+import sys
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,64 +13,86 @@ from fundtrail.schema import SNAPSHOT, VALUE_COLUMNS
 # Each signal with the least spread assumed for it, so that a fund that never moves is not alarmed by a trifle.
 _LEAST_SPREAD = {
     "size_change": 0.05,
-    "turnover_pct": 2.5,
     "total_weight_change": 2.0,
     "ytm_change": 0.1,
     "missing_change": 0.01,
+    "names_change": 0.1,
+    "turnover_pct": 2.5,
 }
 # The standard deviation of a normal distribution, in median absolute deviations.
 _DEVIATIONS_PER_SIGMA = 1.4826
-_LARGEST_TURNOVER = 1e6
+_NAME_HASHES = [f"least_name_{seed}" for seed in range(16)]
 
 
-def unusual_snapshot_scores(holdings: DataFrame, threshold: float = 6.0) -> DataFrame:
+def unusual_snapshot_scores(holdings: DataFrame, threshold: float = 6.0, longest_fault: int = 3) -> DataFrame:
     """Score every snapshot after a fund's first by how far it departs from that fund's own habits.
 
-    The signals compare a snapshot with the one before it: the log ratio of row counts, the turnover, and the
-    changes in total weight, mean yield and share of empty values. A fund's habit is each signal's median and
-    median absolute deviation, which the broken snapshots themselves hardly move. `score` is the largest
-    departure in standard deviations, `main_signal` names it, and `is_unusual` compares it with `threshold`.
+    Five signals compare a snapshot with the median of the fund's recent pulls: its log row count, total weight,
+    mean yield and share of empty values, and the share of its names that differ. A fault of up to `longest_fault`
+    pulls cannot move that median, so each of its days stands out and the day of recovery does not. A change that
+    lasts longer becomes the new normal. The sixth signal is the turnover since the pull before, which counts
+    only if that pull was sound.
+
+    A fund's habit is each signal's median and median absolute deviation. `score` is the largest departure in
+    standard deviations, `main_signal` names it, and `is_unusual` compares it with `threshold`.
     """
     fund = Window.partitionBy("etf_code")
-    signals = _signals(holdings)
-    gaps = signals.withColumns({f"{s}_gap": F.abs(F.col(s) - F.median(s).over(fund)) for s in _LEAST_SPREAD})
+    signals = _signals(holdings, 2 * longest_fault + 1)
+    gaps = signals.withColumns(
+        {f"{s}_gap": F.abs(F.col(s) - or_zero(F.median(_finite(s)).over(fund))) for s in _LEAST_SPREAD}
+    )
 
     def departure(signal: str) -> Column:
-        gap = F.col(f"{signal}_gap")
-        spread = F.greatest(_DEVIATIONS_PER_SIGMA * F.median(gap).over(fund), F.lit(_LEAST_SPREAD[signal]))
-        return F.struct(or_zero(gap / spread).alias("score"), F.lit(signal).alias("signal"))
+        usual_gap = F.median(_finite(f"{signal}_gap")).over(fund)
+        spread = F.greatest(_DEVIATIONS_PER_SIGMA * usual_gap, F.lit(_LEAST_SPREAD[signal]))
+        # An infinite signal gets the greatest score there is, which keeps all scores finite.
+        score = F.least(or_zero(F.col(f"{signal}_gap") / spread), F.lit(sys.float_info.max))
+        return F.struct(score.alias("score"), F.lit(signal).alias("signal"))
 
+    *in_state, in_step = map(departure, _LEAST_SPREAD)
+    after_fault = F.lag(F.greatest("in_state.score", "in_step.score")).over(fund_timeline()) >= threshold
     score = F.col("worst.score")
-    return gaps.withColumn("worst", F.greatest(*map(departure, _LEAST_SPREAD))).select(
-        *signals.columns,
-        score,
-        F.when(score > 0, F.col("worst.signal")).alias("main_signal"),
-        (score >= threshold).alias("is_unusual"),
+    return (
+        gaps.withColumns({"in_state": F.greatest(*in_state), "in_step": in_step})
+        .withColumn("worst", F.when(after_fault, F.col("in_state")).otherwise(F.greatest("in_state", "in_step")))
+        .where(F.col("previous_date").isNotNull())
+        .select(
+            *signals.columns,
+            score,
+            F.when(score > 0, F.col("worst.signal")).alias("main_signal"),
+            (score >= threshold).alias("is_unusual"),
+        )
     )
 
 
-def _signals(holdings: DataFrame) -> DataFrame:
-    def finite(column: str) -> Column:
-        return F.when(is_finite(column), F.col(column))
+def _finite(column: str) -> Column:
+    return F.when(is_finite(column), F.col(column))
+
 
-    def change(value: Column) -> Column:
-        return value - F.lag(value).over(fund_timeline())
+def _signals(holdings: DataFrame, recent_pulls: int) -> DataFrame:
+    def usual(column: str) -> Column:
+        """The median of the pulls before; a fund's first few are compared with each other instead."""
+        is_early = F.col("pull") <= recent_pulls
+        at_first = F.median(F.when(is_early, F.col(column))).over(Window.partitionBy("etf_code"))
+        lately = F.percentile(column, 0.5).over(fund_timeline().rowsBetween(-recent_pulls, -1))
+        return F.when(is_early, at_first).otherwise(lately)
 
     empty_values = sum(F.col(column).isNull().cast("int") for column in VALUE_COLUMNS)
     profiles = holdings.groupBy(*SNAPSHOT).agg(
         F.count("*").alias("num_holdings"),
-        or_zero(F.sum(finite("weight_pct"))).alias("total_weight"),
-        F.avg(finite("ytm_pct")).alias("mean_ytm"),
+        F.log(F.count("*")).alias("size"),
+        or_zero(F.sum(_finite("weight_pct"))).alias("total_weight"),
+        F.avg(_finite("ytm_pct")).alias("ytm"),
         (F.avg(empty_values) / len(VALUE_COLUMNS)).alias("missing"),
+        # Two sets of names have different least hashes about as often as their names differ.
+        *(F.min(F.hash(F.hash("name"), F.lit(seed))).alias(column) for seed, column in enumerate(_NAME_HASHES)),
     )
-    steps = profiles.select(
+    other_names = sum((F.col(column) != usual(column)).cast("int") for column in _NAME_HASHES) / len(_NAME_HASHES)
+    changes = profiles.withColumn("pull", F.row_number().over(fund_timeline())).select(
         *SNAPSHOT,
         F.lag("date_of_pull").over(fund_timeline()).alias("previous_date"),
         "num_holdings",
-        change(F.log("num_holdings")).alias("size_change"),
-        change(F.col("total_weight")).alias("total_weight_change"),
-        change(F.col("mean_ytm")).alias("ytm_change"),
-        change(F.col("missing")).alias("missing_change"),
+        *((F.col(c) - usual(c)).alias(f"{c}_change") for c in ("size", "total_weight", "ytm", "missing")),
+        other_names.alias("names_change"),
     )
-    turnover = F.least("turnover_pct", F.lit(_LARGEST_TURNOVER)).alias("turnover_pct")
-    return steps.join(step_turnover(holdings).select(*SNAPSHOT, turnover), SNAPSHOT)
+    return changes.join(step_turnover(holdings).select(*SNAPSHOT, "turnover_pct"), SNAPSHOT, "left")

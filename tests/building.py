@@ -35,11 +35,16 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Sequence[tuple])
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def holdings(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> DataFrame:
-    """Make holdings from the named columns. Ids count up, keys have defaults, and the rest is null."""
+def holdings_rows(columns: str, rows: Sequence[tuple]) -> list[tuple]:
+    """Make whole rows from the named columns. Ids count up, keys have defaults, and the rest is null."""
     usual = {"etf_code": "AAA", "date_of_pull": SEP_1, "created_at": hour(0)}
     records = [usual | {"id": n} | dict(zip(columns.split(), row, strict=True)) for n, row in enumerate(rows, 1)]
-    return frame(spark, HOLDINGS, [tuple(map(record.get, HOLDINGS.names)) for record in records])
+    return [tuple(map(record.get, HOLDINGS.names)) for record in records]
+
+
+def holdings(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> DataFrame:
+    """Make holdings of `holdings_rows`."""
+    return frame(spark, HOLDINGS, holdings_rows(columns, rows))
 
 
 def funds(spark: SparkSession, **header_rows: int) -> DataFrame:

@@ -13,7 +13,8 @@ from fundtrail.models.evaluation import area_under_roc
 from fundtrail.operators import sketches
 from fundtrail.plans import analytics, sql
 from fundtrail.sources.tables import read_holdings
-from tests.building import SEP_1, day, frame, holdings
+from tests.awkward_tables import write_tables
+from tests.building import SEP_1, day, frame, holdings, holdings_rows
 from tests.comparing import assert_rows, open_tables
 
 IS_BOND = "ticker <> '-' AND name IS NOT NULL"
@@ -69,9 +70,13 @@ def test_frequent_names_are_found_among_far_more_names_than_counters(spark):
     assert sketches.frequent_names(spark.range(total).selectExpr("string(id) AS name")).collect() == []
 
 
-@pytest.mark.parametrize("matrix_limit", [500, 1], ids=["by countries", "by dates"])
-def test_factors_are_the_eigenvectors_of_the_correlation_matrix(spark, sample_dir, monkeypatch, matrix_limit):
-    monkeypatch.setattr(comovement, "_MAX_MATRIX_COUNTRIES", matrix_limit)
+@pytest.mark.parametrize("more_countries_than_dates", [False, True])
+def test_factors_are_the_eigenvectors_of_the_correlation_matrix(spark, sample_dir, tmp_path, more_countries_than_dates):
+    if more_countries_than_dates:
+        random = Random(1)
+        rows = [(day(n), f"T{c}", "Bond", f"C{c}", random.randrange(64) / 8) for c in range(60) for n in range(25)]
+        history = holdings_rows("date_of_pull ticker name location ytm_pct", rows)
+        sample_dir = write_tables(tmp_path, {"holdings": history})
     moves = open_tables(sample_dir).sql(sql.statement("country_moves")).df()
     series = moves.pivot(index="date_of_pull", columns="country", values="move")
     series = series.dropna(axis="columns", thresh=20).dropna(how="all").fillna(0)
@@ -86,6 +91,15 @@ def test_factors_are_the_eigenvectors_of_the_correlation_matrix(spark, sample_di
     assert_rows(comovement.country_yield_factors(read_holdings(spark, sample_dir)), expected)
 
 
+@pytest.mark.parametrize("countries", [5, 501])
+def test_countries_that_all_move_alike_still_give_three_orthonormal_factors(spark, countries):
+    rows = [(day(n), f"T{c}", "Bond", f"C{c}", float(n % 3)) for c in range(countries) for n in range(25)]
+    found = comovement.country_yield_factors(holdings(spark, "date_of_pull ticker name location ytm_pct", rows))
+    table = found.toPandas().pivot(index="factor", columns="country")
+    assert table.loading.to_numpy() @ table.loading.to_numpy().T == pytest.approx(np.eye(3), abs=1e-9)
+    assert table.explained_share.to_numpy().T == pytest.approx(np.tile([1, 0, 0], (countries, 1)), abs=1e-9)
+
+
 def test_factors_drop_constant_series_and_sign_ties_by_the_least_country(spark):
     paths = {"b": lambda n: n % 3, "a ": lambda n: -(n % 3), "steady": lambda n: n / 10, "-": lambda n: n % 2}
     rows = [(day(n), f"T{place}", "Bond", place, float(ytm(n))) for place, ytm in paths.items() for n in range(25)]
@@ -113,6 +127,13 @@ def test_every_fund_is_nearest_to_the_mean_of_its_own_peer_group(spark, large_sa
     assert (result.distance**2).sum() <= 0.7 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
 
 
+def test_mixes_that_differ_only_in_the_lightest_of_very_many_countries_are_told_apart(spark):
+    rows = [(f"F{n}", f"Common {c}", 1.0) for n in range(7) for c in range(1024)]
+    rows += [(f"F{n}", f"Rare {n}", 1.0) for n in range(6)]
+    found = peer_groups.cluster_funds_by_country(holdings(spark, "etf_code location weight_pct", rows))
+    assert {row.cluster for row in found.collect()} == set(range(6))
+
+
 def test_fewer_mixes_than_clusters_get_a_cluster_each(spark):
     rows = [("A", "north", 1.0), ("B", "NORTH ", 7.0), ("B", "South", math.inf), ("C", "South", 2.0), ("D", "-", 1.0)]
     found = peer_groups.cluster_funds_by_country(holdings(spark, "etf_code location weight_pct", rows))
@@ -143,6 +164,12 @@ def test_a_yield_is_estimated_whatever_else_the_row_lacks(spark):
     assert_rows(estimated.predictions.select("id", "held_out", "estimated_ytm"), [(3, False, 4.0), (4, False, 4.0)])
 
 
+def test_an_estimated_yield_is_neither_clamped_nor_rounded(spark):
+    rows = [(1, day(0), "Defaulted", "2030-01-05", 900.001), (2, day(1), "Defaulted", "2030-01-05", None)]
+    estimated = yields.impute_missing_yields(holdings(spark, "id date_of_pull name maturity ytm_pct", rows))
+    assert_rows(estimated.predictions.select("estimated_ytm"), [(900.001,)])
+
+
 def test_predicted_sectors_beat_the_baseline_and_ignore_held_out_labels(spark, sample_dir):
     tallies, first_ids = defaultdict(Counter), dict(fetch(sample_dir, "SELECT name, min(id) FROM holdings GROUP BY 1"))
     for name, sector in fetch(sample_dir, "SELECT name, sector FROM holdings WHERE sector <> '-' ORDER BY sector"):
@@ -173,6 +200,12 @@ def test_exits_are_ranked_well_without_looking_ahead(spark, large_sample_dir):
     assert {row[:3]: row.exit_probability for row in blind.collect()} == pytest.approx(chances, abs=1e-6)
 
 
+def test_exits_are_learnt_from_the_whole_history(spark):
+    long_ago = [("OLD", day(-400 + 7 * week), f"T{week}", "Bond") for week in range(20)]
+    history = holdings(spark, "etf_code date_of_pull ticker name", [*long_ago, ("NEW", SEP_1, "T", "Bond")])
+    assert exits.predict_position_exits(history, SEP_1).predictions.first().exit_probability > 0.9
+
+
 def test_without_a_past_every_exit_is_a_toss_up(spark):
     rows = holdings(spark, "ticker name", [("T", "Bond"), ("T", "Bond"), ("-", "Cash"), (None, None)])
     assert_rows(exits.predict_position_exits(rows, SEP_1).predictions, [("AAA", "T", "Bond", 0.5)])
@@ -187,17 +220,20 @@ def test_broken_snapshots_stand_out_against_their_own_funds_habits(spark):
     random = Random(2)
 
     def snapshot(code, n):
-        # The damage is made up: one cut file, and one with its yields a hundred times too large.
-        size = 12 if (code, n) == ("CALM", 10) else 40
-        scale = 100 if (code, n) == ("CALM", 20) else 1
+        # The damage is made up: a cut file, three days of hundredfold yields, and two of another fund's bonds.
+        size = 12 if (code, n) == ("CALM", 2) else 40
+        scale = 100 if code == "CALM" and n in (11, 12, 13) else 1
+        issuer = "Other" if code == "CALM" and n in (23, 24) else "Bond"
         level = random.gauss(5, 0.02 if code == "CALM" else 2)
-        return [(code, day(n), f"T{bond}", "Bond", 2.5, scale * level) for bond in range(size)]
+        return [(code, day(n), f"T{bond}", f"{issuer} {bond}", 2.5, scale * level) for bond in range(size)]
 
     rows = [row for code in ("CALM", "JUMPY") for n in range(30) for row in snapshot(code, n)]
     rows += [("BLANK", day(n), None, None, weight, None) for n, weight in enumerate([None, math.inf])]
     history = holdings(spark, "etf_code date_of_pull ticker name weight_pct ytm_pct", rows)
     scores = anomalies.unusual_snapshot_scores(history).collect()
     assert len(scores) == 59 and all(math.isfinite(row.score) for row in scores)
+    assert [row.turnover_pct for row in scores if row.etf_code == "BLANK"] == [math.inf]
     flagged = {(row.etf_code, row.date_of_pull): row.main_signal for row in scores if row.is_unusual}
-    signals = {10: "total_weight_change", 11: "total_weight_change", 20: "ytm_change", 21: "ytm_change"}
-    assert flagged == {("CALM", day(n)): signal for n, signal in signals.items()}
+    signals = {2: "total_weight_change", 23: "turnover_pct", 24: "names_change"}
+    signals |= dict.fromkeys((11, 12, 13), "ytm_change")
+    assert flagged == {("BLANK", day(1)): "turnover_pct"} | {("CALM", day(n)): signal for n, signal in signals.items()}
