@@ -5,20 +5,26 @@ is D + PD + PPD + ... Both are sparse and sit in one table of *cells*; a product
 is a *link* if it has a `held_fund`, and otherwise stands for its `location`, which may itself be null.
 """
 
-from pyspark.sql import DataFrame
+import itertools
+import math
+import sys
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtrail.functions.numbers import is_finite_positive
+from fundtrail.functions.numbers import is_finite_positive, or_zero
 from fundtrail.operators.snapshots import latest_rows
+from fundtrail.scaling.joins import join_null_safe
 from fundtrail.scaling.lineage import materialize, materialize_and_measure
 
 _CELL = ["etf_code", "held_fund", "location"]
 _TOLERANCE = 1e-12
-_MAX_PASSES = 500
 _PASSES_PER_RESCALING = 8
 # Squaring P may form this many products, or this many per link if that is more.
 _SQUARING_ALLOWANCE = 5_000_000
 _PRODUCTS_PER_LINK = 16
+_REMEMBERED_STEPS = 12
 
 
 def look_through_exposure(holdings: DataFrame) -> DataFrame:
@@ -68,23 +74,77 @@ def _follow_links(cells: DataFrame) -> DataFrame:
     """Sum D + PD + PPD + ... until no location's share grows noticeably and no new one appears.
 
     A pass normally replaces D by D + PD and P by PP, which doubles the depth covered. Where PP would be far
-    denser than P, as around a fund that holds and is held by very many, P stays and terms are added singly.
+    denser than P, as around a fund that holds and is held by very many, the funds with few links are substituted
+    first. What is too dense even then is solved with products of P and the exposures alone.
     """
     cells, links, settled = _accumulate(cells.limit(0), cells)
-    budget = max(_SQUARING_ALLOWANCE, _PRODUCTS_PER_LINK * links)
-    term = None
-    for number in range(1, _MAX_PASSES + 1):
+    budget, last_paths = max(_SQUARING_ALLOWANCE, _PRODUCTS_PER_LINK * links), math.inf
+    for number in itertools.count(1):
         if settled or not links:
             return _locations(cells)
-        if term is None and (links**2 <= budget or _two_step_paths(_links(cells)) <= budget):
+        through = _paths_through(_links(cells))
+        paths = links**2 if links**2 <= budget else through.agg(or_zero(F.sum("paths"))).first()[0]
+        if paths <= budget:
             # Squaring also doubles rounding errors, which would add up in a cycle that leaks very little.
             if number % _PASSES_PER_RESCALING == 0:
                 cells = materialize(_scaled_to_one(cells))
             cells, links, settled = _accumulate(_locations(cells), _product(_links(cells), cells))
+        elif 2 * paths <= last_paths:
+            cheap = materialize(through.where(F.col("paths") <= _PRODUCTS_PER_LINK * F.col("links")))
+            substituted = _product(_links(cells).join(cheap, "held_fund", "left_semi"), cells)
+            cells, links, _ = _accumulate(cells.join(cheap, "held_fund", "left_anti"), substituted)
+            last_paths = paths
         else:
-            term = materialize(_summed(_product(_links(cells), _locations(cells) if term is None else term)))
-            cells, links, settled = _accumulate(cells, term)
-    raise RuntimeError(f"exposures still move after {_MAX_PASSES} passes through holdings of funds")
+            return _solve_iteratively(_links(cells), _locations(cells))
+
+
+def _solve_iteratively(links: DataFrame, direct: DataFrame) -> DataFrame:
+    """Find X = D + PX by Anderson acceleration, a Krylov method (Walker and Ni, 2011), until no residual is left.
+
+    Each guess is the mixture of the last few images D + PX whose residuals cancel best, so even a cycle that leaks
+    very little takes few passes. While that brings no progress, plain steps are taken, which always converge.
+    """
+    none_yet = F.array().cast("array<double>")
+    state, size = direct.withColumns({"images": none_yet, "residuals": none_yet}), 0
+    least, stalled = math.inf, 0
+    for step in itertools.count(1):
+        pairs = list(itertools.product(range(min(step, _REMEMBERED_STEPS)), repeat=2))
+        residual = F.col("residuals")
+        state, measured = materialize_and_measure(
+            _next_image(links, direct, state),
+            size=F.count("*"),
+            worst=or_zero(F.max(F.abs(residual[0]))),
+            products=F.array(*(F.sum(residual[min(pair)] * residual[max(pair)]) for pair in pairs)),
+        )
+        if measured["size"] == size and measured["worst"] <= _TOLERANCE / 100:
+            # Some chain leads to every cell, so its share is positive even where rounding says otherwise.
+            return state.select(*_CELL, F.greatest(F.col("images")[0], F.lit(sys.float_info.min)).alias("share"))
+        size, stalled = measured["size"], 0 if measured["worst"] < least else stalled + 1
+        least = min(least, measured["worst"])
+        mixture = _cancelling_mixture(measured["products"]) if size and stalled < _REMEMBERED_STEPS else [1.0]
+        state = state.withColumn("share", sum(part * F.col("images")[age] for age, part in enumerate(mixture)))
+
+
+def _next_image(links: DataFrame, direct: DataFrame, state: DataFrame) -> DataFrame:
+    """Put D + PX and its difference from the guess X in front of each cell's earlier `images` and `residuals`."""
+
+    def remembered(newest: Column, column: str) -> Column:
+        earlier = F.coalesce(column, F.array_repeat(F.lit(0.0), _REMEMBERED_STEPS))
+        return F.slice(F.array_prepend(earlier, newest), 1, _REMEMBERED_STEPS).alias(column)
+
+    images = _summed(direct.unionByName(_product(links, state))).withColumnRenamed("share", "image")
+    image = F.col("image")
+    return join_null_safe(images, state, _CELL, "left").select(
+        *_CELL, remembered(image, "images"), remembered(image - or_zero("share"), "residuals")
+    )
+
+
+def _cancelling_mixture(products: list[float]) -> list[float]:
+    """From the inner products of some residuals, give the parts, summing to 1, of their shortest mixture."""
+    gram = np.array(products).reshape(math.isqrt(len(products)), -1)
+    scale = 1 / np.sqrt(np.maximum(gram.diagonal(), 1e-60))
+    parts = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-14 * np.eye(len(gram)), scale)
+    return (parts / parts.sum()).tolist()
 
 
 def _links(cells: DataFrame) -> DataFrame:
@@ -124,7 +184,8 @@ def _accumulate(kept: DataFrame, added: DataFrame) -> tuple[DataFrame, int, bool
     return total.drop("gain"), measured["links"], not measured["growing"]
 
 
-def _two_step_paths(links: DataFrame) -> int:
-    holders = links.groupBy(F.col("held_fund").alias("via")).agg(F.count("*").alias("holders"))
-    held = links.groupBy(F.col("etf_code").alias("via")).agg(F.count("*").alias("held"))
-    return holders.join(held, "via").agg(F.sum(F.col("holders") * F.col("held"))).first()[0] or 0
+def _paths_through(links: DataFrame) -> DataFrame:
+    """Count each `held_fund`'s `links` in and out, and the two-step `paths` that substituting it would form."""
+    ends = links.select("held_fund", F.lit(True).alias("inward")).union(links.select("etf_code", F.lit(False)))
+    paths = F.count_if("inward") * F.count_if(~F.col("inward"))
+    return ends.groupBy("held_fund").agg(F.count("*").alias("links"), paths.alias("paths"))

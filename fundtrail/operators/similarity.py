@@ -1,34 +1,38 @@
 """Look-alike funds, by the Jaccard similarity of all the bonds they ever held."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.functions.hashing import fingerprint
 from fundtrail.functions.text import is_bond
-from fundtrail.scaling.joins import pair_members, shared_items, with_suffix
+from fundtrail.scaling.joins import pair_members, shared_items, tiled_join, with_suffix
 from fundtrail.scaling.lineage import materialize
 from fundtrail.schema import POSITION
 
 _PAIR = ["etf_code_a", "etf_code_b"]
 
-# A pair of similarity s shares a band with probability 1 - (1 - s^4)^128: 99.97% at 0.5, and 1.3% at 0.1.
-_BANDS = 128
-_HASHES_PER_BAND = 4
+# A pair of similarity s shares one of b bands of r hashes with probability 1 - (1 - s^r)^b.
+_CHANCE_OF_MISSING = 0.0003
+_MOST_HASHES = 512
 _BANDS_PER_BLOCK = 8
 
 
 def similar_funds(holdings: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     """Find the pairs of funds that reach `min_similarity`, with their exact similarity.
 
-    Candidates come from MinHash bands tuned for thresholds of 0.5 and above, so a pair is missed very rarely,
-    and never if its sets are equal. Of funds with equal sets only one, the original, is searched for.
+    Candidates come from MinHash bands that are fitted to the threshold. A pair right at it is missed three times
+    in ten thousand, and one with equal sets never. Of such funds only one, the original, is searched for.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
     held = materialize(holdings.where(is_bond()).select("etf_code", *POSITION).distinct())
     contents = held.groupBy("etf_code").agg(fingerprint(POSITION).alias("content"))
     originals = contents.groupBy("content").agg(F.min("etf_code").alias("original"))
     funds = materialize(contents.join(originals, "content").drop("content"))
 
-    searched = _minhash_buckets(held).join(funds.where(F.col("etf_code") == F.col("original")), "etf_code")
+    searched = _minhash_buckets(held, *_banding(min_similarity)).join(funds.where("etf_code = original"), "etf_code")
     buckets = materialize(searched.select("etf_code", F.explode("buckets").alias("bucket")))
     candidates = pair_members(buckets, ["bucket"], "etf_code").select(*_PAIR).distinct()
     small, large, shared = F.col("size_small"), F.col("size_large"), F.count("*")
@@ -41,23 +45,32 @@ def similar_funds(holdings: DataFrame, min_similarity: float = 0.5) -> DataFrame
     )
 
     equal = pair_members(funds, ["original"], "etf_code").select(*_PAIR, F.lit(1.0).alias("similarity"))
-    return equal.union(
-        similar_originals.join(with_suffix(funds, "a"), "original_a")
-        .join(with_suffix(funds, "b"), "original_b")
-        .select(F.least(*_PAIR), F.greatest(*_PAIR), "similarity")
-    )
+    # Two similar groups of copies make all their pairs, far more rows than go in, so both steps are tiled.
+    half = tiled_join(materialize(similar_originals), with_suffix(funds, "a"), ["original_a"], "original_b", _PAIR[0])
+    similar = tiled_join(materialize(half), with_suffix(funds, "b"), ["original_b"], *_PAIR)
+    return equal.union(similar.select(F.least(*_PAIR), F.greatest(*_PAIR), "similarity"))
+
+
+def _banding(min_similarity: float) -> tuple[int, int]:
+    """Give the number of bands and of hashes in each: the longest, and so most selective, that are affordable."""
+
+    def bands(length: int) -> int:
+        return math.ceil(math.log(_CHANCE_OF_MISSING, max(1 - min_similarity**length, _CHANCE_OF_MISSING)))
+
+    length = max((n for n in range(2, 9) if n * bands(n) <= _MOST_HASHES), default=1)
+    return bands(length), length
 
 
-def _minhash_buckets(held: DataFrame) -> DataFrame:
+def _minhash_buckets(held: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
     """Give each fund's `buckets`, one per band, in a row per block of bands to keep the aggregate narrow."""
 
     def bucket(band: int) -> Column:
-        seeds = range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND)
+        seeds = range(band * hashes_per_band, (band + 1) * hashes_per_band)
         return F.xxhash64(*(F.min(F.xxhash64("bond", F.lit(seed))) for seed in seeds))
 
     return (
         held.withColumn("bond", F.xxhash64(*POSITION))
-        .withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(_BANDS // _BANDS_PER_BLOCK))))
+        .withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / _BANDS_PER_BLOCK)))))
         .withColumn("bond", F.xxhash64("bond", "block"))
         .groupBy("etf_code", "block")
         .agg(F.array(*map(bucket, range(_BANDS_PER_BLOCK))).alias("buckets"))

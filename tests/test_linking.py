@@ -5,6 +5,7 @@ from datetime import date
 from random import Random
 
 import numpy as np
+import pytest
 
 from fundtrail.operators import identity, look_through, overlap, similarity
 from fundtrail.operators.look_through import look_through_exposure
@@ -72,15 +73,16 @@ def test_a_huge_family_is_found_without_pairing_its_members(spark):
     assert_rows(families.groupBy("family", "family_size").count(), [("F000000", 60_000, 60_000)])
 
 
-def test_look_alikes_are_found_with_their_exact_similarity(spark):
+@pytest.mark.parametrize("threshold", [0.5, 0.3])
+def test_look_alikes_are_found_with_their_exact_similarity(spark, threshold):
     funds = random_portfolios(3)
     pairs = [
         (a, b, len(funds[a].keys() & funds[b].keys()) / len(funds[a] | funds[b]))
         for a, b in itertools.combinations(sorted(funds), 2)
     ]
     no_bonds = holdings(spark, "etf_code ticker name", [("Y1", "-", "Cash"), ("Y2", "-", "Cash"), ("Y3", "T1", None)])
-    found = similarity.similar_funds(as_holdings(spark, funds).union(no_bonds))
-    assert_rows(found, [pair for pair in pairs if pair[2] >= 0.5])
+    found = similarity.similar_funds(as_holdings(spark, funds).union(no_bonds), threshold)
+    assert_rows(found, [pair for pair in pairs if pair[2] >= threshold])
 
 
 def test_names_are_matched_as_by_comparing_each_with_each(spark, tiny_limits):
@@ -106,7 +108,11 @@ def fund_rows(spark, rows):
     return holdings(spark, "etf_code ticker location weight_pct", rows)
 
 
-def test_look_through_solves_the_linear_system(spark):
+@pytest.mark.parametrize("may_square", [True, False])
+def test_look_through_solves_the_linear_system(spark, monkeypatch, may_square):
+    if not may_square:
+        monkeypatch.setattr(look_through, "_SQUARING_ALLOWANCE", 0)
+        monkeypatch.setattr(look_through, "_PRODUCTS_PER_LINK", 0)
     weights = np.random.default_rng(5).choice([0, 0, 0, 1.0, 30.0], size=(8, 11))
     weights[np.arange(8), 8 + np.arange(8) % 3] += 1
     targets = [(f"F{n}", "ignored") for n in range(8)] + [("T", location) for location in ("North", "-", None)]
@@ -137,10 +143,18 @@ def test_look_through_follows_tight_cycles_to_the_limit_and_loses_what_leads_now
     assert_rows(look_through_exposure(fund_rows(spark, rows)), expected)
 
 
-def test_look_through_gives_the_same_where_squaring_is_too_costly(spark, monkeypatch):
-    ring = [(f"F{n}", f"F{(n + 1) % 3}", None, 0.5) for n in range(3)]
-    history = fund_rows(spark, ring + [(f"F{n}", None, f"L{n}", 99.5) for n in range(3)])
+@pytest.mark.parametrize("leak", [99.5, 0.1])
+def test_look_through_gives_the_same_where_squaring_is_too_costly(spark, monkeypatch, leak):
+    ring = [(f"F{n}", f"F{(n + 1) % 3}", None, 100 - leak) for n in range(3)]
+    history = fund_rows(spark, ring + [(f"F{n}", None, f"L{n}", leak) for n in range(3)])
     by_squaring = look_through_exposure(history).collect()
     monkeypatch.setattr(look_through, "_SQUARING_ALLOWANCE", 0)
     monkeypatch.setattr(look_through, "_PRODUCTS_PER_LINK", 0)
     assert_rows(look_through_exposure(history), by_squaring)
+
+
+def test_look_through_solves_a_hub_that_holds_and_is_held_by_thousands(spark):
+    spokes = [f"F{n}" for n in range(2300)]
+    rows = [row for s in spokes for row in (("HUB", s, None, 1.0), (s, "HUB", None, 99.0), (s, None, "North", 1.0))]
+    expected = [("HUB", "North", 100.0, 0.0), *((spoke, "North", 100.0, 1.0) for spoke in spokes)]
+    assert_rows(look_through_exposure(fund_rows(spark, rows)), expected)
