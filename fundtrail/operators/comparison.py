@@ -17,8 +17,8 @@ from fundtrail.operators.snapshots import of_fund, on_dates, rows_of_snapshots
 from fundtrail.scaling.joins import TILE, join_null_safe, tile, with_suffix
 from fundtrail.scaling.lineage import materialize
 from fundtrail.scaling.ordering import first_rows
-from fundtrail.schema import POSITION
-from fundtrail.session import max_tile_side
+from fundtrail.schema import POSITION, SNAPSHOT
+from fundtrail.session import max_group_rows, max_tile_side, shuffle_partitions
 
 CHANGE_COUNTS = ["new_holdings", "removed_holdings", "changed_holdings"]
 DATE_PAIR = ["etf_code", "old_date", "new_date"]
@@ -76,10 +76,7 @@ def snapshot_diff_summary(
     with null as zero. So the counts overlap, and a position that is held with an unknown weight counts too.
     """
     rows = on_dates(of_fund(holdings, etf_code), [old_date, new_date]).withColumns(
-        {
-            "old_rows": (F.col("date_of_pull") == as_date(old_date)).cast("long"),
-            "new_rows": (F.col("date_of_pull") == as_date(new_date)).cast("long"),
-        }
+        {"old_date": F.lit(as_date(old_date)), "new_date": F.lit(as_date(new_date)), "copies": F.lit(1)}
     )
     return _count_pairs(rows, ["etf_code"]).drop("num_pairs")
 
@@ -87,28 +84,40 @@ def snapshot_diff_summary(
 def count_changes(holdings: DataFrame, date_pairs: DataFrame) -> DataFrame:
     """Give `num_pairs` and the counts of `snapshot_diff_summary` for many distinct `DATE_PAIR`s at once.
 
-    A pair of dates on neither of which the fund has rows is left out.
+    A pair of dates on neither of which the fund has rows is left out. A snapshot is copied once for each pair
+    that names it, so it is first reduced to its distinct positions and weights. If its copies are still too many
+    for one task, it is cut into stripes of positions, and each stripe meets the pairs on its own.
     """
-    day = F.explode(F.array_distinct(F.array("old_date", "new_date"))).alias("date_of_pull")
-    rows = rows_of_snapshots(holdings, date_pairs.select(*DATE_PAIR, day)).withColumns(
-        {
-            "old_rows": (F.col("date_of_pull") == F.col("old_date")).cast("long"),
-            "new_rows": (F.col("date_of_pull") == F.col("new_date")).cast("long"),
-        }
+    spark, day = holdings.sparkSession, F.explode(F.array_distinct(F.array("old_date", "new_date")))
+    sides = materialize(date_pairs.select(*DATE_PAIR, day.alias("date_of_pull")))
+    asked = rows_of_snapshots(holdings, sides.groupBy(*SNAPSHOT).agg(F.count("*").alias("uses")))
+    needed = F.least(F.ceil(F.sum("uses") / max_group_rows(spark)), F.count("*"))
+    large = materialize(asked.groupBy(*SNAPSHOT).agg(needed.alias("stripes")).where(F.col("stripes") > 1))
+
+    stripes, meeting = F.coalesce("stripes", F.lit(1)), [*SNAPSHOT, "stripe"]
+    weights = (
+        asked.groupBy(*SNAPSHOT, *POSITION, "weight_pct")
+        .agg(F.count("*").alias("copies"))
+        .join(large, SNAPSHOT, "left")
+        .withColumn("stripe", F.pmod(F.xxhash64(*POSITION, "weight_pct"), stripes))
+        # With a stated number of parts, Spark does not merge them for being small before they are copied.
+        .repartition(shuffle_partitions(spark), *meeting)
     )
-    return _count_pairs(rows, DATE_PAIR)
+    striped = sides.join(large, SNAPSHOT, "left").withColumn("stripe", F.explode(F.sequence(F.lit(0), stripes - 1)))
+    return _count_pairs(weights.join(striped, meeting), DATE_PAIR)
 
 
 def _count_pairs(rows: DataFrame, per: Sequence[str]) -> DataFrame:
-    """Count pairs by multiplying row counts; `old_rows` and `new_rows` say on which sides a row stands."""
-    old, new = F.col("old_rows"), F.col("new_rows")
+    """Count pairs by multiplying row counts. A row stands for its `copies` on `old_date`, `new_date` or both."""
+    on_old, on_new = ((F.col("date_of_pull") == F.col(day)).cast("long") * F.col("copies") for day in DATE_PAIR[1:])
     unknown = F.col("weight_pct").isNull().cast("long")
     by_weight = rows.groupBy(*per, *POSITION, or_zero("weight_pct").alias("weight")).agg(
-        F.sum(old).alias("old_rows"),
-        F.sum(new).alias("new_rows"),
-        F.sum(old * unknown).alias("old_unknown"),
-        F.sum(new * unknown).alias("new_unknown"),
+        F.sum(on_old).alias("old_rows"),
+        F.sum(on_new).alias("new_rows"),
+        F.sum(on_old * unknown).alias("old_unknown"),
+        F.sum(on_new * unknown).alias("new_unknown"),
     )
+    old, new = F.col("old_rows"), F.col("new_rows")
     by_position = by_weight.groupBy(*per, *POSITION).agg(
         *(F.sum(count).alias(count) for count in ("old_rows", "new_rows", "old_unknown", "new_unknown")),
         F.sum(old * new).alias("equal_pairs"),
