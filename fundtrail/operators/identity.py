@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtrail.functions.dates import maturity_date
-from fundtrail.functions.numbers import is_finite, is_finite_positive
+from fundtrail.functions.numbers import is_finite
 from fundtrail.functions.text import is_stated, words
 from fundtrail.scaling.components import least_connected, with_root
 from fundtrail.scaling.joins import tiled_join, with_suffix
 from fundtrail.scaling.lineage import materialize
+from fundtrail.scaling.ordering import exact_median
 from fundtrail.schema import POSITION
 
 _WORD = ["maturity_date", "word"]
@@ -36,24 +37,28 @@ def bond_identity_groups(holdings: DataFrame) -> DataFrame:
     return grouped.join(groups, "group_ticker").select(*POSITION, *groups.columns)
 
 
-def linked_bond_history(holdings: DataFrame, ticker: str | None = None) -> DataFrame:
+def linked_bond_history(holdings: DataFrame, ticker: str | None = None, max_price: float = 250.0) -> DataFrame:
     """Give one daily series per identity group over all funds, or only that of the group with this ticker.
 
-    Unlike a search by ticker or name, a series carries on when a provider changes either.
+    Unlike a search by ticker or name, a series carries on when a provider changes either. Price and yield are
+    medians across the funds. A price that is not above 0 and at most `max_price` per 100 of face is taken for an
+    error: it is left out and counted in `implausible_prices`, so even a lone one does not move the series.
     """
     groups = bond_identity_groups(holdings).select(*POSITION, "group_ticker")
     if ticker:
         groups = groups.join(groups.where(F.col("ticker") == ticker).select("group_ticker").distinct(), "group_ticker")
-    return (
-        holdings.join(materialize(groups), POSITION)
-        .groupBy("group_ticker", "date_of_pull")
-        .agg(
-            F.count("*").alias("num_holdings"),
-            F.sum("market_value").alias("total_market_value"),
-            F.avg(F.when(is_finite_positive("price"), F.col("price"))).alias("avg_price"),
-            F.avg(F.when(is_finite("ytm_pct"), F.col("ytm_pct"))).alias("avg_ytm"),
-        )
+    day, plausible = ["group_ticker", "date_of_pull"], (F.col("price") > 0) & (F.col("price") <= max_price)
+    quotes = holdings.join(materialize(groups), POSITION).select(*day, "market_value", "price", "ytm_pct")
+    quotes = materialize(quotes, bulk=True)
+    series = quotes.groupBy(*day).agg(
+        F.count("*").alias("num_holdings"),
+        F.sum("market_value").alias("total_market_value"),
+        F.count_if(~plausible).alias("implausible_prices"),
     )
+    for name, column, usable in (("median_price", "price", plausible), ("median_ytm", "ytm_pct", is_finite("ytm_pct"))):
+        medians = exact_median(quotes.where(usable), day, column).select(*day, F.col("median").alias(name))
+        series = series.join(medians, day, "left")
+    return series
 
 
 def match_unidentified_bonds(holdings: DataFrame, min_similarity: float = 0.5) -> DataFrame:
