@@ -1,22 +1,20 @@
-"""The command line: keep a store (`register`, `import`, `ingest`, `backfill`, `follow`), or run any job by name."""
+"""The command line: set up, load and correct a store, or run any job by name."""
 
 import inspect
 import logging
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
-from types import NoneType
-from typing import get_args
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.functions.dates import as_date
-from fundtrail.operators.cleaning import DEFAULT_ROW_CAP, CleaningRules
+from fundtrail.operators.cleaning import CleaningRules
 from fundtrail.operators.ingest import Ingest, summarize
 from fundtrail.operators.loading import append_snapshots
-from fundtrail.plans import defaults
+from fundtrail.operators.restating import apply_restatements
 from fundtrail.plans.catalog import all_jobs
 from fundtrail.scaling.lineage import working_tables
 from fundtrail.schema import FUND_EDITS, HOLDINGS
@@ -24,7 +22,7 @@ from fundtrail.session import get_session
 from fundtrail.sources.committed import ConcurrentWriteError
 from fundtrail.sources.csv_export import export_csv
 from fundtrail.sources.download import download_files
-from fundtrail.sources.landing import read_landing, stream_landing
+from fundtrail.sources.landing import overlooked_files, read_landing, stream_landing
 from fundtrail.sources.sqlite import read_sqlite_holdings
 from fundtrail.sources.store import HoldingsStore
 from fundtrail.streaming.ingest import IngestStream
@@ -80,7 +78,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     else:
         files = download_files(loader.funds_due(day, options.funds), day)
     outcomes = loader.daily(files, day, options.funds)
-    return summarize(outcomes) if options.summary else outcomes
+    return summarize(outcomes, options.funds) if options.summary else outcomes
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -93,12 +91,23 @@ def _follow(spark: SparkSession, options: Namespace) -> DataFrame:
     loader, started_at = _loader(spark, options), datetime.now(timezone.utc)
     files = stream_landing(spark, options.landing, options.files_per_batch)
     IngestStream(loader, f"{options.store}/follow").catch_up(files)
+    unseen = overlooked_files(spark, options.landing).join(loader.store.log.read(), "file_id", "left_anti")
+    if not unseen.isEmpty():
+        loader.backfill(unseen)
     return loader.store.log.read().where(F.col("logged_at") >= started_at).drop("run_id")
 
 
+def _restate(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Replace stored snapshots by files that landed for them later, and list all that have been replaced."""
+    store, rules = HoldingsStore(spark, options.store), CleaningRules(thousands=options.thousands)
+    apply_restatements(store, read_landing(spark, options.landing), store.registry.read(), rules)
+    return store.restatements.read().drop("first_id")
+
+
 def _loader(spark: SparkSession, options: Namespace, parts: int = 1) -> Ingest:
     store = HoldingsStore(spark, options.store)
-    return Ingest(store, store.registry.read(), CleaningRules(options.max_rows, options.thousands), parts)
+    rules = CleaningRules(options.max_rows, options.thousands)
+    return Ingest(store, store.registry.read(), rules, parts, options.quarantine)
 
 
 def _parser() -> ArgumentParser:
@@ -117,8 +126,9 @@ def _parser() -> ArgumentParser:
     def loading_command(name: str, run: Callable) -> ArgumentParser:
         added = command(name, run, run.__doc__)
         added.add_argument("store")
-        added.add_argument("--max-rows", type=_int_or_none, default=DEFAULT_ROW_CAP, help="per file, or 'none'")
+        added.add_argument("--max-rows", type=_int_or_none, help="keep at most this many per file (default: all)")
         added.add_argument("--thousands", action="store_true", help="read 1,250.00 as a number")
+        added.add_argument("--quarantine", action="store_true", help="keep a copy of each failed file in the store")
         return added
 
     register = command("register", _register, _register.__doc__)
@@ -145,6 +155,11 @@ def _parser() -> ArgumentParser:
     follow.add_argument("landing")
     follow.add_argument("--files-per-batch", type=int)
 
+    restate = command("restate", _restate, _restate.__doc__)
+    restate.add_argument("store")
+    restate.add_argument("landing")
+    restate.add_argument("--thousands", action="store_true", help="read 1,250.00 as a number")
+
     for name, job in all_jobs().items():
         _add_job_options(command(name, _job_runner(job), job.__doc__), job)
     return parser
@@ -162,7 +177,7 @@ def _job_runner(job: Callable) -> Callable[[SparkSession, Namespace], DataFrame]
 
 
 def _add_job_options(command: ArgumentParser, job: Callable) -> None:
-    """Offer each keyword argument of a job as an option. Example funds and dates are not assumed here."""
+    """Offer each keyword argument of a job as an option."""
     readers = {
         int: {"type": int},
         int | None: {"type": _int_or_none},
@@ -173,11 +188,12 @@ def _add_job_options(command: ArgumentParser, job: Callable) -> None:
     }
     command.add_argument("data_dir", help="a data folder; a store will do for jobs that read only the history")
     for keyword in _keywords(job):
-        default = None if keyword.default in defaults.EXAMPLES else keyword.default
+        required = keyword.default is keyword.empty
+        default = None if required else keyword.default
         command.add_argument(
             f"--{keyword.name.replace('_', '-')}",
             default=default,
-            required=default is None and NoneType not in get_args(keyword.annotation),
+            required=required,
             help=None if default is None else f"(default: {default})",
             **readers.get(keyword.annotation, {}),
         )

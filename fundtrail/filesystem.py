@@ -1,5 +1,8 @@
 """The few folder operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+import uuid
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 
@@ -35,14 +38,24 @@ def create_folder_until_exit(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(location)
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small new file, failing rather than replacing one that is there."""
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file appear whole, or raise `FileExistsError` if there is one.
+
+    Of several writers exactly one succeeds on a local disk, and wherever renaming is atomic, as on HDFS.
+    """
+    folder, _, name = path.rpartition("/")
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
+    if system.getUri().getScheme() == "file":
+        return _create_local_file(Path(system.makeQualified(location).toUri().getPath()), text)
+    _, draft = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        system.delete(draft, False)
+        raise FileExistsError(path)
 
 
 def read_file(spark: SparkSession, path: str) -> str:
@@ -55,6 +68,12 @@ def read_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """Spell a path so that it means the same from any working directory."""
     system, location = _locate(spark, path)
@@ -65,3 +84,14 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder with its content. Only for folders that this run named and made itself."""
     system, location = _locate(spark, folder)
     system.delete(location, True)
+
+
+def _create_local_file(path: Path, text: str) -> None:
+    """A local rename would replace a file that is there, whereas a link fails."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    draft = path.with_name(f".{path.name}.{uuid.uuid4().hex}")
+    draft.write_text(text, encoding="utf-8")
+    try:
+        path.hardlink_to(draft)
+    finally:
+        draft.unlink()

@@ -9,29 +9,31 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.functions.barrier import computed_once
 from fundtrail.functions.dates import as_date
 from fundtrail.functions.numbers import null_if_missing, parse_number
-from fundtrail.scaling.ordering import first_rows
+from fundtrail.scaling.lineage import materialize
+from fundtrail.scaling.ordering import first_rows, number_rows
 from fundtrail.schema import HEADERS, HOLDINGS, NUMBER_HEADERS, SNAPSHOT, TEXT_HEADERS, VALUE_COLUMNS, raw
-from fundtrail.sources.provider_files import FILE, data_records, open_files, registered_files
+from fundtrail.sources.provider_files import FILE, by_size, data_records, open_files, registered_files
 
-DEFAULT_ROW_CAP = 1000
+# The customary limit on the rows kept per file. Nothing is cut unless a caller asks for it.
+USUAL_ROW_CAP = 1000
 
 
 @dataclass(frozen=True)
 class CleaningRules:
     """`max_rows` caps the rows kept per file, None for no cap; `thousands` reads `1,250.00` as a number."""
 
-    max_rows: int | None = DEFAULT_ROW_CAP
+    max_rows: int | None = None
     thousands: bool = False
 
 
 STANDARD = CleaningRules()
-LOSSLESS = CleaningRules(max_rows=None, thousands=True)
+LOSSLESS = CleaningRules(thousands=True)
 
 
 def archived_columns() -> Column:
@@ -102,15 +104,9 @@ def drop_zero_weight(rows: DataFrame) -> DataFrame:
     return rows.where(~has_zero_weight())
 
 
-def cap_rows(rows: DataFrame, max_rows: int | None, per: Sequence[str] = SNAPSHOT) -> DataFrame:
-    """Keep the first `max_rows` rows of each file, in file order."""
-    if max_rows is None:
-        return rows
-    if "file_id" in per:
-        # A file was one value to begin with, so its rows fit a task, and they already lie together.
-        place = F.row_number().over(Window.partitionBy("file_id").orderBy("source_row"))
-        return rows.withColumn("place", place).where(F.col("place") <= max_rows).drop("place")
-    return first_rows(rows, per, ["source_row"], max_rows).drop("place")
+def cap_rows(rows: DataFrame, max_rows: int | None) -> DataFrame:
+    """Keep the first `max_rows` rows of each snapshot, in file order."""
+    return rows if max_rows is None else first_rows(rows, SNAPSHOT, ["source_row"], max_rows).drop("place")
 
 
 def drop_sparse_rows(rows: DataFrame) -> DataFrame:
@@ -126,7 +122,7 @@ def conform_schema(rows: DataFrame, keys: Sequence[str] = SNAPSHOT) -> DataFrame
 
 def clean_records(records: DataFrame, rules: CleaningRules = STANDARD) -> DataFrame:
     """Apply every step to records of which each snapshot came from one file."""
-    return conform_schema(drop_sparse_rows(_typed_and_capped(records, rules, SNAPSHOT)))
+    return conform_schema(drop_sparse_rows(cap_rows(_typed_with_weight(records, rules), rules.max_rows)))
 
 
 def clean_frame(
@@ -136,23 +132,36 @@ def clean_frame(
     return clean_records(stamp_snapshot(frame_records(frame), etf_code, date_of_pull), rules)
 
 
-def clean_files_with_faults(files: DataFrame, rules: CleaningRules = STANDARD) -> DataFrame:
-    """Read and clean distinct files that carry a `header_row`, parsing each once.
+def clean_files_with_faults(files: DataFrame, funds: DataFrame, rules: CleaningRules = STANDARD) -> DataFrame:
+    """Read and clean the files of registered funds, parsing each once, and account for what is lost.
 
-    Kept rows have a null `fault`. A file that cannot be used gives one empty row that names its fault.
+    Kept rows are those of `is_kept`. Rows beyond the cap are `over_cap`, and a file that cannot be used gives one
+    empty row with its `fault` and `diagnosis`.
     """
     usable = F.col("fault").isNull()
-    rows = _typed_and_capped(data_records(open_files(files), usable), rules, FILE)
-    is_kept = F.col("source_row").isNotNull() & ~is_sparse()
-    return conform_schema(rows.where(is_kept | ~usable), [*FILE, "fault"])
+
+    def read(some: DataFrame, spread: bool) -> DataFrame:
+        rows = _typed_with_weight(data_records(open_files(registered_files(some, funds)), usable, spread), rules)
+        if rules.max_rows is None:
+            return rows.withColumn("over_cap", F.lit(False))
+        # Unless a file was spread, its rows still lie together and are numbered without a shuffle.
+        rows = materialize(rows, bulk=True) if spread else rows
+        numbered = number_rows(rows, ["file_id"], ["source_row"], "place", known_to_fit=not spread)
+        return numbered.withColumn("over_cap", F.col("place") > rules.max_rows).drop("place")
+
+    counts = F.col("source_row").isNotNull() & (F.col("over_cap") | ~is_sparse())
+    return conform_schema(by_size(files, read).where(counts | ~usable), [*FILE, "fault", "diagnosis", "over_cap"])
+
+
+def is_kept() -> Column:
+    """Test a row of `clean_files_with_faults` for being a holding."""
+    return F.col("source_row").isNotNull() & ~F.col("over_cap")
 
 
 def clean_files(files: DataFrame, funds: DataFrame, rules: CleaningRules = STANDARD) -> DataFrame:
     """Turn each usable file of a registered fund into holdings rows."""
-    rows = clean_files_with_faults(registered_files(files, funds), rules)
-    return rows.where(F.col("source_row").isNotNull()).drop("fault")
+    return conform_schema(clean_files_with_faults(files, funds, rules).where(is_kept()), FILE)
 
 
-def _typed_and_capped(records: DataFrame, rules: CleaningRules, per: Sequence[str]) -> DataFrame:
-    typed = rename_columns(coerce_numerics(records, rules.thousands))
-    return cap_rows(drop_zero_weight(typed), rules.max_rows, per)
+def _typed_with_weight(records: DataFrame, rules: CleaningRules) -> DataFrame:
+    return drop_zero_weight(rename_columns(coerce_numerics(records, rules.thousands)))

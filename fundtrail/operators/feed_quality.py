@@ -12,7 +12,7 @@ from fundtrail.operators.snapshots import rows_of_snapshots
 from fundtrail.scaling.joins import join_null_safe
 from fundtrail.scaling.lineage import materialize
 from fundtrail.scaling.ordering import first_rows, last_value_before, materialize_for_ordering
-from fundtrail.schema import HEADERS, NUMBER_HEADERS, POSITION, RAW_RECORDS, SNAPSHOT, TEXT_HEADERS, raw
+from fundtrail.schema import NUMBER_HEADERS, POSITION, RAW_RECORDS, SNAPSHOT, TEXT_HEADERS, raw
 from fundtrail.sources import provider_files
 from fundtrail.sources.committed import CommittedTable
 from fundtrail.sources.provider_files import FILE, MALFORMED_FILE
@@ -177,16 +177,10 @@ def _weight(rules: CleaningRules) -> Column:
 
 def _with_found_row(files: DataFrame) -> DataFrame:
     """Replace each distinct file's body by the number of its header record, null if there is none to trust."""
-    weight_header = HEADERS["weight_pct"]
-
-    def is_header(record: Column) -> Column:
-        might_be = F.replace(record, F.lit('"')).contains(weight_header)
-        return might_be & F.array_contains(provider_files.header_names(record), weight_header)
-
-    place = F.when(~csv_text.has_unclosed_quote("records"), F.array_position(F.transform("records", is_header), True))
+    place = F.when(~csv_text.has_unclosed_quote("records"), provider_files.header_place(F.col("records")))
     return (
         provider_files.distinct_files(files.where(F.col("body").isNotNull()))
         .withColumn("records", csv_text.split_records("body"))
         .withColumn("place", computed_once(place))
-        .select(*FILE, "landed_at", (F.nullif("place", F.lit(0)) - 1).cast("int").alias("found_row"))
+        .select(*FILE, "landed_at", F.nullif("place", F.lit(-1)).alias("found_row"))
     )

@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.functions.hashing import fingerprint
-from fundtrail.operators.cleaning import DEFAULT_ROW_CAP
+from fundtrail.operators.cleaning import USUAL_ROW_CAP
 from fundtrail.operators.snapshots import fund_timeline
 from fundtrail.schema import POSITION, SNAPSHOT, VALUE_COLUMNS
 
 _NULL_COUNTS = {"no_weight": "weight_pct", "no_ytm": "ytm_pct", "no_market_value": "market_value"}
 
 
-def snapshot_quality(holdings: DataFrame, row_cap: int = DEFAULT_ROW_CAP) -> DataFrame:
+def snapshot_quality(holdings: DataFrame, row_cap: int = USUAL_ROW_CAP) -> DataFrame:
     """Count each snapshot's missing values and ambiguous rows, and tell whether the row cap may have cut it.
 
     A row is ambiguous if another has the same ticker and name, nulls included; these multiply in a comparison.

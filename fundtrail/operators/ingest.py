@@ -13,14 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtrail.functions.dates import as_date, utc_date
-from fundtrail.operators.cleaning import STANDARD, CleaningRules, clean_files_with_faults
+from fundtrail.functions.numbers import or_zero
+from fundtrail.operators.cleaning import STANDARD, CleaningRules, clean_files_with_faults, is_kept
 from fundtrail.operators.loading import collides, mark_stored
 from fundtrail.operators.snapshots import on_dates, pull_dates
-from fundtrail.scaling.lineage import materialize, working_tables
+from fundtrail.scaling.id_filter import IdFilter
+from fundtrail.scaling.lineage import materialize, materialize_and_measure, working_tables
 from fundtrail.scaling.ordering import last_value_before, materialize_for_ordering
 from fundtrail.schema import POSITION, SNAPSHOT
 from fundtrail.session import shuffle_partitions
-from fundtrail.sources.provider_files import FILE, MISSING_FILE, distinct_files
+from fundtrail.sources.committed import Write
+from fundtrail.sources.provider_files import CAUSE, FILE, MISSING_FILE, distinct_files
 from fundtrail.sources.store import HoldingsStore
 
 SUCCESS, SKIPPED, FAILED = STATUSES = ("success", "skipped", "failed")
@@ -33,19 +36,24 @@ DUPLICATE_KEY = "duplicate_key"
 # The store turned these down. Any other reason means that no snapshot could be made, which is a failure.
 _SKIP_REASONS = (ALREADY_LOADED, NULL_KEY, DUPLICATE_KEY)
 
-_OUTCOME = ["status", "reason", "num_rows"]
+OUTCOME = ["status", "reason", "num_rows"]
+_DETAILED_OUTCOME = [*OUTCOME, "rows_cut", *CAUSE]
 
 
 @dataclass(frozen=True)
 class Ingest:
     """Runs against one store with one registry. Outcomes are returned and also kept in `store.log`.
 
+    An outcome has a `status`, a `reason` unless it is a success, the `num_rows` stored and the `rows_cut` by the
+    row cap. A failure also has a `cause`, which for unreadable files says more than the reason.
+
     Args:
         store: Where snapshots go. Those it holds are never refreshed.
         funds: The registry, with the columns of `schema.FUNDS`.
         rules: How files are cleaned.
-        parts: In how many commits a run stores its snapshots. A run that is cut off keeps the parts it
-            finished, and the next one loads only the rest.
+        parts: In how many commits a run stores its snapshots, each together with its outcomes. A run that is
+            cut off keeps the parts it finished, and the next one loads only the rest.
+        quarantine: Whether failed files are copied to `store.quarantine`.
         before_commit: Called with the index of a part that is written but not yet visible, for instance to
             check that a lock is still held. Raising abandons the part and ends the run.
     """
@@ -54,6 +62,7 @@ class Ingest:
     funds: DataFrame
     rules: CleaningRules = STANDARD
     parts: int = 1
+    quarantine: bool = False
     before_commit: Callable[[int], None] | None = None
 
     def __post_init__(self) -> None:
@@ -84,13 +93,13 @@ class Ingest:
             {"date_of_pull": F.lit(day), "turn": F.lit(0)}
         )
         with working_tables(self.store.spark):
-            return self._run(attempts, landed, [day]).select(*SNAPSHOT, *_OUTCOME)
+            return self._run(attempts, landed, [day]).select(*SNAPSHOT, *_DETAILED_OUTCOME)
 
     def backfill(self, files: DataFrame) -> DataFrame:
         """Try every file of every fund and date in the order of landing; one outcome per file."""
         attempts = files.select(*FILE, _landing_order().alias("turn")).distinct()
         with working_tables(self.store.spark):
-            return self._run(attempts, files, pull_dates(files)).select(*FILE, *_OUTCOME)
+            return self._run(attempts, files, pull_dates(files)).select(*FILE, *_DETAILED_OUTCOME)
 
     def requested(self, runs: DataFrame, files: DataFrame) -> DataFrame:
         """Carry out daily runs in the order they started, each seeing the files landed by then."""
@@ -99,33 +108,46 @@ class Ingest:
         with working_tables(self.store.spark):
             attempts = _with_last_file(select_funds(runs, self.funds), landed)
             in_turn = attempts.withColumn("turn", F.struct("started_at", "run_id"))
-            return self._run(in_turn, landed, dates).select("run_id", *SNAPSHOT, *_OUTCOME)
+            return self._run(in_turn, landed, dates).select("run_id", *SNAPSHOT, *_DETAILED_OUTCOME)
 
     def _run(self, attempts: DataFrame, files: DataFrame, dates: Sequence[date]) -> DataFrame:
-        number = self.store.loads.next_number()
+        first_number = self.store.next_number()
         attempts = attempts.join(self.funds.select("etf_code", "header_row"), "etf_code", "left")
-        attempts = materialize(mark_stored(attempts, on_dates(self.store.read(), dates)))
+        is_pending = F.col("header_row").isNotNull() & ~F.col("stored")
+        attempts, measured = materialize_and_measure(
+            mark_stored(attempts, on_dates(self.store.read(), dates)),
+            pending_dates=F.collect_set(F.when(is_pending, F.col("date_of_pull"))),
+        )
 
         # Only files that can still be stored are parsed, and each once, however many attempts name it.
-        needed = _named_files(files, attempts.where(F.col("header_row").isNotNull() & ~F.col("stored")))
-        rows = materialize(_with_file_checks(clean_files_with_faults(needed, self.rules)), bulk=True)
-        checks = rows.where("speaks_for_file").select("file_id", "fault", "num_rows", "has_duplicates")
-
-        entry = self.store.log.stage(_decide(attempts.join(checks, "file_id", "left")))
-        outcomes = self.store.log.read_commit(entry)
-        successes = outcomes.where(F.col("status") == SUCCESS)
+        needed = likely_named(files, attempts.where(is_pending), measured["pending_dates"])
+        rows = materialize(clean_files_with_faults(needed, self.funds, self.rules), bulk=True)
+        outcomes = _decide(attempts.join(_check_files(rows), "file_id", "left"))
+        entries = [self._commit(part, first_number + part, outcomes, rows, files) for part in range(self.parts)]
+        return self.store.log.read_writes(entries)
+
+    def _commit(self, part: int, number: int, outcomes: DataFrame, rows: DataFrame, files: DataFrame) -> Write:
+        """Publish the snapshots and outcomes of one part under one marker, and give its write to the log."""
+        store, in_part = self.store, F.pmod(F.xxhash64(*SNAPSHOT), F.lit(self.parts)) == part
+        writes = store.log.stage_append(outcomes.where(in_part), number)
+        entry = writes[-1]
+        logged = store.log.read_writes([entry])
+        successes = logged.where(F.col("status") == SUCCESS)
         if not successes.isEmpty():
-            self._append(rows.join(successes, "file_id", "left_semi"), number)
-        self.store.log.publish(entry)
-        return outcomes
+            writes += store.stage(rows.where(is_kept()).join(successes, "file_id", "left_semi"), number)
+        if self.quarantine:
+            failures = logged.where(F.col("status") == FAILED).join(store.quarantine.read(), "file_id", "left_anti")
+            writes += store.quarantine.stage_append(_with_bodies(failures, files), number)
+        if self.before_commit:
+            self.before_commit(part)
+        store.publish(number, *writes)
+        return entry
 
-    def _append(self, rows: DataFrame, first_number: int) -> None:
-        for part in range(self.parts):
-            in_part = F.pmod(F.xxhash64(*SNAPSHOT), F.lit(self.parts)) == part
-            commit = self.store.stage(rows.where(in_part), first_number + part)
-            if self.before_commit:
-                self.before_commit(part)
-            self.store.loads.publish(commit)
+
+def likely_named(files: DataFrame, attempts: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Keep the files that `attempts` name, and few others, without a shuffle. `dates` are the attempts' dates."""
+    in_question = F.col("date_of_pull").isNull() | F.col("date_of_pull").isin(list(dates))
+    return IdFilter(attempts, "file_id").passed(files.where(in_question))
 
 
 def listed_funds(runs: DataFrame) -> DataFrame:
@@ -149,17 +171,24 @@ def select_funds(runs: DataFrame, funds: DataFrame) -> DataFrame:
     )
 
 
-def summarize(outcomes: DataFrame) -> DataFrame:
-    """Give the number and the sorted codes of funds for each of the three statuses, even an empty one."""
+def summarize(outcomes: DataFrame, etf_codes: Sequence[str] | None = None) -> DataFrame:
+    """Give the number and the codes of one run's funds for each of the three statuses, even an empty one.
+
+    Codes come in the order of `etf_codes`, if the run was given any, and otherwise sorted.
+    """
     statuses = outcomes.sparkSession.tvf.explode(F.lit(list(STATUSES))).toDF("status")
-    return (
-        outcomes.select("status", "etf_code")
-        .unionByName(statuses, allowMissingColumns=True)
-        .groupBy("status")
-        .agg(F.count("etf_code").alias("num_funds"), F.sort_array(F.collect_list("etf_code")).alias("codes"))
-        .withColumn("codes", F.when(F.col("num_funds") > 0, F.array_join("codes", ", ")).otherwise("None"))
-        .orderBy(F.array_position(F.lit(list(STATUSES)), F.col("status")))
+    place = F.array_position(F.lit(list(etf_codes or [])).cast("array<string>"), F.col("etf_code"))
+    summary = _count_and_list(outcomes.withColumn("place", place), statuses)
+    return summary.orderBy(F.array_position(F.lit(list(STATUSES)), F.col("status")))
+
+
+def summarize_runs(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
+    """Give what `summarize` gives for each of the `runs`, from the outcomes of `Ingest.requested`."""
+    places = runs.select("run_id", F.posexplode(F.array_distinct("etf_codes")).alias("place", "etf_code"))
+    statuses = runs.select(
+        "run_id", F.explode(F.lit(list(STATUSES))).alias("status"), utc_date("started_at").alias("date_of_pull")
     )
+    return _count_and_list(outcomes.join(places, ["run_id", "etf_code"], "left"), statuses)
 
 
 def failing_feeds(outcomes: DataFrame) -> DataFrame:
@@ -197,22 +226,37 @@ def _with_last_file(requests: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _named_files(files: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Give one copy of each file that some attempt names, with its `header_row`."""
-    named = attempts.select("file_id", "header_row").distinct()
-    # If the names can be broadcast, Spark moves the semi join ahead of the shuffle and spares it other bodies.
-    return distinct_files(files).join(named, "file_id", "left_semi").join(named, "file_id")
+def _count_and_list(outcomes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Count and list the codes of each row of `groups`, by their `place` and then by code point."""
+    listed = F.sort_array(F.collect_list(F.when(F.col("etf_code").isNotNull(), F.struct("place", "etf_code"))))
+    return (
+        outcomes.select(*groups.columns, "place", "etf_code")
+        .unionByName(groups, allowMissingColumns=True)
+        .groupBy(*groups.columns)
+        .agg(F.count("etf_code").alias("num_funds"), listed["etf_code"].alias("codes"))
+        .withColumn("codes", F.when(F.col("num_funds") > 0, F.array_join("codes", ", ")).otherwise("None"))
+    )
+
+
+def _with_bodies(failures: DataFrame, files: DataFrame) -> DataFrame:
+    """Give one copy of each file that failed, with its reason and cause."""
+    failures = materialize(failures.select(*FILE, "reason", *CAUSE).distinct())
+    named = distinct_files(likely_named(files, failures, pull_dates(failures)))
+    return named.join(failures.drop(*SNAPSHOT), "file_id")
 
 
-def _with_file_checks(rows: DataFrame) -> DataFrame:
-    """Add what decides a file's fate to each of its rows, which still lie together, so without a shuffle."""
-    file, position = Window.partitionBy("file_id"), Window.partitionBy("file_id", *POSITION)
-    return rows.withColumn("collides", collides(F.count("*").over(position))).withColumns(
-        {
-            "num_rows": F.count("*").over(file),
-            "has_duplicates": F.max("collides").over(file),
-            "speaks_for_file": F.col("source_row").eqNullSafe(F.min("source_row").over(file)),
-        }
+def _check_files(rows: DataFrame) -> DataFrame:
+    """Sum the rows of `clean_files_with_faults` up to what decides each file's fate."""
+    file = ["file_id", "fault", "diagnosis.cause", "diagnosis.record_number"]
+    return (
+        rows.groupBy(*file, *POSITION)
+        .agg(F.count_if(is_kept()).alias("copies"), F.count_if("over_cap").alias("cut"))
+        .groupBy("file_id", "fault", *CAUSE)
+        .agg(
+            F.sum("copies").alias("num_rows"),
+            F.sum("cut").alias("rows_cut"),
+            F.max(collides(F.col("copies"))).alias("has_duplicates"),
+        )
     )
 
 
@@ -223,7 +267,7 @@ def _decide(attempts: DataFrame) -> DataFrame:
         .when(F.col("stored"), ALREADY_LOADED)
         .when(F.col("file_id").isNull(), MISSING_FILE)
         .when(F.col("fault").isNotNull(), F.col("fault"))
-        .when(F.col("num_rows").isNull(), NO_ROWS)
+        .when(or_zero("num_rows") == 0, NO_ROWS)
         .when(F.col("date_of_pull").isNull(), NULL_KEY)
         .when(F.col("has_duplicates"), DUPLICATE_KEY)
     )
@@ -240,7 +284,9 @@ def _decide(attempts: DataFrame) -> DataFrame:
             *FILE,
             status.alias("status"),
             reason,
-            F.when(reason.isNull(), F.col("num_rows")).otherwise(0).alias("num_rows"),
+            F.when(status == FAILED, F.coalesce("cause", reason)).alias("cause"),
+            F.when(status == FAILED, F.col("record_number")).alias("record_number"),
+            *(F.when(reason.isNull(), F.col(count)).otherwise(0).alias(count) for count in ("num_rows", "rows_cut")),
             F.current_timestamp().alias("logged_at"),
         )
     )

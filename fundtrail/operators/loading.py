@@ -4,6 +4,8 @@ A snapshot needs a fund and a date, is stored at most once, and may not hold the
 name twice. One that breaks a rule is refused whole; it is never thinned to make it fit.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +22,13 @@ def collides(copies: Column) -> Column:
     return (copies > 1) & F.col("ticker").isNotNull() & F.col("name").isNotNull()
 
 
-def check_unique_key(rows: DataFrame, place: str = "source_row") -> DataFrame:
-    """Count each snapshot's `num_rows` and `duplicate_keys`, and find the `first_bad_row` by `place`."""
+def check_unique_key(rows: DataFrame, place: str = "source_row", per: Sequence[str] = SNAPSHOT) -> DataFrame:
+    """Count each snapshot's or file's `num_rows` and `duplicate_keys`, and find the `first_bad_row` by `place`."""
     copies = F.col("copies")
     return (
-        rows.groupBy(*SNAPSHOT, *POSITION)
+        rows.groupBy(*per, *POSITION)
         .agg(F.count("*").alias("copies"), F.min(place).alias("first"))
-        .groupBy(*SNAPSHOT)
+        .groupBy(*per)
         .agg(
             F.sum(copies).alias("num_rows"),
             F.count_if(collides(copies)).alias("duplicate_keys"),
@@ -66,10 +68,10 @@ def waiting_snapshots(files: DataFrame, holdings: DataFrame, funds: DataFrame) -
 def append_snapshots(store: HoldingsStore, rows: DataFrame) -> DataFrame:
     """Append the valid snapshots that the store lacks, and report on each one it lacked, with `stored_rows`.
 
-    Rows bring a `source_row`, or an `id` by which they are numbered. They are read twice, once for their
-    keys only, so materialize them first if they are costly to compute.
+    Rows bring a `source_row`, or an `id` by which they are numbered. Their keys are read several times, so
+    materialize them first if they are costly to compute.
     """
-    number = store.loads.next_number()
+    number = store.next_number()
     place = "source_row" if "source_row" in rows.columns else "id"
     stored = materialize(store.read().select(*SNAPSHOT).distinct())
     checked = check_unique_key(rows, place).join(stored, SNAPSHOT, "left_anti")
@@ -84,5 +86,5 @@ def append_snapshots(store: HoldingsStore, rows: DataFrame) -> DataFrame:
         if place == "id":
             fits = measured["largest"] <= max_group_rows(store.spark)
             accepted = number_rows(accepted, SNAPSHOT, ["id"], "source_row", fits)
-        store.loads.publish(store.stage(accepted, number))
+        store.publish(number, *store.stage(accepted, number))
     return report

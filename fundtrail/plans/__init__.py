@@ -1,6 +1,6 @@
 """Ready-made jobs over a data folder.
 
 Each is a function of `(spark, data_dir)` that reads the tables it needs, puts operators together and returns
-a DataFrame. Further arguments are keywords with defaults. Jobs that write take an `output` or `store`
-folder, and use a fresh one below `spark.checkpoint.dir` if it is not given.
+a DataFrame. Further arguments are keywords, and `examples` binds those that have no default. Jobs that write
+take an `output` or `store` folder, and use a fresh one below `spark.checkpoint.dir` if it is not given.
 """

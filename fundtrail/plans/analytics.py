@@ -13,7 +13,6 @@ from fundtrail.operators import (
     similarity,
     sketches,
 )
-from fundtrail.plans import defaults
 from fundtrail.session import output_folder
 from fundtrail.sources.committed import CommittedTable
 from fundtrail.sources.tables import read_holdings
@@ -27,7 +26,7 @@ def country_exposure(
 
 
 def country_exposure_shift(
-    spark: SparkSession, data_dir: str, *, old_date: str = defaults.OLD_DATE, new_date: str = defaults.NEW_DATE
+    spark: SparkSession, data_dir: str, *, old_date: str, new_date: str
 ) -> DataFrame:
     """Show how country weights moved between two dates, and how much came from buying in or selling out."""
     return exposure.country_exposure_shift(read_holdings(spark, data_dir), old_date, new_date)

@@ -2,17 +2,27 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from fundtrail.plans import analytics, feed, history, ingest, models, reports, streams
+from fundtrail.plans import analytics, examples, feed, history, ingest, models, reports, streams
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Give every public function of the job modules under its own name."""
+    return _functions_of(ingest, feed, history, analytics, reports, streams, models)
+
+
+def example_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Give every job in a form that runs on a sample data set without further arguments."""
+    return all_jobs() | _functions_of(examples)
+
+
+def _functions_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: job
-        for module in (ingest, feed, history, analytics, reports, streams, models)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }

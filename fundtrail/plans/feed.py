@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.operators import cleaning, feed_quality
-from fundtrail.operators.cleaning import DEFAULT_ROW_CAP, CleaningRules
+from fundtrail.operators.cleaning import USUAL_ROW_CAP, CleaningRules
 from fundtrail.session import output_folder
 from fundtrail.sources import provider_files
 from fundtrail.sources.landing import read_landing
@@ -17,7 +17,7 @@ def scan_holdings_csv(spark: SparkSession, data_dir: str, *, landing: str | None
 
 
 def malformed_files(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
-    """List the files of registered funds that cannot be read as CSV."""
+    """List the files of registered funds that cannot be read as CSV, and say why."""
     return provider_files.malformed_files(*_files_and_funds(spark, data_dir, landing))
 
 
@@ -25,7 +25,7 @@ def clean_holdings(
     spark: SparkSession,
     data_dir: str,
     *,
-    max_rows: int | None = DEFAULT_ROW_CAP,
+    max_rows: int | None = USUAL_ROW_CAP,
     thousands: bool = False,
     landing: str | None = None,
 ) -> DataFrame:
@@ -33,7 +33,7 @@ def clean_holdings(
     return cleaning.clean_files(*_files_and_funds(spark, data_dir, landing), CleaningRules(max_rows, thousands))
 
 
-def clean_raw_records(spark: SparkSession, data_dir: str, *, max_rows: int | None = DEFAULT_ROW_CAP) -> DataFrame:
+def clean_raw_records(spark: SparkSession, data_dir: str, *, max_rows: int | None = USUAL_ROW_CAP) -> DataFrame:
     """Clean the archive of already split records into typed holdings rows."""
     records = cleaning.archive_records(read_table(spark, data_dir, "raw_records"))
     return cleaning.clean_records(records, CleaningRules(max_rows))
@@ -45,11 +45,13 @@ def clean_raw_records_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_records(records, cleaning.LOSSLESS)
 
 
-def cleaning_audit(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def cleaning_audit(
+    spark: SparkSession, data_dir: str, *, max_rows: int | None = USUAL_ROW_CAP, output: str | None = None
+) -> DataFrame:
     """Account for every archived record that cleaning drops, and save those with their reason."""
-    archive = read_table(spark, data_dir, "raw_records")
+    archive, rules = read_table(spark, data_dir, "raw_records"), CleaningRules(max_rows)
     quarantine = feed_quality.quarantine_table(spark, output_folder(spark, output, "quarantine"))
-    quarantine.replace(feed_quality.with_drop_reason(archive).where(F.col("reason").isNotNull()))
+    quarantine.replace(feed_quality.with_drop_reason(archive, rules).where(F.col("reason").isNotNull()))
     return feed_quality.cleaning_audit(archive, quarantine.read())
 
 
@@ -75,10 +77,12 @@ def header_drift(spark: SparkSession, data_dir: str, *, landing: str | None = No
     return feed_quality.header_drift(*_files_and_funds(spark, data_dir, landing))
 
 
-def reconcile_skipped_files(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
+def reconcile_skipped_files(
+    spark: SparkSession, data_dir: str, *, max_rows: int | None = USUAL_ROW_CAP, landing: str | None = None
+) -> DataFrame:
     """Find restatements that ingest ignores, by comparing files for stored snapshots with the stored rows."""
     holdings = read_table(spark, data_dir, "holdings")
-    return feed_quality.reconcile_files(*_files_and_funds(spark, data_dir, landing), holdings)
+    return feed_quality.reconcile_files(*_files_and_funds(spark, data_dir, landing), holdings, CleaningRules(max_rows))
 
 
 def _files_and_funds(spark: SparkSession, data_dir: str, landing: str | None) -> tuple[DataFrame, DataFrame]:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.operators import comparison, coverage, history_quality, requests, search, snapshots
-from fundtrail.plans import defaults
 from fundtrail.sources.tables import read_holdings, read_table
 
 
@@ -13,7 +12,7 @@ def latest_holdings(spark: SparkSession, data_dir: str, *, etf_code: str | None
 
 
 def holdings_on_date(
-    spark: SparkSession, data_dir: str, *, date_of_pull: str = defaults.OLD_DATE, etf_code: str | None = None
+    spark: SparkSession, data_dir: str, *, date_of_pull: str, etf_code: str | None = None
 ) -> DataFrame:
     """Give the holdings as pulled on one exact date."""
     return snapshots.holdings_on_date(read_holdings(spark, data_dir), date_of_pull, etf_code)
@@ -36,8 +35,8 @@ def bond_history(
     data_dir: str,
     *,
     ticker: str | None = None,
-    name: str | None = defaults.NAME_FRAGMENT,
-    etf_code: str | None = defaults.FUND,
+    name: str | None = None,
+    etf_code: str | None = None,
 ) -> DataFrame:
     """Track the bonds that match a ticker, a name fragment and a fund across all pull dates."""
     return search.bond_history(read_holdings(spark, data_dir), ticker, name, etf_code)
@@ -47,8 +46,8 @@ def snapshot_diff(
     spark: SparkSession,
     data_dir: str,
     *,
-    old_date: str = defaults.OLD_DATE,
-    new_date: str = defaults.NEW_DATE,
+    old_date: str,
+    new_date: str,
     etf_code: str | None = None,
 ) -> DataFrame:
     """Compare holdings between two dates, with each position's change in weight and yield."""
@@ -59,8 +58,8 @@ def snapshot_diff_summary(
     spark: SparkSession,
     data_dir: str,
     *,
-    old_date: str = defaults.OLD_DATE,
-    new_date: str = defaults.NEW_DATE,
+    old_date: str,
+    new_date: str,
     etf_code: str | None = None,
 ) -> DataFrame:
     """Count each fund's new, removed and changed holdings between two dates."""
@@ -71,8 +70,8 @@ def top_weight_changes(
     spark: SparkSession,
     data_dir: str,
     *,
-    old_date: str = defaults.OLD_DATE,
-    new_date: str = defaults.NEW_DATE,
+    old_date: str,
+    new_date: str,
     top_n: int = 20,
     etf_code: str | None = None,
 ) -> DataFrame:
@@ -103,7 +102,7 @@ def snapshot_diff_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_comparisons(read_holdings(spark, data_dir), asked)
 
 
-def fund_dates(spark: SparkSession, data_dir: str, *, etf_code: str = defaults.FUND) -> DataFrame:
+def fund_dates(spark: SparkSession, data_dir: str, *, etf_code: str) -> DataFrame:
     """List the dates stored for one fund, with their row counts."""
     return coverage.fund_dates(read_holdings(spark, data_dir), etf_code)
 

@@ -1,6 +1,7 @@
 """Jobs that load files and history into a store.
 
 `store` is its folder, a fresh one if not given. Unless a job says otherwise, a new store starts as `holdings`.
+`max_rows` caps the rows kept per file, and None lifts the cap; the store's log says how many were cut.
 """
 
 from collections.abc import Sequence
@@ -11,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.functions.dates import as_date, utc_date
-from fundtrail.operators import cleaning, coverage, ingest, loading, snapshots
-from fundtrail.operators.ingest import Ingest
+from fundtrail.operators import cleaning, coverage, ingest, loading, restating, snapshots
+from fundtrail.operators.cleaning import USUAL_ROW_CAP, CleaningRules
+from fundtrail.operators.ingest import OUTCOME, Ingest
 from fundtrail.operators.position_master import PositionMaster
-from fundtrail.plans import defaults
 from fundtrail.scaling.lineage import materialize
 from fundtrail.schema import SNAPSHOT
 from fundtrail.session import new_work_folder, output_folder
+from fundtrail.sources.provider_files import CAUSE, FILE
 from fundtrail.sources.registry import FundRegistry
 from fundtrail.sources.store import HoldingsStore
 from fundtrail.sources.tables import read_table, table_path
@@ -29,45 +31,98 @@ def ingest_daily_run(
     spark: SparkSession,
     data_dir: str,
     *,
-    date_of_pull: str = defaults.PULL_DATE,
+    date_of_pull: str,
     etf_codes: Sequence[str] | None = None,
+    max_rows: int | None = USUAL_ROW_CAP,
     store: str | None = None,
 ) -> DataFrame:
     """Load one pull date for every registered fund, or for some, and report what happened to each."""
-    files = read_table(spark, data_dir, "holdings_files")
-    return _ingest(spark, data_dir, store).daily(files, date_of_pull, etf_codes)
+    outcomes = _ingest(spark, data_dir, store, max_rows).daily(_files(spark, data_dir), date_of_pull, etf_codes)
+    return outcomes.select(*SNAPSHOT, *OUTCOME)
 
 
 def ingest_summary(
-    spark: SparkSession, data_dir: str, *, date_of_pull: str = defaults.PULL_DATE, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    date_of_pull: str,
+    etf_codes: Sequence[str] | None = None,
+    max_rows: int | None = USUAL_ROW_CAP,
+    store: str | None = None,
 ) -> DataFrame:
     """Do the daily run and give the number and codes of funds that succeeded, were skipped or failed."""
-    return ingest.summarize(ingest_daily_run(spark, data_dir, date_of_pull=date_of_pull, store=store))
+    outcomes = _ingest(spark, data_dir, store, max_rows).daily(_files(spark, data_dir), date_of_pull, etf_codes)
+    return ingest.summarize(outcomes, etf_codes)
 
 
-def ingest_requested_runs(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def ingest_requested_runs(
+    spark: SparkSession, data_dir: str, *, max_rows: int | None = USUAL_ROW_CAP, store: str | None = None
+) -> DataFrame:
     """Carry out all scheduled and manual runs against one store, with an outcome per run and fund."""
-    runs, files = read_table(spark, data_dir, "run_requests"), read_table(spark, data_dir, "holdings_files")
-    return _ingest(spark, data_dir, store).requested(runs, files)
+    runs = read_table(spark, data_dir, "run_requests")
+    outcomes = _ingest(spark, data_dir, store, max_rows).requested(runs, _files(spark, data_dir))
+    return outcomes.select("run_id", *SNAPSHOT, *OUTCOME)
+
+
+def summarize_requested_runs(
+    spark: SparkSession, data_dir: str, *, max_rows: int | None = USUAL_ROW_CAP, store: str | None = None
+) -> DataFrame:
+    """Carry out all scheduled and manual runs, and close each with a summary of the funds that it asked for."""
+    outcomes = ingest_requested_runs(spark, data_dir, max_rows=max_rows, store=store)
+    return ingest.summarize_runs(outcomes, read_table(spark, data_dir, "run_requests"))
 
 
-def ingest_backfill(spark: SparkSession, data_dir: str, *, parts: int = 1, store: str | None = None) -> DataFrame:
+def ingest_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    parts: int = 1,
+    max_rows: int | None = USUAL_ROW_CAP,
+    store: str | None = None,
+) -> DataFrame:
     """Load every landed file of every fund and date, with an outcome per file."""
-    backfill = replace(_ingest(spark, data_dir, store), parts=parts)
-    return backfill.backfill(read_table(spark, data_dir, "holdings_files"))
+    loader = replace(_ingest(spark, data_dir, store, max_rows), parts=parts)
+    return loader.backfill(_files(spark, data_dir)).select(*FILE, *OUTCOME)
+
+
+def quarantine_failed_files(
+    spark: SparkSession, data_dir: str, *, max_rows: int | None = USUAL_ROW_CAP, store: str | None = None
+) -> DataFrame:
+    """Load every landed file, and set the failed ones aside with a cause that tells a moved header from a cut file."""
+    loader = replace(_ingest(spark, data_dir, store, max_rows), quarantine=True)
+    outcomes = loader.backfill(_files(spark, data_dir))
+    return outcomes.where(F.col("status") == ingest.FAILED).select(*FILE, "reason", *CAUSE)
+
+
+def apply_restatements(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+    """Replace stored snapshots by the files restated since, keep the old rows for audit, and list all snapshots."""
+    target = _store(spark, data_dir, store)
+    restating.apply_restatements(target, _files(spark, data_dir), read_table(spark, data_dir, "funds"))
+    return restating.restatement_overview(target)
 
 
 def ingest_incremental(
-    spark: SparkSession, data_dir: str, *, deliveries: int = 3, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    deliveries: int = 3,
+    max_rows: int | None = USUAL_ROW_CAP,
+    store: str | None = None,
 ) -> DataFrame:
     """Load files as a stream that is restarted between deliveries, and give the rows it added to the store."""
-    job = IngestStream(_ingest(spark, data_dir, store), new_work_folder(spark, "ingest-stream"))
-    replay(job, Feed("files", read_table(spark, data_dir, "holdings_files"), "landed_at"), deliveries=deliveries)
-    return job.result().drop("created_at")
+    job = IngestStream(_ingest(spark, data_dir, store, max_rows), new_work_folder(spark, "ingest-stream"))
+    replay(job, Feed("files", _files(spark, data_dir), "landed_at"), deliveries=deliveries)
+    return job.result().drop("id", "created_at")
 
 
 def ingest_resume_after_stop(
-    spark: SparkSession, data_dir: str, *, parts: int = 2, stop_at_part: int = 1, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    parts: int = 2,
+    stop_at_part: int = 1,
+    max_rows: int | None = USUAL_ROW_CAP,
+    store: str | None = None,
 ) -> DataFrame:
     """Rehearse recovery: cut a backfill off while it writes, run it again, and list the store's snapshots.
 
@@ -78,7 +133,7 @@ def ingest_resume_after_stop(
         if part == stop_at_part:
             raise InterruptedError
 
-    loader, files = _ingest(spark, data_dir, store), read_table(spark, data_dir, "holdings_files")
+    loader, files = _ingest(spark, data_dir, store, max_rows), _files(spark, data_dir)
     with suppress(InterruptedError):
         replace(loader, parts=parts, before_commit=stop).backfill(files)
     loader.backfill(files)
@@ -90,13 +145,15 @@ def ingest_resume_after_stop(
     return marked.select(*stored.columns, (~F.col("stored")).alias("is_new"))
 
 
-def ingest_added_funds(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def ingest_added_funds(
+    spark: SparkSession, data_dir: str, *, max_rows: int | None = USUAL_ROW_CAP, store: str | None = None
+) -> DataFrame:
     """Backfill, apply the registry edits, backfill again, and list what only the second run could load."""
-    loader, files = _ingest(spark, data_dir, store), read_table(spark, data_dir, "holdings_files")
+    loader, files = _ingest(spark, data_dir, store, max_rows), _files(spark, data_dir)
     registry = loader.store.registry.start_with(loader.funds)
-    first = Ingest(loader.store, registry.read()).backfill(files)
+    first = replace(loader, funds=registry.read()).backfill(files)
     registry.apply(read_table(spark, data_dir, "fund_edits"))
-    second = Ingest(loader.store, registry.read()).backfill(files)
+    second = replace(loader, funds=registry.read()).backfill(files)
     return (
         second.where(F.col("status") == ingest.SUCCESS)
         .join(first.select("file_id", F.col("reason").alias("earlier_reason")), "file_id")
@@ -105,17 +162,24 @@ def ingest_added_funds(spark: SparkSession, data_dir: str, *, store: str | None
 
 
 def ingest_then_top_holdings(
-    spark: SparkSession, data_dir: str, *, top_n: int = snapshots.DEFAULT_TOP_N, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    top_n: int = snapshots.DEFAULT_TOP_N,
+    max_rows: int | None = USUAL_ROW_CAP,
+    store: str | None = None,
 ) -> DataFrame:
     """Load every landed file, then read each fund's largest holdings from the same store."""
-    loader = _ingest(spark, data_dir, store)
-    loader.backfill(read_table(spark, data_dir, "holdings_files"))
+    loader = _ingest(spark, data_dir, store, max_rows)
+    loader.backfill(_files(spark, data_dir))
     return snapshots.top_holdings(loader.store.read(), top_n)
 
 
-def failing_feeds(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def failing_feeds(
+    spark: SparkSession, data_dir: str, *, max_rows: int | None = None, store: str | None = None
+) -> DataFrame:
     """Load every landed file, and list the funds whose latest pull dates all failed, with the reasons."""
-    return ingest.failing_feeds(ingest_backfill(spark, data_dir, store=store))
+    return ingest.failing_feeds(ingest_backfill(spark, data_dir, max_rows=max_rows, store=store))
 
 
 def fund_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,26 +204,30 @@ def skip_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_holdings_store(
-    spark: SparkSession, data_dir: str, *, bulk_before: str = defaults.OLD_DATE, store: str | None = None
+    spark: SparkSession, data_dir: str, *, bulk_before: str, store: str | None = None
 ) -> DataFrame:
     """Move the history into an empty store, first the bulk and then whatever is missing, and read it back."""
     holdings, path = read_table(spark, data_dir, "holdings"), output_folder(spark, store, "store")
     bulk = holdings.where(F.col("date_of_pull") < as_date(bulk_before))
     for offer in (bulk, holdings):
         loading.append_snapshots(HoldingsStore.create(spark, path), offer)
-    return HoldingsStore(spark, path).loads.read()
+    return HoldingsStore(spark, path).loads.read().drop("id")
 
 
-def reject_duplicate_keys(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def reject_duplicate_keys(
+    spark: SparkSession, data_dir: str, *, max_rows: int | None = USUAL_ROW_CAP, store: str | None = None
+) -> DataFrame:
     """Load the cleaned archive into an empty store, and show which snapshots are refused for a repeated bond."""
     target = HoldingsStore.create(spark, output_folder(spark, store, "store"))
-    return loading.append_snapshots(target, _cleaned_archive(spark, data_dir))
+    return loading.append_snapshots(target, _cleaned_archive(spark, data_dir, max_rows))
 
 
-def append_snapshots(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def append_snapshots(
+    spark: SparkSession, data_dir: str, *, max_rows: int | None = None, store: str | None = None
+) -> DataFrame:
     """Extend the history with the cleaned archive's new, valid snapshots, and give each fund's coverage after."""
     target = _store(spark, data_dir, store)
-    loading.append_snapshots(target, _cleaned_archive(spark, data_dir))
+    loading.append_snapshots(target, _cleaned_archive(spark, data_dir, max_rows))
     return coverage.fund_stats(target.read())
 
 
@@ -174,7 +242,7 @@ def merge_position_master(
     spark: SparkSession,
     data_dir: str,
     *,
-    boundaries: Sequence[str] = defaults.LOAD_BOUNDARIES,
+    boundaries: Sequence[str],
     output: str | None = None,
 ) -> DataFrame:
     """Build the table of every position ever held, merging loads that are cut by their UTC date of storing."""
@@ -192,10 +260,14 @@ def _store(spark: SparkSession, data_dir: str, store: str | None) -> HoldingsSto
     return HoldingsStore.create(spark, output_folder(spark, store, "store"), table_path(data_dir, "holdings"))
 
 
-def _ingest(spark: SparkSession, data_dir: str, store: str | None) -> Ingest:
-    return Ingest(_store(spark, data_dir, store), read_table(spark, data_dir, "funds"))
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "holdings_files")
+
+
+def _ingest(spark: SparkSession, data_dir: str, store: str | None, max_rows: int | None) -> Ingest:
+    return Ingest(_store(spark, data_dir, store), read_table(spark, data_dir, "funds"), CleaningRules(max_rows))
 
 
-def _cleaned_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def _cleaned_archive(spark: SparkSession, data_dir: str, max_rows: int | None) -> DataFrame:
     records = cleaning.archive_records(read_table(spark, data_dir, "raw_records"))
-    return materialize(cleaning.clean_records(records), bulk=True)
+    return materialize(cleaning.clean_records(records, CleaningRules(max_rows)), bulk=True)

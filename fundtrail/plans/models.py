@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.models import anomalies, comovement, exits, peer_groups, regressions, sectors, yields
 from fundtrail.models.evaluation import Evaluated
-from fundtrail.plans import defaults
 from fundtrail.session import output_folder
 from fundtrail.sources.committed import CommittedTable
 from fundtrail.sources.tables import read_holdings
@@ -55,16 +54,19 @@ def impute_missing_yields(spark: SparkSession, data_dir: str, *, output: str | N
     return _report(estimated, output, "yield-estimates").select("id", "held_out", "estimated_ytm")
 
 
-def classify_missing_sectors(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def classify_missing_sectors(
+    spark: SparkSession, data_dir: str, *, word_slots: int = sectors.WORD_SLOTS, output: str | None = None
+) -> DataFrame:
     """Fill in blank sectors from position names, and report the held-out accuracy beside a baseline's."""
-    return _report(sectors.classify_missing_sectors(read_holdings(spark, data_dir)), output, "sector-guesses")
+    guessed = sectors.classify_missing_sectors(read_holdings(spark, data_dir), word_slots)
+    return _report(guessed, output, "sector-guesses")
 
 
 def predict_position_exits(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: str = defaults.OLD_DATE,
+    as_of: str,
     horizon_days: int = 30,
     output: str | None = None,
 ) -> DataFrame:

@@ -1,18 +1,22 @@
 """Plain DuckDB SQL that states what the jobs return, with no thought for scale. The tests compare the two.
 
 A file is named for what it computes, and `${name}` in it stands for the statement in another file.
+`$row_cap` is the usual limit on the rows kept per file, except within `${uncapped name}`.
 """
 
 import re
 from importlib.resources import files
 
+from fundtrail.operators.cleaning import USUAL_ROW_CAP
+
 
 def has_statement(name: str) -> bool:
     """Tell whether there is SQL for a result. Estimates and learnt models have none."""
     return files(__name__).joinpath(f"{name}.sql").is_file()
 
 
-def statement(name: str) -> str:
+def statement(name: str, capped: bool = True) -> str:
     """Give one self-contained query over views named like the input tables."""
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda part: f"(\n{statement(part[1])})", text)
+    text = text.replace("$row_cap", str(USUAL_ROW_CAP) if capped else "'infinity'::DOUBLE")
+    return re.sub(r"\$\{(uncapped )?(\w+)\}", lambda part: f"(\n{statement(part[2], capped and not part[1])})", text)

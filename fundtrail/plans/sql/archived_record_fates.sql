@@ -8,7 +8,7 @@ SELECT etf_code, date_of_pull, source_row, texts, numbers,
        CASE WHEN NOT has_weight THEN 'no_weight_column'
             WHEN numbers[1] = 0 THEN 'zero_weight'
             WHEN count(*) FILTER (has_weight AND numbers[1] IS DISTINCT FROM 0)
-                     OVER (PARTITION BY etf_code, date_of_pull ORDER BY source_row) > 1000 THEN 'over_cap'
+                     OVER (PARTITION BY etf_code, date_of_pull ORDER BY source_row) > $row_cap THEN 'over_cap'
             WHEN 2 * (list_count(texts[:5]) + list_count(numbers) + 2) < present + 2 THEN 'sparse'
             ELSE 'kept' END AS fate
 FROM typed

@@ -4,7 +4,7 @@ WITH typed AS (
     FROM ${file_records}, ${text_rules} WHERE has_weight
 ), capped AS (
     SELECT * FROM typed WHERE numbers[1] IS DISTINCT FROM 0
-    QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY source_row) <= 1000
+    QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY source_row) <= $row_cap
 )
 SELECT file_id, etf_code, date_of_pull, source_row,
        texts[1] AS ticker, texts[2] AS name, texts[3] AS location, texts[4] AS sector, texts[5] AS maturity,

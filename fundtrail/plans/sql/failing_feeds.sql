@@ -1,7 +1,7 @@
 WITH outcomes AS (
     SELECT *, max(date_of_pull) FILTER (reason IS NULL OR reason = 'already_loaded') OVER (PARTITION BY etf_code)
                   AS last_good_date
-    FROM ${ingest_backfill}
+    FROM ${uncapped ingest_backfill}
 )
 SELECT etf_code, last_good_date, count(DISTINCT date_of_pull) AS failed_dates,
        list_sort(list(DISTINCT reason)) AS reasons

@@ -1 +1,2 @@
-SELECT file_id, etf_code, date_of_pull FROM ${opened_files} WHERE malformed
+SELECT file_id, etf_code, date_of_pull, cause, record_number
+FROM ${opened_files} JOIN ${file_causes} USING (file_id) WHERE malformed

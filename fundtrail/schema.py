@@ -54,24 +54,29 @@ def _table(**columns: DataType) -> StructType:
 _SNAPSHOT = {"etf_code": StringType(), "date_of_pull": DateType()}
 _VALUES = dict.fromkeys(TEXT_HEADERS, StringType()) | dict.fromkeys(NUMBER_HEADERS, DoubleType())
 _FUND = {"etf_code": StringType(), "name": StringType(), "url": StringType(), "header_row": IntegerType()}
+_FAILURE = {"reason": StringType(), "cause": StringType(), "record_number": IntegerType()}
 
 FUNDS = _table(**_FUND)
 FUND_EDITS = _table(edit_id=LongType(), **_FUND, edited_at=TimestampType())
 
-# What every analysis reads. `id` orders the rows of a snapshot and need only be unique within it.
+# What every analysis reads. `id` is unique, and orders the rows of a snapshot.
 HOLDINGS = _table(id=LongType(), **_SNAPSHOT, **_VALUES, created_at=TimestampType())
-# What the store writes. `source_row` is the record's place in its file, so no global counter is needed.
-STORED_HOLDINGS = _table(**_SNAPSHOT, source_row=IntegerType(), **_VALUES, created_at=TimestampType())
+# What the store writes. `source_row` is the record's place in its file.
+STORED_HOLDINGS = _table(id=LongType(), **_SNAPSHOT, source_row=IntegerType(), **_VALUES, created_at=TimestampType())
+SUPERSEDED_HOLDINGS = StructType([*HOLDINGS, StructField("file_id", LongType())])
+RESTATEMENTS = _table(**_SNAPSHOT, file_id=LongType(), superseded_rows=LongType(), first_id=LongType())
 
 LANDED_FILES = _table(file_id=LongType(), **_SNAPSHOT, landed_at=TimestampType(), body=StringType())
+QUARANTINED_FILES = StructType([*LANDED_FILES, *_table(**_FAILURE)])
 RAW_RECORDS = _table(**_SNAPSHOT, source_row=IntegerType(), **{raw(c): StringType() for c in VALUE_COLUMNS})
 INGEST_LOG = _table(
     run_id=LongType(),
     file_id=LongType(),
     **_SNAPSHOT,
     status=StringType(),
-    reason=StringType(),
+    **_FAILURE,
     num_rows=LongType(),
+    rows_cut=LongType(),
     logged_at=TimestampType(),
 )
 

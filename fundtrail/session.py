@@ -8,14 +8,7 @@ from pyspark.sql import SparkSession
 # Without this, Spark leaves a skewed join unsplit whenever the next step could reuse its partitioning.
 _JOB_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
-_SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Streams keep state for arbitrarily late rows, which must not live on the executors' heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_SESSION_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
 MAX_GROUP_ROWS = "spark.fundtrail.maxGroupRows"
 MAX_TILE_SIDE = "spark.fundtrail.maxTileSide"

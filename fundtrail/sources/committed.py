@@ -1,159 +1,218 @@
 """Tables whose writes appear whole or not at all, on plain Parquet files.
 
-Every write goes to a new folder, and an empty marker file is created once Spark has finished it::
+Every write goes to a new folder, and counts once a marker file names it::
 
-    <path>/data/commit=3/write=<id>/part-*.parquet
-    <path>/_commits/3.<id>.delta
+    <path>/<table>/commit=3/write=<id>/part-*.parquet
+    <path>/_commits/3
 
-Readers list the markers, so a write that was cut off is never seen, and a DataFrame keeps showing the table
-as it was when it was read. Nothing is overwritten or deleted, and no atomic rename of folders is needed.
+A marker lists all writes that are in force, so a reader opens only the last one. It is named by its number
+alone, so of two writers only one can create it. Tables at one path share their markers and can change together.
+Nothing is overwritten or deleted, and a DataFrame keeps showing a table as it was when it was read.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fundtrail import filesystem
+from fundtrail.scaling.lineage import materialize_and_measure
 
-DELTA, FULL = "delta", "full"
-
-_MAX_DELTAS = 16
+# Beyond this many writes, a table's newest ones are folded together.
+_MAX_WRITES = 16
+_BUCKETS = 16
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed while this one was writing; nothing of this write is visible."""
 
 
-class Commit(NamedTuple):
-    """One write. A `FULL` one supersedes all before it, a `DELTA` adds to them."""
+class Write(NamedTuple):
+    """A folder of rows, and the ids of the writes whose place it takes."""
 
+    table: str
     number: int
     write_id: str
-    kind: str
+    replaces: Sequence[str] = ()
+
+    @property
+    def subfolder(self) -> str:
+        return f"commit={self.number}/write={self.write_id}"
 
 
 class CommitLog:
-    """The markers of the finished writes below a path, for one writer at a time."""
+    """The markers below a path, numbered from 0 without gaps."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-
-    def commits(self) -> list[Commit]:
-        """List the finished writes, oldest first."""
-        markers = (name.split(".") for name in filesystem.list_names(self.spark, f"{self.path}/_commits"))
-        return sorted(Commit(int(number), write_id, kind) for number, write_id, kind in markers)
+        self._markers_seen = 0
 
     def next_number(self) -> int:
-        """The number that the next commit takes unless it is given one."""
-        return max((commit.number for commit in self.commits()), default=-1) + 1
+        """The number of the next commit, found by probing in growing steps instead of listing all markers."""
+        step = 1
+        while step:
+            if filesystem.exists(self.spark, self._marker(self._markers_seen + step - 1)):
+                self._markers_seen, step = self._markers_seen + step, step * 2
+            else:
+                step //= 2
+        return self._markers_seen
 
     def lacks(self, number: int) -> bool:
         """Tell whether a commit of this number is still to be made."""
         return number >= self.next_number()
 
-    def begin(self, kind: str = DELTA, number: int | None = None) -> Commit:
-        """Name a write that is about to start."""
-        return Commit(self.next_number() if number is None else number, uuid.uuid4().hex, kind)
+    def in_force(self, before: int | None = None) -> list[Write]:
+        """List the writes of all tables that count now, or did before some commit, oldest first."""
+        before = self.next_number() if before is None else before
+        listed = json.loads(filesystem.read_file(self.spark, self._marker(before - 1)))["in_force"] if before else []
+        return [Write(*write) for write in listed]
+
+    def publish(self, number: int, *writes: Write) -> None:
+        """Make finished writes visible together, unless another writer has taken this number."""
+        replaced = {write_id for write in writes for write_id in write.replaces}
+        marker = {
+            "in_force": [write[:3] for write in (*self.in_force(number), *writes) if write.write_id not in replaced],
+            "appended": {write.table: write.subfolder for write in writes if not write.replaces},
+        }
+        try:
+            filesystem.create_file(self.spark, self._marker(number), json.dumps(marker))
+        except FileExistsError as taken:
+            raise ConcurrentWriteError(f"{self.path} already has commit {number}; run again") from taken
 
-    def publish(self, commit: Commit) -> None:
-        """Make a finished write visible, unless the log has moved on since its number was taken."""
-        if not self.lacks(commit.number):
-            raise ConcurrentWriteError(f"{self.path} already has commit {commit.number}; run again")
-        filesystem.create_file(self.spark, f"{self.path}/_commits/{'.'.join(map(str, commit))}")
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_commits/{number}"
 
 
 class CommittedTable(CommitLog):
     """A table with a fixed schema that is appended to or replaced."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        name: str = "data",
+    ):
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
+        self.name = name
+
+    def writes(self) -> list[Write]:
+        """List the writes that make up the table, oldest first."""
+        return [write for write in self.in_force() if write.table == self.name]
 
     def read(self) -> DataFrame:
         """Read the table as it is now. One that was never written has no rows and the full schema."""
-        return self._load(self._live_commits()).drop("commit")
+        return self.read_writes(self.in_force())
 
-    def read_commit(self, commit: Commit) -> DataFrame:
-        """Read the rows of one write, published or only staged."""
-        return self._load([commit]).drop("commit")
+    def read_writes(self, writes: Sequence[Write]) -> DataFrame:
+        """Read what some writes, published or only staged, hold for this table."""
+        return self._resolve(self._load(writes))
 
     def read_stream(self) -> DataFrame:
-        """Stream an append-only table's writes up to now. Restarted on a later call, a job gets the new ones."""
-        filesystem.create_folder(self.spark, f"{self.path}/data")
-        published = ",".join(_subfolder(commit) for commit in self.commits())
+        """Stream what was appended up to now, each row once. Restarted on a later call, a job gets the new rows."""
+        folder, appended = f"{self.path}/{self.name}", []
+        filesystem.create_folder(self.spark, folder)
+        if count := self.next_number():
+            markers = self.spark.read.json(list(map(self._marker, range(count))), "appended map<string, string>")
+            appended = markers.agg(F.collect_list(F.try_element_at("appended", F.lit(self.name)))).first()[0]
         schema = StructType([*self.schema, StructField("commit", LongType()), StructField("write", StringType())])
         # A write may be published long after its files were made, so none is ever too old to be read.
-        reader = self.spark.readStream.schema(schema).options(basePath=f"{self.path}/data", maxFileAge="36500d")
-        return reader.parquet(f"{self.path}/data/{{{published or 'none'}}}").select(*self.schema.names)
+        reader = self.spark.readStream.schema(schema).options(basePath=folder, maxFileAge="36500d")
+        return reader.parquet(f"{folder}/{{{','.join(appended) or 'none'}}}").select(*self.schema.names)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows."""
-        self.publish(self.stage(rows, DELTA, number))
+        number = self.next_number() if number is None else number
+        self.publish(number, *self.stage_append(rows, number))
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make these rows the whole table. They may be computed from the table itself."""
-        self.publish(self.stage(rows, FULL, number))
-
-    def stage(self, rows: DataFrame, kind: str = DELTA, number: int | None = None) -> Commit:
-        """Write rows where no reader looks until the returned commit is published."""
-        commit = self.begin(kind, number)
-        rows.select(*self.schema.names).to(self.schema.toNullable()).write.parquet(
-            self._folder(commit), partitionBy=self.partition_by
-        )
-        return commit
-
-    def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/data/{_subfolder(commit)}"
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        return commits[max((i for i, commit in enumerate(commits) if commit.kind == FULL), default=0) :]
-
-    def _load(self, commits: Sequence[Commit]) -> DataFrame:
-        """Read some writes, with each row's `commit` number."""
-        schema = StructType([*self.schema, StructField("commit", LongType())])
-        if not commits:
+        number = self.next_number() if number is None else number
+        self.publish(number, self.stage(rows, number, self.writes()))
+
+    def stage(self, rows: DataFrame, number: int, replacing: Sequence[Write] = ()) -> Write:
+        """Write rows where no reader looks until the returned write is published."""
+        write = Write(self.name, number, uuid.uuid4().hex, [earlier.write_id for earlier in replacing])
+        conformed = rows.select(*self.schema.names).to(self.schema.toNullable())
+        self._arrange(conformed).write.parquet(self._folder(write), partitionBy=self.partition_by)
+        return write
+
+    def stage_append(self, rows: DataFrame, number: int) -> list[Write]:
+        """Stage further rows, as the last of the writes returned. Before it comes a fold, if one is due."""
+        return [*self._stage_fold(), self.stage(rows, number)]
+
+    def _stage_fold(self) -> list[Write]:
+        """If there are many writes, rewrite the newest as one.
+
+        The fold reaches back only to a write that is no larger than all after it. So a row is rewritten a
+        logarithmic number of times, and a large old write is left alone.
+        """
+        writes = self.writes()
+        if len(writes) < _MAX_WRITES:
+            return []
+        sizes = [filesystem.size_of(self.spark, self._folder(write)) for write in writes]
+        first = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        return [self.stage(self.read_writes(writes[first:]), writes[-1].number, writes[first:])]
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Give each partition as many well-sized files as it needs, however uneven they are."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _resolve(self, loaded: DataFrame) -> DataFrame:
+        return loaded.select(*self.schema.names)
+
+    def _folder(self, write: Write) -> str:
+        return f"{self.path}/{self.name}/{write.subfolder}"
+
+    def _load(self, writes: Sequence[Write]) -> DataFrame:
+        """Read some writes, with each row's `commit` number and its partition."""
+        extra = ["commit", *(column for column in self.partition_by if column not in self.schema.names)]
+        schema = StructType([*self.schema, *(StructField(column, LongType()) for column in extra)])
+        if not (folders := [self._folder(write) for write in writes if write.table == self.name]):
             # The limit tells the optimizer that there are no rows, so joins with them fall away.
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*map(self._folder, commits)).select(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", f"{self.path}/{self.name}").parquet(*folders)
 
 
 class KeyedTable(CommittedTable):
-    """A table with a few rows per key, in which writing a key replaces that key's earlier rows."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
+    """A table with a few rows per key, in which appending a key replaces that key's earlier rows.
+
+    A table that is looked up in should name a key to `bucket_by`, so that a lookup opens only its own buckets.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        bucket_by: str | None = None,
+        name: str = "data",
+    ):
+        super().__init__(spark, path, schema, ["bucket"] if bucket_by else [], name)
         self.keys = list(keys)
-
-    def read(self) -> DataFrame:
-        """Read each key's newest rows."""
-        return self._newest(self._load(self._live_commits()))
+        self.bucket_by = bucket_by
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """Read the newest rows of the keys that match `wanted`, whose columns are some of the keys."""
-        return self._newest(self._load(self._live_commits()).join(wanted, wanted.columns, "left_semi"))
+        """Read the newest rows of the keys that match `wanted`, which has `bucket_by` and maybe further keys."""
+        wanted, measured = materialize_and_measure(wanted.distinct(), buckets=F.collect_set(self._bucket()))
+        in_buckets = self._load(self.in_force()).where(F.col("bucket").isin(measured["buckets"]))
+        return self._resolve(in_buckets.join(wanted, wanted.columns, "left_semi"))
 
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Write only the given keys; now and then fold all deltas together, so that reads stay cheap."""
-        number = self.next_number() if number is None else number
-        live = self._live_commits()
-        if len(live) < _MAX_DELTAS:
-            self.append(rows, number)
-        else:
-            fresh = rows.select(*self.schema.names, F.lit(number).alias("commit"))
-            self.replace(self._newest(self._load(live).unionByName(fresh)), number)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).select(*self.schema.names)
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(_BUCKETS))
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return super()._arrange(rows.withColumn("bucket", self._bucket())) if self.bucket_by else rows
 
-def _subfolder(commit: Commit) -> str:
-    return f"commit={commit.number}/write={commit.write_id}"
+    def _resolve(self, loaded: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
+        return loaded.withColumn("_age", age).where(F.col("_age") == 1).select(*self.schema.names)

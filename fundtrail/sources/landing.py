@@ -1,24 +1,69 @@
 """Provider files in a landing folder: `<landing>/etf_code=<code>/date_of_pull=<YYYY-MM-DD>/<any name>`.
 
-Both readers return the columns of `schema.LANDED_FILES`, so a folder and a table of files are interchangeable.
-Filters on fund and date prune folders, and a file is opened only if its body is used. Spark does not see files
-of zero bytes or names that start with a dot, so write a file under such a name and rename it when complete.
+All readers return the columns of `schema.LANDED_FILES`, so a folder and a table of files are interchangeable.
+Filters on fund and date prune folders, and a file is opened only if its body is used. A name that starts with a
+dot is not read, so write a file under such a name and rename it when complete. Nor is `_SUCCESS`.
 """
 
+from collections.abc import Iterator
+from urllib.parse import quote, unquote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundtrail import filesystem
+from fundtrail.scaling.lineage import materialize
+from fundtrail.session import shuffle_partitions
+
 # The date is read as text, so that one misnamed folder gives a null date instead of failing the job.
 _SCHEMA = "path string, modificationTime timestamp, length long, content binary, etf_code string, date_of_pull string"
+_FUND_FOLDER, _DATE_FOLDER = "etf_code=", "date_of_pull="
 
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     """Read every file that has landed, one row each."""
-    return _as_landed_files(spark.read.format("binaryFile").schema(_SCHEMA).load(landing))
+    ordinary = _as_landed_files(spark.read.format("binaryFile").schema(_SCHEMA).load(landing))
+    return ordinary.union(overlooked_files(spark, landing))
+
+
+def overlooked_files(spark: SparkSession, landing: str) -> DataFrame:
+    """Read the files that Spark's readers pass over: empty ones, and those whose name starts with `_`.
+
+    The executors list the funds' folders with PyArrow, which must be able to reach them.
+    """
+
+    def read_overlooked(address: str) -> Iterator[dict]:
+        system, fund_folder = fs.FileSystem.from_uri(quote(address.replace("s3a://", "s3://"), safe="/:@"))
+        for entry in system.get_file_info(fs.FileSelector(fund_folder, recursive=True)):
+            fund, day, name = entry.path.split("/")[-3:]
+            landed = entry.is_file and day.startswith(_DATE_FOLDER) and name[0] != "." and name != "_SUCCESS"
+            if landed and (not entry.size or name[0] == "_"):
+                with system.open_input_file(entry.path) as file:
+                    yield {
+                        "path": entry.path,
+                        "modificationTime": entry.mtime,
+                        "length": entry.size,
+                        "content": file.read(),
+                        "etf_code": unquote(fund.removeprefix(_FUND_FOLDER)),
+                        "date_of_pull": day.removeprefix(_DATE_FOLDER),
+                    }
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for address in batch["folder"].to_pylist():
+                yield from (pa.RecordBatch.from_pylist([file]) for file in read_overlooked(address))
+
+    root = filesystem.absolute(spark, landing)
+    folders = [f"{root}/{name}" for name in filesystem.list_names(spark, root) if name.startswith(_FUND_FOLDER)]
+    to_list = spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
+    tasks = min(shuffle_partitions(spark), len(folders) + 1)
+    return materialize(_as_landed_files(to_list.repartition(tasks, "folder").mapInArrow(search, _SCHEMA)))
 
 
 def stream_landing(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read files as they land. A corrected file needs a new name, as a path is only ever read once."""
+    """Read files as they land, but for `overlooked_files`. A path is read once, so a correction needs a new name."""
     reader = spark.readStream.format("binaryFile").schema(_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -1,9 +1,11 @@
 """Reading providers' CSV files, each with its own preamble and column order, in one job.
 
-A file is one row with its text in `body`. It is split where that row lies, so the work spreads over files
-and nothing but the files themselves is shuffled.
+A file is one row with its text in `body`. It is parsed where that row lies, so the work spreads over files
+and nothing but the files themselves is shuffled. Only a very large file has its records dealt out first.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +13,18 @@ from fundtrail.functions import csv_text
 from fundtrail.functions.barrier import computed_once
 from fundtrail.functions.numbers import null_if_missing
 from fundtrail.schema import HEADERS, SNAPSHOT, raw
+from fundtrail.session import max_group_rows, shuffle_partitions
 
 FILE = ["file_id", *SNAPSHOT]
+CAUSE = ["cause", "record_number"]
 
 MISSING_FILE = "missing_file"
 MALFORMED_FILE = "malformed_file"
 MISSING_WEIGHT_COLUMN = "missing_weight_column"
 
+# A low guess, by which a file's size tells that it may have more records than one task should take.
+_BYTES_PER_RECORD = 16
+
 
 def distinct_files(files: DataFrame) -> DataFrame:
     """Drop redeliveries. The shuffle also spreads one fund's files, and one input split's, over all tasks."""
@@ -29,58 +36,97 @@ def registered_files(files: DataFrame, funds: DataFrame) -> DataFrame:
     return distinct_files(files.join(funds.select("etf_code", "header_row"), "etf_code"))
 
 
+def by_size(files: DataFrame, read: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """Apply `read(files, spread)` to the ordinary files, and with `spread` to very large ones if there are any."""
+    large = (F.octet_length("body") > _BYTES_PER_RECORD * max_group_rows(files.sparkSession)).eqNullSafe(True)
+    if files.where(large).isEmpty():
+        return read(files, False)
+    return read(files.where(~large), False).unionByName(read(files.where(large), True))
+
+
 def header_names(record: Column) -> Column:
     """The column names in a header record."""
     return F.transform(csv_text.split_fields(record), csv_text.unquote)
 
 
+def header_place(records: Column) -> Column:
+    """The number of the first record that has a weight header, or -1."""
+    weight_header = HEADERS["weight_pct"]
+
+    def is_header(record: Column) -> Column:
+        might_be = F.replace(record, F.lit('"')).contains(weight_header)
+        return might_be & F.array_contains(header_names(record), weight_header)
+
+    return F.array_position(F.transform(records, is_header), True).cast("int") - 1
+
+
 def open_files(files: DataFrame) -> DataFrame:
     """Replace `body` and `header_row` by the `header`, the `data` records and the file's `fault`, if any.
 
     A file is malformed if it is not UTF-8, ends before its header, leaves a quote open, or has a data
-    record with more fields than the header.
+    record with more fields than the header. For such a file and for one without a weight column, `diagnosis`
+    has the `cause` and, if one record shows it, that `record_number`, counted like `header_row`.
     """
     records, header, header_row = F.col("records"), F.col("header"), F.col("header_row")
     after_header = F.least(header_row, F.size(records)) + 2
-    malformed = (
-        header.isNull()
-        | ~F.is_valid_utf8("body")
-        | csv_text.has_unclosed_quote(records)
-        | F.exists("data", lambda record: csv_text.has_more_fields_than(record, F.size(header)))
-    )
+    unclosed = csv_text.has_unclosed_quote(records)
+
+    def too_long(record: Column) -> Column:
+        return csv_text.has_more_fields_than(record, F.size(header))
+
     fault = (
         F.when(F.col("body").isNull(), MISSING_FILE)
-        .when(malformed, MALFORMED_FILE)
+        .when(header.isNull() | ~F.col("is_utf8") | unclosed | F.exists("data", too_long), MALFORMED_FILE)
         .when(~F.array_contains(header, HEADERS["weight_pct"]), MISSING_WEIGHT_COLUMN)
     )
+
+    def found(cause: str, record_number: Column | None = None) -> Column:
+        return F.struct(F.lit(cause).alias("cause"), F.lit(record_number).cast("int").alias("record_number"))
+
+    real_header, first_long = header_place(records), F.array_position(F.transform("data", too_long), True)
+    diagnosis = (
+        F.when(F.size(records) == 0, found("empty_file"))
+        .when(unclosed, found("unclosed_quote", F.size(records) - 1))
+        .when(~real_header.isin(-1, header_row), found("header_moved", real_header))
+        .when(header.isNull(), found("no_header_record"))
+        .when(first_long > 0, found("long_record", header_row + first_long))
+        .when(~F.col("is_utf8"), found("not_utf8"))
+        .otherwise(found(MISSING_WEIGHT_COLUMN))
+    )
     return (
         files.withColumn("records", csv_text.split_records(F.coalesce("body", F.lit(""))))
-        .withColumn("header", header_names(F.get(records, header_row)))
+        .withColumns({"header": header_names(F.get(records, header_row)), "is_utf8": F.is_valid_utf8("body")})
         .withColumn("data", F.slice(records, after_header, F.size(records)))
         .withColumn("fault", computed_once(fault))
-        .drop("body", "header_row", "records")
+        .withColumn("diagnosis", F.when(F.col("fault") != MISSING_FILE, diagnosis))
+        .drop("body", "header_row", "records", "is_utf8")
     )
 
 
-def data_records(opened: DataFrame, readable: Column) -> DataFrame:
+def data_records(opened: DataFrame, readable: Column, spread: bool) -> DataFrame:
     """Give one row of `raw_` columns per data record, numbered from 1 in `source_row`.
 
     An absent column, a field that a short record lacks and a missing token are all null; `columns_present`
     counts the known headers in the file. A file that is not `readable`, or has no data, keeps a single row
-    with a null `source_row`, so that its `fault` is not lost.
+    with a null `source_row`, so that its `fault` is not lost. With `spread`, each file's records are dealt
+    over all tasks before their fields are parsed.
     """
     known_headers = F.lit(list(HEADERS.values()))
     places = F.transform(known_headers, lambda name: F.array_position("header", name).cast("int") - 1)
     written = F.transform("places", lambda place: F.get("fields", place))
     texts = F.transform(F.transform(written, csv_text.unquote), null_if_missing)
+    records = opened.withColumn("places", places).select(
+        *FILE, "fault", "diagnosis", "places", F.posexplode_outer(F.when(readable, F.col("data")))
+    )
+    if spread:
+        records = records.repartition(shuffle_partitions(opened.sparkSession), "file_id", "pos")
     return (
-        opened.withColumn("places", places)
-        .select(*FILE, "fault", "places", F.posexplode_outer(F.when(readable, F.col("data"))))
-        .withColumn("fields", computed_once(csv_text.split_fields(F.col("col"))))
+        records.withColumn("fields", computed_once(csv_text.split_fields(F.col("col"))))
         .withColumn("texts", computed_once(texts))
         .select(
             *FILE,
             "fault",
+            "diagnosis",
             (F.col("pos") + 1).alias("source_row"),
             F.size(F.array_remove("places", -1)).alias("columns_present"),
             *(F.get("texts", index).alias(raw(column)) for index, column in enumerate(HEADERS)),
@@ -91,10 +137,14 @@ def data_records(opened: DataFrame, readable: Column) -> DataFrame:
 def scan_files(files: DataFrame, funds: DataFrame) -> DataFrame:
     """Read the data records of registered funds' files as text. A malformed file gives none."""
     well_formed = ~F.col("fault").eqNullSafe(MALFORMED_FILE)
-    records = data_records(open_files(registered_files(files, funds)), well_formed)
-    return records.where(F.col("source_row").isNotNull()).drop("fault", "columns_present")
+
+    def read(some: DataFrame, spread: bool) -> DataFrame:
+        return data_records(open_files(registered_files(some, funds)), well_formed, spread)
+
+    return by_size(files, read).where(F.col("source_row").isNotNull()).drop("fault", "diagnosis", "columns_present")
 
 
 def malformed_files(files: DataFrame, funds: DataFrame) -> DataFrame:
-    """List the files that `scan_files` passes over."""
-    return open_files(registered_files(files, funds)).where(F.col("fault") == MALFORMED_FILE).select(*FILE)
+    """List the files that `scan_files` passes over, each with its `cause` and `record_number`."""
+    opened = open_files(registered_files(files, funds))
+    return opened.where(F.col("fault") == MALFORMED_FILE).select(*FILE, "diagnosis.*")

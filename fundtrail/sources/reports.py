@@ -1,11 +1,13 @@
 """The published monthly fund report: `<path>/month=<first day>/edition=<number>-<id>/*.csv`."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail import filesystem
 from fundtrail.schema import MONTHLY_REPORT
-from fundtrail.sources.committed import Commit, CommitLog
+from fundtrail.sources.committed import CommitLog, Write
 from fundtrail.sources.csv_export import csv_reader, csv_writer
 
 
@@ -22,15 +24,15 @@ class MonthlyReports:
 
     def publish(self, report: DataFrame) -> None:
         """Publish all months in `report` at once."""
-        commit = self._editions.begin()
-        rows = report.hint("rebalance", "month").withColumn("edition", F.lit(_edition(commit)))
+        write = Write("report", self._editions.next_number(), uuid.uuid4().hex)
+        rows = report.hint("rebalance", "month").withColumn("edition", F.lit(_edition(write)))
         in_order = rows.sortWithinPartitions("month", "edition", "etf_code")
         csv_writer(in_order).mode("append").partitionBy("month", "edition").save(self.path)
-        self._editions.publish(commit)
+        self._editions.publish(write.number, write)
 
     def folders(self) -> dict[str, str]:
         """Map the first day of each month, as `YYYY-MM-DD`, to the folder of its current edition."""
-        published = {f"edition={_edition(commit)}": commit.number for commit in self._editions.commits()}
+        published = {f"edition={_edition(write)}": write.number for write in self._editions.in_force()}
         current = {}
         for month in filesystem.list_names(self.spark, self.path):
             if editions := published.keys() & filesystem.list_names(self.spark, f"{self.path}/{month}"):
@@ -43,5 +45,5 @@ class MonthlyReports:
         return reader.load(list(self.folders().values())).select(*MONTHLY_REPORT.names)
 
 
-def _edition(commit: Commit) -> str:
-    return f"{commit.number}-{commit.write_id}"
+def _edition(write: Write) -> str:
+    return f"{write.number}-{write.write_id}"

@@ -1,39 +1,67 @@
-"""The holdings store: an append-only history in which each snapshot appears once and whole."""
+"""The holdings store: a history in which each snapshot appears once and whole."""
 
+import json
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtrail import filesystem
+from fundtrail import filesystem, schema
 from fundtrail.functions.dates import as_date
-from fundtrail.schema import HOLDINGS, INGEST_LOG, STORED_HOLDINGS
-from fundtrail.sources.committed import Commit, CommittedTable
+from fundtrail.scaling.ordering import materialize_for_ordering, running_sum
+from fundtrail.schema import HOLDINGS, SNAPSHOT
+from fundtrail.sources.committed import CommitLog, CommittedTable, KeyedTable, Write
 from fundtrail.sources.registry import FundRegistry
 
+# Each commit has its own range of this many ids, so no counter has to be read or kept.
+_IDS_PER_COMMIT = 10**12
 
-class HoldingsStore:
-    """Parquet holdings with a folder per load and pull date, the log of ingest runs, and a fund registry.
+
+class _HoldingsTable(CommittedTable):
+    """Holdings with a folder per pull date.
 
     Funds get no folders, which would mean a tiny file per snapshot. Rows are sorted by fund and ticker
     instead, so Parquet's statistics serve lookups on both.
     """
 
+    def __init__(self, spark: SparkSession, path: str, name: str):
+        super().__init__(spark, path, schema.STORED_HOLDINGS, ["date_of_pull"], name)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return super()._arrange(rows).sortWithinPartitions("date_of_pull", "etf_code", "ticker")
+
+
+class HoldingsStore(CommitLog):
+    """Tables that change together, commit by commit, and a fund registry.
+
+    Attributes:
+        loads: The snapshots as they were first loaded. It is only ever appended to.
+        log: The outcome of every attempt to load one.
+        quarantine: Failed files, unchanged and with their cause.
+        restatements: The snapshots that were replaced since, each by its rows in `corrections` from `first_id` on.
+        superseded: The rows that gave way to those.
+    """
+
     def __init__(self, spark: SparkSession, path: str):
         """Open a store that exists."""
         if not self.exists(spark, path):
             raise FileNotFoundError(f"there is no holdings store at {path}")
-        self.spark = spark
-        self.path = path
-        self.history = filesystem.read_file(spark, _marker(path)) or None
-        self.loads = CommittedTable(spark, f"{path}/holdings", STORED_HOLDINGS, ["date_of_pull"])
-        self.log = CommittedTable(spark, f"{path}/ingest_log", INGEST_LOG)
+        super().__init__(spark, path)
+        origin = json.loads(filesystem.read_file(spark, _origin_file(path)))
+        self.history, self._last_adopted_id = origin["history"], origin["last_id"]
+        self.loads = _HoldingsTable(spark, path, "holdings")
+        self.log = CommittedTable(spark, path, schema.INGEST_LOG, name="ingest_log")
+        self.quarantine = CommittedTable(spark, path, schema.QUARANTINED_FILES, name="quarantine")
+        self.restatements = KeyedTable(spark, path, schema.RESTATEMENTS, SNAPSHOT, name="restatements")
+        self.corrections = _HoldingsTable(spark, path, "corrections")
+        self.superseded = CommittedTable(spark, path, schema.SUPERSEDED_HOLDINGS, name="superseded")
         self.registry = FundRegistry(spark, f"{path}/registry")
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         """Tell whether a store was created at this path."""
-        return filesystem.exists(spark, _marker(path))
+        return filesystem.exists(spark, _origin_file(path))
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, history: str | None = None) -> "HoldingsStore":
@@ -42,48 +70,63 @@ class HoldingsStore:
         `history` names a Parquet table of `schema.HOLDINGS` that the store starts with. It is read where it
         lies and never changed, so adopting a large history copies nothing.
         """
-        adopted = filesystem.absolute(spark, history) if history else ""
+        adopted = filesystem.absolute(spark, history) if history else None
         if not cls.exists(spark, path):
-            filesystem.create_file(spark, _marker(path), adopted)
+            last_id = adopted and spark.read.schema(HOLDINGS).parquet(adopted).agg(F.max("id")).first()[0]
+            with suppress(FileExistsError):
+                origin = {"history": adopted, "last_id": last_id or 0}
+                filesystem.create_file(spark, _origin_file(path), json.dumps(origin))
         store = cls(spark, path)
         if adopted and adopted != store.history:
             raise ValueError(f"the store at {path} was not created from {history}")
         return store
 
     def read(self) -> DataFrame:
-        """Read all holdings with `schema.HOLDINGS`. The `id` of a loaded row is its place in its file."""
-        loaded = self.loads.read().withColumn("id", F.col("source_row").cast("long")).select(*HOLDINGS.names)
-        if self.history is None:
-            return loaded
-        return loaded.unionByName(self.spark.read.schema(HOLDINGS).parquet(self.history))
+        """Read all holdings with `schema.HOLDINGS`, restatements applied."""
+        writes = self.in_force()
+        rows = self.loads.read_writes(writes).select(*HOLDINGS.names)
+        if self.history:
+            rows = rows.unionByName(self.spark.read.schema(HOLDINGS).parquet(self.history))
+        if not any(write.table == self.restatements.name for write in writes):
+            return rows
+        restated = self.restatements.read_writes(writes)
+        corrected = self.corrections.read_writes(writes).join(restated, SNAPSHOT).where("id >= first_id")
+        untouched = rows.join(restated, SNAPSHOT, "left_anti")
+        return untouched.select(*HOLDINGS.names).union(corrected.select(*HOLDINGS.names))
 
     def read_stream(self) -> DataFrame:
-        """Stream the loaded rows, without an adopted history, for a job that catches up after each ingest.
-
-        The rows of a load share one `created_at`, so here the `id` also puts its earlier dates first.
-        """
-        arrival = F.shiftleft(F.unix_date("date_of_pull").cast("long"), 32) + F.col("source_row")
-        return self.loads.read_stream().withColumn("id", arrival).select(*HOLDINGS.names)
+        """Stream the rows as first loaded, without an adopted history, for a job that catches up after each ingest."""
+        return self.loads.read_stream().select(*HOLDINGS.names)
 
     def has_snapshot(self, etf_code: str, date_of_pull: date | str) -> bool:
         """Tell whether any row of this fund and date is stored."""
         wanted = (F.col("etf_code") == etf_code) & (F.col("date_of_pull") == as_date(date_of_pull))
         return not self.read().where(wanted).isEmpty()
 
-    def stage(self, rows: DataFrame, number: int) -> Commit:
-        """Write whole, validated snapshots as load `number`, unseen until `loads.publish` is called.
+    def stage(self, rows: DataFrame, number: int) -> list[Write]:
+        """Write whole, validated snapshots as the load of commit `number`, unseen until that is published.
 
         Take the number before deciding what is new; publishing then fails if another writer got in between.
-        Rows are stamped with `created_at` unless they bring their own.
         """
-        if "created_at" not in rows.columns:
-            rows = rows.withColumn("created_at", F.current_timestamp())
-        # Rebalancing gives each date as many well-sized files as it needs, however uneven the dates are.
-        arranged = rows.hint("rebalance", "date_of_pull").sortWithinPartitions(
-            "date_of_pull", "etf_code", "ticker"
-        )
-        return self.loads.stage(arranged, number=number)
+        return self.loads.stage_append(self.stamp(rows, number), number)
+
+    def stamp(self, rows: DataFrame, number: int) -> DataFrame:
+        """Give the rows of a commit their `id`, and `created_at` unless they bring their own. Reads them twice.
+
+        Ids are unique in the store, and rise with the commit, the pull date, the fund and `source_row`.
+        """
+        low, high = F.min("source_row"), F.max("source_row").cast("long")
+        spans, fits = materialize_for_ordering(rows.groupBy(*SNAPSHOT).agg(low.alias("low"), high.alias("high")))
+        span = F.col("high") - F.col("low") + 1
+        ends = running_sum(spans.withColumn("all", F.lit(0)), ["all"], SNAPSHOT[::-1], span, "end", fits)
+        place = F.col("end") - 1 - (F.col("high") - F.col("source_row"))
+        stamped = rows.join(ends, SNAPSHOT).withColumn("id", self.first_id(number) + place)
+        return stamped if "created_at" in rows.columns else stamped.withColumn("created_at", F.current_timestamp())
+
+    def first_id(self, number: int) -> int:
+        """The least id that rows of this commit can have."""
+        return self._last_adopted_id + number * _IDS_PER_COMMIT + 1
 
 
-def _marker(path: str) -> str:
+def _origin_file(path: str) -> str:
     return f"{path}/holdings_store"

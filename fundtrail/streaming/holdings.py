@@ -30,17 +30,17 @@ class TopHoldingsStream(TableStreamJob):
             "etf_code string, date_of_pull date, place int, name string, location string,"
             " weight_pct double, ytm_pct double, maturity string"
         )
-        self.table = KeyedTable(spark, f"{folder}/top_holdings", schema, ["etf_code"])
+        self.table = KeyedTable(spark, f"{folder}/top_holdings", schema, ["etf_code"], bucket_by="etf_code")
 
     def process(self, batch: DataFrame, number: int) -> None:
         if not self.table.lacks(number):
             return
-        standing = self.table.read_matching(batch.select("etf_code").distinct()).drop("place")
+        standing = self.table.read_matching(batch.select("etf_code")).drop("place")
         contenders = standing.unionByName(batch.select(*standing.columns))
         top = first_rows(contenders, ["etf_code"], [F.desc("date_of_pull"), *heaviest_first()], self.top_n)
         newest = F.max("date_of_pull").over(Window.partitionBy("etf_code"))
         current = top.withColumn("newest", newest).where(F.col("date_of_pull") == F.col("newest"))
-        self.table.upsert(current.select(*TOP_COLUMNS), number)
+        self.table.append(current.select(*TOP_COLUMNS), number)
 
 
 class YieldAlertStream(TableStreamJob):
@@ -55,21 +55,19 @@ class YieldAlertStream(TableStreamJob):
         self.threshold = threshold
         baseline = "etf_code string, ticker string, name string, date_of_pull date, ytm_pct double"
         alert = f"{baseline}, previous_date date, previous_ytm double, ytm_change double"
-        self.baselines = KeyedTable(spark, f"{folder}/baselines", baseline, _HELD_BOND)
-        self.table = CommittedTable(spark, f"{folder}/alerts", alert)
+        self.baselines = KeyedTable(spark, folder, baseline, _HELD_BOND, bucket_by="etf_code", name="baselines")
+        self.table = CommittedTable(spark, folder, alert, name="alerts")
 
     def prepare(self, holdings: DataFrame) -> DataFrame:
         return holdings.where(is_bond() & is_finite("ytm_pct"))
 
     def process(self, batch: DataFrame, number: int) -> None:
-        if not self.baselines.lacks(number):
+        if not self.table.lacks(number):
             return
         alerts = F.abs("ytm_change") >= self.threshold
         accepted = materialize(self._accepted(batch).where(alerts | F.col("is_last")))
-        # Baselines go last, so that a replay of this batch still finds those it started from.
-        if self.table.lacks(number):
-            self.table.append(accepted.where(alerts), number)
-        self.baselines.upsert(accepted.where("is_last"), number)
+        baselines = self.baselines.stage_append(accepted.where("is_last"), number)
+        self.table.publish(number, *baselines, *self.table.stage_append(accepted.where(alerts), number))
 
     def _accepted(self, batch: DataFrame) -> DataFrame:
         # Only the first row of a date can be accepted, which leaves each window at most one row a day.
@@ -78,7 +76,7 @@ class YieldAlertStream(TableStreamJob):
             .agg(F.min(F.struct("created_at", "id", "ytm_pct")).alias("first"))
             .select(*_HELD_BOND, "date_of_pull", "first.*")
         )
-        baselines = self.baselines.read_matching(batch.select(*_HELD_BOND).distinct())
+        baselines = self.baselines.read_matching(batch.select(*_HELD_BOND))
         in_arrival = Window.partitionBy(*_HELD_BOND).orderBy(F.asc_nulls_first("created_at"), "id", "date_of_pull")
         reached = F.max("date_of_pull").over(in_arrival.rowsBetween(Window.unboundedPreceding, -1))
         return (
@@ -109,17 +107,18 @@ class SnapshotChangeStream(TableStreamJob):
         weights = "etf_code string, date_of_pull date, ticker string, name string, weight_pct double"
         counts = ", ".join(f"{name} bigint" for name in CHANGE_COUNTS)
         changes = f"etf_code string, date_of_pull date, previous_date date, {counts}"
-        self.weights = CommittedTable(spark, f"{folder}/weights", weights, ["date_of_pull"])
+        self.weights = CommittedTable(spark, folder, weights, ["date_of_pull"], name="weights")
         # A fund's first snapshot has a row here too, so that the table doubles as the calendar of pulls.
-        self.table = KeyedTable(spark, f"{folder}/changes", changes, SNAPSHOT)
+        self.table = KeyedTable(spark, folder, changes, SNAPSHOT, bucket_by="etf_code", name="changes")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        if self.weights.lacks(number):
-            self.weights.append(batch.select(*self.weights.schema.names).hint("rebalance", "date_of_pull"), number)
-        if self.table.lacks(number):
-            counts = count_changes(self.weights.read(), self._outdated_pairs(batch))
-            names = {"new_date": "date_of_pull", "old_date": "previous_date"}
-            self.table.upsert(counts.withColumnsRenamed(names), number)
+        if not self.table.lacks(number):
+            return
+        added = self.weights.stage_append(batch, number)
+        weights = self.weights.read_writes([*self.weights.writes(), added[-1]])
+        counts = count_changes(weights, self._outdated_pairs(batch))
+        renamed = counts.withColumnsRenamed({"new_date": "date_of_pull", "old_date": "previous_date"})
+        self.table.publish(number, *added, *self.table.stage_append(renamed, number))
 
     def result(self) -> DataFrame:
         return self.table.read().where(F.col("previous_date").isNotNull())

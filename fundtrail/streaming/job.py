@@ -7,8 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundtrail import filesystem
 from fundtrail.scaling.lineage import working_tables
+from fundtrail.session import set_unless_given
 from fundtrail.sources.committed import CommittedTable, KeyedTable
 
+# State is kept for arbitrarily late rows, so it must not live on the executors' heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job that keeps its progress in `folder`, and carries on from there when it is started again."""
@@ -22,6 +31,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start with the arguments of `DataStreamWriter.trigger`; by default, stop once caught up."""
+        set_unless_given(self.spark, _STATE_SETTINGS)
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
@@ -55,13 +65,13 @@ class StreamJob(ABC):
 class TableStreamJob(StreamJob):
     """A job whose tables take one commit per batch, under the batch's number.
 
-    A batch writes only the tables that lack its commit, so it can be cut off between any two and replayed.
+    The tables share their markers, so a batch changes all of them or none, and a replayed one is passed over.
     """
 
     table: CommittedTable
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
-        if self.table.commits() and not filesystem.exists(self.spark, self.progress):
+        if self.table.next_number() and not filesystem.exists(self.spark, self.progress):
             raise RuntimeError(f"{self.folder} has results but lost its progress; rebuild it in a new folder")
         return super().start(*streams, **trigger)
 
@@ -73,7 +83,7 @@ class AggregateStreamJob(TableStreamJob):
     """A streaming aggregation whose changed groups replace their rows in a `KeyedTable`.
 
     There is no watermark, because snapshots are stored weeks late and must still count. The state is one
-    entry per group, which belongs in RocksDB; `session.get_session` sees to that.
+    entry per group, in RocksDB unless the session names another provider.
     """
 
     output_mode = "update"
@@ -81,7 +91,7 @@ class AggregateStreamJob(TableStreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         if self.table.lacks(number):
-            self.table.upsert(batch, number)
+            self.table.append(batch, number)
         else:
             # Spark advances the aggregation's state only by running the batch.
             batch.write.format("noop").mode("append").save()

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail import filesystem
@@ -17,35 +17,29 @@ class Feed(NamedTuple):
     arrived_at: str
 
 
-def inbox(job: StreamJob, feed: Feed) -> str:
-    """The folder from which a replayed job reads a feed. Parquet files added later are picked up too."""
-    return f"{job.folder}/inbox/{feed.name}"
-
-
-def read_inbox(job: StreamJob, feed: Feed) -> DataFrame:
-    """Read a feed's inbox as a stream with the feed's schema."""
-    return job.spark.readStream.schema(feed.rows.schema).parquet(inbox(job, feed))
-
-
 def replay(job: StreamJob, *feeds: Feed, deliveries: int = 3) -> None:
     """Deliver the feeds in order of arrival, in parts of similar size, and let the job catch up after each.
 
-    The job stops after every delivery and resumes from its saved progress, as it would under a scheduler.
+    Each feed is written once, with a folder per delivery, and the job is shown one more folder each time. It
+    stops after every delivery and resumes from its saved progress, as it would under a scheduler.
     """
-    if any(filesystem.exists(job.spark, inbox(job, feed)) for feed in feeds):
+    inbox = f"{job.folder}/inbox"
+    if filesystem.exists(job.spark, inbox):
         raise FileExistsError(f"{job.folder} was fed before, and would count the same rows again")
-    for parts in zip(*(_split(feed, deliveries) for feed in feeds)):
-        for feed, part in zip(feeds, parts):
-            part.write.mode("append").parquet(inbox(job, feed))
-        job.catch_up(*(read_inbox(job, feed) for feed in feeds))
-
-
-def _split(feed: Feed, parts: int) -> list[DataFrame]:
-    micros = feed.rows.select(F.unix_micros(feed.arrived_at).alias("micros"))
-    quantiles = micros.approxQuantile("micros", [part / parts for part in range(1, parts)], 0.01)
-    remaining, split = feed.rows, []
-    for cut in quantiles or [0] * (parts - 1):
-        arrived = F.col(feed.arrived_at) <= F.timestamp_micros(F.lit(int(cut)))
-        split.append(remaining.where(arrived))
-        remaining = remaining.where(~arrived)
-    return [*split, remaining]
+    for feed in feeds:
+        dealt = feed.rows.withColumn("delivery", _delivery(feed, deliveries))
+        dealt.write.parquet(f"{inbox}/{feed.name}", partitionBy="delivery")
+    for delivered in range(1, deliveries + 1):
+        job.catch_up(*(_read_delivered(f"{inbox}/{feed.name}", feed, delivered) for feed in feeds))
+
+
+def _delivery(feed: Feed, parts: int) -> Column:
+    micros = F.unix_micros(feed.arrived_at).alias("micros")
+    cuts = feed.rows.select(micros).approxQuantile("micros", [part / parts for part in range(1, parts)], 0.01)
+    return sum(((micros > int(cut)).cast("int") for cut in cuts), F.lit(0))
+
+
+def _read_delivered(folder: str, feed: Feed, delivered: int) -> DataFrame:
+    reader = feed.rows.sparkSession.readStream.schema(f"{feed.rows.schema.toDDL()}, delivery int")
+    shown = ",".join(map(str, range(delivered)))
+    return reader.option("basePath", folder).parquet(f"{folder}/delivery={{{shown}}}").drop("delivery")

@@ -1,6 +1,6 @@
 """Watching for requested funds whose file does not come in time."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,74 +9,71 @@ from fundtrail.functions.dates import utc_date
 from fundtrail.operators.ingest import listed_funds
 from fundtrail.operators.snapshots import on_dates, pull_dates
 from fundtrail.schema import SNAPSHOT
-from fundtrail.sources.committed import CommittedTable
+from fundtrail.sources.committed import CommittedTable, KeyedTable
 from fundtrail.streaming.job import TableStreamJob
 
 _EARLIEST = timedelta(hours=24)
 _LATEST = timedelta(hours=1)
-_REQUEST = ["run_id", "etf_code", "started_at"]
+_REQUEST = ["run_id", *SNAPSHOT, "started_at"]
 
 
 class UnservedRequestStream(TableStreamJob):
     """Matches a stream of ingest runs with a stream of landed files, and reports each unserved request once.
 
     A request is a run and a fund that it lists. A file with a body serves it if it is for that fund and the
-    run's UTC date, and landed from 24 hours before the run's start to one hour after. Runs may arrive at any
-    time. Files must arrive at most `allowed_delay` behind the latest landing seen: a request is reported
-    once that has passed its deadline. `close` reports those still open when the streams have ended.
+    run's UTC date, and landed from 24 hours before the run's start to one hour after. Both streams may arrive in
+    any order, so a request without a file stays open and is tested again whenever one comes for its snapshot.
+    `overdue` shows at any time which requests look unserved, and `close` reports for good those that are.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, allowed_delay: timedelta = timedelta(hours=1)):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.allowed_delay = allowed_delay
         request = "run_id bigint, etf_code string, started_at timestamp"
-        landing = "etf_code string, date_of_pull date, last_early timestamp, first_due timestamp, seen timestamp"
-        self.landings = CommittedTable(spark, f"{folder}/landings", landing)
-        self.unmatched = CommittedTable(spark, f"{folder}/unmatched", f"{request}, overdue boolean")
-        self.table = CommittedTable(spark, f"{folder}/unserved", request)
+        landing = "etf_code string, date_of_pull date, last_early timestamp, first_due timestamp"
+        state = f"{request}, date_of_pull date, served boolean"
+        self.landings = CommittedTable(spark, folder, landing, ["date_of_pull"], name="landings")
+        self.table = KeyedTable(spark, folder, state, ["run_id", *SNAPSHOT], bucket_by="date_of_pull", name="requests")
+        self.unserved = CommittedTable(spark, f"{folder}/unserved", request)
 
     def prepare(self, runs: DataFrame, files: DataFrame) -> DataFrame:
-        if self._closed():
+        if not self.unserved.lacks(0):
             raise RuntimeError(f"{self.folder} was closed and takes no more input")
-        landings = files.select(*SNAPSHOT, "landed_at", F.col("body").isNotNull().alias("has_body"))
+        landings = files.dropna(subset=["date_of_pull", "body"]).select(*SNAPSHOT, "landed_at")
         return listed_funds(runs).unionByName(landings, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, number: int) -> None:
+        if not self.table.lacks(number):
+            return
         is_request = F.col("run_id").isNotNull()
-        if self.landings.lacks(number):
-            self.landings.append(_nearest_landings(batch.where(~is_request)), number)
-        if self.unmatched.lacks(number):
-            requests = self._waiting().union(batch.where(is_request).select(*_REQUEST))
-            self.unmatched.replace(self._without_file(requests), number)
-        if self.table.lacks(number):
-            self.table.append(self.unmatched.read().where("overdue"), number)
+        added = self.landings.stage_append(_nearest_landings(batch.where(~is_request)), number)
+        waiting = self.table.read_matching(self.landings.read_writes(added[-1:]).select(*SNAPSHOT))
+        requests = waiting.where(~F.col("served")).select(*_REQUEST).union(batch.where(is_request).select(*_REQUEST))
+        landings = on_dates(self.landings.read_writes([*self.landings.writes(), added[-1]]), pull_dates(batch))
+        self.table.publish(number, *added, *self.table.stage_append(_mark_served(requests, landings), number))
+
+    def overdue(self, now: datetime | None = None) -> DataFrame:
+        """Give the requests whose time is up and whose file has not been seen, though it may be on its way."""
+        return self._open().where(_from_start(_LATEST) < (now or datetime.now(timezone.utc)))
 
     def close(self) -> None:
-        """Declare both streams ended, after the last `catch_up`, and report the requests still waiting."""
-        if not self._closed():
-            self.table.append(self._waiting(), self.unmatched.next_number())
-
-    def _closed(self) -> bool:
-        return self.table.next_number() > self.unmatched.next_number()
-
-    def _waiting(self) -> DataFrame:
-        return self.unmatched.read().where(~F.col("overdue")).select(*_REQUEST)
-
-    def _without_file(self, requests: DataFrame) -> DataFrame:
-        dated = requests.withColumn("date_of_pull", utc_date("started_at"))
-        nearest = (
-            on_dates(self.landings.read(), pull_dates(dated))
-            .groupBy(*SNAPSHOT)
-            .agg(F.max("last_early").alias("last_early"), F.min("first_due").alias("first_due"))
-        )
-        served = (F.col("last_early") >= _from_start(-_EARLIEST)) | (F.col("first_due") <= _from_start(_LATEST))
-        clock = self.landings.read_commit(self.landings.commits()[-1]).select(F.max("seen")).scalar()
-        overdue = clock > _from_start(_LATEST + self.allowed_delay)
-        return (
-            dated.join(nearest, SNAPSHOT, "left")
-            .where(~served.eqNullSafe(True))
-            .select(*_REQUEST, overdue.eqNullSafe(True).alias("overdue"))
-        )
+        """Declare both streams ended, after the last `catch_up`, and write the requests that no file served."""
+        if self.unserved.lacks(0):
+            self.unserved.append(self._open(), 0)
+
+    def result(self) -> DataFrame:
+        """Read the final report, which is empty until `close`."""
+        return self.unserved.read()
+
+    def _open(self) -> DataFrame:
+        return self.table.read().where(~F.col("served")).select(*self.unserved.schema.names)
+
+
+def _mark_served(requests: DataFrame, landings: DataFrame) -> DataFrame:
+    nearest = landings.groupBy(*SNAPSHOT).agg(
+        F.max("last_early").alias("last_early"), F.min("first_due").alias("first_due")
+    )
+    served = (F.col("last_early") >= _from_start(-_EARLIEST)) | (F.col("first_due") <= _from_start(_LATEST))
+    return requests.distinct().join(nearest, SNAPSHOT, "left").withColumn("served", served.eqNullSafe(True))
 
 
 def _from_start(offset: timedelta) -> Column:
@@ -91,7 +88,6 @@ def _nearest_landings(files: DataFrame) -> DataFrame:
     """
     early = utc_date("landed_at") < F.col("date_of_pull")
     return files.groupBy(*SNAPSHOT).agg(
-        F.max(F.when(F.col("has_body") & early, F.col("landed_at"))).alias("last_early"),
-        F.min(F.when(F.col("has_body") & ~early, F.col("landed_at"))).alias("first_due"),
-        F.max("landed_at").alias("seen"),
+        F.max(F.when(early, F.col("landed_at"))).alias("last_early"),
+        F.min(F.when(~early, F.col("landed_at"))).alias("first_due"),
     )

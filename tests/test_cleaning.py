@@ -55,8 +55,9 @@ def test_sparse_records_use_up_the_cap_and_zero_weights_do_not(spark):
     header = "Name,Weight (%),Sector,Location,Price,Shares\n"
     body = header + "Zero,0,S,L,1,1\n" * 5 + "Sparse\n" * 2 + "Good,1,S,L,1,1\n" * 1005
     landed, registry = of_one_fund(spark, body), funds(spark, AAA=0)
-    assert_rows(cleaning.clean_files(landed, registry).select("source_row"), [(n,) for n in range(8, 1006)])
-    assert cleaning.clean_files(landed, registry, CleaningRules(max_rows=None)).count() == 1005
+    capped = cleaning.clean_files(landed, registry, CleaningRules(cleaning.USUAL_ROW_CAP))
+    assert_rows(capped.select("source_row"), [(n,) for n in range(8, 1006)])
+    assert cleaning.clean_files(landed, registry).count() == 1005
 
 
 def test_sparseness_goes_by_the_columns_that_the_file_has(spark):
@@ -81,7 +82,7 @@ def test_a_landing_folder_reads_like_a_table_of_files(spark, tmp_path):
     landed, registry = read_landing(spark, str(tmp_path)), funds(spark, **{"007": 2, "AAA": 0})
     sizes = cleaning.clean_files(landed, registry).groupBy("etf_code", "date_of_pull").count()
     assert_rows(sizes, [("007", SEP_1, 5), ("AAA", None, 1)])
-    assert_rows(provider_files.malformed_files(landed, registry).drop("file_id"), [("AAA", SEP_1)])
+    assert_rows(provider_files.malformed_files(landed, registry).drop("file_id"), [("AAA", SEP_1, "not_utf8", None)])
 
 
 def test_a_frame_read_by_other_means_is_cleaned_and_stamped(spark):

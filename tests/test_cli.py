@@ -43,6 +43,20 @@ def test_a_store_is_set_up_loaded_and_queried(run, tmp_path):
     assert len(run("bond_history", store, "--ticker", "T1")) == 2
 
 
+def test_files_are_stored_whole_empty_ones_are_reported_and_later_ones_can_restate(run, tmp_path):
+    store, landing = tmp_path / "store", tmp_path / "landing"
+    run("register", store, "AAA", "unused", "--header-row", 0)
+    land(landing, "AAA", day(0), simple_file(*map(str, range(1500))))
+    land(landing, "AAA", day(1), "")
+    assert sorted((row["num_rows"], row["cause"]) for row in run("follow", store, landing)) == [
+        ("0", "empty_file"),
+        ("1500", ""),
+    ]
+    land(landing, "AAA", day(0), simple_file("T1"), name="restated.csv")
+    assert [row["reason"] for row in run("follow", store, landing)] == ["already_loaded"]
+    assert [row["superseded_rows"] for row in run("restate", store, landing)] == ["1500"]
+
+
 def test_a_history_kept_in_sqlite_is_imported_once(run, spark, tmp_path):
     rows = [(7, "007", "2025-09-01", None, "Côte", 1.5), (120_000, "007", "2025-09-01", "T1", None, None)]
     with closing(sqlite3.connect(tmp_path / "old.db")) as database, database:

@@ -4,15 +4,18 @@ from dataclasses import replace
 
 import pytest
 
-from fundtrail.operators.ingest import Ingest, failing_feeds, summarize
+from fundtrail.operators.cleaning import CleaningRules
+from fundtrail.operators.ingest import OUTCOME, Ingest, failing_feeds, summarize
+from fundtrail.operators.loading import append_snapshots
+from fundtrail.operators.restating import apply_restatements, restatement_overview
 from fundtrail.operators.snapshots import snapshot_sizes
-from fundtrail.schema import FUNDS, RUN_REQUESTS
+from fundtrail.schema import FUNDS, LANDED_FILES, RUN_REQUESTS, SNAPSHOT
 from fundtrail.sources.committed import ConcurrentWriteError
 from fundtrail.sources.download import download_files
-from fundtrail.sources.landing import stream_landing
+from fundtrail.sources.landing import read_landing, stream_landing
 from fundtrail.sources.store import HoldingsStore
 from fundtrail.streaming.ingest import IngestStream
-from tests.building import SEP_1, day, files, frame, funds, hour, land, simple_file
+from tests.building import SEP_1, day, files, frame, funds, holdings, hour, land, simple_file
 from tests.comparing import assert_rows
 
 GOOD = simple_file("T1", "T2")
@@ -42,12 +45,12 @@ def test_a_daily_run_gives_each_fund_its_outcome_and_a_second_adds_nothing(spark
     first = loader.daily(landed, "2025-09-01")
     second = loader.daily(landed, SEP_1, ["GOOD", "GOOD", None, "good"])
 
-    assert_rows(first, [*expected, ("ABSENT", SEP_1, "failed", "missing_file", 0)])
+    assert_rows(first.select(*SNAPSHOT, *OUTCOME), [*expected, ("ABSENT", SEP_1, "failed", "missing_file", 0)])
     assert_rows(second.select("etf_code", "reason"), [("GOOD", "already_loaded"), ("good", "unknown_fund")])
     assert_rows(summarize(second), [("success", 0, "None"), ("skipped", 1, "GOOD"), ("failed", 1, "good")])
     assert_rows(snapshot_sizes(store.read()), [("GOOD", SEP_1, 2), ("UNTICKERED", SEP_1, 2)])
     assert store.read().where("created_at is null").isEmpty()
-    assert len(store.loads.commits()) == 1 and store.log.read().count() == len(cases) + 3
+    assert len(store.loads.writes()) == 1 and store.log.read().count() == len(cases) + 3
 
 
 def test_an_empty_list_of_funds_loads_none(spark, store):
@@ -80,26 +83,32 @@ def test_each_requested_run_sees_the_last_file_landed_by_its_start(spark, store)
     assert_rows(outcomes.select("run_id", "reason", "num_rows"), expected)
 
 
-def test_a_run_that_is_cut_off_leaves_whole_snapshots_and_the_next_adds_only_the_rest(spark, store):
-    def stop_at_second_part(part):
-        if part == 1:
+@pytest.mark.parametrize("last_part", [1, 2])
+def test_a_run_that_is_cut_off_leaves_whole_snapshots_with_their_outcomes(spark, store, last_part):
+    def stop(part):
+        if part == last_part:
             raise InterruptedError
 
+    def logged_successes():
+        return store.log.read().where("status = 'success'").select(*SNAPSHOT, "num_rows")
+
     landed, loader = files(spark, [("AAA", day(n), GOOD) for n in range(9)]), Ingest(store, funds(spark, AAA=0))
     with pytest.raises(InterruptedError):
-        replace(loader, parts=3, before_commit=stop_at_second_part).backfill(landed)
+        replace(loader, parts=3, before_commit=stop).backfill(landed)
     survivors = snapshot_sizes(store.read()).collect()
     assert 0 < len(survivors) < 9 and {row.num_holdings for row in survivors} == {2}
+    assert_rows(logged_successes(), survivors)
 
     assert loader.backfill(landed).where("status = 'success'").count() == 9 - len(survivors)
     assert_rows(snapshot_sizes(store.read()), [("AAA", day(n), 2) for n in range(9)])
+    assert_rows(logged_successes(), snapshot_sizes(store.read()))
 
 
 def test_of_two_overlapping_runs_one_is_refused(spark, store):
     landed, loader = files(spark, [("AAA", SEP_1, GOOD)]), Ingest(store, funds(spark, AAA=0))
     with pytest.raises(ConcurrentWriteError):
         replace(loader, before_commit=lambda part: loader.backfill(landed)).backfill(landed)
-    assert store.read().count() == 2
+    assert store.read().count() == 2 and store.log.read().count() == 1
 
 
 def test_a_stream_resumes_after_a_restart_and_survives_losing_its_progress(spark, store, tmp_path):
@@ -138,3 +147,60 @@ def test_a_stream_may_start_before_anything_has_landed(spark, store, tmp_path):
     finally:
         running.stop()
     assert_rows(snapshot_sizes(store.read()), [("AAA", SEP_1, 2)])
+
+
+def test_a_long_snapshot_is_stored_whole_unless_a_cap_is_asked_for_and_then_the_cut_is_logged(spark, store):
+    landed = files(spark, [("AAA", day(n), simple_file(*map(str, range(1500)))) for n in range(2)])
+    loader = Ingest(store, funds(spark, AAA=0))
+    loader.daily(landed, day(0))
+    replace(loader, rules=CleaningRules(max_rows=1000)).daily(landed, day(1))
+    assert_rows(snapshot_sizes(store.read()), [("AAA", day(0), 1500), ("AAA", day(1), 1000)])
+    assert_rows(store.log.read().select("num_rows", "rows_cut"), [(1500, 0), (1000, 500)])
+
+
+FAILURES = [
+    ("", "malformed_file", "empty_file", None),
+    ("\ufeff \r\n", "malformed_file", "empty_file", None),
+    (f'{GOOD}T3,"cut\noff', "malformed_file", "unclosed_quote", 3),
+    (GOOD, "missing_weight_column", "header_moved", 0),
+    (f"One\n\nTwo\n{GOOD}", "malformed_file", "header_moved", 2),
+    ("<html>Not found</html>", "malformed_file", "no_header_record", None),
+    (f"Title\n{GOOD}1,2,3,4\n1,2,3,4", "malformed_file", "long_record", 4),
+    ("Title\nTicker,Name\nT1,Bond", "missing_weight_column", "missing_weight_column", None),
+    (f"Title\n{simple_file()}", "no_rows", "no_rows", None),
+]
+
+
+@pytest.mark.parametrize("source", ["table", "folder"])
+def test_failed_files_are_logged_with_their_cause_and_quarantined_once(spark, store, tmp_path, source):
+    sent = [("A/1", day(n), body) for n, (body, *_) in enumerate(FAILURES)] + [("A/1", day(20), f"Title\n{GOOD}")]
+    for _, date, body in sent:
+        land(tmp_path / "land ing", "A%2F1", date, body, "_h.csv" if date == day(20) else "h.csv")
+    land(tmp_path / "land ing", "A%2F1", day(20), "", "_SUCCESS")
+    landed = files(spark, sent) if source == "table" else read_landing(spark, str(tmp_path / "land ing"))
+    loader = Ingest(store, funds(spark, **{"A/1": 1}), quarantine=True)
+
+    loader.backfill(landed)
+    logged = store.log.read().select("reason", "cause", "record_number")
+    assert_rows(logged, [(None, None, None), *(failure[1:] for failure in FAILURES)])
+    loader.backfill(landed)
+    assert_rows(store.quarantine.read().select("body", "reason", "cause", "record_number"), FAILURES)
+
+
+def test_the_last_sound_file_that_came_after_a_snapshot_replaces_it_once(spark, store):
+    def restate(*sent):
+        landed = frame(spark, LANDED_FILES, [(n, "AAA", day(date), hour(at), body) for n, date, at, body in sent])
+        apply_restatements(store, landed.union(landed), funds(spark, AAA=0))
+        return restatement_overview(store).drop("etf_code", "total_weight")
+
+    stored = [(day(n), "T1", "Bond T1", 1.5) for n in range(3)]
+    append_snapshots(store, holdings(spark, "date_of_pull ticker name weight_pct", stored))
+    sent = [(1, 0, 1, simple_file("T9")), (2, 0, 2, GOOD), (3, 0, 3, simple_file("T1", "T1"))]
+    sent += [(4, 1, 0, GOOD), (5, 2, 1, GOOD), (6, 2, 1, simple_file("T1")), (7, 9, 1, GOOD)]
+    untouched = [(day(1), None, 0, 1), (day(2), None, 0, 1)]
+    for _ in range(2):
+        assert_rows(restate(*sent), [(day(0), 2, 1, 2), *untouched])
+    assert store.next_number() == 2
+
+    assert_rows(restate((8, 0, 1_000_000, simple_file("T8"))), [(day(0), 8, 2, 1), *untouched])
+    assert_rows(store.superseded.read().select("file_id", "ticker"), [(2, "T1"), (8, "T1"), (8, "T2")])

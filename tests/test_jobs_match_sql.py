@@ -5,16 +5,16 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from fundtrail.plans import sql
-from fundtrail.plans.catalog import all_jobs
+from fundtrail.plans.catalog import example_jobs
 from fundtrail.scaling.lineage import working_tables
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.building import TINY_LIMITS
 from tests.comparing import assert_matches_sql
 
-STATED_JOBS = [name for name in all_jobs() if sql.has_statement(name)]
+STATED_JOBS = [name for name in example_jobs() if sql.has_statement(name)]
 CASES = [
     *((name, "sample") for name in STATED_JOBS),
-    *((name, tables) for tables in ("awkward", "empty") for name in all_jobs()),
+    *((name, tables) for tables in ("awkward", "empty") for name in example_jobs()),
 ]
 
 
@@ -33,7 +33,7 @@ def comparisons(request, spark, sample_dir, tmp_path_factory):
     def compare(name: str, tables: str) -> None:
         session, data_dir = inputs[tables]
         with working_tables(session):
-            result = all_jobs()[name](session, data_dir)
+            result = example_jobs()[name](session, data_dir)
             if sql.has_statement(name):
                 assert_matches_sql(result, name, data_dir)
             else:

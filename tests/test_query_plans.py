@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from fundtrail.operators import snapshots
+from fundtrail.operators import ingest, snapshots
 from fundtrail.operators.loading import append_snapshots
-from fundtrail.plans.catalog import all_jobs
+from fundtrail.plans.catalog import example_jobs
+from fundtrail.sources.provider_files import scan_files
 from fundtrail.sources.store import HoldingsStore
-from tests.building import day, holdings, with_settings
+from fundtrail.streaming.holdings import YieldAlertStream
+from tests.building import day, files, funds, holdings, simple_file, with_settings
 
 
 @pytest.fixture
@@ -25,7 +28,7 @@ def plan_of(capsys):
 def job_plan(spark, sample_dir, plan_of):
     """Plan a job as it would be planned on tables too large to broadcast."""
     with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield lambda name: plan_of(all_jobs()[name](spark, sample_dir))
+        yield lambda name: plan_of(example_jobs()[name](spark, sample_dir))
 
 
 @pytest.mark.parametrize(
@@ -79,3 +82,30 @@ def test_the_store_opens_only_the_folders_of_the_dates_in_question(spark, tmp_pa
     append_snapshots(store, holdings(spark, "date_of_pull", [(day(n),) for n in range(3)]))
     for result in (snapshots.latest_holdings(store.read()), snapshots.holdings_on_date(store.read(), day(2))):
         assert re.search(rf"PartitionFilters: .*date_of_pull#\d+ = {day(2)}", plan_of(result))
+
+
+def test_a_backfill_filters_files_by_date_and_id_before_it_shuffles_their_bodies(job_plan, monkeypatch):
+    plans, clean = [], ingest.clean_files_with_faults
+
+    def clean_and_note_plan(*arguments):
+        rows = clean(*arguments)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(ingest, "clean_files_with_faults", clean_and_note_plan)
+    job_plan("ingest_backfill")
+    down_to_scan = plans[0][: re.search(r"FileScan parquet \[[^]]*body", plans[0]).start()]
+    below_first_shuffle = down_to_scan.rpartition("Exchange hashpartitioning")[2]
+    assert "_bits" in below_first_shuffle and re.search(r"date_of_pull#\d+ IN", below_first_shuffle)
+
+
+def test_a_very_large_file_is_parsed_by_many_tasks(spark, tiny_limits):
+    records = scan_files(files(spark, [("AAA", day(0), simple_file(*map(str, range(200))))]), funds(spark, AAA=0))
+    assert records.select(F.spark_partition_id()).distinct().count() == 8
+
+
+def test_a_batch_for_one_fund_opens_one_bucket_of_the_state(spark, tmp_path, plan_of):
+    state = YieldAlertStream(spark, str(tmp_path)).baselines
+    state.append(holdings(spark, "etf_code", [(f"F{n}",) for n in range(50)]))
+    found = state.read_matching(holdings(spark, "etf_code", [("F7",)]).select("etf_code"))
+    assert found.count() == 1 and re.search(r"PartitionFilters: .*bucket#\d+L = \d+\)", plan_of(found))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fundtrail.scaling import joins, ordering
 from fundtrail.scaling.components import least_connected
+from fundtrail.scaling.id_filter import IdFilter
 from tests.building import frame
 from tests.comparing import assert_rows
 
@@ -70,3 +71,11 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     edges = [*zip(chain, chain[1:]), *((200, n) for n in range(100, 140)), (300, 300), (401, 400), (400, 401)]
     roots = [*((n, 0) for n in range(1, 64)), *((n, 100) for n in [*range(101, 140), 200]), (401, 400)]
     assert_rows(least_connected(frame(spark, "a int, b int", edges), "a", "b"), roots)
+
+
+def test_an_id_filter_passes_its_ids_and_few_others(spark):
+    everything = spark.range(50_000)
+    chosen = IdFilter(everything.where("id % 10 = 0"), "id")
+    passed = chosen.passed(everything)
+    assert passed.where("id % 10 = 0").count() == 5000
+    assert passed.count() == 50_000 - chosen.refused(everything).count() < 5050

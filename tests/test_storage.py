@@ -2,6 +2,7 @@
 
 import csv
 import math
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -14,12 +15,12 @@ from pyspark.errors import AnalysisException
 from fundtrail.operators import exposure
 from fundtrail.operators.loading import append_snapshots
 from fundtrail.operators.position_master import PositionMaster
-from fundtrail.plans import reports
+from fundtrail.plans import history, models, reports
 from fundtrail.scaling.lineage import materialize, working_tables
 from fundtrail.schema import FUND_EDITS, HOLDINGS
 from fundtrail.session import new_work_folder
 from fundtrail.sources import committed
-from fundtrail.sources.committed import CommittedTable, KeyedTable
+from fundtrail.sources.committed import CommitLog, CommittedTable, ConcurrentWriteError, KeyedTable, Write
 from fundtrail.sources.csv_export import export_csv, read_exported_csv
 from fundtrail.sources.registry import FundRegistry
 from fundtrail.sources.reports import MonthlyReports
@@ -32,7 +33,7 @@ def test_readers_see_only_published_writes_as_of_when_they_read(spark, tmp_path)
     table = CommittedTable(spark, str(tmp_path), "id bigint")
     table.append(spark.range(1))
     earlier = table.read()
-    table.stage(spark.range(90, 99))
+    table.stage(spark.range(90, 99), 1)
     table.append(spark.range(1, 2))
     assert_rows(table.read(), [(0,), (1,)])
     table.replace(table.read().where("id = 1"))
@@ -40,13 +41,61 @@ def test_readers_see_only_published_writes_as_of_when_they_read(spark, tmp_path)
     assert_rows(earlier, [(0,)])
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_also_when_deltas_are_folded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(committed, "_MAX_DELTAS", 2)
-    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])
+def test_appending_a_key_replaces_all_its_rows_also_when_writes_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(committed, "_MAX_WRITES", 2)
+    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], bucket_by="key")
     for rows in ([("a", 1), ("a", 2), ("b", 3)], [("a", 4)], [("c", 5), ("c", 6)], [("b", 7)]):
-        table.upsert(frame(spark, table.schema, rows))
-    assert [commit.kind for commit in table.commits()] == ["delta", "delta", "full", "delta"]
+        table.append(frame(spark, table.schema, rows))
+    assert [write.number for write in table.writes()] == [2, 3]
     assert_rows(table.read(), [("a", 4), ("b", 7), ("c", 5), ("c", 6)])
+    assert_rows(table.read_matching(frame(spark, "key string", [("c",), ("c",), ("d",)])), [("c", 5), ("c", 6)])
+
+
+def test_folding_keeps_the_writes_few_and_leaves_a_large_one_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(committed, "_MAX_WRITES", 4)
+    table = CommittedTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(100_000))
+    (large,) = table.writes()
+    for _ in range(8):
+        table.append(spark.range(1))
+    assert table.writes()[0] == large and len(table.writes()) <= 4 and table.read().count() == 100_008
+
+
+@pytest.mark.parametrize("through_hadoop", [False, True])
+def test_of_racing_writers_one_takes_each_number(spark, tmp_path, through_hadoop):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.racing.link./table", tmp_path.as_uri())
+    path = "viewfs://racing/table" if through_hadoop else str(tmp_path)
+
+    def race(number, writer):
+        try:
+            CommitLog(spark, path).publish(number, Write("data", number, writer))
+        except ConcurrentWriteError:
+            return ""
+        return writer
+
+    # Hadoop's rename is not atomic on a local disk, so there the writers take turns.
+    with ThreadPoolExecutor(1 if through_hadoop else 4) as pool:
+        winners = ["".join(pool.map(race, [number] * 4, "abcd")) for number in range(20)]
+    assert winners == [write.write_id for write in CommitLog(spark, path).in_force()]
+
+
+def test_ids_stay_unique_over_an_adopted_history_and_several_loads(spark, tmp_path):
+    def pulls(*days):
+        rows = [(code, day(n), ticker, "2030-01-05") for code in "BA" for n in days for ticker in ("T2", "T1")]
+        return holdings(spark, "etf_code date_of_pull ticker maturity", rows)
+
+    pulls(0).write.parquet(f"{tmp_path}/history")
+    store = HoldingsStore.create(spark, f"{tmp_path}/store", f"{tmp_path}/history")
+    append_snapshots(store, pulls(1, 2))
+    append_snapshots(store, pulls(3))
+    assert [row.ticker for row in store.read().orderBy("id").collect()] == ["T2", "T1"] * 8
+    results = {
+        models.impute_missing_yields(spark, store.path): 16,
+        history.latest_holdings(spark, store.path): 4,
+        history.holdings_on_date(spark, store.path, date_of_pull=str(day(1))): 4,
+    }
+    for result, rows in results.items():
+        assert result.count() == result.select("id").distinct().count() == rows
 
 
 def test_a_store_is_created_once_and_reads_with_the_full_schema(spark, tmp_path):
@@ -140,8 +189,8 @@ def test_any_result_can_be_exported_but_never_over_another(spark, tmp_path):
 
 def test_publishing_a_month_again_replaces_that_month_only(spark, tmp_path):
     def report(september_yield, october_yield, month=None):
-        history = holdings(spark, "date_of_pull ytm_pct", [(SEP_1, september_yield), (OCT_1, october_yield)])
-        return exposure.monthly_fund_report(history, funds(spark, AAA=9), month)
+        pulled = holdings(spark, "date_of_pull ytm_pct", [(SEP_1, september_yield), (OCT_1, october_yield)])
+        return exposure.monthly_fund_report(pulled, funds(spark, AAA=9), month)
 
     published = MonthlyReports(spark, str(tmp_path))
     published.publish(report(4.0, 5.0))

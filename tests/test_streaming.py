@@ -1,13 +1,15 @@
 """Streaming jobs under disorder, restarts and batches that are replayed after a failure."""
 
+from datetime import timedelta
 from functools import partial
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fundtrail.operators.loading import append_snapshots
 from fundtrail.plans import streams
-from fundtrail.schema import LANDED_FILES, RUN_REQUESTS
+from fundtrail.schema import HOLDINGS, LANDED_FILES, RUN_REQUESTS
 from fundtrail.sources import committed
 from fundtrail.sources.store import HoldingsStore
 from fundtrail.sources.tables import read_table
@@ -38,8 +40,8 @@ def deliver_and_fail_after_writing(table, job, *batches):
     """Fail right after a commit to `table`, before the stream has recorded the batch as done."""
     publish = table.publish
 
-    def publish_and_fail(commit):
-        publish(commit)
+    def publish_and_fail(*commit):
+        publish(*commit)
         raise OSError("made-up failure")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
@@ -68,8 +70,8 @@ def test_rows_in_any_order_count_once_though_a_batch_is_replayed(spark, tmp_path
 
 
 @pytest.mark.parametrize("name", ["stream_country_exposure", "stream_yield_alerts"])
-def test_a_replay_is_unchanged_by_folding_deltas_and_cannot_be_fed_twice(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(committed, "_MAX_DELTAS", 2)
+def test_a_replay_is_unchanged_by_folding_writes_and_cannot_be_fed_twice(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(committed, "_MAX_WRITES", 2)
     data_dir = write_tables(tmp_path, {"holdings": awkward_tables(seed=5)["holdings"]})
     replay = partial(getattr(streams, name), spark, data_dir, deliveries=4, output=f"{tmp_path}/job")
     assert_matches_sql(replay(), name, data_dir)
@@ -77,7 +79,8 @@ def test_a_replay_is_unchanged_by_folding_deltas_and_cannot_be_fed_twice(spark,
         replay()
 
 
-def test_a_job_follows_a_store_load_by_load_and_never_sees_an_unfinished_one(spark, tmp_path):
+def test_a_job_follows_a_store_load_by_load_and_sees_neither_unfinished_loads_nor_folds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(committed, "_MAX_WRITES", 2)
     store, job = HoldingsStore.create(spark, f"{tmp_path}/store"), FundStatsStream(spark, f"{tmp_path}/job")
 
     def caught_up():
@@ -89,7 +92,19 @@ def test_a_job_follows_a_store_load_by_load_and_never_sees_an_unfinished_one(spa
     assert_rows(caught_up(), [(3, 2, day(1))])
     store.stage(store.loads.read(), number=1)
     append_snapshots(store, holdings(spark, "date_of_pull", [(day(2),)]))
-    assert_rows(caught_up(), [(4, 3, day(2))])
+    append_snapshots(store, holdings(spark, "date_of_pull", [(day(3),)]))
+    assert len(store.loads.writes()) == 2
+    assert_rows(caught_up(), [(5, 4, day(3))])
+
+
+def test_state_is_kept_in_rocksdb_on_a_plain_session(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.shuffle.partitions", "1")
+    holdings(plain, "ticker", [("T",)]).write.parquet(f"{tmp_path}/input")
+    stream = plain.readStream.schema(HOLDINGS).parquet(f"{tmp_path}/input")
+    running = CountryExposureStream(plain, f"{tmp_path}/job").start(stream)
+    running.awaitTermination()
+    assert any(metric.startswith("rocksdb") for metric in running.lastProgress["stateOperators"][0]["customMetrics"])
 
 
 def test_a_newer_snapshot_replaces_the_top_rows_and_a_late_one_does_not(spark, tmp_path):
@@ -127,28 +142,49 @@ def test_alerts_are_raised_once_and_baselines_survive_failures_and_late_rows(spa
     )
 
 
-def test_unserved_requests_are_reported_once_when_overdue_or_at_the_end(spark, tmp_path):
+def test_unserved_requests_are_overdue_until_a_file_comes_and_reported_once_at_the_end(spark, tmp_path):
     def runs(*rows):
         return frame(spark, RUN_REQUESTS, [(n, hour(at), codes) for n, at, codes in rows])
 
     def files(*rows):
         return frame(spark, LANDED_FILES, [(0, code, SEP_1, hour(at), body) for code, at, body in rows])
 
-    def reported():
-        return {row.etf_code: row["count"] for row in job.result().groupBy("etf_code").count().collect()}
+    def codes_in(requests):
+        return sorted(row.etf_code for row in requests.collect())
 
     job = UnservedRequestStream(spark, str(tmp_path))
     codes = ["TOO_EARLY", "JUST_EARLY", "JUST_IN_TIME", "TOO_LATE", "TOO_LATE", "FAILED", None]
     deliver(job, runs((1, 10, codes), (2, 10, None)), files(("TOO_EARLY", -14.01, ""), ("JUST_EARLY", -14, "")))
-    assert reported() == {}
+    assert codes_in(job.overdue(hour(11))) == []
+    assert codes_in(job.overdue(hour(13))) == ["FAILED", "JUST_IN_TIME", "TOO_EARLY", "TOO_LATE"]
 
     landed = files(("FAILED", 9, None), ("JUST_IN_TIME", 11, ""), ("TOO_LATE", 11.01, ""), ("OTHER", 13, ""))
-    deliver_and_fail_after_writing(job.unmatched, job, runs(), landed)
+    deliver_and_fail_after_writing(job.table, job, runs(), landed)
     deliver(job, runs((3, 23, ["AT_THE_END", "OTHER"])), files())
-    assert reported() == {"TOO_EARLY": 1, "TOO_LATE": 1, "FAILED": 1}
+    assert codes_in(job.overdue(hour(13))) == ["FAILED", "TOO_EARLY", "TOO_LATE"] and job.result().isEmpty()
 
     job.close()
     job.close()
-    assert reported() == {"TOO_EARLY": 1, "TOO_LATE": 1, "FAILED": 1, "AT_THE_END": 1}
+    assert codes_in(job.result()) == ["AT_THE_END", "FAILED", "TOO_EARLY", "TOO_LATE"]
     with pytest.raises(RuntimeError, match="closed"):
         deliver(job, runs(), files())
+
+
+def test_unserved_requests_do_not_depend_on_the_order_of_delivery(spark, tmp_path):
+    tables, random = awkward_tables(seed=2), Random(2)
+    runs, landed = tables["run_requests"], random.sample(tables["holdings_files"], 45)
+
+    def serves(code, started_at, _, file_code, date, landed_at, body):
+        in_time = timedelta(hours=-24) <= landed_at - started_at <= timedelta(hours=1)
+        return (file_code, date) == (code, started_at.date()) and body is not None and in_time
+
+    requests = [(n, code, at) for n, at, codes in runs for code in set(codes or []) - {None}]
+    unserved = [(n, code, at) for n, code, at in requests if not any(serves(code, at, *file) for file in landed)]
+    assert 0 < len(unserved) < len(requests)
+
+    job, latest_first = UnservedRequestStream(spark, str(tmp_path)), sorted(landed, key=lambda f: f[3], reverse=True)
+    for part in range(3):
+        some_files = frame(spark, LANDED_FILES, latest_first[15 * part : 15 * part + 15])
+        deliver(job, frame(spark, RUN_REQUESTS, runs[part::3] + runs[:4]), some_files)
+    job.close()
+    assert_rows(job.result(), unserved)
