@@ -177,8 +177,9 @@ def _compare_in_leaves(vectors: DataFrame, leaves: DataFrame, forest: Forest) ->
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
         .withColumns({"low": F.least("stripe", "partner"), "high": F.greatest("stripe", "partner")})
         .drop("stripes", "partner")
+        .groupBy("node", "low", "high")
     )
-    return tiles.groupBy("node", "low", "high").applyInArrow(lambda tile: _compare(tile, forest.threshold), LINK_SUMMARY)
+    return tiles.applyInArrow(lambda tile: _compare(tile, forest.threshold), LINK_SUMMARY)
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.llm.columns import WHITE_SPACE, or_empty
-from fundtrail.llm.id_filter import IdFilter
 from fundtrail.llm.settings import prepare_for_text
+from fundtrail.scaling.id_filter import IdFilter
 from fundtrail.scaling.lineage import materialize
 
 
@@ -50,7 +50,8 @@ def find_exact_copies(
             F.xxhash64(F.substring("content", 1, prefix_bytes)).alias("prefix"),
         )
     )
-    suspects = IdFilter(_not_alone(_not_alone(outlines, "length"), "length", "prefix"), "id")
+    survivors = _not_alone(_not_alone(outlines, "length"), "length", "prefix")
+    suspects = IdFilter(materialize(survivors.select("id")), "id")
 
     settled, digest = (texts, text_digest("text")) if digest_all else (outlines, F.lit(None))
     alone = suspects.refused(settled).select("id", F.col("id").alias("keep_id"), F.lit(1), F.lit(True), digest)

@@ -12,7 +12,9 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements by their part in a page: without content, never shown as text, within a line, and around the article.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q ruby s samp small span strike "
     "strong sub sup time tt u var wbr".split()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.llm.embedding_dedup import embedding_classes
-from fundtrail.llm.exact_dedup import find_exact_copies, text_digest
+from fundtrail.llm.exact_dedup import find_exact_copies
 from fundtrail.llm.html_extraction import extract_main_text, fit_block_classifier
 from fundtrail.llm.jaccard_join import jaccard_classes
 from fundtrail.llm.language_id import fit_language_model, identify_languages

@@ -52,7 +52,8 @@ def scan_licenses(
     index = [_index_entry(number, template, rarity, max_drift) for number, template in enumerate(templates)]
 
     def scan(words: Column) -> Column:
-        scored = F.transform(_look_up(words, index), lambda hit: hit.withField("score", _agreement(words, hit, max_drift)))
+        hits = _look_up(words, index)
+        scored = F.transform(hits, lambda hit: hit.withField("score", _agreement(words, hit, max_drift)))
         verified = F.filter(scored, lambda hit: (hit.score >= min_score) & _has_key_phrases(words, hit))
         return F.struct(F.size(words).cast("long").alias("n_words"), F.transform(verified, _as_match).alias("licenses"))
 
@@ -66,7 +67,8 @@ def _split(text: str) -> list[str]:
 def _inverse_frequencies(documents: DataFrame, words: Column, vocabulary: set[str]) -> dict[str, float]:
     """Count the templates' words over all documents. The empty word stands in every one, to count them too."""
     present = F.array_distinct(F.filter(words, lambda word: word.isin(sorted(vocabulary))))
-    counts = dict(documents.select(F.explode(F.array_append(present, "")).alias("word")).groupBy("word").count().collect())
+    listed = documents.select(F.explode(F.array_append(present, "")).alias("word"))
+    counts = dict(listed.groupBy("word").count().collect())
     return {word: 1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(word, 0))) for word in vocabulary}
 
 
@@ -132,5 +134,5 @@ def _around(place: Column, drift: Column | int) -> Column:
 
 
 def _as_match(hit: Column) -> Column:
-    word = F.greatest(hit.start, F.lit(0)).cast("long")
-    return F.struct(hit.template.alias("template"), hit.label.alias("label"), word.alias("word"), hit.score.alias("score"))
+    word = F.greatest(hit.start, F.lit(0)).cast("long").alias("word")
+    return F.struct(hit.template.alias("template"), hit.label.alias("label"), word, hit.score.alias("score"))

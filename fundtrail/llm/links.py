@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundtrail.functions.numbers import or_zero
 from fundtrail.scaling.components import least_connected, with_root
 from fundtrail.scaling.lineage import materialize
 
@@ -42,12 +43,12 @@ def connect(items: DataFrame, representatives: DataFrame, summaries: DataFrame)
     counts = summaries.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     counted = representatives.join(counts, "id", "left")
     classes = materialize(
-        with_root(counted, least_connected(summaries, "id", "reached"), "id", "component_id").select(
-            "digest", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
-        ).where(F.col("n_links") > 0)
+        with_root(counted, least_connected(summaries, "id", "reached"), "id", "component_id")
+        .select("digest", (or_zero("n_links") + F.col("copies") - 1).alias("n_links"), "component_id")
+        .where(F.col("n_links") > 0)
     )
     return (
         items.join(classes, "digest", "left")
-        .withColumns({"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", "id")})
+        .withColumns({"n_links": or_zero("n_links"), "component_id": F.coalesce("component_id", "id")})
         .drop("digest")
     )

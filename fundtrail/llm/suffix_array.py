@@ -67,17 +67,19 @@ def earlier_repeats(index: SuffixArray) -> DataFrame:
     """
     place = F.struct("sequence", "position")
     firsts = index.suffixes.groupBy("rank").agg(F.min("head").alias("head"), F.min(place).alias("first"))
-    rows = firsts.join(index.lcp, "rank").select("rank", "head", "first.*", "lcp", F.lit(None).cast("int").alias("length"))
+    rows = firsts.join(index.lcp, "rank").select("rank", "head", "first.*", "lcp")
 
     # Only intervals that cross the edge of a block stay open, with at most two suffixes for each depth.
     blocks = rows.withColumn("block", lane_of_number("rank", index.size)).groupBy("block")
     in_blocks = materialize(blocks.applyInArrow(lambda block: _close_intervals(block, False), _INTERVAL_ROWS))
     unsettled = F.col("length").isNull()
-    across = in_blocks.where(unsettled).groupBy("head").applyInArrow(lambda r: _close_intervals(r, True), _INTERVAL_ROWS)
+    by_head = in_blocks.where(unsettled).groupBy("head")
+    across = by_head.applyInArrow(lambda remnant: _close_intervals(remnant, True), _INTERVAL_ROWS)
     lengths = materialize(in_blocks.where(~unsettled).union(across).select("rank", place.alias("first"), "length"))
 
     length = F.when(place == F.col("first"), F.col("length")).otherwise(F.col("end") - F.col("position"))
-    return index.suffixes.join(lengths, "rank").select("sequence", "position", length.alias("length")).where("length > 0")
+    repeats = index.suffixes.join(lengths, "rank").select("sequence", "position", length.alias("length"))
+    return repeats.where(F.col("length") > 0)
 
 
 def _rank_symbols(symbols: DataFrame) -> tuple[DataFrame, int]:

@@ -58,4 +58,4 @@ def starter_urls(spark: SparkSession) -> DataFrame:
         for topic in map(str.split, topics)
         for word in topic * _URLS_PER_WORD
     ]
-    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, "array<struct<url: string, blocked: boolean>>")))
+    return spark.tvf.inline(constant(rows, "array<struct<url: string, blocked: boolean>>"))
