@@ -1,5 +1,6 @@
 """A page as a row of text blocks, each with its place in the element tree and what the markup says of it."""
 
+import itertools
 import re
 from collections import Counter
 from html.parser import HTMLParser
@@ -15,19 +16,21 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q ruby s samp small span strike "
+_WITHIN_LINE = _UNSEEN | frozenset(
+    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q ruby s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
+_ZONE_TAGS = {"article": ARTICLE, "form": FORM, "main": MAIN}
 # Elements that end where the next of their kind begins.
 _SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
 
 # Words by which classes, ids and roles name the furniture of a page, and its main part.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog "
+    "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies reply share sidebar social subscribe widget".split()
 )
 _MAIN_WORDS = frozenset("article content entry main post story".split())
 # A name such as `has-sidebar` or `tag-social` tells something about an element, but not what it is.
@@ -73,45 +76,32 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self._path = [_Element("", "", (0, 0, 0), UNMARKED, UNMARKED, False, False)]
         self._open: Counter[str] = Counter()
-        self._elements = 0
+        self._numbers = itertools.count(1)
         self._parts: list[str] = []
         self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            return self.handle_data(" ")
-        inline = tag in _INLINE or tag in _UNSEEN
-        if not self._path[-1].unseen or self._path[-1].tag == tag:
-            self._end_implied(tag, inline)
-        if tag in _VOID:
-            return None
-
-        above, named = self._path[-1], dict(attrs)
-        declared = _declared_zone(tag, named)
-        unseen = above.unseen or tag in _UNSEEN or "hidden" in named or _HIDING_STYLE.search(named.get("style") or "")
-        in_link = above.in_link or (tag == "a" and "href" in named)
-        if inline:
-            element = _Element(tag, *above[1:5], in_link, bool(unseen))
-        else:
-            self._elements += 1
-            zone = _zone_within(above.heading_zone if tag in HEADINGS else above.zone, declared, tag)
-            # The header of an article is furniture, except for the title in it.
-            heading_zone = ARTICLE if tag == "header" and above.zone == ARTICLE else zone
-            ancestry = (self._elements, *above.ancestry[:2])
-            element = _Element(tag, tag, ancestry, zone, heading_zone, in_link, bool(unseen))
-        self._path.append(element)
-        self._open[tag] += 1
-        return None
+            self.handle_data(" ")
+        elif tag not in _WITHIN_LINE and not self._path[-1].unseen:
+            self.end_block()
+            if self._path[-1].block_tag == "p":
+                self.handle_endtag("p")
+        if tag in _SELF_ENDING and tag in (self._path[-1].tag, self._path[-1].block_tag):
+            self.handle_endtag(tag)
+        if tag not in _VOID:
+            self._path.append(self._child(tag, dict(attrs)))
+            self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in _INLINE and not self._path[-1].unseen:
+        if tag not in _WITHIN_LINE and not self._path[-1].unseen:
             self.end_block()
         while self._open[tag]:
-            if self._path[-1].tag == self._path[-1].block_tag and not self._path[-1].unseen:
+            closed = self._path[-1]
+            if closed.tag == closed.block_tag and not closed.unseen:
                 self.end_block()
-            closed = self._path.pop().tag
-            self._open[closed] -= 1
-            if closed == tag:
+            self._open[self._path.pop().tag] -= 1
+            if closed.tag == tag:
                 break
 
     def handle_data(self, data: str) -> None:
@@ -130,23 +120,36 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, link_share, element.block_tag, element.zone, *element.ancestry[1:]))
         self._parts, self._link_chars = [], 0
 
-    def _end_implied(self, tag: str, inline: bool) -> None:
-        if not inline:
-            self.end_block()
-            if self._path[-1].block_tag == "p":
-                self.handle_endtag("p")
-        if tag in _SELF_ENDING and tag in (self._path[-1].tag, self._path[-1].block_tag):
-            self.handle_endtag(tag)
+    def _child(self, tag: str, attributes: dict[str, str | None]) -> _Element:
+        above, words = self._path[-1], _name_words(tag, attributes)
+        in_link = above.in_link or (tag == "a" and "href" in attributes)
+        unseen = above.unseen or tag in _UNSEEN or _is_hidden(attributes)
+        if tag in _WITHIN_LINE:
+            unseen = unseen or not words.isdisjoint(_ADVERT_WORDS)
+            return _Element(tag, above.block_tag, above.ancestry, above.zone, above.heading_zone, in_link, unseen)
+
+        zone = _zone_within(above.heading_zone if tag in HEADINGS else above.zone, _declared_zone(tag, words), tag)
+        # The header of an article is furniture, except for the title in it.
+        heading_zone = ARTICLE if above.zone == ARTICLE and (tag == "header" or "header" in words) else zone
+        return _Element(tag, tag, (next(self._numbers), *above.ancestry[:2]), zone, heading_zone, in_link, unseen)
+
+
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    style = attributes.get("style")
+    return "hidden" in attributes or bool(style and _HIDING_STYLE.search(style))
+
+
+def _name_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    names = [name for key in ("class", "id", "role") if (name := attributes.get(key))]
+    if not names or tag in ("html", "body", "main"):
+        return set()
+    return {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", " ".join(names)))}
 
 
-def _declared_zone(tag: str, attributes: dict[str, str | None]) -> int:
-    words = set()
-    if attributes and tag not in ("html", "body", "main") and tag not in _INLINE:
-        names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-        words = {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))}
+def _declared_zone(tag: str, words: set[str]) -> int:
     if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
         return FURNITURE
-    return {"form": FORM, "article": ARTICLE, "main": MAIN}.get(tag, MAIN if words & _MAIN_WORDS else UNMARKED)
+    return _ZONE_TAGS.get(tag, MAIN if words & _MAIN_WORDS else UNMARKED)
 
 
 def _zone_within(outer: int, declared: int, tag: str) -> int:

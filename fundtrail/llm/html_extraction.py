@@ -35,6 +35,7 @@ _NEIGHBOUR_COST, _SIBLING_COST, _COUSIN_COST = 0.3, 0.7, 0.2
 _CAPACITY_PER_LOG_ODDS = 20
 
 _BLOCKS_PER_EXAMPLE_PAGE = 64
+_PRIOR_STRENGTH = 10.0
 
 
 def fit_block_classifier(pages: DataFrame, max_pages: int = 500, html_column: str = "html") -> np.ndarray:
@@ -57,7 +58,7 @@ def fit_block_classifier(pages: DataFrame, max_pages: int = 500, html_column: st
     is_content = [row[0] > 0 for row in rows]
     if len(set(is_content)) < 2:
         return prior
-    return fit_logistic([(places, np.array(row[1:])) for row in rows], is_content, prior, 10 + 0.05 * len(rows))
+    return fit_logistic([(places, np.array(row[1:])) for row in rows], is_content, prior, _PRIOR_STRENGTH)
 
 
 def extract_main_text(
