@@ -7,7 +7,6 @@ the same subdomains, domains and kinds of path, so that only the topic tells the
 import random
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundtrail.llm.columns import constant
 

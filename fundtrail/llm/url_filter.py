@@ -40,14 +40,15 @@ class UrlModel:
 
     def probability(self, address: Column) -> Column:
         """How likely it is that an address from `split_url` should be blocked."""
-        weights = constant(self.weights.round(5).tolist(), "array<double>")
 
-        def evidence(buckets: Column) -> Column:
-            total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + weights[bucket])
-            return total / F.sqrt(F.greatest(F.size(buckets), F.lit(1)))
+        def log_odds(weights: Column) -> Column:
+            def add_part(so_far: Column, buckets: Column) -> Column:
+                total = F.aggregate(buckets, F.lit(0.0), lambda partial, bucket: partial + weights[bucket])
+                return so_far + total / F.sqrt(F.greatest(F.size(buckets), F.lit(1)))
 
-        parts = _hashed_grams(address, len(self.weights))
-        return 1 / (1 + F.exp(-F.aggregate(parts, F.lit(self.bias), lambda so_far, part: so_far + evidence(part))))
+            return F.aggregate(_hashed_grams(address, len(self.weights)), F.lit(self.bias), add_part)
+
+        return 1 / (1 + F.exp(-let(constant(self.weights.round(5).tolist(), "array<double>"), log_odds)))
 
 
 def split_url(url: Column | str) -> Column:
