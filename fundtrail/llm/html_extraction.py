@@ -7,6 +7,7 @@ the article stays and a long one amid the menus goes. Pages are independent, so
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -86,23 +87,35 @@ def extract_main_text(
     return with_fields(pages, extract_all(html_column))
 
 
-def _features(block: Block) -> tuple[float, ...]:
-    return (
-        1.0,
-        math.log(block.text.count(" ") + 1),
-        block.link_share,
-        float(block.text[-1] in ".!?…。”\""),
-        float(block.tag in ("p", "blockquote", "pre")),
-        float(block.tag in HEADINGS),
-        float(block.tag == "li"),
-    )
+def _features(blocks: list[Block]) -> list[tuple[float, ...]]:
+    # Not every page writes its paragraphs as such, so the element that holds most of its plain text counts too.
+    plain_text = Counter()
+    for block in blocks:
+        plain_text[block.tag] += len(block.text) * (1 - block.link_share) * (block.zone <= ARTICLE)
+    paragraphs = {"p", "blockquote", "pre", max(plain_text, key=plain_text.get, default="p")}
+    return [
+        (
+            1.0,
+            math.log(block.text.count(" ") + 1),
+            block.link_share,
+            float(block.text[-1] in '.!?…。”"'),
+            float(block.tag in paragraphs),
+            float(block.tag in HEADINGS),
+            float(block.tag == "li"),
+        )
+        for block in blocks
+    ]
 
 
 def _marked_examples(html: str) -> list[tuple[float, ...]]:
     """Give the label and features of blocks whose markup leaves no doubt."""
-    marked = [block for block in text_blocks(html) if block.zone in (ARTICLE, FURNITURE)]
-    step = len(marked) // _BLOCKS_PER_EXAMPLE_PAGE + 1
-    return [(float(block.zone == ARTICLE), *_features(block)) for block in marked[::step]]
+    blocks = text_blocks(html)
+    marked = [
+        (float(block.zone == ARTICLE), *features)
+        for block, features in zip(blocks, _features(blocks))
+        if block.zone in (ARTICLE, FURNITURE)
+    ]
+    return marked[:: len(marked) // _BLOCKS_PER_EXAMPLE_PAGE + 1]
 
 
 def _gains(blocks: list[Block], weights: np.ndarray) -> list[int]:
@@ -113,7 +126,7 @@ def _gains(blocks: list[Block], weights: np.ndarray) -> list[int]:
         + (_LINK_LIST_EVIDENCE if block.link_share > 0.8 and block.tag in ("li", "div") else 0)
         for block in blocks
     ]
-    from_text = np.clip(np.array([_features(block) for block in blocks]) @ weights, *_TEXT_EVIDENCE)
+    from_text = np.clip(np.array(_features(blocks)) @ weights, *_TEXT_EVIDENCE)
     return np.rint((from_text + from_markup) * _CAPACITY_PER_LOG_ODDS).astype(int).tolist()
 
 

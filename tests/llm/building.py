@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Hashable, Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,9 @@ def assert_matches_statement(result: DataFrame, statement: str, data_dir: str) -
     """Check the columns that the statement has, with their types."""
     connection = duckdb.connect()
     for name in ("documents", "pages"):
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
+        if (path := Path(table_path(data_dir, name))).exists():
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     expected = connection.sql(statement)
     stated = result.select(expected.columns)
     assert [kind for _, kind in stated.dtypes] == [str(t).lower().replace("varchar", "string") for t in expected.types]
