@@ -14,31 +14,32 @@ step can lose a link.
 
 from fractions import Fraction
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundtrail.llm.links import LINK_SUMMARY, connect, summarize_links
+from fundtrail.llm.links import connect
 from fundtrail.llm.settings import prepare_for_text
 from fundtrail.llm.shingles import shingle_set
-from fundtrail.llm.signature_tree import is_enough, similar_pairs
+from fundtrail.llm.signature_forest import SignatureForest
+from fundtrail.llm.signature_tree import is_enough
 from fundtrail.scaling.id_filter import IdFilter
-from fundtrail.scaling.joins import tiled_join, with_suffix
 from fundtrail.scaling.lineage import materialize, materialize_outcome
-from fundtrail.session import max_tile_side
-
-# In a tree, a set takes the room of one ordinary set for each so many of its shingles.
-_ORDINARY_SIZE = 2048
 
 
 def jaccard_classes(
-    documents: DataFrame, width: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = True,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Link documents whose sets of `width`-word shingles have a Jaccard similarity of `threshold` or more.
 
     Gives one row per integer id, with `n_shingles`, `component_id`, the least id that links lead to, and
     `n_links`, the number of documents linked directly. `shingle_set` says how texts, of any length, become sets.
+    Counting links means comparing every two different near copies, in bounded tiles. Without `count_links` there
+    is no `n_links`; the components are the same, but a large group of near copies takes only linear work.
 
     A null or blank text links with nothing, nor does a null id, whose component is null. Rows that share an id
     are one document, for which the largest of their sets stands. Other columns are ignored, and an empty table
@@ -49,9 +50,10 @@ def jaccard_classes(
     spark = prepare_for_text(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    return materialize_outcome(spark, lambda: _classes(texts, width, exact)).select(
+    classes = materialize_outcome(spark, lambda: _classes(texts, width, exact, count_links)).select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_copies(
@@ -61,12 +63,12 @@ def drop_near_copies(
 
     Rows with a null id or without words all stay. Rows that share an id stay or go together.
     """
-    classes = jaccard_classes(documents, width, threshold, id_column, text_column)
+    classes = jaccard_classes(documents, width, threshold, False, id_column, text_column)
     copies = classes.where(F.col(id_column) != F.col("component_id")).select(id_column)
     return documents.join(copies, documents[id_column] == copies[id_column], "left_anti")
 
 
-def _classes(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _classes(texts: DataFrame, width: int, threshold: Fraction, count_links: bool) -> DataFrame:
     spark = texts.sparkSession
     items = materialize_outcome(spark, lambda: _survey(texts, width, threshold))
     representatives = materialize(
@@ -83,9 +85,8 @@ def _classes(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         .dropDuplicates(["id", "digest"])
         .select("id", "size", "copies", "shingles")
     )
-    leads = materialize_outcome(spark, lambda: _leading_shingles(sets, threshold))
-    forest = materialize(_plant(leads))
-    summaries = _traverse(sets.join(forest, "id"), materialize(_root_pairs(leads, forest, threshold)), threshold)
+    forest = SignatureForest(sets, materialize_outcome(spark, lambda: _leading_shingles(sets, threshold)), threshold)
+    summaries = forest.all_links() if count_links else forest.connecting_links()
     return connect(items.drop("isolated"), representatives, summaries)
 
 
@@ -135,56 +136,3 @@ def _leading_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
         .where(is_enough(F.col("reach"), F.col("reach"), F.col("size"), threshold))
     )
-
-
-def _plant(leads: DataFrame) -> DataFrame:
-    """Give each set its `tree`. Any assignment gives the same links, but a good one gives few pairs of roots.
-
-    Near copies differ in their rarest shingles and agree from there on, so they are gathered by the first
-    shingle of the last level among their leading ones. A gathering too large for one tree is dealt out by hash.
-    """
-    kinds = materialize(
-        leads.groupBy("id", "size")
-        .agg(F.max(F.struct("level", "shingle")).alias("lead"))
-        .select(
-            "id",
-            F.xxhash64("lead.shingle", F.floor(F.log2("size"))).alias("kind"),
-            F.ceil(F.col("size") / _ORDINARY_SIZE).alias("room"),
-        )
-    )
-    needed = F.ceil(F.sum("room") / max_tile_side(leads.sparkSession))
-    crowded = materialize(kinds.groupBy("kind").agg(needed.alias("trees")).where(F.col("trees") > 1))
-    tree = F.xxhash64("kind", F.pmod(F.xxhash64("id"), F.col("trees")))
-    return kinds.join(crowded, "kind", "left").select("id", tree.alias("tree"))
-
-
-def _root_pairs(leads: DataFrame, forest: DataFrame, threshold: Fraction) -> DataFrame:
-    """Give as `trees` each two trees that may hold a similar pair, and alone each tree of several sets."""
-    bits = materialize(
-        leads.join(forest, "id")
-        .groupBy("tree", "shingle")
-        .agg(F.max("reach").alias("reach"), F.min("size").alias("least"))
-    )
-    # The smaller set of a pair needs the overlap of two sets of its own size, which fewer of its bits allow.
-    of_smaller = bits.where(is_enough(F.col("reach"), F.col("least"), F.col("least"), threshold))
-    key = ["shingle"]
-    between = (
-        tiled_join(with_suffix(of_smaller, "a", key), with_suffix(bits, "b", key), key, "tree_a", "tree_b")
-        .where(F.col("tree_a") != F.col("tree_b"))
-        .where(is_enough(F.least("reach_a", "reach_b"), F.col("least_a"), F.col("least_b"), threshold))
-        .select(F.sort_array(F.array("tree_a", "tree_b")).alias("trees"))
-        .distinct()
-    )
-    within = forest.groupBy("tree").count().where(F.col("count") > 1).select(F.array("tree").alias("trees"))
-    return between.union(within)
-
-
-def _traverse(planted: DataFrame, root_pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    def descend(members: pa.Table) -> pa.Table:
-        members = members.sort_by([("side", "ascending"), ("size", "ascending")])
-        first_tree = int((members["side"].to_numpy() == 0).sum())
-        tokens = pc.list_flatten(members["shingles"]).to_numpy()
-        return summarize_links(members, *similar_pairs(tokens, members["size"].to_numpy(), first_tree, threshold))
-
-    visits = root_pairs.select("trees", F.posexplode("trees").alias("side", "tree"))
-    return planted.join(visits, "tree").groupBy("trees").applyInArrow(descend, LINK_SUMMARY)

@@ -36,8 +36,8 @@ def summarize_links(members: pa.Table, left: np.ndarray, right: np.ndarray) -> p
 def connect(items: DataFrame, representatives: DataFrame, summaries: DataFrame) -> DataFrame:
     """Add `n_links` and `component_id` to `items`, which have an `id` and, if they can link, a `digest`.
 
-    `representatives` has each digest's least `id` and its number of `copies`. The `summaries` must count every
-    link between two representatives exactly once.
+    `representatives` has each digest's least `id` and its number of `copies`. The counts are right if the
+    `summaries` have every link between two representatives exactly once.
     """
     summaries = materialize(summaries)
     counts = summaries.groupBy("id").agg(F.sum("n_links").alias("n_links"))

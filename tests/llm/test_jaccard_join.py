@@ -13,6 +13,9 @@ from hypothesis import strategies as st
 from fundtrail.llm import jobs, signature_tree, statements
 from fundtrail.llm.jaccard_join import drop_near_copies, jaccard_classes
 from fundtrail.llm.links import summarize_links
+from fundtrail.llm.signature_forest import SignatureForest
+from fundtrail.session import MAX_TILE_SIDE
+from tests.building import with_settings
 from tests.comparing import assert_rows
 from tests.llm.building import assert_matches_statement, classes_of, prose, texts, with_clashing_columns
 
@@ -64,15 +67,36 @@ def test_no_link_is_lost_between_small_trees(spark, tiny_limits, width, threshol
     assert_rows(jaccard_classes(texts(spark, rows), width, threshold), by_brute_force(rows, width, threshold))
 
 
-def test_a_third_of_the_rows_being_near_copies_of_one_text(spark):
-    draw, rows = random.Random(5), drifting_copies(5)
+def crowd(seed, first_id, count, most_edits):
+    draw, rows = random.Random(seed), []
     words = prose(draw, 120).split()
-    for doc_id in range(1000, 1400):
+    for doc_id in range(first_id, first_id + count):
         edited = list(words)
-        for _ in range(draw.randint(0, 3)):
+        for _ in range(draw.randint(0, most_edits)):
             edited[draw.randrange(120)] = prose(draw, 1)
         rows.append((doc_id, " ".join(edited)))
-    assert_rows(jaccard_classes(texts(spark, rows)), by_brute_force(rows, 5, 0.8))
+    return rows
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_most_rows_being_near_copies_or_near_misses_of_two_texts(spark, count_links):
+    rows = drifting_copies(5) + crowd(1, 1000, 300, 3) + crowd(2, 2000, 200, 6)
+    with with_settings(spark, {MAX_TILE_SIDE: "16"}):
+        found = jaccard_classes(texts(spark, rows), count_links=count_links)
+    assert_rows(found, [row[: len(found.columns)] for row in by_brute_force(rows, 5, 0.8)])
+
+
+def test_without_counts_a_crowd_of_near_copies_takes_linearly_many_pairs_of_trees(spark, monkeypatch):
+    visited, traverse = [], SignatureForest._traverse
+
+    def count_and_traverse(self, forest, root_pairs):
+        visited.append(root_pairs.distinct().count())
+        return traverse(self, forest, root_pairs)
+
+    monkeypatch.setattr(SignatureForest, "_traverse", count_and_traverse)
+    with with_settings(spark, {MAX_TILE_SIDE: "8"}):
+        assert_rows(drop_near_copies(texts(spark, crowd(3, 0, 2000, 1))).select("doc_id"), [(0,)])
+    assert sum(visited) < 2000 / 8
 
 
 def test_odd_rows(spark):
