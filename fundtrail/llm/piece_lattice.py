@@ -8,6 +8,7 @@ relaxed in that order, which leaves at every position the last piece of the enco
 import math
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ class PieceMatcher:
         self._greatest_suffixes = np.array([piece.ljust(self._longest, _GREATEST_CHARACTER) for piece in pieces])
         self._pieces = np.array([*pieces, ""], object)
         self._lengths = np.array([*map(len, pieces), 1])
-        self._stay_apart = lru_cache(1 << 17)(vocabulary.stay_apart)
+        self._stay_apart = lru_cache(1 << 18)(vocabulary.stay_apart)
 
     def encode(self, words: Sequence[str]) -> pa.ListArray:
         """Give the ids of each word."""
@@ -62,12 +63,15 @@ class PieceMatcher:
 
     def _edges(self, text: str, window: int = 1 << 16) -> Edges:
         """Give all occurrences of pieces by their start, the longest first, indexing one window at a time."""
-        for first in range(0, len(text), window):
+
+        def in_window(first: int) -> Edges:
             count = min(window, len(text) - first)
             starts, pieces = self._occurrences(text[first : first + count + self._longest], count)
             order = np.argsort(starts * self._longest - self._lengths[pieces])
             starts, pieces = starts[order] + first, pieces[order]
-            yield from zip(starts.tolist(), (starts + self._lengths[pieces]).tolist(), self._pieces[pieces].tolist())
+            return zip(memoryview(starts), memoryview(starts + self._lengths[pieces]), self._pieces[pieces].tolist())
+
+        return chain.from_iterable(map(in_window, range(0, len(text), window)))
 
     def _occurrences(self, text: str, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Find which pieces start at the first `count` positions. Suffixes are sorted as deep as the longest piece."""
@@ -87,7 +91,7 @@ class PieceMatcher:
         """A byte-pair encoding is the one path on which every two neighbours would stay apart."""
         last_pieces, stay_apart = [""] * (length + 1), self._stay_apart
         for start, end, piece in edges:
-            if piece and not last_pieces[end] and (not (before := last_pieces[start]) or stay_apart(before, piece)):
+            if not last_pieces[end] and piece and (not (before := last_pieces[start]) or stay_apart(before, piece)):
                 last_pieces[end] = piece
         return last_pieces
 

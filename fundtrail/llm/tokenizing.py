@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of a text column, in one pass and without a shuffle.
 
-No piece reaches across the start of a word, so only the distinct words of a batch are matched against the
-vocabulary, and the texts are put together from their ids.
+No piece reaches across the start of a word, so only the words that a task has not met lately are matched
+against the vocabulary, and the texts are put together from the words' ids.
 """
 
 from collections.abc import Iterator
@@ -17,6 +17,9 @@ from fundtrail.llm.piece_lattice import PieceMatcher
 from fundtrail.llm.piece_vocabulary import SPACE_MARK, PieceVocabulary
 from fundtrail.llm.settings import prepare_for_text
 
+# Once a task's words and their ids take up this many bytes, it keeps only those of its last batch.
+_MEMORY_FOR_WORDS = 48 << 20
+
 
 def encode_texts(documents: DataFrame, vocabulary: PieceVocabulary, text_column: str = "text") -> DataFrame:
     """Add the `token_ids` that SentencePiece gives, their number `n_tokens`, and whether they `round_trip`.
@@ -30,9 +33,9 @@ def encode_texts(documents: DataFrame, vocabulary: PieceVocabulary, text_column:
 
     @F.arrow_udf("token_ids array<int>, n_tokens long, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher = PieceMatcher(vocabulary)
+        words = _KnownWords(PieceMatcher(vocabulary))
         for texts in batches:
-            ids = _encode(texts, vocabulary, matcher)
+            ids = _encode(texts, vocabulary, words)
             counts = pc.list_value_length(ids).cast(pa.int64()).fill_null(0)
             restored = pc.equal(_decode(ids, vocabulary), texts).fill_null(True)
             yield pa.StructArray.from_arrays([ids, counts, restored], ["token_ids", "n_tokens", "round_trip"])
@@ -57,13 +60,31 @@ def decode_tokens(
     return rows.withColumn(text_column, decode(ids_column))
 
 
-def _encode(texts: pa.Array, vocabulary: PieceVocabulary, matcher: PieceMatcher) -> pa.ListArray:
+class _KnownWords:
+    """Hands a matcher only the words that it has not encoded for an earlier batch."""
+
+    def __init__(self, matcher: PieceMatcher):
+        self._matcher = matcher
+        self._words, self._ids = pa.array([], pa.string()), matcher.encode([])
+
+    def encode(self, words: pa.StringArray) -> pa.ListArray:
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        fresh = self._matcher.encode(coded.dictionary[known:].to_numpy(zero_copy_only=False))
+        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, fresh])
+        ids = self._ids.take(coded.indices[known:])
+        if self._words.nbytes + self._ids.nbytes > _MEMORY_FOR_WORDS:
+            recent = coded.indices[known:].unique()
+            self._words, self._ids = self._words.take(recent), self._ids.take(recent)
+        return ids
+
+
+def _encode(texts: pa.Array, vocabulary: PieceVocabulary, known: _KnownWords) -> pa.ListArray:
     spaced = pc.replace_substring(texts.cast(pa.string()).fill_null(""), SPACE_MARK, " ")
     if vocabulary.leading_space:
         spaced = pc.if_else(pc.equal(spaced, ""), spaced, pc.binary_join_element_wise("", spaced, " "))
     words, first_words = _split_before_spaces(spaced)
-    coded = words.dictionary_encode()
-    ids = matcher.encode(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices)
+    ids = known.encode(words)
     return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values, mask=texts.is_null())
 
 
