@@ -26,7 +26,7 @@ _PLANES = 512
 # The margin on either side of a plane, as a share of the distance between two barely linked vectors.
 _SPILL = 0.25
 # Nodes are counted and split this many times, and may lie this much deeper than even splits would put them.
-_ROUNDS = 3
+_PASSES = 3
 _SPARE_DEPTH = 4
 _MULTIPLIER = np.int64(0x2545F4914F6CDD1D)
 
@@ -121,8 +121,8 @@ def _grow(vectors: DataFrame, forest: Forest) -> DataFrame:
     placed = vectors.select("id", F.explode(roots).alias("node"), F.lit(0).alias("depth"))
 
     leaves = []
-    for rounds_left in reversed(range(_ROUNDS + 1)):
-        levels = F.least(forest.levels(F.col("size")), max_depth - F.col("depth")) if rounds_left else F.lit(0)
+    for passes_left in reversed(range(_PASSES + 1)):
+        levels = F.least(forest.levels(F.col("size")), max_depth - F.col("depth")) if passes_left else F.lit(0)
         nodes, measured = materialize_and_measure(
             placed.groupBy("node", "depth").agg(F.count("*").alias("size")).withColumn("levels", levels),
             levels=F.max("levels"),

@@ -70,7 +70,7 @@ def drop_near_copies(
 
 def _classes(texts: DataFrame, width: int, threshold: Fraction, count_links: bool) -> DataFrame:
     spark = texts.sparkSession
-    items = materialize_outcome(spark, lambda: _survey(texts, width, threshold))
+    items = materialize_outcome(spark, lambda: _size_up(texts, width, threshold))
     representatives = materialize(
         items.where(F.col("digest").isNotNull())
         .groupBy("digest", "isolated")
@@ -90,7 +90,7 @@ def _classes(texts: DataFrame, width: int, threshold: Fraction, count_links: boo
     return connect(items.drop("isolated"), representatives, summaries)
 
 
-def _survey(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _size_up(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Give each id the `size` and `digest` of its set, and say if the set is provably `isolated`.
 
     It is if more than 1 - threshold of its shingles occur in no other set. Looking at twice that share of the

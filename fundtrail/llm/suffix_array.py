@@ -2,7 +2,7 @@
 
 Suffixes are sorted by prefix doubling (Manber and Myers, 1993): the rank of a prefix of 2n symbols follows from
 the ranks of its two halves. A rank is the number of smaller suffixes, so it stays valid once a suffix is
-settled, and settled stretches leave the rounds. Each round works on distinct pairs of ranks, so a symbol or a
+settled, and settled stretches drop out. Each doubling works on distinct pairs of ranks, so a symbol or a
 passage that stands in most sequences makes no large task.
 """
 
@@ -42,11 +42,11 @@ def build_suffix_array(symbols: DataFrame) -> SuffixArray:
     A symbol that occurs once is part of no repeat. It is left out, and ends the suffixes before it.
     """
     ranked, size = _rank_symbols(symbols)
-    rounds, settled, span = [], [], 1
+    doublings, settled, span = [], [], 1
     while True:
         paired = materialize(_pair_halves(ranked, span))
         groups, measured = materialize_and_measure(_rank_pairs(paired, span, size), open=F.count_if("open"))
-        rounds.append(groups)
+        doublings.append(groups)
         settled.append(paired.where(~F.col("needed")).withColumnRenamed("front", "rank"))
         ranked = (
             paired.where("needed")
@@ -56,7 +56,7 @@ def build_suffix_array(symbols: DataFrame) -> SuffixArray:
         )
         if not measured["open"]:
             parts = (part.select("sequence", "position", "end", "head", "rank") for part in (*settled, ranked))
-            return SuffixArray(materialize(reduce(DataFrame.union, parts)), _common_prefixes(rounds), size)
+            return SuffixArray(materialize(reduce(DataFrame.union, parts)), _common_prefixes(doublings), size)
         span *= 2
 
 
@@ -125,13 +125,13 @@ def _rank_pairs(paired: DataFrame, span: int, size: int) -> DataFrame:
     return placed.select("front", "back", (F.col("front") + F.col("before")).alias("rank"), "count", "open")
 
 
-def _common_prefixes(rounds: list[DataFrame]) -> DataFrame:
-    """Compare each suffix with its successor by undoing the rounds, from the one that settled it.
+def _common_prefixes(doublings: list[DataFrame]) -> DataFrame:
+    """Compare each suffix with its successor by undoing the doublings, from the one that settled it.
 
     Where two prefixes have equal first halves, those count and the second halves are compared instead.
     """
     sides, pending = ("own", "next"), None
-    for level, groups in reversed(list(enumerate(rounds))):
+    for level, groups in reversed(list(enumerate(doublings))):
         entering = groups.where(~F.col("open")).select(
             "rank", F.col("rank").alias("own"), (F.col("rank") + F.col("count")).alias("next"), F.lit(0).alias("lcp")
         )
