@@ -67,12 +67,15 @@ WITH split AS (
     ) AS words
     FROM documents
 ), phrases(phrase, label) AS (
-    VALUES (['gnu', 'general', 'public', 'license'], 'gpl'), (['apache', 'license'], 'apache'),
-           (['cc', 'by'], 'cc-by'), (['mit', 'license'], 'mit')
+    VALUES ('gnu general public license', 'gpl'), ('apache license', 'apache'),
+           ('cc by', 'cc-by'), ('mit license', 'mit')
+), ahead AS (
+    SELECT doc_id, place,
+           concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text, lead(word, 3) OVER text) AS next_words
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM split)
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place)
 ), places AS (
-    SELECT doc_id, label,
-           unnest(list_filter(range(len(words)), lambda i: words[i + 1 : i + len(phrase)] = phrase)) AS place
-    FROM split JOIN phrases ON list_has_all(words, phrase)
+    SELECT doc_id, label, place FROM ahead JOIN phrases ON starts_with(next_words || ' ', phrase || ' ')
 )
 SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base,
        min(place) AS first_word, max(place) AS last_word,

@@ -20,6 +20,7 @@ from tests.llm.building import with_clashing_columns
 LONG = "This sentence is long enough to read like the running text of an article, and it ends properly."
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5)) + "</ul>"
 
+# The pages and their damage are made up for the test. Each comes with its blocks of content.
 PAGES = {
     "marked up": (
         f"""<html><head><title>Tab</title><style>p {{}}</style><script>var end = "</p>";</script></head>

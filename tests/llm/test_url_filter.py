@@ -1,4 +1,4 @@
-"""URL rules against SQL and by hand, and the model by its accuracy on held-out addresses."""
+"""URL rules against SQL and by hand, and the model by its accuracy on held-out addresses, all made up."""
 
 import pytest
 from pyspark.sql import functions as F
