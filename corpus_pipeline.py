@@ -4,8 +4,6 @@ Each stage takes the session, the documents that the stage before kept, and the
 return the columns of `documents` and drop any others. An empty table passes through every stage empty.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,11 +79,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is saved as Parquet, and the next stage reads it."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_outcome(spark, partial(stage, spark, docs, sf_dir), bulk=True)
-    return docs
+    """Apply the stages to the folder's `documents`.
+
+    Each result is saved as Parquet in the shared folder for the next stage to read, and removed once that is done.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        _, stage = STAGES[stages - 1]
+        return materialize_outcome(spark, lambda: stage(spark, after(stages - 1), sf_dir), bulk=True)
+
+    return after(len(STAGES))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
