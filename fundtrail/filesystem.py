@@ -22,7 +22,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    # Joined in the JVM, the names come over in one call instead of several each.
+    apache = spark._jvm.org.apache
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    return [path.rpartition("/")[2] for path in apache.commons.lang3.StringUtils.join(paths, "\0").split("\0") if path]
 
 
 def create_folder(spark: SparkSession, folder: str) -> None:
