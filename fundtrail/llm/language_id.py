@@ -4,6 +4,7 @@ Each step is a contest of one-versus-one linear support vector machines over has
 that only has to tell French from Spanish can spend its weights on the little that divides them.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from fundtrail.llm.columns import with_fields
 from fundtrail.llm.linear import Example, fit_svm, logistic
 from fundtrail.llm.settings import prepare_for_text
+from fundtrail.scaling.lineage import materialize, materialize_and_count, working_tables
 from fundtrail.scaling.ordering import first_rows
 
 UNDETERMINED = "und"
@@ -97,11 +99,13 @@ def fit_language_model(
     Rows with a null label or without a letter teach nothing, and repeated rows count once. A language that
     `families` does not list is a family of its own.
     """
-    prepare_for_text(labelled.sparkSession)
     texts = labelled.select(F.col(label_column).alias("lang"), F.col(text_column).alias("text"))
+    with working_tables(prepare_for_text(labelled.sparkSession)):
+        sample = _sample_features(texts.where(F.col("lang").isNotNull()), max_examples)
+
     family_of = {language: family for family, members in families.items() for language in members}
     examples = defaultdict(lambda: defaultdict(list))
-    for language, places, values in _sample_features(texts.where(F.col("lang").isNotNull()), max_examples):
+    for language, places, values in sample:
         example = np.frombuffer(places, np.uint16), np.frombuffer(values, np.float32)
         examples[family_of.get(language, language)][language].append(example)
 
@@ -129,11 +133,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_column:
 
 
 def _sample_features(texts: DataFrame, max_examples: int) -> list[tuple[str, bytes, bytes]]:
-    languages = texts.select("lang").distinct().count()
-    if languages > max_examples:
-        raise ValueError(f"{max_examples} examples are too few for {languages} languages")
     drawn = texts.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
-    chosen = first_rows(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], max_examples // max(languages, 1))
+    chosen = _least_draws(drawn.select("lang", "draw").distinct(), max_examples)
 
     @F.arrow_udf("array<binary>")
     def packed(batch: pa.Array) -> pa.Array:
@@ -144,6 +145,18 @@ def _sample_features(texts: DataFrame, max_examples: int) -> list[tuple[str, byt
     return sorted((language, *parts) for language, parts in sample.select("lang", packed("text")).collect())
 
 
+def _least_draws(draws: DataFrame, max_examples: int) -> DataFrame:
+    """Keep an equal number of each language's least hashes. Only those that can be among them are ranked."""
+    draws = materialize(draws)
+    sizes, languages = materialize_and_count(draws.groupBy("lang").count())
+    if languages > max_examples:
+        raise ValueError(f"{max_examples} examples are too few for {languages} languages")
+    each = max_examples // max(languages, 1)
+    expected_place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    likely = draws.join(sizes, "lang").where(expected_place <= each + 6 * math.sqrt(each) + 12)
+    return first_rows(likely, ["lang"], ["draw"], each)
+
+
 def _features(text: str) -> Example:
     """The square roots of the shares of a text's hashed n-grams, which form a vector of length 1."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
