@@ -1,7 +1,8 @@
 """Preparing text for training language models: extraction, filters, deduplication, mixing and tokenizing.
 
 Every operator takes and returns DataFrames. One that adds columns keeps all others, whatever they are called,
-and replaces only those that have the name of a result.
+and replaces only those that have the name of a result. Where characters matter, bytes that are not UTF-8 read
+as U+FFFD.
 """
 
 import sys

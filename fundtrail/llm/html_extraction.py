@@ -48,13 +48,13 @@ def fit_block_classifier(pages: DataFrame, max_pages: int = 500, html_column: st
     prepare_for_text(pages.sparkSession)
     drawn = pages.select(F.col(html_column).alias("html"), F.xxhash64(html_column).alias("draw")).dropna()
     chosen = drawn.select("draw").distinct().orderBy("draw").limit(max_pages)
-    sample = drawn.join(F.broadcast(chosen), "draw", "left_semi").distinct()
+    sample = drawn.join(F.broadcast(chosen), "draw", "left_semi").select(F.make_valid_utf8("html").alias("html"))
 
     @F.arrow_udf("array<array<double>>")
     def marked_blocks(batch: pa.Array) -> pa.Array:
         return pa.array([_marked_examples(html.as_py()) for html in batch], pa.list_(pa.list_(pa.float64())))
 
-    rows = sorted(block for (block,) in sample.select(F.explode(marked_blocks("html"))).collect())
+    rows = sorted(block for (block,) in sample.distinct().select(F.explode(marked_blocks("html"))).collect())
     places, prior = np.arange(len(STARTING_WEIGHTS)), np.array(STARTING_WEIGHTS)
     is_content = [row[0] > 0 for row in rows]
     if len(set(is_content)) < 2:
@@ -84,7 +84,7 @@ def extract_main_text(
         fields = pa.struct({"text": pa.string(), "n_blocks": pa.int32(), "n_kept_blocks": pa.int32()})
         return pa.array([extract(html.as_py()) for html in batch], fields)
 
-    return with_fields(pages, extract_all(html_column))
+    return with_fields(pages, extract_all(F.make_valid_utf8(html_column)))
 
 
 def _features(blocks: list[Block]) -> list[tuple[float, ...]]:

@@ -129,7 +129,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_column:
         fields = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "family": pa.string()})
         return pa.array([model.predict(text.as_py()) for text in texts], fields)
 
-    return with_fields(documents, predict(text_column))
+    return with_fields(documents, predict(F.make_valid_utf8(text_column)))
 
 
 def _sample_features(texts: DataFrame, max_examples: int) -> list[tuple[str, bytes, bytes]]:
@@ -142,7 +142,8 @@ def _sample_features(texts: DataFrame, max_examples: int) -> list[tuple[str, byt
 
     # At most `max_examples` rows are chosen, so they can be broadcast.
     sample = drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").select("lang", "text").distinct()
-    return sorted((language, *parts) for language, parts in sample.select("lang", packed("text")).collect())
+    features = sample.select("lang", packed(F.make_valid_utf8("text")))
+    return sorted((language, *parts) for language, parts in features.collect())
 
 
 def _least_draws(draws: DataFrame, max_examples: int) -> DataFrame:

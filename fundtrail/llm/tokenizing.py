@@ -40,7 +40,7 @@ def encode_texts(documents: DataFrame, vocabulary: PieceVocabulary, text_column:
             restored = pc.equal(_decode(ids, vocabulary), texts).fill_null(True)
             yield pa.StructArray.from_arrays([ids, counts, restored], ["token_ids", "n_tokens", "round_trip"])
 
-    return with_fields(documents, encode(text_column))
+    return with_fields(documents, encode(F.make_valid_utf8(text_column)))
 
 
 def decode_tokens(

@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from fundtrail.llm.html_extraction import extract_main_text, fit_block_classifier
 from fundtrail.llm.piece_vocabulary import load_vocabulary
 from fundtrail.llm.tokenizing import decode_tokens
 from tests.building import frame
@@ -57,3 +59,12 @@ def test_a_stage_on_odd_rows_and_on_none(spark, name, kept):
 def test_without_any_label_all_texts_with_letters_stay(spark):
     rows = [(1, "word", None, "web"), (2, "42", None, "web")]
     assert_rows(STAGES["language_id"](spark, documents(spark, rows), ""), [(*rows[0], 4)])
+
+
+def test_bytes_that_are_not_utf8_read_as_the_replacement_character(spark):
+    # The stray byte is made up for the test.
+    broken = F.concat(F.lit("<article>Caf"), F.unhex(F.lit("E9")).cast("string"))
+    table = documents(spark, [(1, "", "fr", "web")]).withColumns({"text": broken, "html": broken})
+    encoded = STAGES["sentencepiece"](spark, STAGES["language_id"](spark, table, ""), "")
+    assert decode_tokens(encoded, load_vocabulary()).first().text == "<article>Caf\ufffd"
+    assert extract_main_text(table, fit_block_classifier(table)).select("text").first().text == "Caf\ufffd"
