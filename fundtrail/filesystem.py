@@ -22,10 +22,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    # Joined in the JVM, the names come over in one call instead of several each.
+    # Written out as `{path,path}` in the JVM, the entries come over in one call instead of several each.
     apache = spark._jvm.org.apache
-    paths = apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    return [path.rpartition("/")[2] for path in apache.commons.lang3.StringUtils.join(paths, "\0").split("\0") if path]
+    listed = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location)))
+    return f",{listed[1:-1]}".split(f",{absolute(spark, folder).rstrip('/')}/")[1:]
 
 
 def create_folder(spark: SparkSession, folder: str) -> None:
@@ -38,7 +38,7 @@ def create_folder_until_exit(spark: SparkSession, folder: str) -> None:
     """Make a folder that is removed when the application ends. Only for fresh names that this run chose."""
     system, location = _locate(spark, folder)
     system.mkdirs(location)
-    system.deleteOnExit(location)
+    system.deleteOnExit(system.makeQualified(location))
 
 
 def create_file(spark: SparkSession, path: str, text: str) -> None:

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
+from fundtrail import filesystem
 from fundtrail.operators import exposure
 from fundtrail.operators.loading import append_snapshots
 from fundtrail.operators.position_master import PositionMaster
@@ -206,7 +207,7 @@ def test_the_overview_writes_all_its_sections(spark, sample_dir, tmp_path):
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{section}"), section, sample_dir)
 
 
-def test_only_the_working_tables_made_in_a_block_are_removed_with_it(spark):
+def test_only_the_working_tables_made_in_a_block_are_removed_with_it_and_the_others_at_exit(spark):
     def folder_of(table):
         return Path(urlparse(table.inputFiles()[0]).path).parent
 
@@ -215,6 +216,8 @@ def test_only_the_working_tables_made_in_a_block_are_removed_with_it(spark):
         inside = folder_of(materialize(spark.range(3)))
         assert inside.exists()
     assert outside.exists() and not inside.exists()
+    system, location = filesystem._locate(spark, outside.as_uri())
+    assert system.cancelDeleteOnExit(location)
 
 
 def session_like(master, settings):
