@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from fundtrail.functions.dates import as_date
 from fundtrail.functions.numbers import or_zero
-from fundtrail.operators.snapshots import of_fund, on_dates, rows_of_snapshots
+from fundtrail.operators.snapshots import of_fund, on_dates, snapshot_sizes
 from fundtrail.scaling.joins import TILE, join_null_safe, tile, with_suffix
-from fundtrail.scaling.lineage import materialize
+from fundtrail.scaling.lineage import materialize, materialize_and_measure
 from fundtrail.scaling.ordering import first_rows
 from fundtrail.schema import POSITION, SNAPSHOT
 from fundtrail.session import max_group_rows, max_tile_side, shuffle_partitions
@@ -85,26 +85,32 @@ def count_changes(holdings: DataFrame, date_pairs: DataFrame) -> DataFrame:
     """Give `num_pairs` and the counts of `snapshot_diff_summary` for many distinct `DATE_PAIR`s at once.
 
     A pair of dates on neither of which the fund has rows is left out. A snapshot is copied once for each pair
-    that names it, so it is first reduced to its distinct positions and weights. If its copies are still too many
-    for one task, it is cut into stripes of positions, and each stripe meets the pairs on its own.
+    that names it. If that is too much for one task, it is first reduced to its distinct positions and weights and
+    cut into stripes, and each stripe meets the pairs on its own.
     """
     spark, day = holdings.sparkSession, F.explode(F.array_distinct(F.array("old_date", "new_date")))
-    sides = materialize(date_pairs.select(*DATE_PAIR, day.alias("date_of_pull")))
-    asked = rows_of_snapshots(holdings, sides.groupBy(*SNAPSHOT).agg(F.count("*").alias("uses")))
-    needed = F.least(F.ceil(F.sum("uses") / max_group_rows(spark)), F.count("*"))
-    large = materialize(asked.groupBy(*SNAPSHOT).agg(needed.alias("stripes")).where(F.col("stripes") > 1))
-
-    stripes, meeting = F.coalesce("stripes", F.lit(1)), [*SNAPSHOT, "stripe"]
-    weights = (
-        asked.groupBy(*SNAPSHOT, *POSITION, "weight_pct")
+    sides, measured = materialize_and_measure(
+        date_pairs.select(*DATE_PAIR, day.alias("date_of_pull")), dates=F.collect_set("date_of_pull")
+    )
+    rows = on_dates(holdings, measured["dates"]).select(*SNAPSHOT, *POSITION, "weight_pct", F.lit(1).alias("copies"))
+    needed = F.least(F.ceil(F.sum("num_holdings") / max_group_rows(spark)), F.max("num_holdings"))
+    uses = snapshot_sizes(rows).join(sides, SNAPSHOT)
+    large = uses.groupBy(*SNAPSHOT).agg(needed.alias("stripes")).where(F.col("stripes") > 1)
+    if large.isEmpty():
+        return _count_pairs(rows.join(sides, SNAPSHOT), DATE_PAIR)
+
+    large, meeting = materialize(large), [*SNAPSHOT, "stripe"]
+    striped = (
+        rows.join(large, SNAPSHOT)
+        .withColumn("stripe", F.pmod(F.xxhash64(*POSITION, "weight_pct"), F.col("stripes")))
+        .groupBy(*meeting, *POSITION, "weight_pct")
         .agg(F.count("*").alias("copies"))
-        .join(large, SNAPSHOT, "left")
-        .withColumn("stripe", F.pmod(F.xxhash64(*POSITION, "weight_pct"), stripes))
         # With a stated number of parts, Spark does not merge them for being small before they are copied.
         .repartition(shuffle_partitions(spark), *meeting)
+        .join(sides.join(large, SNAPSHOT).withColumn("stripe", F.explode(F.expr("sequence(0, stripes - 1)"))), meeting)
     )
-    striped = sides.join(large, SNAPSHOT, "left").withColumn("stripe", F.explode(F.sequence(F.lit(0), stripes - 1)))
-    return _count_pairs(weights.join(striped, meeting), DATE_PAIR)
+    ordinary = rows.join(large, SNAPSHOT, "left_anti").join(sides, SNAPSHOT)
+    return _count_pairs(ordinary.union(striped.select(*ordinary.columns)), DATE_PAIR)
 
 
 def _count_pairs(rows: DataFrame, per: Sequence[str]) -> DataFrame:
