@@ -8,6 +8,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundtrail.functions.barrier import computed_once
+
 # The characters that divide words: space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SPACE = r"[\x20\x09-\x0D]"
@@ -35,8 +37,8 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
-    """Add each field of a struct as a column, in place of any column of that name."""
+    """Add each field of a struct as a column, in place of any of that name. Filtering on them recomputes nothing."""
     name = f"_{uuid.uuid4().hex}"
-    holding = rows.withColumn(name, result)
+    holding = rows.withColumn(name, computed_once(result))
     fields = holding.schema[name].dataType.names
     return holding.withColumns({field: F.col(name)[field] for field in fields}).drop(name)

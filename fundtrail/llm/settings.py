@@ -4,8 +4,8 @@ from pyspark.sql import SparkSession
 
 from fundtrail.session import prepare_session, set_unless_given
 
-# A Python task needs several times the size of its batch of texts, and that memory lies outside the heap.
-_TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+# A Python task needs some twenty times the size of its batch of texts, and that memory lies outside the heap.
+_TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def prepare_for_text(spark: SparkSession) -> SparkSession:

@@ -18,7 +18,7 @@ from fundtrail.llm.piece_vocabulary import SPACE_MARK, PieceVocabulary
 from fundtrail.llm.settings import prepare_for_text
 
 # Once a task's words and their ids take up this many bytes, it keeps only those of its last batch.
-_MEMORY_FOR_WORDS = 48 << 20
+_MEMORY_FOR_WORDS = 16 << 20
 
 
 def encode_texts(documents: DataFrame, vocabulary: PieceVocabulary, text_column: str = "text") -> DataFrame:
@@ -68,15 +68,18 @@ class _KnownWords:
         self._words, self._ids = pa.array([], pa.string()), matcher.encode([])
 
     def encode(self, words: pa.StringArray) -> pa.ListArray:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        fresh = self._matcher.encode(coded.dictionary[known:].to_numpy(zero_copy_only=False))
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, fresh])
-        ids = self._ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        is_recent = pc.is_in(self._words, coded.dictionary)
+        recent = self._words.filter(is_recent)
+        fresh = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, recent)))
+        fresh_ids = self._matcher.encode(fresh.to_numpy(zero_copy_only=False))
+
+        in_batch, ids = pa.concat_arrays([recent, fresh]), pa.concat_arrays([self._ids.filter(is_recent), fresh_ids])
         if self._words.nbytes + self._ids.nbytes > _MEMORY_FOR_WORDS:
-            recent = coded.indices[known:].unique()
-            self._words, self._ids = self._words.take(recent), self._ids.take(recent)
-        return ids
+            self._words, self._ids = in_batch, ids
+        else:
+            self._words, self._ids = pa.concat_arrays([self._words, fresh]), pa.concat_arrays([self._ids, fresh_ids])
+        return ids.take(pc.index_in(coded.dictionary, in_batch).take(coded.indices))
 
 
 def _encode(texts: pa.Array, vocabulary: PieceVocabulary, known: _KnownWords) -> pa.ListArray:
