@@ -4,11 +4,15 @@ from pyspark.sql import SparkSession
 
 from fundtrail.session import prepare_session, set_unless_given
 
-# A Python task needs some twenty times the size of its batch of texts, and that memory lies outside the heap.
-_TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+_TEXT_SETTINGS = {
+    # A Python task needs some twenty times the size of its batch of texts, and that memory lies outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    # Each step saves its result, so its shuffle files need not wait on the executors' disks for garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def prepare_for_text(spark: SparkSession) -> SparkSession:
-    """Have skewed joins split and batches for Python kept small, unless the session already decides it."""
+    """Split skewed joins and spare the executors' memory and disks, unless the session already decides it."""
     set_unless_given(spark, _TEXT_SETTINGS)
     return prepare_session(spark)
