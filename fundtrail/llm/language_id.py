@@ -6,7 +6,7 @@ that only has to tell French from Spanish can spend its weights on the little th
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -45,6 +45,7 @@ _BIAS_FEATURE = 0.1
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # A text that just clears the margin of its closest contest scores 0.95.
 _LOG_ODDS_AT_MARGIN = 3.0
+_CONTESTS = "family string, classes array<string>, weights binary"
 
 
 @dataclass(frozen=True)
@@ -101,18 +102,14 @@ def fit_language_model(
     """
     texts = labelled.select(F.col(label_column).alias("lang"), F.col(text_column).alias("text"))
     with working_tables(prepare_for_text(labelled.sparkSession)):
-        sample = _sample_features(texts.where(F.col("lang").isNotNull()), max_examples)
-
-    family_of = {language: family for family, members in families.items() for language in members}
-    examples = defaultdict(lambda: defaultdict(list))
-    for language, places, values in sample:
-        example = np.frombuffer(places, np.uint16), np.frombuffer(values, np.float32)
-        examples[family_of.get(language, language)][language].append(example)
-
-    pooled = {family: sum(members.values(), []) for family, members in examples.items()}
-    return LanguageModel(
-        Contest.fit(pooled, cost), {family: Contest.fit(members, cost) for family, members in examples.items()}
-    )
+        sample = _sample(texts.where(F.col("lang").isNotNull()), max_examples)
+        # The bounded sample is fitted in a task, and only the weights are collected.
+        fitted = sample.repartition(1).mapInArrow(lambda batches: _fit(batches, families, cost), _CONTESTS).collect()
+    contests = {
+        family: Contest(classes, np.frombuffer(weights, np.float32).reshape(_WIDTH, -1))
+        for family, classes, weights in fitted
+    }
+    return LanguageModel(contests.pop(None, Contest.fit({}, cost)), contests)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
@@ -132,18 +129,29 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_column:
     return with_fields(documents, predict(F.make_valid_utf8(text_column)))
 
 
-def _sample_features(texts: DataFrame, max_examples: int) -> list[tuple[str, bytes, bytes]]:
-    drawn = texts.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
-    chosen = _least_draws(drawn.select("lang", "draw").distinct(), max_examples)
+def _fit(
+    batches: Iterator[pa.RecordBatch], families: Mapping[str, Sequence[str]], cost: float
+) -> Iterator[pa.RecordBatch]:
+    """Give the contest within each family, and under a null family the one between them."""
+    family_of = {language: family for family, members in families.items() for language in members}
+    sample = {(row["draw"], row["lang"]): _features(row["text"]) for batch in batches for row in batch.to_pylist()}
+    examples = defaultdict(lambda: defaultdict(list))
+    for (_, language), example in sorted(sample.items()):
+        family = family_of.get(language, language)
+        examples[None][family].append(example)
+        examples[family][language].append(example)
+    for family, members in examples.items():
+        contest = Contest.fit(members, cost)
+        row = [pa.array([family], pa.string()), [contest.classes], [contest.weights.tobytes()]]
+        yield pa.record_batch(row, ["family", "classes", "weights"])
 
-    @F.arrow_udf("array<binary>")
-    def packed(batch: pa.Array) -> pa.Array:
-        return pa.array([[part.tobytes() for part in _features(text.as_py())] for text in batch], pa.list_(pa.binary()))
 
+def _sample(texts: DataFrame, max_examples: int) -> DataFrame:
+    drawn = texts.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
+    chosen = _least_draws(drawn.select("lang", "draw").distinct(), max_examples)
     # At most `max_examples` rows are chosen, so they can be broadcast.
-    sample = drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").select("lang", "text").distinct()
-    features = sample.select("lang", packed(F.make_valid_utf8("text")))
-    return sorted((language, *parts) for language, parts in features.collect())
+    sample = drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
+    return sample.withColumn("text", F.make_valid_utf8("text"))
 
 
 def _least_draws(draws: DataFrame, max_examples: int) -> DataFrame:

@@ -46,16 +46,16 @@ def fit_svm(
     """
     count = len(positives) + len(negatives)
     cases = [
-        (places, sign * values, float(values @ values), cost * count / (2 * len(side)))
+        (places, values, sign, float(values @ values), cost * count / (2 * len(side)))
         for sign, side in ((1, positives), (-1, negatives))
         for places, values in side
     ]
     weights, multipliers, random = np.zeros(width), [0.0] * count, np.random.default_rng(0)
     for _ in range(epochs):
         for case in random.permutation(count):
-            places, values, square, most = cases[case]
-            wanted = min(max(multipliers[case] + (1 - weights[places] @ values) / square, 0.0), most)
+            places, values, sign, square, most = cases[case]
+            wanted = min(max(multipliers[case] + (1 - sign * (weights[places] @ values)) / square, 0.0), most)
             if wanted != multipliers[case]:
-                weights[places] += (wanted - multipliers[case]) * values
+                weights[places] += sign * (wanted - multipliers[case]) * values
                 multipliers[case] = wanted
     return weights

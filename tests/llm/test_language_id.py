@@ -10,7 +10,7 @@ from fundtrail.llm import jobs, language_id
 from fundtrail.llm.language_id import fit_language_model, identify_languages
 from tests.building import frame
 from tests.comparing import assert_rows
-from tests.llm.building import prose, texts, with_clashing_columns
+from tests.llm.building import physical_plan, prose, texts, with_clashing_columns
 
 # Sister languages share all syllables but one.
 SYLLABLES = {
@@ -73,8 +73,13 @@ def test_learning_from_little_or_nothing(spark, rows, expected):
 
 
 def test_the_sample_is_bounded_and_even(spark):
-    sample = language_id._sample_features(labelled(spark, 4, 40).select("lang", "text"), 20)
-    assert [language for language, *_ in sample] == sorted([*SYLLABLES] * 3)
+    sample = language_id._sample(labelled(spark, 4, 40).select("lang", "text"), 20)
+    assert sorted(row.lang for row in sample.collect()) == sorted([*SYLLABLES] * 3)
+
+
+def test_filtering_on_the_score_does_not_predict_twice(spark, model):
+    sure = identify_languages(texts(spark, [(1, "lación")]), model).where("score > 0.6")
+    assert physical_plan(sure).count("ArrowEvalPython") == 1
 
 
 def test_an_empty_table(spark, model):
