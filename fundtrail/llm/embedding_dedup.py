@@ -14,9 +14,10 @@ from statistics import NormalDist
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundtrail.functions.numbers import or_zero
 from fundtrail.llm.links import LINK_SUMMARY, connect, summarize_links
 from fundtrail.llm.settings import prepare_for_text
 from fundtrail.scaling.lineage import materialize, materialize_and_measure, materialize_outcome
@@ -167,21 +168,50 @@ def _descend(batch: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
 
 
 def _compare_in_leaves(vectors: DataFrame, leaves: DataFrame, forest: Forest) -> DataFrame:
-    """Deal the members of each leaf into stripes, and compare each pair of stripes in a task of its own."""
-    stripes = F.ceil(F.col("size") / forest.leaf_size).alias("stripes")
-    homes = leaves.where(F.col("size") > 1).groupBy("id").agg(F.collect_list(F.struct("node", stripes)).alias("homes"))
+    """Compare each pair of stripes of each leaf in a task of its own.
+
+    Leaves take precedence by size, and a pair of vectors counts only in the first leaf that holds both.
+    """
+    homes = F.sort_array(F.collect_list(F.struct("size", "node", "stripe", "partners")), asc=False)
     tiles = (
-        vectors.join(homes, "id")
-        .select("id", "copies", "vector", F.col("homes.node").alias("leaves"), F.inline("homes"))
-        .withColumn("stripe", F.pmod(F.xxhash64("id"), F.col("stripes")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
+        vectors.join(_deal_stripes(leaves, forest.leaf_size).groupBy("id").agg(homes.alias("homes")), "id")
+        .select("*", F.posexplode("homes").alias("place", "home"))
+        .select("id", "copies", "vector", "home.*", F.slice("homes.node", 1, F.col("place")).alias("earlier"))
+        .where(F.col("partners") > 0)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"low": F.least("stripe", "partner"), "high": F.greatest("stripe", "partner")})
-        .drop("stripes", "partner")
+        .drop("size", "partners", "partner")
         .groupBy("node", "low", "high")
     )
     return tiles.applyInArrow(lambda tile: _compare(tile, forest.threshold), LINK_SUMMARY)
 
 
+def _deal_stripes(leaves: DataFrame, leaf_size: int) -> DataFrame:
+    """Give each member of a leaf its `stripe`, and the number of leading stripes that are its `partners`.
+
+    A tight cluster overfills a leaf in every tree. Members that share their largest leaf have met there, so in
+    any other leaf the greatest such party gets the last stripes, which are not compared among themselves.
+    """
+    largest = F.max(F.struct("size", "node")).over(Window.partitionBy("id"))["node"]
+    members = materialize(leaves.where(F.col("size") > 1).withColumn("largest", largest))
+    parties = materialize(
+        members.where((F.col("size") > leaf_size) & (F.col("largest") != F.col("node")))
+        .groupBy("node", "largest")
+        .count()
+        .groupBy("node")
+        .agg(F.max(F.struct("count", "largest")).alias("party"))
+    )
+    in_party, party_size = F.col("largest") == F.col("party.largest"), or_zero("party.count")
+    leading, last = F.ceil((F.col("size") - party_size) / leaf_size), F.ceil(party_size / leaf_size)
+    draw = F.xxhash64("id")
+    return members.join(parties, "node", "left").withColumns(
+        {
+            "stripe": F.when(in_party, leading + F.pmod(draw, last)).otherwise(F.pmod(draw, leading)),
+            "partners": F.when(in_party, leading).otherwise(leading + last),
+        }
+    )
+
+
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     units, stripes = _unit_vectors(tile), tile["stripe"].to_numpy()
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
@@ -190,20 +220,19 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     if low == high:
         close = np.triu(close, 1)
     if close.any():
-        met = _lesser_leaves(tile)
+        met = _earlier_leaves(tile)
         close &= met[rows] @ met[columns].T == 0
     left, right = np.nonzero(close)
     return summarize_links(tile, rows[left], columns[right])
 
 
-def _lesser_leaves(tile: pa.Table) -> np.ndarray:
-    """Mark which members share which leaves of lesser name. A pair counts only in the least leaf that has both."""
-    leaves = pc.list_flatten(tile["leaves"]).to_numpy()
-    owners = np.repeat(np.arange(len(tile)), pc.list_value_length(tile["leaves"]).to_numpy())
-    names, places, counts = np.unique(leaves, return_inverse=True, return_counts=True)
-    relevant = (names < tile["node"][0].as_py()) & (counts > 1)
-    marks = np.zeros((len(tile), relevant.sum()), np.float32)
-    marks[owners[relevant[places]], (np.cumsum(relevant) - 1)[places[relevant[places]]]] = 1
+def _earlier_leaves(tile: pa.Table) -> np.ndarray:
+    """Mark which members share which of the leaves that take precedence over this one."""
+    owners = np.repeat(np.arange(len(tile)), pc.list_value_length(tile["earlier"]).to_numpy())
+    _, places, counts = np.unique(pc.list_flatten(tile["earlier"]).to_numpy(), return_inverse=True, return_counts=True)
+    shared = counts > 1
+    marks = np.zeros((len(tile), shared.sum()), np.float32)
+    marks[owners[shared[places]], (np.cumsum(shared) - 1)[places[shared[places]]]] = 1
     return marks
 
 
