@@ -1,40 +1,28 @@
 """A page as a row of text blocks, each with its place in the element tree and what the markup says of it."""
 
-import itertools
 import re
 from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# What the markup around a block declares it to be.
-UNMARKED, MAIN, ARTICLE, FORM, FURNITURE = range(5)
+from fundtrail.llm.html_zones import ADVERT_WORDS, HEADINGS, Box, Passage, box_zones
 
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-
-# Elements by their part in a page: without content, never shown as text, within a line, and around the article.
+# Elements by their part in a page: without content, never shown as text, and within a line.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _WITHIN_LINE = _UNSEEN | frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q ruby s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q ruby s samp "
+    "small source span strike strong sub sup time tt u var wbr".split()
 )
-_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_ZONE_TAGS = {"article": ARTICLE, "form": FORM, "main": MAIN}
 # Elements that end where the next of their kind begins.
 _SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
+# Elements that are called `header` for heading a section or a table, not the page.
+_CAPTIONS = HEADINGS | {"th", "thead", "tr"}
 
-# Words by which classes, ids and roles name the furniture of a page, and its main part.
-_ADVERT_WORDS = frozenset("ad ads advert advertisement sponsor sponsored".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog "
-    "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply share sidebar social subscribe widget".split()
-)
-_MAIN_WORDS = frozenset("article content entry main post story".split())
-# A name such as `has-sidebar` or `tag-social` tells something about an element, but not what it is.
-_QUALIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
+# A name such as `has-sidebar` or `comments-open` tells something about an element, but not what it is.
+_QUALIFIER = re.compile(r"\b(?:(?:has|with|without|no|tag|category)[-_]\S*|comments[-_](?:open|closed|enabled))")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -52,10 +40,7 @@ class Block(NamedTuple):
 
 class _Element(NamedTuple):
     tag: str
-    block_tag: str
-    ancestry: tuple[int, int, int]
-    zone: int
-    heading_zone: int
+    box: int
     in_link: bool
     unseen: bool
 
@@ -67,16 +52,20 @@ def text_blocks(html: str) -> list[Block]:
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    boxes, zones = reader.boxes, box_zones(reader.boxes, reader.passages)
+    return [
+        Block(text, link_share, boxes[box].tag, zones[box], boxes[box].parent, boxes[boxes[box].parent].parent)
+        for text, link_share, box in reader.passages
+    ]
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[Block] = []
-        self._path = [_Element("", "", (0, 0, 0), UNMARKED, UNMARKED, False, False)]
+        self.boxes = [Box("", frozenset(), 0)]
+        self.passages: list[Passage] = []
+        self._path = [_Element("", 0, False, False)]
         self._open: Counter[str] = Counter()
-        self._numbers = itertools.count(1)
         self._parts: list[str] = []
         self._link_chars = 0
 
@@ -85,9 +74,9 @@ class _BlockReader(HTMLParser):
             self.handle_data(" ")
         elif tag not in _WITHIN_LINE and not self._path[-1].unseen:
             self.end_block()
-            if self._path[-1].block_tag == "p":
+            if self._block_tag() == "p":
                 self.handle_endtag("p")
-        if tag in _SELF_ENDING and tag in (self._path[-1].tag, self._path[-1].block_tag):
+        if tag in _SELF_ENDING and tag in (self._path[-1].tag, self._block_tag()):
             self.handle_endtag(tag)
         if tag not in _VOID:
             self._path.append(self._child(tag, dict(attrs)))
@@ -98,7 +87,7 @@ class _BlockReader(HTMLParser):
             self.end_block()
         while self._open[tag]:
             closed = self._path[-1]
-            if closed.tag == closed.block_tag and not closed.unseen:
+            if closed.tag == self._block_tag() and not closed.unseen:
                 self.end_block()
             self._open[self._path.pop().tag] -= 1
             if closed.tag == tag:
@@ -115,23 +104,20 @@ class _BlockReader(HTMLParser):
         if not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
-            element = self._path[-1]
-            link_share = min(self._link_chars / len(text), 1.0)
-            self.blocks.append(Block(text, link_share, element.block_tag, element.zone, *element.ancestry[1:]))
+            self.passages.append(Passage(text, min(self._link_chars / len(text), 1.0), self._path[-1].box))
         self._parts, self._link_chars = [], 0
 
+    def _block_tag(self) -> str:
+        return self.boxes[self._path[-1].box].tag
+
     def _child(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         above, words = self._path[-1], _name_words(tag, attributes)
         in_link = above.in_link or (tag == "a" and "href" in attributes)
         unseen = above.unseen or tag in _UNSEEN or _is_hidden(attributes)
         if tag in _WITHIN_LINE:
-            unseen = unseen or not words.isdisjoint(_ADVERT_WORDS)
-            return _Element(tag, above.block_tag, above.ancestry, above.zone, above.heading_zone, in_link, unseen)
-
-        zone = _zone_within(above.heading_zone if tag in HEADINGS else above.zone, _declared_zone(tag, words), tag)
-        # The header of an article is furniture, except for the title in it.
-        heading_zone = ARTICLE if above.zone == ARTICLE and (tag == "header" or "header" in words) else zone
-        return _Element(tag, tag, (next(self._numbers), *above.ancestry[:2]), zone, heading_zone, in_link, unseen)
+            return _Element(tag, above.box, in_link, unseen or not words.isdisjoint(ADVERT_WORDS))
+        self.boxes.append(Box(tag, words, above.box))
+        return _Element(tag, len(self.boxes) - 1, in_link, unseen)
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
@@ -139,21 +125,11 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(style and _HIDING_STYLE.search(style))
 
 
-def _name_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
-    names = [name for key in ("class", "id", "role") if (name := attributes.get(key))]
+def _name_words(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
+    # The id of a heading is made from its text, for links to it.
+    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = [name for key in keys if (name := attributes.get(key))]
     if not names or tag in ("html", "body", "main"):
-        return set()
-    return {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", " ".join(names)))}
-
-
-def _declared_zone(tag: str, words: set[str]) -> int:
-    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
-        return FURNITURE
-    return _ZONE_TAGS.get(tag, MAIN if words & _MAIN_WORDS else UNMARKED)
-
-
-def _zone_within(outer: int, declared: int, tag: str) -> int:
-    """All within furniture is furniture. But some sites wrap the whole page in a form or in a misnamed element."""
-    if (tag == "main" and outer >= FORM) or (declared == ARTICLE and outer == FORM):
-        return declared
-    return max(outer, declared)
+        return frozenset()
+    words = frozenset(word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", " ".join(names))))
+    return words - {"header"} if tag in _CAPTIONS else words

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.llm.columns import with_fields
-from fundtrail.llm.html_blocks import ARTICLE, FORM, FURNITURE, HEADINGS, MAIN, UNMARKED, Block, text_blocks
+from fundtrail.llm.html_blocks import Block, text_blocks
+from fundtrail.llm.html_zones import ARTICLE, FORM, FURNITURE, HEADINGS, MAIN, MOSTLY_LINKS, STORY, UNMARKED
 from fundtrail.llm.linear import fit_logistic
 from fundtrail.llm.min_cut import source_side
 from fundtrail.llm.settings import prepare_for_text
@@ -27,8 +28,8 @@ STARTING_WEIGHTS = (-2.5, 0.9, -4.0, 0.8, 0.8, 1.5, 0.0)
 
 # How a block reads may sway it by only so much, since markup that names its purpose is surer.
 _TEXT_EVIDENCE = (-3.5, 3.0)
-_ZONE_EVIDENCE = {UNMARKED: 0.0, MAIN: 2.0, ARTICLE: 6.0, FORM: -12.0, FURNITURE: -12.0}
-_OUTSIDE_EVIDENCE = {MAIN: -2.0, ARTICLE: -7.0}
+_ZONE_EVIDENCE = {UNMARKED: 0.0, MAIN: 2.0, STORY: 3.0, ARTICLE: 6.0, FORM: -12.0, FURNITURE: -12.0}
+_OUTSIDE_EVIDENCE = {MAIN: -2.0, STORY: -5.0, ARTICLE: -7.0}
 _LINK_LIST_EVIDENCE = -6.0
 
 # The cost, in log-odds, of labelling two blocks differently.
@@ -123,7 +124,7 @@ def _gains(blocks: list[Block], weights: np.ndarray) -> list[int]:
     surest = max((block.zone for block in blocks if block.zone <= ARTICLE), default=UNMARKED)
     from_markup = [
         (_OUTSIDE_EVIDENCE[surest] if block.zone < surest else _ZONE_EVIDENCE[block.zone])
-        + (_LINK_LIST_EVIDENCE if block.link_share > 0.8 and block.tag in ("li", "div") else 0)
+        + (_LINK_LIST_EVIDENCE if block.link_share > MOSTLY_LINKS and block.tag in ("li", "div") else 0)
         for block in blocks
     ]
     from_text = np.clip(np.array(_features(blocks)) @ weights, *_TEXT_EVIDENCE)

@@ -18,6 +18,9 @@ from tests.comparing import assert_rows
 from tests.llm.building import with_clashing_columns
 
 LONG = "This sentence is long enough to read like the running text of an article, and it ends properly."
+OTHER = "This sentence also reads like running text, but someone else wrote it and it is no part of the story."
+STORY = f"<h1>The title</h1><p>{LONG}</p><p>{LONG}</p>"
+STORY_BLOCKS = f"The title|{LONG}|{LONG}"
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5)) + "</ul>"
 
 # The pages and their damage are made up for the test. Each comes with its blocks of content.
@@ -40,6 +43,46 @@ PAGES = {
         f"A title of some words|{LONG}|Yes|{LONG}",
     ),
     "wrapped in a form": (f"<form><nav>{MENU}</nav><article><p>Short.</p></article></form>", "Short."),
+    "wrapped in a misnamed element": (
+        f'<div class="layout sidebar-right"><article>{STORY}</article><div class="sidebar">{OTHER}</div></div>',
+        STORY_BLOCKS,
+    ),
+    "named for its settings": (f'<nav>{MENU}</nav><div class="post comments-open">{STORY}</div>', STORY_BLOCKS),
+    "outweighed by its comments": (
+        f'<article>{STORY}</article><div id="comments">' + f"<article><h3>Reader</h3><p>{OTHER}</article>" * 9,
+        STORY_BLOCKS,
+    ),
+    "headings named like furniture": (
+        f"""<article>{STORY}<h2 id="related-work">Related work</h2><h2 class="section-header">Prices</h2>
+        <table><tr class="header"><th>Year<tr><td>1999</table><h3 class="comments-title">Replies</h3></article>""",
+        f"{STORY_BLOCKS}|Related work|Prices|Year|1999",
+    ),
+    "title in the header of a post": (
+        f"""<div class="main-header"><h1>Site</h1></div><div class="post"><div class="post-header"><h1>The title</h1>
+        <div>Monday</div></div><div class="post-body"><p>{LONG}<p>{LONG}</div></div>""",
+        STORY_BLOCKS,
+    ),
+    "only teasers marked as articles": (
+        f'<div class="post">{STORY}</div>' + '<article><h3><a href="/next">Next</a></h3><p>Read on.</article>' * 3,
+        STORY_BLOCKS,
+    ),
+    "an article whose title is a link": (
+        f'<article><h2><a href="/self">The title</a></h2><p>{LONG}<p>{LONG}</article><div>{OTHER}</div>',
+        STORY_BLOCKS,
+    ),
+    "unnamed notices and comments": (
+        f"<div><p>{OTHER}</div><div>{MENU}</div><div>{STORY}</div><div>" + f"<div><b>Reader</b><p>{OTHER}</div>" * 3,
+        STORY_BLOCKS,
+    ),
+    "laid out in a table": (f"<table><tr><td>{MENU}<td>{STORY}<td><h4>About</h4><p>{OTHER}</table>", STORY_BLOCKS),
+    "unnamed sections": (
+        f"<div>{MENU}</div><div><div>{STORY}</div><div>" + f"<div><p>{LONG}</div>" * 3 + f"</div></div>{OTHER}",
+        f"{STORY_BLOCKS}|{LONG}|{LONG}|{LONG}",
+    ),
+    "a lead longer than the rest": (
+        f"<div>{MENU}</div><div><div>{STORY}<p>{LONG}</div><div><p>{LONG}<p>{LONG}</div></div><div>{OTHER}</div>",
+        f"{STORY_BLOCKS}|{LONG}|{LONG}|{LONG}",
+    ),
     "cut off": (f"</div></b><![bad[<p>x]]><article><p>{LONG}<p>The en", f"{LONG}|The en"),
     "all furniture": (f"<nav>{MENU}</nav><footer>{LONG}</footer>", ""),
     "no markup": (LONG, LONG),
