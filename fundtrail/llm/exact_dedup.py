@@ -1,7 +1,7 @@
 """Exact deduplication by progressive refinement.
 
 Texts are told apart by ever dearer keys: their length, a hash of their beginning, and SHA-256. A row that is
-alone under one key is settled, and only the others are read again to be hashed whole. No text is shuffled.
+alone under one key is settled, and only the others are read again to be hashed whole.
 """
 
 from functools import reduce
@@ -35,14 +35,40 @@ def find_exact_copies(
     """Group texts that are equal but for white space; give the id, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
     The digest is null for rows that were settled without it, unless `digest_all` asks to read those again too.
+    No text is shuffled.
 
     The row with the most code points stays, then the one with the least id; a null id comes last. Null, empty
     and blank texts form one group. Texts of any length are compared whole: `prefix_bytes` changes only the
-    work. Rows of a group that repeat id and length are listed once, but each counts in `group_size`. Other
-    columns are ignored, and an empty table gives no rows.
+    work. Every row is listed, repeated ones too, and exactly one of each group is `kept`. Other columns are
+    ignored, and an empty table gives no rows.
     """
-    prepare_for_text(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text"))
+    suspects = _find_suspects(texts, prefix_bytes)
+    digest = text_digest("text") if digest_all else F.lit(None)
+    alone = suspects.refused(texts).select("id", F.col("id").alias("keep_id"), F.lit(1), F.lit(True), digest)
+    return _group_by_digest(suspects.passed(texts)).union(alone).withColumnRenamed("id", id_column)
+
+
+def drop_exact_copies(
+    documents: DataFrame, prefix_bytes: int = 64, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Give, with all their columns, the rows that `find_exact_copies` keeps. Only suspected copies are shuffled.
+
+    Of rows that tie in id and length, the one with the least hash of its original text stays, and of rows equal
+    in that too, any one.
+    """
+    texts = documents.select(
+        F.col(id_column).alias("id"), or_empty(text_column).alias("text"), F.struct("*").alias("row")
+    )
+    suspects = _find_suspects(texts, prefix_bytes)
+    best = F.min_by("row", F.struct(_claim(), F.xxhash64("text"))).alias("row")
+    winners = suspects.passed(texts).groupBy(text_digest("text")).agg(best)
+    return suspects.refused(texts).select("row.*").union(winners.select("row.*"))
+
+
+def _find_suspects(texts: DataFrame, prefix_bytes: int) -> IdFilter:
+    """Find the ids of the texts that share their length, and then their beginning, with another."""
+    prepare_for_text(texts.sparkSession)
     outlines = materialize(
         texts.select("id", without_white_space("text").alias("content")).select(
             "id",
@@ -51,11 +77,7 @@ def find_exact_copies(
         )
     )
     survivors = _not_alone(_not_alone(outlines, "length"), "length", "prefix")
-    suspects = IdFilter(materialize(survivors.select("id")), "id")
-
-    settled, digest = (texts, text_digest("text")) if digest_all else (outlines, F.lit(None))
-    alone = suspects.refused(settled).select("id", F.col("id").alias("keep_id"), F.lit(1), F.lit(True), digest)
-    return _group_by_digest(suspects.passed(texts)).union(alone).withColumnRenamed("id", id_column)
+    return IdFilter(materialize(survivors.select("id")), "id")
 
 
 def _not_alone(rows: DataFrame, *key: str) -> DataFrame:
@@ -64,10 +86,17 @@ def _not_alone(rows: DataFrame, *key: str) -> DataFrame:
     return rows.join(shared, list(key), "left_semi")
 
 
+def _claim() -> Column:
+    """What orders the rows of a group; the least stays."""
+    return F.struct((-F.length("text")).alias("shortness"), F.col("id").isNull().alias("unnamed"), "id")
+
+
 def _group_by_digest(texts: DataFrame) -> DataFrame:
-    claim = F.struct((-F.length("text")).alias("shortness"), F.col("id").isNull().alias("unnamed"), "id")
-    claims = materialize(texts.groupBy(F.unhex(text_digest("text")).alias("digest"), claim.alias("claim")).count())
-    groups = materialize(claims.groupBy("digest").agg(F.min("claim").alias("best"), F.sum("count").alias("group_size")))
+    # The serial number parts repeated rows. It is saved before it is compared, so a rerun task cannot change it.
+    claim = _claim().withField("serial", F.col("serial"))
+    numbered = texts.withColumn("serial", F.monotonically_increasing_id())
+    claims = materialize(numbered.select(F.unhex(text_digest("text")).alias("digest"), claim.alias("claim")))
+    groups = materialize(claims.groupBy("digest").agg(F.min("claim").alias("best"), F.count("*").alias("group_size")))
     return claims.join(groups, "digest").select(
         "claim.id",
         F.col("best.id").alias("keep_id"),

@@ -9,9 +9,9 @@ WITH compared AS (
            regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
     FROM documents
 )
-SELECT doc_id, first_value(doc_id) OVER (PARTITION BY content ORDER BY chars DESC, doc_id) AS keep_id,
-       count(*) OVER (PARTITION BY content) AS group_size, doc_id = keep_id AS kept, sha256(content) AS text_sha256
-FROM compared
+SELECT doc_id, first_value(doc_id) OVER claims AS keep_id, count(*) OVER (PARTITION BY content) AS group_size,
+       row_number() OVER claims = 1 AS kept, sha256(content) AS text_sha256
+FROM compared WINDOW claims AS (PARTITION BY content ORDER BY chars DESC, doc_id)
 """
 
 SIMILAR_DOCUMENTS = r"""

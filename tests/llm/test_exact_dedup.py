@@ -3,7 +3,7 @@
 from hashlib import sha256
 
 from fundtrail.llm import jobs, statements
-from fundtrail.llm.exact_dedup import find_exact_copies
+from fundtrail.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from tests.comparing import assert_rows
 from tests.llm.building import assert_matches_statement, texts, with_clashing_columns
 
@@ -31,7 +31,16 @@ def test_long_texts_that_differ_only_at_the_end_are_told_apart(spark):
 def test_nulls_blanks_and_repeated_rows(spark):
     rows = [(1, None), (2, ""), (3, " "), (None, "x"), (9, "x"), (7, "twice"), (7, "twice")]
     expected = [(1, 3, 3, False), (2, 3, 3, False), (3, 3, 3, True), (None, 9, 2, False), (9, 9, 2, True)]
-    assert_rows(groups(spark, rows), [*expected, (7, 7, 2, True)])
+    assert_rows(groups(spark, rows), [*expected, (7, 7, 2, True), (7, 7, 2, False)])
+
+
+def test_dropping_copies_leaves_one_whole_row_of_each_group(spark):
+    staying = [(3, " "), (9, "x"), (7, "twice"), (7, "same id"), (5, "a b"), (None, "alone")]
+    going = [(1, None), (None, "x"), (7, "twice"), (4, "ab")]
+    table = with_clashing_columns(texts(spark, going + staying))
+    left = drop_exact_copies(table)
+    assert left.dtypes == table.dtypes
+    assert_rows(left.select("doc_id", "text", "row"), [(*row, "extra") for row in staying])
 
 
 def test_only_rows_that_survive_the_cheap_keys_are_hashed(spark):
@@ -42,3 +51,4 @@ def test_only_rows_that_survive_the_cheap_keys_are_hashed(spark):
 
 def test_an_empty_table(spark):
     assert groups(spark, []).isEmpty()
+    assert drop_exact_copies(texts(spark, [])).isEmpty()
