@@ -20,7 +20,6 @@ from fundtrail.llm.line_dedup import remove_repeated_lines
 from fundtrail.llm.mixing import plan_mix, words_taken
 from fundtrail.llm.piece_vocabulary import load_vocabulary
 from fundtrail.llm.tokenizing import encode_texts
-from fundtrail.llm.url_examples import starter_urls
 from fundtrail.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls
 from fundtrail.scaling.ordering import number_rows
 from fundtrail.sources.tables import table_path
@@ -63,10 +62,10 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_classes(read_corpus_table(spark, data_dir, "documents"), width=3, threshold=0.9)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page's URL, by `URL_RULES` or else by a model of the starter table."""
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+    """Allow or block each page's URL, by `URL_RULES` or else by a model of `labelled` (`url`, `blocked`)."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, fit_url_model(starter_urls(spark)), URL_RULES).drop("url")
+    return judge_urls(pages, fit_url_model(labelled), URL_RULES).drop("url")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

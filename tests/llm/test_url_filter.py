@@ -1,27 +1,44 @@
 """URL rules against SQL and by hand, and the model by its accuracy on held-out addresses, all made up."""
 
+from itertools import permutations
+
 import pytest
 from pyspark.sql import functions as F
 
 from fundtrail.llm import jobs, statements
-from fundtrail.llm.url_examples import starter_urls
 from fundtrail.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.building import assert_matches_statement, physical_plan, with_clashing_columns
 
+TOPICS = {
+    True: "casino poker slots bonus pills cheap warez keygen".split(),
+    False: "news weather library school museum history garden recipes".split(),
+}
+
+
+@pytest.fixture(scope="module")
+def labelled(spark):
+    rows = [
+        (f"https://{first}-{second}.example.{ending}/{path}", blocked)
+        for blocked, topic in TOPICS.items()
+        for first, second in permutations(topic, 2)
+        for ending, path in (("com", ""), ("net", first), ("org", "index.html"))
+    ]
+    return frame(spark, "url string, blocked boolean", rows)
+
 
 @pytest.fixture(scope="module")
-def model(spark):
-    return fit_url_model(starter_urls(spark))
+def model(labelled):
+    return fit_url_model(labelled)
 
 
 def pages(spark, urls):
     return with_clashing_columns(frame(spark, "url string", [(url,) for url in urls]))
 
 
-def test_the_job_matches_its_statement_in_one_native_pass(spark, sample_dir):
-    result = jobs.url_verdicts(spark, sample_dir)
+def test_the_job_matches_its_statement_in_one_native_pass(spark, sample_dir, labelled):
+    result = jobs.url_verdicts(spark, sample_dir, labelled)
     assert_matches_statement(result, statements.DECIDING_URL_RULES, sample_dir)
     assert not any(step in physical_plan(result) for step in ("Exchange", "Python", "from_json"))
 
@@ -44,9 +61,9 @@ def test_of_equally_long_rules_the_blocking_one_decides(spark, model):
     assert judge_urls(pages(spark, ["x://a.example/ab"]), model, rules).first().verdict == BLOCK
 
 
-def test_held_out_accuracy(spark):
+def test_held_out_accuracy(labelled):
     held_out = F.pmod(F.xxhash64("url"), F.lit(4)) == 0
-    judged = judge_urls(starter_urls(spark).where(held_out), fit_url_model(starter_urls(spark).where(~held_out)))
+    judged = judge_urls(labelled.where(held_out), fit_url_model(labelled.where(~held_out)))
     assert judged.agg(F.avg(((F.col("verdict") == BLOCK) == F.col("blocked")).cast("int"))).first()[0] > 0.95
 
 
