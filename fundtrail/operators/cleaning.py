@@ -18,7 +18,15 @@ from fundtrail.functions.numbers import null_if_missing, parse_number
 from fundtrail.scaling.lineage import materialize
 from fundtrail.scaling.ordering import first_rows, number_rows
 from fundtrail.schema import HEADERS, HOLDINGS, NUMBER_HEADERS, SNAPSHOT, TEXT_HEADERS, VALUE_COLUMNS, raw
-from fundtrail.sources.provider_files import FILE, by_size, data_records, open_files, registered_files
+from fundtrail.sources.provider_files import (
+    DEFERRED,
+    FILE,
+    by_size,
+    data_records,
+    is_large,
+    open_files,
+    registered_files,
+)
 
 # The customary limit on the rows kept per file. Nothing is cut unless a caller asks for it.
 USUAL_ROW_CAP = 1000
@@ -138,19 +146,21 @@ def clean_files_with_faults(files: DataFrame, funds: DataFrame, rules: CleaningR
     Kept rows are those of `is_kept`. Rows beyond the cap are `over_cap`, and a file that cannot be used gives one
     empty row with its `fault` and `diagnosis`.
     """
-    usable = F.col("fault").isNull()
+    return by_size(files, lambda some, spread: _clean_opened(open_files(registered_files(some, funds)), rules, spread))
 
-    def read(some: DataFrame, spread: bool) -> DataFrame:
-        rows = _typed_with_weight(data_records(open_files(registered_files(some, funds)), usable, spread), rules)
-        if rules.max_rows is None:
-            return rows.withColumn("over_cap", F.lit(False))
-        # Unless a file was spread, its rows still lie together and are numbered without a shuffle.
-        rows = materialize(rows, bulk=True) if spread else rows
-        numbered = number_rows(rows, ["file_id"], ["source_row"], "place", known_to_fit=not spread)
-        return numbered.withColumn("over_cap", F.col("place") > rules.max_rows).drop("place")
 
-    counts = F.col("source_row").isNotNull() & (F.col("over_cap") | ~is_sparse())
-    return conform_schema(by_size(files, read).where(counts | ~usable), [*FILE, "fault", "diagnosis", "over_cap"])
+def save_cleaned_files(files: DataFrame, funds: DataFrame, rules: CleaningRules = STANDARD) -> DataFrame:
+    """Materialize the rows of `clean_files_with_faults`, in one scan of the bodies unless some are very large.
+
+    Nothing looks ahead for such files. The first pass leaves a row for each, and only those call for a second.
+    """
+    registered, large = registered_files(files, funds), is_large(files.sparkSession)
+    rows = materialize(_clean_opened(open_files(registered, defer=large), rules, spread=False), bulk=True)
+    deferred = F.col("fault").eqNullSafe(DEFERRED)
+    if rows.where(deferred).isEmpty():
+        return rows
+    rest = _clean_opened(open_files(registered_files(files.where(large), funds)), rules, spread=True)
+    return rows.where(~deferred).union(materialize(rest, bulk=True))
 
 
 def is_kept() -> Column:
@@ -163,5 +173,19 @@ def clean_files(files: DataFrame, funds: DataFrame, rules: CleaningRules = STAND
     return conform_schema(clean_files_with_faults(files, funds, rules).where(is_kept()), FILE)
 
 
+def _clean_opened(opened: DataFrame, rules: CleaningRules, spread: bool) -> DataFrame:
+    usable = F.col("fault").isNull()
+    rows = _typed_with_weight(data_records(opened, usable, spread), rules)
+    if rules.max_rows is None:
+        rows = rows.withColumn("over_cap", F.lit(False))
+    else:
+        # Unless a file was spread, its rows still lie together and are numbered without a shuffle.
+        rows = materialize(rows, bulk=True) if spread else rows
+        numbered = number_rows(rows, ["file_id"], ["source_row"], "place", known_to_fit=not spread)
+        rows = numbered.withColumn("over_cap", F.col("place") > rules.max_rows)
+    counts = F.col("source_row").isNotNull() & (F.col("over_cap") | ~is_sparse())
+    return conform_schema(rows.where(counts | ~usable), [*FILE, "fault", "diagnosis", "over_cap"])
+
+
 def _typed_with_weight(records: DataFrame, rules: CleaningRules) -> DataFrame:
     return drop_zero_weight(rename_columns(coerce_numerics(records, rules.thousands)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fundtrail.functions.dates import as_date, utc_date
 from fundtrail.functions.numbers import or_zero
-from fundtrail.operators.cleaning import STANDARD, CleaningRules, clean_files_with_faults, is_kept
+from fundtrail.operators.cleaning import STANDARD, CleaningRules, is_kept, save_cleaned_files
 from fundtrail.operators.loading import collides, mark_stored
 from fundtrail.operators.snapshots import on_dates, pull_dates
 from fundtrail.scaling.id_filter import IdFilter
@@ -121,7 +121,7 @@ class Ingest:
 
         # Only files that can still be stored are parsed, and each once, however many attempts name it.
         needed = likely_named(files, attempts.where(is_pending), measured["pending_dates"])
-        rows = materialize(clean_files_with_faults(needed, self.funds, self.rules), bulk=True)
+        rows = save_cleaned_files(needed, self.funds, self.rules)
         outcomes = _decide(attempts.join(_check_files(rows), "file_id", "left"))
         entries = [self._commit(part, first_number + part, outcomes, rows, files) for part in range(self.parts)]
         return self.store.log.read_writes(entries)
@@ -246,7 +246,7 @@ def _with_bodies(failures: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _check_files(rows: DataFrame) -> DataFrame:
-    """Sum the rows of `clean_files_with_faults` up to what decides each file's fate."""
+    """Sum the rows of `save_cleaned_files` up to what decides each file's fate."""
     file = ["file_id", "fault", "diagnosis.cause", "diagnosis.record_number"]
     return (
         rows.groupBy(*file, *POSITION)

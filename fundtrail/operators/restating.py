@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.functions.numbers import denoise, or_zero
-from fundtrail.operators.cleaning import STANDARD, CleaningRules, clean_files
+from fundtrail.operators.cleaning import STANDARD, CleaningRules, conform_schema, is_kept, save_cleaned_files
 from fundtrail.operators.loading import check_unique_key
 from fundtrail.operators.snapshots import on_dates, pull_dates, rows_of_snapshots
 from fundtrail.scaling.id_filter import IdFilter
@@ -54,7 +54,7 @@ def _last_sound_files(files: DataFrame, funds: DataFrame, holdings: DataFrame, r
     landings = files.select(*FILE, "landed_at").distinct()
     later = materialize(landings.join(stored, SNAPSHOT).where("landed_at > stored_at"))
     opened = IdFilter(later, "file_id").passed(on_dates(files, pull_dates(later)))
-    rows = materialize(clean_files(opened, funds, rules), bulk=True)
+    rows = conform_schema(save_cleaned_files(opened, funds, rules).where(is_kept()), FILE)
     sound = later.join(check_unique_key(rows, per=["file_id"]).where("duplicate_keys = 0"), "file_id")
     last = sound.groupBy(*SNAPSHOT).agg(F.max(F.struct("landed_at", "file_id"))["file_id"].alias("file_id"))
     return rows.join(materialize(last), FILE, "left_semi")

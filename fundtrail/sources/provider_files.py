@@ -6,7 +6,7 @@ and nothing but the files themselves is shuffled. Only a very large file has its
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.functions import csv_text
@@ -21,6 +21,7 @@ CAUSE = ["cause", "record_number"]
 MISSING_FILE = "missing_file"
 MALFORMED_FILE = "malformed_file"
 MISSING_WEIGHT_COLUMN = "missing_weight_column"
+DEFERRED = "deferred"
 
 # A low guess, by which a file's size tells that it may have more records than one task should take.
 _BYTES_PER_RECORD = 16
@@ -36,9 +37,14 @@ def registered_files(files: DataFrame, funds: DataFrame) -> DataFrame:
     return distinct_files(files.join(funds.select("etf_code", "header_row"), "etf_code"))
 
 
+def is_large(spark: SparkSession) -> Column:
+    """Test a file for being too large for one task to parse."""
+    return (F.octet_length("body") > _BYTES_PER_RECORD * max_group_rows(spark)).eqNullSafe(True)
+
+
 def by_size(files: DataFrame, read: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
     """Apply `read(files, spread)` to the ordinary files, and with `spread` to very large ones if there are any."""
-    large = (F.octet_length("body") > _BYTES_PER_RECORD * max_group_rows(files.sparkSession)).eqNullSafe(True)
+    large = is_large(files.sparkSession)
     if files.where(large).isEmpty():
         return read(files, False)
     return read(files.where(~large), False).unionByName(read(files.where(large), True))
@@ -60,14 +66,16 @@ def header_place(records: Column) -> Column:
     return F.array_position(F.transform(records, is_header), True).cast("int") - 1
 
 
-def open_files(files: DataFrame) -> DataFrame:
+def open_files(files: DataFrame, defer: Column | bool = False) -> DataFrame:
     """Replace `body` and `header_row` by the `header`, the `data` records and the file's `fault`, if any.
 
     A file is malformed if it is not UTF-8, ends before its header, leaves a quote open, or has a data
     record with more fields than the header. For such a file and for one without a weight column, `diagnosis`
     has the `cause` and, if one record shows it, that `record_number`, counted like `header_row`.
+    A file that meets `defer` is left unread, with the fault `DEFERRED`.
     """
     records, header, header_row = F.col("records"), F.col("header"), F.col("header_row")
+    defer = F.lit(defer)
     after_header = F.least(header_row, F.size(records)) + 2
     unclosed = csv_text.has_unclosed_quote(records)
 
@@ -75,7 +83,8 @@ def open_files(files: DataFrame) -> DataFrame:
         return csv_text.has_more_fields_than(record, F.size(header))
 
     fault = (
-        F.when(F.col("body").isNull(), MISSING_FILE)
+        F.when(defer, DEFERRED)
+        .when(F.col("body").isNull(), MISSING_FILE)
         .when(header.isNull() | ~F.col("is_utf8") | unclosed | F.exists("data", too_long), MALFORMED_FILE)
         .when(~F.array_contains(header, HEADERS["weight_pct"]), MISSING_WEIGHT_COLUMN)
     )
@@ -94,11 +103,11 @@ def open_files(files: DataFrame) -> DataFrame:
         .otherwise(found(MISSING_WEIGHT_COLUMN))
     )
     return (
-        files.withColumn("records", csv_text.split_records(F.coalesce("body", F.lit(""))))
+        files.withColumn("records", csv_text.split_records(F.coalesce(F.when(~defer, F.col("body")), F.lit(""))))
         .withColumns({"header": header_names(F.get(records, header_row)), "is_utf8": F.is_valid_utf8("body")})
         .withColumn("data", F.slice(records, after_header, F.size(records)))
         .withColumn("fault", computed_once(fault))
-        .withColumn("diagnosis", F.when(F.col("fault") != MISSING_FILE, diagnosis))
+        .withColumn("diagnosis", F.when(~F.col("fault").isin(MISSING_FILE, DEFERRED), diagnosis))
         .drop("body", "header_row", "records", "is_utf8")
     )
 

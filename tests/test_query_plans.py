@@ -1,14 +1,16 @@
 """Properties of the physical plans that small data would not reveal by being slow."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from fundtrail.operators import ingest, snapshots
+from fundtrail.operators import cleaning, snapshots
 from fundtrail.operators.loading import append_snapshots
 from fundtrail.plans.catalog import example_jobs
-from fundtrail.sources.provider_files import scan_files
+from fundtrail.session import MAX_GROUP_ROWS
+from fundtrail.sources.provider_files import is_large, scan_files
 from fundtrail.sources.store import HoldingsStore
 from fundtrail.streaming.holdings import YieldAlertStream
 from tests.building import day, files, funds, holdings, simple_file, with_settings
@@ -85,14 +87,13 @@ def test_the_store_opens_only_the_folders_of_the_dates_in_question(spark, tmp_pa
 
 
 def test_a_backfill_filters_files_by_date_and_id_before_it_shuffles_their_bodies(job_plan, monkeypatch):
-    plans, clean = [], ingest.clean_files_with_faults
+    plans, save = [], cleaning.materialize
 
-    def clean_and_note_plan(*arguments):
-        rows = clean(*arguments)
+    def note_plan_and_save(rows, **options):
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        return rows
+        return save(rows, **options)
 
-    monkeypatch.setattr(ingest, "clean_files_with_faults", clean_and_note_plan)
+    monkeypatch.setattr(cleaning, "materialize", note_plan_and_save)
     job_plan("ingest_backfill")
     down_to_scan = plans[0][: re.search(r"FileScan parquet \[[^]]*body", plans[0]).start()]
     below_first_shuffle = down_to_scan.rpartition("Exchange hashpartitioning")[2]
@@ -104,6 +105,17 @@ def test_a_very_large_file_is_parsed_by_many_tasks(spark, tiny_limits):
     assert records.select(F.spark_partition_id()).distinct().count() == 8
 
 
+@pytest.mark.parametrize("max_rows", [None, 150])
+def test_deferring_a_very_large_file_to_a_second_pass_changes_no_row(spark, max_rows):
+    bodies = [simple_file(*map(str, range(200))), simple_file("small"), None, "", "x" * 1000]
+    landed = files(spark, [("AAA", day(n), body) for n, body in enumerate(bodies)])
+    inputs = (landed.union(landed), funds(spark, AAA=0), cleaning.CleaningRules(max_rows))
+    expected = cleaning.clean_files_with_faults(*inputs).collect()
+    with with_settings(spark, {MAX_GROUP_ROWS: "50"}):
+        assert landed.where(is_large(spark)).count() == 2
+        assert Counter(cleaning.save_cleaned_files(*inputs).collect()) == Counter(expected)
+
+
 def test_a_batch_for_one_fund_opens_one_bucket_of_the_state(spark, tmp_path, plan_of):
     state = YieldAlertStream(spark, str(tmp_path)).baselines
     state.append(holdings(spark, "etf_code", [(f"F{n}",) for n in range(50)]))
