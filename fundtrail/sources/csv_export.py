@@ -17,11 +17,17 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
+# A quoted field may hold line breaks, so a file cannot be split and is always read by a single task.
+_ROWS_PER_FILE = 250_000
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer of RFC 4180 CSV, in which null is an empty field and the empty string is `""`."""
-    return rows.write.format("csv").options(**_DIALECT)
+    """A writer of RFC 4180 CSV, in which null is an empty field and the empty string is `""`.
+
+    Files have a bounded number of rows. For very wide rows, lower it with `spark.sql.files.maxRecordsPerFile`.
+    """
+    rows_per_file = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) or _ROWS_PER_FILE
+    return rows.write.format("csv").options(**_DIALECT, maxRecordsPerFile=rows_per_file)
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
@@ -37,7 +43,7 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
 
 
 def export_csv(result: DataFrame, folder: str) -> None:
-    """Write any result to a new folder, one file with a header per task. Nested columns become JSON."""
+    """Write any result to a new folder, in files of bounded length with a header each. Nested columns become JSON."""
     csv_writer(result.withColumns({f.name: F.to_json(f.name) for f in _nested(result.schema)})).save(folder)
 
 

@@ -188,6 +188,15 @@ def test_any_result_can_be_exported_but_never_over_another(spark, tmp_path):
         export_csv(result, folder)
 
 
+def test_a_long_export_is_cut_into_files_that_tasks_can_share(spark, tmp_path):
+    result, folder = spark.range(600_000, numPartitions=1), tmp_path / "out"
+    export_csv(result, str(folder))
+    written = [file.read_text().splitlines() for file in sorted(folder.glob("*.csv"))]
+    assert [(lines[0], len(lines) - 1) for lines in written] == [("id", 250_000), ("id", 250_000), ("id", 100_000)]
+    read_back = read_exported_csv(spark, str(folder), result.schema)
+    assert read_back.count() == read_back.intersect(result).count() == 600_000
+
+
 def test_publishing_a_month_again_replaces_that_month_only(spark, tmp_path):
     def report(september_yield, october_yield, month=None):
         pulled = holdings(spark, "date_of_pull ytm_pct", [(SEP_1, september_yield), (OCT_1, october_yield)])
