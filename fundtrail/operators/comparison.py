@@ -8,17 +8,17 @@ Counts never make those pairs, and top changes first cut a much-repeated positio
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtrail.functions.dates import as_date
 from fundtrail.functions.numbers import or_zero
 from fundtrail.operators.snapshots import of_fund, on_dates, snapshot_sizes
-from fundtrail.scaling.joins import TILE, join_null_safe, tile, with_suffix
+from fundtrail.scaling.joins import TILE, join_in_shuffle, join_null_safe, tile, with_suffix
 from fundtrail.scaling.lineage import materialize, materialize_and_measure
 from fundtrail.scaling.ordering import first_rows
 from fundtrail.schema import POSITION, SNAPSHOT
-from fundtrail.session import max_group_rows, max_tile_side, shuffle_partitions
+from fundtrail.session import max_group_rows, max_tile_side, parts_for, shuffle_partitions
 
 CHANGE_COUNTS = ["new_holdings", "removed_holdings", "changed_holdings"]
 DATE_PAIR = ["etf_code", "old_date", "new_date"]
@@ -85,21 +85,60 @@ def count_changes(holdings: DataFrame, date_pairs: DataFrame) -> DataFrame:
     """Give `num_pairs` and the counts of `snapshot_diff_summary` for many distinct `DATE_PAIR`s at once.
 
     A pair of dates on neither of which the fund has rows is left out. A snapshot is copied once for each pair
-    that names it. If that is too much for one task, it is first reduced to its distinct positions and weights and
-    cut into stripes, and each stripe meets the pairs on its own.
+    that names it, but only after the shuffle, in the task that counts those pairs. If that is too much for one task,
+    the pairs that name it are counted in stripes instead.
     """
     spark, day = holdings.sparkSession, F.explode(F.array_distinct(F.array("old_date", "new_date")))
     sides, measured = materialize_and_measure(
         date_pairs.select(*DATE_PAIR, day.alias("date_of_pull")), dates=F.collect_set("date_of_pull")
     )
-    rows = on_dates(holdings, measured["dates"]).select(*SNAPSHOT, *POSITION, "weight_pct", F.lit(1).alias("copies"))
+    rows = on_dates(holdings, measured["dates"]).select(*SNAPSHOT, *POSITION, "weight_pct")
+    sizes = materialize(snapshot_sizes(rows))
     needed = F.least(F.ceil(F.sum("num_holdings") / max_group_rows(spark)), F.max("num_holdings"))
-    uses = snapshot_sizes(rows).join(sides, SNAPSHOT)
-    large = uses.groupBy(*SNAPSHOT).agg(needed.alias("stripes")).where(F.col("stripes") > 1)
+    large = sizes.join(sides, SNAPSHOT).groupBy(*SNAPSHOT).agg(needed.alias("stripes")).where(F.col("stripes") > 1)
     if large.isEmpty():
-        return _count_pairs(rows.join(sides, SNAPSHOT), DATE_PAIR)
+        return _count_in_stretches(rows, sides, sizes)
+
+    large = materialize(large)
+    heavy = sides.join(large, SNAPSHOT, "left_semi").select(*DATE_PAIR)
+    in_stripes = _count_in_stripes(rows, materialize(join_null_safe(sides, heavy, DATE_PAIR, "left_semi")), large)
+    return in_stripes.union(_count_in_stretches(rows, join_null_safe(sides, heavy, DATE_PAIR, "left_anti"), sizes))
+
+
+def _count_in_stretches(rows: DataFrame, sides: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Cut each fund's pairs into stretches of time that fit in a task, and send a row once to each that needs it."""
+    spark, named = rows.sparkSession, F.coalesce("old_date", "new_date").isNotNull()
+    # The two sides of a pair tie in this order, so they get the same sum and the same stretch.
+    in_time = Window.partitionBy("etf_code").orderBy(F.coalesce("new_date", "date_of_pull"), "old_date")
+    stretch = F.floor(F.sum("num_holdings").over(in_time) / max_group_rows(spark))
+    uses, measured = materialize_and_measure(
+        sizes.join(sides, SNAPSHOT, "left").withColumn("stretch", stretch),
+        rows=F.sum(F.when(named | (F.col("stretch") == 0), F.col("num_holdings"))),
+        last=F.max("stretch"),
+    )
+    routed = _send_to_stretches(rows, uses, named) if measured["last"] else rows.withColumn("stretch", F.lit(0))
+    meeting, parts = [*SNAPSHOT, "stretch"], parts_for(spark, measured["rows"])
+    pairs = uses.where(named).groupBy(*meeting).agg(F.collect_list(F.struct("old_date", "new_date")).alias("pairs"))
+    met = join_in_shuffle(routed, pairs, meeting, lambda both: both.repartition(parts, "etf_code", "stretch"))
+    copied = met.select(*routed.columns, F.inline("pairs"), F.lit(1).alias("copies"))
+    return _count_pairs(copied, [*DATE_PAIR, "stretch"]).drop("stretch")
+
+
+def _send_to_stretches(rows: DataFrame, uses: DataFrame, named: Column) -> DataFrame:
+    # Only snapshots beyond their fund's first stretch are listed, so small funds do not keep this from a broadcast.
+    routes = materialize(
+        uses.groupBy(*SNAPSHOT)
+        .agg(F.collect_set(F.when(named, F.col("stretch"))).alias("stretches"), F.max("stretch").alias("last"))
+        .where(F.col("last") > 0)
+        .drop("last")
+    )
+    stretch = F.explode(F.coalesce("stretches", F.array(F.lit(0))))
+    return rows.join(routes, SNAPSHOT, "left").select(*rows.columns, stretch.alias("stretch"))
+
 
-    large, meeting = materialize(large), [*SNAPSHOT, "stripe"]
+def _count_in_stripes(rows: DataFrame, sides: DataFrame, large: DataFrame) -> DataFrame:
+    """Reduce `large` snapshots to distinct positions and weights, in stripes that each meet the pairs on their own."""
+    spark, meeting = rows.sparkSession, [*SNAPSHOT, "stripe"]
     striped = (
         rows.join(large, SNAPSHOT)
         .withColumn("stripe", F.pmod(F.xxhash64(*POSITION, "weight_pct"), F.col("stripes")))
@@ -109,7 +148,7 @@ def count_changes(holdings: DataFrame, date_pairs: DataFrame) -> DataFrame:
         .repartition(shuffle_partitions(spark), *meeting)
         .join(sides.join(large, SNAPSHOT).withColumn("stripe", F.explode(F.expr("sequence(0, stripes - 1)"))), meeting)
     )
-    ordinary = rows.join(large, SNAPSHOT, "left_anti").join(sides, SNAPSHOT)
+    ordinary = rows.join(large, SNAPSHOT, "left_anti").join(sides, SNAPSHOT).withColumn("copies", F.lit(1))
     return _count_pairs(ordinary.union(striped.select(*ordinary.columns)), DATE_PAIR)
 
 

@@ -9,11 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtrail.operators.snapshots import on_dates
+from fundtrail.operators.snapshots import on_dates, pull_dates
 from fundtrail.scaling.lineage import materialize, materialize_and_measure
-from fundtrail.scaling.ordering import number_rows
 from fundtrail.schema import POSITION, SNAPSHOT
-from fundtrail.session import max_group_rows
 from fundtrail.sources.store import HoldingsStore
 
 
@@ -68,13 +66,15 @@ def waiting_snapshots(files: DataFrame, holdings: DataFrame, funds: DataFrame) -
 def append_snapshots(store: HoldingsStore, rows: DataFrame) -> DataFrame:
     """Append the valid snapshots that the store lacks, and report on each one it lacked, with `stored_rows`.
 
-    Rows bring a `source_row`, or an `id` by which they are numbered. Their keys are read several times, so
+    Rows bring a `source_row`, or an `id` by which they are numbered. They are read several times, so
     materialize them first if they are costly to compute.
     """
     number = store.next_number()
     place = "source_row" if "source_row" in rows.columns else "id"
     stored = materialize(store.read().select(*SNAPSHOT).distinct())
-    checked = check_unique_key(rows, place).join(stored, SNAPSHOT, "left_anti")
+    open_dates = pull_dates(rows.select(*SNAPSHOT).distinct().join(stored, SNAPSHOT, "left_anti"))
+    in_question = rows.where(F.col("date_of_pull").isNull() | F.col("date_of_pull").isin(open_dates))
+    checked = check_unique_key(in_question, place).join(stored, SNAPSHOT, "left_anti")
     valid = F.col("etf_code").isNotNull() & F.col("date_of_pull").isNotNull() & (F.col("duplicate_keys") == 0)
     report, measured = materialize_and_measure(
         checked.withColumn("stored_rows", F.when(valid, F.col("num_rows")).otherwise(0)),
@@ -82,9 +82,5 @@ def append_snapshots(store: HoldingsStore, rows: DataFrame) -> DataFrame:
         dates=F.collect_set("date_of_pull"),
     )
     if measured["largest"]:
-        accepted = on_dates(rows, measured["dates"]).join(report.where(valid), SNAPSHOT, "left_semi")
-        if place == "id":
-            fits = measured["largest"] <= max_group_rows(store.spark)
-            accepted = number_rows(accepted, SNAPSHOT, ["id"], "source_row", fits)
-        store.publish(number, *store.stage(accepted, number))
+        store.publish(number, *store.stage(on_dates(rows, measured["dates"]), number, only=report.where(valid)))
     return report

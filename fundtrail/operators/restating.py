@@ -30,9 +30,10 @@ def apply_restatements(
         changes, count = materialize_and_count(_differing(current, offered))
         if not count:
             return
+        corrected = store.stamp(offered.join(changes, FILE, "left_semi"), number)
         store.publish(
             number,
-            *store.corrections.stage_append(store.stamp(offered.join(changes, FILE, "left_semi"), number), number),
+            *store.corrections.stage_append(corrected, number, arranged=True),
             *store.superseded.stage_append(current.join(changes, FILE, "left_semi"), number),
             *store.restatements.stage_append(changes.withColumn("first_id", F.lit(store.first_id(number))), number),
         )

@@ -1,8 +1,8 @@
-"""Joins on keys that may be null, and joins in which one key has many rows on both sides."""
+"""Joins on keys that may be null, that share a shuffle, or in which one key has many rows on both sides."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtrail.session import max_tile_side
@@ -20,6 +20,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
+def join_in_shuffle(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], shuffle: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Inner-join `facts`, which has at most one row per key, within a `shuffle` that the next step needs anyway.
+
+    A plain join of large tables would hash the rows by all of `keys` first. `shuffle` may repartition by only some
+    of them, or by their range. The rows of one key must fit in a task.
+    """
+    packed = F.struct(*(column for column in facts.columns if column not in keys)).alias("_facts")
+    both = rows.unionByName(facts.select(*keys, packed), allowMissingColumns=True).dropna(subset=list(keys))
+    return (
+        shuffle(both)
+        .withColumn("_found", F.first("_facts", ignorenulls=True).over(Window.partitionBy(*keys)))
+        .where(F.col("_facts").isNull() & F.col("_found").isNotNull())
+        .select(*rows.columns, "_found.*")
+    )
+
+
 def tile(rows: DataFrame, side: str, member: Column, own_rows: Column, other_rows: Column) -> DataFrame:
     """Prepare the `"left"` or `"right"` side of a many-to-many join, which must then also match on `TILE`.
 

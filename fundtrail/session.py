@@ -39,6 +39,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
 
 
+def parts_for(spark: SparkSession, rows: int | None) -> int:
+    """Into how many parts to shuffle so many rows, so that a part has about `max_group_rows` at most."""
+    return (rows or 0) // max_group_rows(spark) + 1
+
+
 def max_tile_side(spark: SparkSession) -> int:
     """About the most rows of one key, per side, that a single task may pair up."""
     return int(spark.conf.get(MAX_TILE_SIDE, "256"))

@@ -138,16 +138,20 @@ class CommittedTable(CommitLog):
         number = self.next_number() if number is None else number
         self.publish(number, self.stage(rows, number, self.writes()))
 
-    def stage(self, rows: DataFrame, number: int, replacing: Sequence[Write] = ()) -> Write:
-        """Write rows where no reader looks until the returned write is published."""
+    def stage(self, rows: DataFrame, number: int, replacing: Sequence[Write] = (), arranged: bool = False) -> Write:
+        """Write rows where no reader looks until the returned write is published.
+
+        Rows that are `arranged`, in well-sized tasks of few partitions each, are not shuffled again.
+        """
         write = Write(self.name, number, uuid.uuid4().hex, [earlier.write_id for earlier in replacing])
         conformed = rows.select(*self.schema.names).to(self.schema.toNullable())
-        self._arrange(conformed).write.parquet(self._folder(write), partitionBy=self.partition_by)
+        in_order = self._sort(conformed if arranged else self._arrange(conformed))
+        in_order.write.parquet(self._folder(write), partitionBy=self.partition_by)
         return write
 
-    def stage_append(self, rows: DataFrame, number: int) -> list[Write]:
+    def stage_append(self, rows: DataFrame, number: int, arranged: bool = False) -> list[Write]:
         """Stage further rows, as the last of the writes returned. Before it comes a fold, if one is due."""
-        return [*self._stage_fold(), self.stage(rows, number)]
+        return [*self._stage_fold(), self.stage(rows, number, arranged=arranged)]
 
     def _stage_fold(self) -> list[Write]:
         """If there are many writes, rewrite the newest as one.
@@ -166,6 +170,9 @@ class CommittedTable(CommitLog):
         """Give each partition as many well-sized files as it needs, however uneven they are."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
+    def _sort(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _resolve(self, loaded: DataFrame) -> DataFrame:
         return loaded.select(*self.schema.names)
 

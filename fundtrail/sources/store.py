@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from fundtrail import filesystem, schema
 from fundtrail.functions.dates import as_date
-from fundtrail.scaling.ordering import materialize_for_ordering, running_sum
+from fundtrail.scaling.joins import join_in_shuffle
+from fundtrail.scaling.lineage import materialize, materialize_and_measure
+from fundtrail.scaling.ordering import number_rows, running_sum
 from fundtrail.schema import HOLDINGS, SNAPSHOT
+from fundtrail.session import max_group_rows, parts_for
 from fundtrail.sources.committed import CommitLog, CommittedTable, KeyedTable, Write
 from fundtrail.sources.registry import FundRegistry
 
@@ -28,8 +31,8 @@ class _HoldingsTable(CommittedTable):
     def __init__(self, spark: SparkSession, path: str, name: str):
         super().__init__(spark, path, schema.STORED_HOLDINGS, ["date_of_pull"], name)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return super()._arrange(rows).sortWithinPartitions("date_of_pull", "etf_code", "ticker")
+    def _sort(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("date_of_pull", "etf_code", "ticker")
 
 
 class HoldingsStore(CommitLog):
@@ -103,24 +106,47 @@ class HoldingsStore(CommitLog):
         wanted = (F.col("etf_code") == etf_code) & (F.col("date_of_pull") == as_date(date_of_pull))
         return not self.read().where(wanted).isEmpty()
 
-    def stage(self, rows: DataFrame, number: int) -> list[Write]:
+    def stage(self, rows: DataFrame, number: int, only: DataFrame | None = None) -> list[Write]:
         """Write whole, validated snapshots as the load of commit `number`, unseen until that is published.
 
         Take the number before deciding what is new; publishing then fails if another writer got in between.
+        `only` names the snapshots to take from `rows`, if not all.
         """
-        return self.loads.stage_append(self.stamp(rows, number), number)
+        return self.loads.stage_append(self.stamp(rows, number, only), number, arranged=True)
 
-    def stamp(self, rows: DataFrame, number: int) -> DataFrame:
-        """Give the rows of a commit their `id`, and `created_at` unless they bring their own. Reads them twice.
+    def stamp(self, rows: DataFrame, number: int, only: DataFrame | None = None) -> DataFrame:
+        """Give the rows of a commit their `id`, and `created_at` unless they bring their own. Reads them several times.
 
-        Ids are unique in the store, and rise with the commit, the pull date, the fund and `source_row`.
+        Ids are unique in the store, and rise with the commit, the pull date, the fund and `source_row`. Rows without
+        a `source_row` are numbered by the `id` they bring. One shuffle serves to choose the snapshots of `only`,
+        to number their rows and to arrange them for writing, except for snapshots that are too large for a task.
         """
-        low, high = F.min("source_row"), F.max("source_row").cast("long")
-        spans, fits = materialize_for_ordering(rows.groupBy(*SNAPSHOT).agg(low.alias("low"), high.alias("high")))
-        span = F.col("high") - F.col("low") + 1
-        ends = running_sum(spans.withColumn("all", F.lit(0)), ["all"], SNAPSHOT[::-1], span, "end", fits)
-        place = F.col("end") - 1 - (F.col("high") - F.col("source_row"))
-        stamped = rows.join(ends, SNAPSHOT).withColumn("id", self.first_id(number) + place)
+        limit, numbered, by_date = max_group_rows(self.spark), "source_row" in rows.columns, SNAPSHOT[::-1]
+        low, high = (F.min("source_row"), F.max("source_row").cast("long")) if numbered else (F.lit(1), F.count("*"))
+        is_large = F.col("size") > limit
+        offered, measured = materialize_and_measure(
+            rows.groupBy(*SNAPSHOT).agg(low.alias("low"), high.alias("high"), F.count("*").alias("size")),
+            snapshots=F.count("*"),
+            large=F.count_if(is_large),
+            ordinary_rows=F.sum(F.when(~is_large, F.col("size"))),
+        )
+        spans = offered if only is None else offered.join(only, SNAPSHOT, "left_semi")
+        span, fits = F.col("high") - F.col("low") + 1, measured["snapshots"] <= limit
+        ends = running_sum(spans.withColumn("all", F.lit(0)), ["all"], by_date, span, "end", fits)
+        offset = (self.first_id(number) + F.col("end") - 1 - F.col("high")).alias("id_offset")
+
+        def in_ranges(frame: DataFrame) -> DataFrame:
+            return frame.repartitionByRange(parts_for(self.spark, measured["ordinary_rows"]), *by_date)
+
+        def with_source_row(frame: DataFrame, known_to_fit: bool) -> DataFrame:
+            return frame if numbered else number_rows(frame, SNAPSHOT, ["id"], "source_row", known_to_fit)
+
+        ordinary = rows.join(materialize(offered.where(is_large)), SNAPSHOT, "left_anti") if measured["large"] else rows
+        placed = with_source_row(join_in_shuffle(ordinary, ends.select(*SNAPSHOT, offset), SNAPSHOT, in_ranges), True)
+        if measured["large"]:
+            large = rows.join(materialize(ends.where(is_large).select(*SNAPSHOT, offset)), SNAPSHOT)
+            placed = placed.unionByName(with_source_row(large, False).hint("rebalance", "date_of_pull"))
+        stamped = placed.withColumn("id", F.col("id_offset") + F.col("source_row"))
         return stamped if "created_at" in rows.columns else stamped.withColumn("created_at", F.current_timestamp())
 
     def first_id(self, number: int) -> int:
