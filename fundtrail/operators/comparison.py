@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundtrail.functions.dates import as_date
 from fundtrail.functions.numbers import or_zero
-from fundtrail.operators.snapshots import of_fund, on_dates, snapshot_sizes
+from fundtrail.operators.snapshots import narrow_to_snapshots, of_fund, on_dates, snapshot_sizes
 from fundtrail.scaling.joins import TILE, join_in_shuffle, join_null_safe, tile, with_suffix
 from fundtrail.scaling.lineage import materialize, materialize_and_measure
 from fundtrail.scaling.ordering import first_rows
@@ -92,7 +92,7 @@ def count_changes(holdings: DataFrame, date_pairs: DataFrame) -> DataFrame:
     sides, measured = materialize_and_measure(
         date_pairs.select(*DATE_PAIR, day.alias("date_of_pull")), dates=F.collect_set("date_of_pull")
     )
-    rows = on_dates(holdings, measured["dates"]).select(*SNAPSHOT, *POSITION, "weight_pct")
+    rows = narrow_to_snapshots(on_dates(holdings, measured["dates"]), sides).select(*SNAPSHOT, *POSITION, "weight_pct")
     sizes = materialize(snapshot_sizes(rows))
     needed = F.least(F.ceil(F.sum("num_holdings") / max_group_rows(spark)), F.max("num_holdings"))
     large = sizes.join(sides, SNAPSHOT).groupBy(*SNAPSHOT).agg(needed.alias("stripes")).where(F.col("stripes") > 1)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundtrail.functions.dates import as_date
+from fundtrail.scaling.id_filter import IdFilter
 from fundtrail.scaling.lineage import materialize_and_measure
 from fundtrail.scaling.ordering import first_rows, number_rows
 from fundtrail.schema import SNAPSHOT
@@ -25,6 +26,12 @@ def on_dates(rows: DataFrame, dates: Sequence[date | str]) -> DataFrame:
     return rows.where(F.col("date_of_pull").isin([as_date(day) for day in dates]))
 
 
+def narrow_to_snapshots(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the `wanted` snapshots, and by chance some others, each whole. However many, the rows are not shuffled."""
+    key = F.xxhash64("etf_code", F.col("date_of_pull").cast("date")).alias("_snapshot")
+    return IdFilter(wanted.select(key), "_snapshot").passed(rows.select("*", key)).drop("_snapshot")
+
+
 def pull_dates(rows: DataFrame) -> list[date]:
     """List the distinct pull dates. The calendar bounds them, however many rows there are."""
     return sorted(rows.agg(F.collect_set("date_of_pull")).first()[0])

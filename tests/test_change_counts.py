@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from fundtrail.operators.comparison import count_changes
+from fundtrail.scaling.joins import join_in_shuffle
 from fundtrail.session import MAX_GROUP_ROWS
 from tests.building import day, frame, holdings, with_settings
 from tests.comparing import assert_rows
@@ -56,3 +57,17 @@ def test_positions_are_shuffled_once_though_the_pairs_are_too_many_to_broadcast(
         count_changes(holdings(spark, COLUMNS, ROWS), frame(spark, DATE_PAIRS, PAIRS)).explain("formatted")
     shuffled = re.findall(r"^\(\d+\) Exchange\n(.*)", capsys.readouterr().out, re.MULTILINE)
     assert sum("ticker#" in columns for columns in shuffled) == 1
+
+
+def test_snapshots_that_no_pair_names_are_not_shuffled(spark, monkeypatch):
+    shuffled = []
+
+    def note_and_join(rows, *args):
+        shuffled.extend(rows.groupBy("etf_code", "date_of_pull").count().collect())
+        return join_in_shuffle(rows, *args)
+
+    monkeypatch.setattr("fundtrail.operators.comparison.join_in_shuffle", note_and_join)
+    pair = ("SHORT", day(0), day(1))
+    counts = count_changes(holdings(spark, COLUMNS, ROWS), frame(spark, DATE_PAIRS, [pair]))
+    assert_rows(counts, [counted_pair_by_pair(*pair)])
+    assert_rows(shuffled, [("SHORT", day(0), 3), ("SHORT", day(1), 4)])
