@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtrail.operators.snapshots import on_dates, pull_dates
+from fundtrail.operators.snapshots import narrow_to_snapshots, on_dates, pull_dates
 from fundtrail.scaling.lineage import materialize, materialize_and_measure
 from fundtrail.schema import POSITION, SNAPSHOT
 from fundtrail.sources.store import HoldingsStore
@@ -72,8 +72,9 @@ def append_snapshots(store: HoldingsStore, rows: DataFrame) -> DataFrame:
     number = store.next_number()
     place = "source_row" if "source_row" in rows.columns else "id"
     stored = materialize(store.read().select(*SNAPSHOT).distinct())
-    open_dates = pull_dates(rows.select(*SNAPSHOT).distinct().join(stored, SNAPSHOT, "left_anti"))
-    in_question = rows.where(F.col("date_of_pull").isNull() | F.col("date_of_pull").isin(open_dates))
+    lacking = materialize(rows.select(*SNAPSHOT).distinct().join(stored, SNAPSHOT, "left_anti"))
+    on_open_dates = rows.where(F.col("date_of_pull").isNull() | F.col("date_of_pull").isin(pull_dates(lacking)))
+    in_question = narrow_to_snapshots(on_open_dates, lacking)
     checked = check_unique_key(in_question, place).join(stored, SNAPSHOT, "left_anti")
     valid = F.col("etf_code").isNotNull() & F.col("date_of_pull").isNotNull() & (F.col("duplicate_keys") == 0)
     report, measured = materialize_and_measure(
@@ -82,5 +83,5 @@ def append_snapshots(store: HoldingsStore, rows: DataFrame) -> DataFrame:
         dates=F.collect_set("date_of_pull"),
     )
     if measured["largest"]:
-        store.publish(number, *store.stage(on_dates(rows, measured["dates"]), number, only=report.where(valid)))
+        store.publish(number, *store.stage(on_dates(in_question, measured["dates"]), number, only=report.where(valid)))
     return report

@@ -3,6 +3,7 @@
 import re
 
 from fundtrail.operators import loading
+from fundtrail.scaling.joins import join_in_shuffle
 from fundtrail.session import MAX_GROUP_ROWS
 from fundtrail.sources.store import HoldingsStore
 from tests.building import day, holdings, with_settings
@@ -53,6 +54,20 @@ def test_dates_that_are_stored_in_full_are_not_checked_again(spark, tmp_path, mo
     assert_rows(report.select("etf_code", "date_of_pull", "stored_rows"), [("B", day(1), 3)])
 
 
+def test_stored_snapshots_are_not_shuffled_for_sharing_a_date_with_a_missing_one(spark, tmp_path, monkeypatch):
+    store, shuffled = HoldingsStore.create(spark, str(tmp_path)), []
+
+    def note_and_join(rows, *args):
+        shuffled.extend(rows.groupBy("etf_code", "date_of_pull").count().collect())
+        return join_in_shuffle(rows, *args)
+
+    loading.append_snapshots(store, pulls(spark, {(0, "A"): 5}))
+    monkeypatch.setattr("fundtrail.sources.store.join_in_shuffle", note_and_join)
+    loading.append_snapshots(store, pulls(spark, {(0, "A"): 5, (0, "B"): 2}))
+    assert_rows(store.read().groupBy("etf_code").count(), [("A", 5), ("B", 2)])
+    assert_rows(shuffled, [("B", day(0), 2)])
+
+
 def test_large_and_small_snapshots_are_numbered_alike_and_filed_in_order(spark, tmp_path, tiny_limits):
     first = {(0, "B"): 12, (1, "B"): 2}
     second = {(0, "A"): 3, (0, "C"): 13, (0, "D"): 1, (1, "A"): 11, (1, "C"): 4, (2, "A"): 5}
